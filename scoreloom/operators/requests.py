@@ -1,0 +1,66 @@
+"""Answering JSON-RPC scoring calls that lie in a table or arrive as a stream."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoreloom.explain.shapley import CONTRIBUTIONS, with_contributions
+from scoreloom.functions import json_values, sql
+from scoreloom.models.model import Model
+from scoreloom.operators.binding import BAD_FIELDS, bind_fields
+from scoreloom.operators.scoring import with_features, with_outputs
+
+SCORE_METHOD = "score"
+NAMES_METHOD = "get_transformed_column_names"
+
+
+def _parse(requests: DataFrame, model: Model, body: str) -> DataFrame:
+    call = json_values.document_members(sql.quote(body), ["id", "method", "params"])
+    params = json_values.members("_call[2]", ["row", "pred_contribs"])
+    row = json_values.members("_params[0]", model.input_names)
+    parsed = {
+        "_is_object": "_call IS NOT NULL",
+        "_id": "_call[0]",
+        "_method": json_values.content("_call[1]"),
+        "_explain": json_values.is_true("_params[1]"),
+        "_row": f"transform({row}, value -> {json_values.content('value')})",
+    }
+    return (
+        requests.selectExpr("*", f"{call} AS _call")
+        .selectExpr("*", f"{params} AS _params")
+        .selectExpr("* EXCEPT (_call, _params)", sql.fenced(parsed))
+    )
+
+
+def answer(requests: DataFrame, model: Model, body: str = "body") -> DataFrame:
+    """Add ``rpc_id``, ``status``, ``result_numbers``, ``result_names``, the model's outputs and the JSON ``reply``.
+
+    The status is ``bad_request`` for a body that is no JSON object, ``unknown_method``, ``bad_params`` for a row that
+    is no object or has a bad field, or ``ok``. A score call gives the outputs or, if it sets ``pred_contribs``, the
+    contributions and bias; the other method gives the feature names. A failed call has no result and no reply.
+    """
+    featured = with_features(bind_fields(_parse(requests, model, body), model.inputs, "_row"), model)
+    scored = with_outputs(with_contributions(featured, model), model)
+    status = f"""CASE WHEN NOT _is_object THEN 'bad_request'
+                      WHEN _method = '{NAMES_METHOD}' THEN 'ok'
+                      WHEN NOT _method <=> '{SCORE_METHOD}' THEN 'unknown_method'
+                      WHEN _row IS NULL OR size({BAD_FIELDS}) > 0 THEN 'bad_params'
+                      ELSE 'ok' END"""
+    is_scored = f"status = 'ok' AND _method = '{SCORE_METHOD}'"
+    outputs = [*map(sql.quote, model.output_names)]
+    results = scored.selectExpr("*", f"{status} AS status").selectExpr(
+        *map(sql.quote, requests.columns),
+        "_id",
+        f"{json_values.integer('_id')} AS rpc_id",
+        "status",
+        f"if({is_scored}, if(_explain, {CONTRIBUTIONS}, {sql.array(outputs)}), NULL) AS result_numbers",
+        f"if(_method = '{NAMES_METHOD}', {sql.array(map(sql.text, model.feature_names))}, NULL) AS result_names",
+        *(f"if({is_scored}, {name}, NULL) AS {name}" for name in outputs),
+    )
+    reply = F.concat(
+        F.lit('{"jsonrpc":"2.0","id":'),
+        F.expr(json_values.json_text("_id")),
+        F.lit(',"result":'),
+        F.coalesce(F.to_json("result_numbers"), F.to_json("result_names")),
+        F.lit("}"),
+    )
+    return results.withColumn("reply", reply).drop("_id")

@@ -1,0 +1,28 @@
+"""Destinations for messages, which are rows of ``topic``, ``key`` and ``value``."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+
+
+class Destination(Protocol):
+    """Kafka, or :class:`~scoreloom.sinks.folders.NumberedFolders` standing in for it."""
+
+    def write(self, messages: DataFrame, batch_id: int, /) -> None: ...
+
+
+@dataclass(frozen=True)
+class Kafka:
+    """Needs Spark's Kafka connector on the class path. A replayed batch is published again: at least once."""
+
+    brokers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        if not self.brokers:
+            raise ValueError("Kafka's bootstrap servers are required")
+
+    def write(self, messages: DataFrame, batch_id: int, /) -> None:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).options(**self.options).save()
