@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
 from scoreloom.models.expressions import linear_terms_sql
-from scoreloom.models.leaves import Cells, Leaf, row_blocks
+from scoreloom.models.leaves import Cells, Leaves, row_blocks
 from scoreloom.models.model import Model
 from scoreloom.operators.batches import map_to_arrays
 from scoreloom.operators.binding import BAD_FIELDS, bind
@@ -28,22 +28,21 @@ class _LeafGames:
     Shapley value of such a product is the integral of a polynomial, which Gauss-Legendre quadrature gives exactly.
     """
 
-    def __init__(self, leaves: Sequence[Leaf], cells: Cells, width: int, margins: int) -> None:
-        features = np.array([list(leaf.conditions) for leaf in leaves])
-        self._shares = np.array([[condition.share for condition in leaf.conditions.values()] for leaf in leaves])
-        self._values = np.array([leaf.value for leaf in leaves])[:, None]
-        size = features.shape[1]
+    def __init__(self, leaves: Leaves, cells: Cells, margins: int) -> None:
+        tested, count = leaves.share < 1, len(leaves.value)
+        features = np.nonzero(tested)[1].reshape(count, -1)
+        size, width = features.shape[1], tested.shape[1] + 1
+        self._shares, self._values = leaves.share[tested].reshape(count, size), leaves.value[:, None]
         self._bits = (1 << np.arange(size)).astype(np.min_scalar_type((1 << size) - 1))
         self._passed_bits = {
-            feature: cells.passing(feature, leaves) * ((features == feature) @ self._bits)
+            feature: leaves.passing(cells, feature) * ((features == feature) @ self._bits)
             for feature in np.unique(features)
         }
-        places = features + width * np.array([leaf.margin for leaf in leaves])[:, None]
-        self._destination = np.eye(width * margins)[places.ravel()]
+        self._destination = np.eye(width * margins)[(features + width * leaves.margin[:, None]).ravel()]
         self._table = None
         if size <= _MAX_TABULATED:
             self._table = self._solve(np.arange(1 << size)[:, None]).transpose(1, 0, 2).reshape(-1, size)
-            self._first_rows = np.arange(len(leaves)) << size
+            self._first_rows = np.arange(count) << size
 
     def _solve(self, patterns: np.ndarray) -> np.ndarray:
         """Contributions by row, leaf and path feature. A pattern has a bit set for each feature that is passed."""
@@ -67,14 +66,11 @@ class TreeShapley:
 
     def __init__(self, model: Model) -> None:
         self._cells = Cells(model)
-        width, margins = len(model.features) + 1, len(model.intercepts)
-        self._bias = np.zeros((margins, width))
-        self._bias[:, -1] = model.intercepts
-        by_size: dict[int, list[Leaf]] = {}
-        for leaf in (leaf for tree in self._cells.leaves(model) for leaf in tree):
-            self._bias[leaf.margin, -1] += leaf.value * np.prod([item.share for item in leaf.conditions.values()])
-            by_size.setdefault(len(leaf.conditions), []).append(leaf)
-        self._games = [_LeafGames(leaves, self._cells, width, margins) for size, leaves in by_size.items() if size]
+        leaves, margins = Leaves.of(model), len(model.intercepts)
+        self._bias = np.zeros((margins, len(model.features) + 1))
+        self._bias[:, -1] = np.bincount(leaves.margin, leaves.value * leaves.share.prod(axis=1), margins) + model.intercepts
+        sizes = (leaves.share < 1).sum(axis=1)
+        self._games = [_LeafGames(leaves.where(sizes == size), self._cells, margins) for size in np.unique(sizes) if size]
 
     def contributions(self, features: Sequence[np.ndarray]) -> np.ndarray:
         cells = [self._cells.of(index, values) for index, values in enumerate(features)]

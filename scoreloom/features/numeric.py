@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ class Clusters(Step):
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str], count: int = 5, seed: int = 1) -> "Clusters":
         """The columns must be complete. With fewer distinct points than clusters, the last centroid repeats."""
-        points = training.select(F.array(*map(sql.column, columns)).alias("features"))
+        points = training.select(array_to_vector(F.array(*map(sql.column, columns))).alias("features"))
         if points.isEmpty():
             return cls(columns, [[0.0] * len(columns)] * count)
         found = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()

@@ -1,111 +1,119 @@
-"""Features of free text. A token is a maximal run of Unicode letters and decimal digits, in lower case."""
+"""Features of free text. A token is a maximal run of Unicode letters and decimal digits, in lower case.
 
+A document is a row with at least one token. Vocabularies stay distributed, so no token is dropped or merged.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, training_rows
+from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, per_fold, training_rows
+from scoreloom.features.steps import Step
 from scoreloom.functions import sql
 from scoreloom.operators.lookup import lookup
-from scoreloom.runtime.threads import concurrently
-from scoreloom.runtime.workspace import cached, materialize
-
+from scoreloom.runtime.workspace import materialize
 
-def tokens(column: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(sql.column(column), F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+# The penalty weighs against the mean loss as if there were this many more documents, which steadies small corpora.
+_PRIOR_DOCUMENTS = 1000
 
 
-def tfidf(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per document and distinct token: ``tf``, ``df`` and ``tfidf`` = tf * ln((N + 1) / (df + 1)).
+def _token_counts(rows: DataFrame, keep: Sequence[str], column: str, mark_documents: bool = False) -> DataFrame:
+    """Per document and distinct ``token``: its count ``tf``, and ``share``, that count in a vector of length one.
 
-    A document is a row with at least one token. Tokens are counted within their row, so only the partial counts of
-    documents per token are shuffled, and no two tokens are ever merged.
+    Tokens are counted within their row, without a shuffle. With ``mark_documents`` each document also holds the empty
+    token once, so that an aggregation by token gives the totals over documents too.
     """
-    documents = rows.where(sql.column(column).isNotNull()).select(*map(sql.column, keys), tokens(column).alias("tokens"))
-    # Every document also counts for the empty token, whose frequency is then N.
-    present = "if(size(tokens) > 0, array_append(array_distinct(tokens), ''), NULL)"
-    frequencies = materialize(documents.selectExpr(f"explode({present}) AS token").groupBy("token").agg(F.count("*").alias("df")))
-    total = frequencies.where("token = ''").select("df").scalar()
-
-    run_ends = "filter(transform(sorted, (token, i) -> i + 1), last -> NOT sorted[last - 1] <=> get(sorted, last))"
-    runs = "transform(ends, (last, i) -> struct(sorted[last - 1] AS token, bigint(last - zeroifnull(get(ends, i - 1))) AS tf))"
-    counts = (
-        documents.selectExpr("*", "sort_array(tokens) AS sorted")
-        .selectExpr("*", f"{run_ends} AS ends")
-        .selectExpr(*map(sql.quote, keys), f"inline({runs})")
+    pattern = sql.text(r"[\p{L}\p{Nd}]+")
+    tokens = f"sort_array(regexp_extract_all(lower({sql.quote(column)}), {pattern}, 0))"
+    run_ends = "filter(transform(_tokens, (token, i) -> i + 1), n -> NOT _tokens[n - 1] <=> get(_tokens, n))"
+    runs = "transform(_ends, (n, i) -> struct(_tokens[n - 1] AS token, bigint(n - zeroifnull(get(_ends, i - 1))) AS tf))"
+    listed = "if(size(_runs) > 0, array_append(_runs, struct('' AS token, 1L AS tf)), NULL)" if mark_documents else "_runs"
+    kept = [*map(sql.quote, keep)]
+    return (
+        rows.where(sql.column(column).isNotNull())
+        .selectExpr(*kept, f"{tokens} AS _tokens")
+        .selectExpr("*", f"{run_ends} AS _ends")
+        .selectExpr(*kept, sql.fenced({"_runs": runs}))
+        .selectExpr("*", "sqrt(aggregate(_runs, 0L, (total, run) -> total + run.tf * run.tf)) AS _norm")
+        .selectExpr(*kept, "_norm", f"inline({listed})")
+        .selectExpr(*kept, "token", "tf", "tf / _norm AS share")
     )
-    return lookup(counts, frequencies, ["token"]).withColumn("tfidf", F.col("tf") * F.log((total + 1) / (F.col("df") + 1)))
+
+
+def _idf(documents: int, frequency: str) -> str:
+    return f"ln({sql.double(documents + 1)} / ({frequency} + 1))"
+
+
+def tfidf(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per document and distinct token: ``tf``, ``df`` and ``tfidf`` = tf * ln((N + 1) / (df + 1)), of N documents."""
+    marked = _token_counts(rows, [], column, mark_documents=True)
+    frequencies = materialize(marked.groupBy("token").agg(F.count("*").alias("df")))
+    documents = sum(row.df for row in frequencies.where("token = ''").collect())
+    counts = lookup(_token_counts(rows, keys, column).drop("share"), frequencies, ["token"])
+    return counts.selectExpr("*", f"tf * {_idf(documents, 'df')} AS tfidf")
 
 
 @dataclass(frozen=True)
-class TextScore:
-    """A text condensed into the probability that a ridge logistic model gives it from its hashed TF-IDF weights.
+class TextScore(Step):
+    """The out-of-fold probability from a linear model on a text's TF-IDF weights; null for a text without tokens.
 
-    ``models`` has one model fitted outside each fold and then one fitted on all folds; None where there was nothing
-    to fit it on, which scores one half.
+    ``keys`` identify a row. ``table`` has each token's ``weights`` and ``intercepts`` the rest of the models, one
+    fitted outside each fold and then one fitted on all folds.
     """
 
+    keys: Sequence[str]
     column: str
-    vectoriser: Sequence[Transformer]
-    models: Sequence[LogisticRegressionModel | None]
+    output: str
+    table: DataFrame
+    intercepts: Sequence[float]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, column: str, positive: Column, folds: int = DEFAULT_FOLDS, slots: int = 1 << 16, l2: float = 1.0
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        column: str,
+        positive: Column,
+        output: str,
+        l2: float = 0.01,
+        folds: int = DEFAULT_FOLDS,
     ) -> "TextScore":
-        """``l2`` weighs against the summed loss, so the penalty matters less the more documents there are."""
-        labelled = training_rows(rows).select(FOLD, positive.cast("double").alias("label"), tokens(column).alias("_tokens"))
-        hashing = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=slots)
-        documents = hashing.transform(labelled.where("label IS NOT NULL AND size(_tokens) > 0")).drop("_tokens")
-        with cached(documents):
-            sizes = dict(documents.groupBy(FOLD).count().collect())
-            if not sizes:
-                return cls(column, [], [None] * (folds + 1))
-            weighting = [
-                IDF(inputCol="_counts", outputCol="_weights").fit(documents),
-                Normalizer(inputCol="_weights", outputCol="_vector"),
-            ]
-            vectors = PipelineModel(weighting).transform(documents)
-
-            def fit_outside(fold: int) -> LogisticRegressionModel | None:
-                if not (size := sum(sizes.values()) - sizes.get(fold, 0)):
-                    return None
-                learner = LogisticRegression(
-                    featuresCol="_vector",
-                    probabilityCol=f"_probability_{fold}",
-                    rawPredictionCol="",
-                    predictionCol="",
-                    family="binomial",
-                    regParam=l2 / size,
-                    standardization=False,
-                    tol=1e-3,
-                )
-                return learner.fit(vectors.where(F.col(FOLD) != fold))
-
-            models = concurrently(rows.sparkSession, [partial(fit_outside, fold) for fold in range(folds + 1)])
-        return cls(column, [hashing, *weighting], models)
-
-    def apply(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the out-of-fold score, which is null for a text without tokens."""
-        stages = [*self.vectoriser, *filter(None, self.models)]
-        scored = PipelineModel(stages).transform(rows.withColumn("_tokens", tokens(self.column)))
-        slot, score = own_slot(rows, len(self.models) - 1), F.when(F.size("_tokens") == 0, None)
-        for place, model in enumerate(self.models):
-            score = score.when(slot == place, vector_to_array(F.col(model.getProbabilityCol()))[1] if model else 0.5)
-        return scored.select(*map(sql.column, rows.columns), score.alias(output))
-
-    def save(self, folder: str) -> None:
-        """Store the model fitted on all folds, for scoring new rows."""
-        PipelineModel([*self.vectoriser, *filter(None, self.models[-1:])]).save(folder)
-
-    @classmethod
-    def load(cls, folder: str, column: str) -> "TextScore":
-        stages = PipelineModel.load(folder).stages
-        return cls(column, stages[:-1], stages[-1:] or [None])
+        """Ridge logistic models, each by one Newton step from the base rate with the diagonal of the Hessian.
+
+        Tokens are sparse and the penalty keeps weights small, so that step lands close to the optimum. It needs only
+        sums per token, and one pass yields those for all folds.
+        """
+        labelled = training_rows(rows).withColumn("y", positive.cast("double")).where("y IS NOT NULL")
+        aggregates = {"n": "count(*)", "y": "sum(y)", "x": "sum(share)", "xy": "sum(share * y)", "xx": "sum(share * share)"}
+        counts = _token_counts(labelled, [FOLD, "y"], column, mark_documents=True)
+        sums = materialize(counts.groupBy("token").agg(per_fold(aggregates, folds).alias("fit")))
+        found = sums.where("token = ''").collect()
+        totals = [(fit.n, fit.y or 0.0) for fit in found[0].fit] if found else [(0, 0.0)] * (folds + 1)
+        rates = [(positives + 0.5) / (documents + 1) for documents, positives in totals]
+
+        squared_idf = f"pow({_idf(totals[-1][0], f'fit[{folds}].n')}, 2)"
+        steps = []
+        for slot, ((documents, _), rate) in enumerate(zip(totals, rates)):
+            gradient = f"(fit[{slot}].xy - {sql.double(rate)} * fit[{slot}].x)"
+            curvature = f"{sql.double(rate * (1 - rate))} * fit[{slot}].xx"
+            penalty = sql.double(2 * l2 * (documents + _PRIOR_DOCUMENTS))
+            steps.append(f"zeroifnull(try_divide({squared_idf} * {gradient}, {squared_idf} * {curvature} + {penalty}))")
+        weighted = sums.where("token != ''").selectExpr("*", f"{sql.array(steps)} AS weights")
+
+        # Each intercept brings the mean training document back to the base rate.
+        added = weighted.selectExpr(*(f"zeroifnull(sum(weights[{slot}] * fit[{slot}].x))" for slot in range(folds + 1)))
+        intercepts = [
+            math.log(rate / (1 - rate)) - total / max(documents, 1)
+            for (documents, _), rate, total in zip(totals, rates, added.collect()[0])
+        ]
+        return cls(keys, column, output, weighted.drop("fit"), intercepts)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("_slot", own_slot(rows, len(self.intercepts) - 1))
+        terms = lookup(_token_counts(slotted, [*self.keys, "_slot"], self.column), self.table, ["token"])
+        margin = f"{sql.array(map(sql.double, self.intercepts))}[max(_slot)] + zeroifnull(sum(share * weights[_slot]))"
+        scores = terms.groupBy(*map(sql.column, self.keys)).agg(F.expr(f"1 / (1 + exp(-({margin})))").alias(self.output))
+        return rows.join(scores, list(self.keys), "left")

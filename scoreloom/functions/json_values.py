@@ -11,7 +11,7 @@ from scoreloom.functions import sql
 
 _MARK = "~"
 _STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+"?+)'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')"
 
 
 def _schema(keys: Sequence[str]) -> str:
@@ -31,10 +31,12 @@ def document_members(document: str, keys: Sequence[str]) -> str:
     """
     tagged = f"regexp_replace({document}, {sql.text(_STRING_PATTERN)}, {sql.text(chr(34) + _MARK + '$1')})"
     seal = f"string(xxhash64({document}))"
-    listed = f"""concat('[', {tagged}, ',{{"seal":"', {seal}, '"}}]')"""
-    parsed = f"from_json({listed}, {sql.text(f'ARRAY<STRUCT<seal: STRING, {_schema(keys)}>>')}, {_STRICT})"
-    whole = f"size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1).seal = {seal}"
-    return sql.let("items", parsed, f"if({whole}, {_values(keys, 'items[0]')}, NULL)")
+    listed = f"""concat('{{"items":[', {tagged}, ',{{"seal":"', {seal}, '"}}]}}')"""
+    schema = sql.text(f"STRUCT<malformed: STRING, items: ARRAY<STRUCT<seal: STRING, {_schema(keys)}>>>")
+    whole = f"""parsed.malformed IS NULL AND size(parsed.items) = 2
+                AND get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).seal = {seal}"""
+    parsed = f"from_json({listed}, {schema}, {_STRICT})"
+    return sql.let("parsed", parsed, f"if({whole}, {_values(keys, 'parsed.items[0]')}, NULL)")
 
 
 def members(value: str, keys: Sequence[str]) -> str:

@@ -25,7 +25,11 @@ def floor(value: str) -> str:
 
 def is_missing_text(value: str) -> str:
     """Whether a text is null, empty or the word null in any case."""
-    return f"coalesce(lower({value}) IN ('', 'null'), true)"
+    return f"coalesce(octet_length({value}) <= 4 AND lower({value}) IN ('', 'null'), true)"
+
+
+def present_text(value: str) -> str:
+    return f"if({is_missing_text(value)}, NULL, {value})"
 
 
 def parse_number(value: str) -> str:
@@ -38,8 +42,7 @@ def parse_number(value: str) -> str:
         f"{value} >= '+' AND substr({value}, -1) >= '0' AND substr({value}, -1) <= '9'"
         f" AND NOT contains({value}, 'x') AND NOT contains({value}, 'X')"
     )
-    valid = f"{ordinary} OR {value} RLIKE {sql.text(NUMBER_PATTERN)}"
-    return sql.in_small_methods(f"if({valid}, try_cast({value} AS DOUBLE), NULL)")
+    return f"if({ordinary} OR {value} RLIKE {sql.text(NUMBER_PATTERN)}, try_cast({value} AS DOUBLE), NULL)"
 
 
 def holds_no_number(fields: str) -> str:

@@ -56,7 +56,9 @@ def run_workflow(
     inputs = [name for name in columns if name not in (target, *ignore)]
     types = infer_types(records.where(samples.part(RECORD_KEY) == "estimation"), inputs)
     numeric = [name for (name,) in types.where("n_whole + n_fraction > n_text").select("column_name").collect()]
-    typed = records.withColumns({name: F.expr(values.parse_number(sql.quote(name))) for name in numeric})
+    numbers = f"transform({sql.array(map(sql.quote, numeric))}, text -> {values.parse_number('text')}) AS _numbers"
+    parsed = {name: F.col("_numbers")[place] for place, name in enumerate(numeric)}
+    typed = records.selectExpr("*", numbers).withColumns(parsed).drop("_numbers")
     keys = split_dataset(store, typed, RECORD_KEY, samples)
     estimation, holdout = store.load(keys["estimation"]), store.load(keys["holdout"])
 

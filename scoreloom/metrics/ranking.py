@@ -20,7 +20,7 @@ def _thresholds(rows: DataFrame, positive: Column, score: Column, by: Sequence[s
     levels = rows.groupBy(*map(sql.column, by), (-score).alias("negated")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
     )
-    amounts = {"pos": F.col("pos"), "neg": F.col("neg"), "levels": F.lit(1)}
+    amounts = {"pos": "pos", "neg": "neg", "levels": "1"}
     return running_totals(materialize(levels.where("negated IS NOT NULL AND pos + neg > 0")), ["negated"], amounts, by)
 
 
@@ -130,7 +130,7 @@ def normalised_gini(rows: DataFrame, actual: Column, predicted: Column, by: Sequ
         *group, actual.alias("y"), F.posexplode(F.array(predicted, actual)).alias("by_actual", "value")
     )
     levels = materialize(orderings.groupBy(*group, "by_actual", "value").agg(F.count("*").alias("n"), F.sum("y").alias("y")))
-    ranked = running_totals(levels, ["value"], {"n": F.col("n")}, [*by, "by_actual"])
+    ranked = running_totals(levels, ["value"], {"n": "n"}, [*by, "by_actual"])
     # Tied values share their mean rank, which is taken relative to the middle rank.
     concentration = "sum(y * (2 * n_so_far - n - n_total) / 2)"
     return ranked.groupBy(*group).agg(

@@ -13,15 +13,15 @@ _LEVELS_PER_CASE = 4
 def features_sql(model: Model, inputs: Sequence[str]) -> list[str]:
     """The model's features, given its typed inputs in order. Null means missing on both sides."""
     by_name = dict(zip(model.input_names, inputs, strict=True))
-    return [sql.in_small_methods(_feature(item, [by_name[name] for name in item.args])) for item in model.features]
+    return [_feature(feature, [by_name[name] for name in feature.args]) for feature in model.features]
 
 
 def _feature(feature: Feature, args: Sequence[str]) -> str:
     if feature.kind == "lookup":
-        value = _lookup(feature, args[0])
+        value = sql.in_small_methods(_lookup(feature, args[0]))
     elif feature.kind == "bins":
         code = sql.pick_interval(args[0], [*map(sql.double, feature.cuts)], [*map(sql.double, feature.codes)])
-        value = f"if({args[0]} IS NULL, NULL, {code})"
+        value = sql.in_small_methods(f"if({args[0]} IS NULL, NULL, {code})")
     elif feature.kind == "plain":
         value = args[0]
     else:
@@ -74,13 +74,13 @@ def _subtree(tree: Tree, index: int, features: Mapping[str, str]) -> str:
     return f"if({features[node.feature]} > {sql.double(node.threshold)}, {high}, {low})"
 
 
-def outputs_sql(model: Model, margins: str) -> list[str]:
-    """The model's outputs, given the array of its margins."""
-    each = [f"{margins}[{index}]" for index in range(len(model.intercepts))]
+def outputs_sql(model: Model, margins: str) -> str:
+    """The array of the model's outputs, given the array of its margins."""
     if model.link_kind == "identity":
-        return each
+        return margins
     if model.link_kind == "logistic":
-        positive = f"1D / (1D + exp(-{each[0]}))"
-        return [f"1D - {positive}", positive]
-    powers = [f"exp({margin} - array_max({margins}))" for margin in each]
-    return [f"{power} / ({' + '.join(powers)})" for power in powers]
+        positive = f"1D / (1D + exp(-{margins}[0]))"
+        return sql.array([f"1D - {positive}", positive])
+    powers = f"transform({margins}, margin -> exp(margin - array_max({margins})))"
+    total = " + ".join(f"powers[{index}]" for index in range(len(model.classes)))
+    return sql.let("powers", powers, sql.let("total", total, "transform(powers, part -> part / total)"))

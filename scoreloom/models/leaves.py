@@ -9,68 +9,79 @@ from typing import NamedTuple
 
 import numpy as np
 
-from scoreloom.models.model import Model, Path, paths
+from scoreloom.models.model import Model
 
 # Rows are worked on in blocks of about this many table entries, which keeps the temporaries in the CPU cache.
 _BLOCK_ENTRIES = 1 << 17
 
 
-class Condition(NamedTuple):
-    """What a path asks of one feature: the cells that pass, and the share of training rows that passed."""
-
-    first_cell: int
-    last_cell: int
-    takes_missing: bool
-    share: float
-
-
-class Leaf(NamedTuple):
-    margin: int
-    value: float
-    conditions: dict[int, Condition]
-
-
 class Cells:
     """Numbers the intervals between each feature's thresholds. The last cell of a feature stands for missing."""
 
     def __init__(self, model: Model) -> None:
-        self._features = {name: index for index, name in enumerate(model.feature_names)}
-        thresholds = [{np.inf} for _ in model.features]
+        thresholds = {name: {np.inf} for name in model.feature_names}
         for node in model.nodes:
             if node.feature is not None:
-                thresholds[self._features[node.feature]].add(node.threshold)
-        self._edges = [np.array(sorted(edges)) for edges in thresholds]
-        self._cell_ending_at = [{edge: cell for cell, edge in enumerate(sorted(edges))} for edges in thresholds]
-
-    def counts(self) -> list[int]:
-        return [len(edges) + 1 for edges in self._edges]
+                thresholds[node.feature].add(node.threshold)
+        self.upper_edges = [np.array(sorted(edges)) for edges in thresholds.values()]
 
     def of(self, feature: int, values: np.ndarray) -> np.ndarray:
         """The cell of each value. NaN sorts after infinity, which puts it in the last cell."""
-        return np.searchsorted(self._edges[feature], values)
+        return np.searchsorted(self.upper_edges[feature], values)
+
+
+class Leaves(NamedTuple):
+    """A model's leaves, tree by tree, as arrays. The last four have a column per feature and describe the path.
+
+    It takes the values ``above < x <= up_to``, and missing ones if ``takes_missing``. ``share`` is the part of the
+    training rows that its tests of the feature let through, so it is 1 just where there is no such test.
+    """
 
-    def passing(self, feature: int, leaves: Sequence[Leaf]) -> np.ndarray:
+    tree: np.ndarray
+    margin: np.ndarray
+    value: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    takes_missing: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, model: Model) -> "Leaves":
+        """Hands the conditions down from parents to children, one level of all trees at a time."""
+        nodes = [node for tree in model.trees() for node in tree.values()]
+        row_of = {(node.margin, node.tree, node.node): row for row, node in enumerate(nodes)}
+        low, high, missing = (
+            np.array([row_of.get((node.margin, node.tree, getattr(node, side)), -1) for node in nodes])
+            for side in ("low_node", "high_node", "missing_node")
+        )
+        column_of = {name: column for column, name in enumerate(model.feature_names)}
+        feature, margin, number = np.array([(column_of.get(node.feature, -1), node.margin, node.node) for node in nodes]).T
+        threshold, value, cover = np.array([(node.threshold, node.leaf, node.cover) for node in nodes], dtype=float).T
+
+        path = [np.full((len(nodes), len(column_of)), start) for start in (-np.inf, np.inf, True, 1.0)]
+        above, up_to, takes_missing, share = path
+        level = np.flatnonzero(number == 0)
+        while len(splits := level[feature[level] >= 0]):
+            tested = feature[splits]
+            for children in (low[splits], high[splits]):
+                for table in path:
+                    table[children] = table[splits]
+                takes_missing[children, tested] &= missing[splits] == children
+                share[children, tested] *= cover[children] / cover[splits]
+            up_to[low[splits], tested] = np.minimum(up_to[splits, tested], threshold[splits])
+            above[high[splits], tested] = np.maximum(above[splits, tested], threshold[splits])
+            level = np.concatenate([low[splits], high[splits]])
+        tree = np.repeat(np.arange((number == 0).sum()), [len(tree) for tree in model.trees()])
+        return cls(tree, margin, value, *path).where(feature < 0)
+
+    def where(self, chosen: np.ndarray) -> "Leaves":
+        return Leaves(*(table[chosen] for table in self))
+
+    def passing(self, cells: Cells, feature: int) -> np.ndarray:
         """For each cell of a feature and each leaf, whether the leaf's path lets that cell through."""
-        missing = len(self._edges[feature])
-        anything = Condition(0, missing, True, 1.0)
-        first, last, takes_missing, _ = np.array([leaf.conditions.get(feature, anything) for leaf in leaves]).T
-        cells = np.arange(missing)[:, None]
-        return np.vstack([(first <= cells) & (cells <= last), takes_missing > 0])
-
-    def leaves(self, model: Model) -> list[list[Leaf]]:
-        """The leaves of each tree."""
-        return [[self._leaf(path) for path in paths(tree) if path[-1].feature is None] for tree in model.trees()]
-
-    def _leaf(self, path: Path) -> Leaf:
-        conditions: dict[int, Condition] = {}
-        for split, child in zip(path, path[1:]):
-            feature = self._features[split.feature]
-            first, last, takes_missing, share = conditions.get(feature, (0, len(self._edges[feature]), True, 1.0))
-            cell = self._cell_ending_at[feature][split.threshold]
-            first, last = (first, min(last, cell)) if child.node == split.low_node else (max(first, cell + 1), last)
-            takes_missing = takes_missing and child.node == split.missing_node
-            conditions[feature] = Condition(first, last, takes_missing, share * child.cover / split.cover)
-        return Leaf(path[-1].margin, path[-1].leaf, conditions)
+        edges = cells.upper_edges[feature][:, None]
+        in_interval = (self.above[:, feature] < edges) & (edges <= self.up_to[:, feature])
+        return np.vstack([in_interval, self.takes_missing[:, feature]])
 
 
 def row_blocks(rows: int, entries_per_row: int) -> Iterator[slice]:
@@ -87,22 +98,23 @@ class LeafMasks:
 
     def __init__(self, model: Model) -> None:
         self._cells = Cells(model)
-        trees = self._cells.leaves(model)
-        bits = next((size for size in (8, 16, 32) if max(map(len, trees)) <= size), 64)
-        words = [tree[start : start + bits] for tree in trees for start in range(0, len(tree), bits)]
-        leaves = [leaf for word in words for leaf in word]
-        used = np.arange(bits) < np.array([len(word) for word in words])[:, None]
+        leaves = Leaves.of(model)
+        place = np.arange(len(leaves.tree)) - np.searchsorted(leaves.tree, leaves.tree)
+        bits = next((size for size in (8, 16, 32) if place.max() < size), 64)
+        bit = place % bits
+        word, words = np.cumsum(bit == 0) - 1, (bit == 0).sum()
 
         self._masks = []
-        for feature, count in enumerate(self._cells.counts()):
-            allowed = np.zeros((count, *used.shape), bool)
-            allowed[:, used] = self._cells.passing(feature, leaves)
+        for feature in range(len(model.features)):
+            passing = leaves.passing(self._cells, feature)
+            allowed = np.zeros((len(passing), words, bits), bool)
+            allowed[:, word, bit] = passing
             self._masks.append(np.packbits(allowed, axis=2, bitorder="little").view(f"<u{bits // 8}")[:, :, 0])
         # Slot 0 of a word is worth nothing: it stands for a leaf that lies in another word of the same tree.
-        self._values = np.zeros((len(words), bits + 1))
-        self._values[:, 1:][used] = [leaf.value for leaf in leaves]
-        self._first_slots = np.arange(len(words)) * (bits + 1)
-        self._margin_of_word = np.eye(len(model.intercepts))[[word[0].margin for word in words]]
+        self._values = np.zeros((words, bits + 1))
+        self._values[word, bit + 1] = leaves.value
+        self._first_slots = np.arange(words) * (bits + 1)
+        self._margin_of_word = np.eye(len(model.intercepts))[leaves.margin[bit == 0]]
         self._intercepts = np.array(model.intercepts)
 
     def margins(self, features: Sequence[np.ndarray]) -> np.ndarray:

@@ -96,6 +96,11 @@ class Model:
     created_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
 
     def __post_init__(self) -> None:
+        # All sequences become tuples, so that a model can't change and equals its saved and reloaded copy.
+        features = (Feature(name, kind, *map(tuple, lists), fallback) for name, kind, *lists, fallback in self.features)
+        object.__setattr__(self, "features", tuple(features))
+        for name in ("classes", "inputs", "intercepts", "weights", "nodes"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         for problem in self._problems():
             raise ValueError(f"model {self.model_id!r} is malformed: {problem}")
 

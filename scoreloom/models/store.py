@@ -6,9 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoreloom.models.model import Feature, Input, Model, Node, Weight
 from scoreloom.runtime import filesystem
+from scoreloom.runtime.workspace import small_frame
 
 SCHEMA = """
     model_id STRING, model_uuid STRING, created_time TIMESTAMP_NTZ, target_name STRING,
@@ -59,11 +61,9 @@ def save_model(spark: SparkSession, store: str, model: Model) -> str:
     if filesystem.exists(spark, store):
         if not read_store(spark, store).where(F.col("model_id") == model.model_id).isEmpty():
             raise ValueError(f"{store} already holds a model with id {model.model_id!r}")
-    record = {**vars(model), "created_time": model.created_time.isoformat(timespec="microseconds")}
-    for name, (_, fields) in _PARTS.items():
-        record[name] = [dict(zip(fields, part)) for part in record[name]]
-    stored = F.from_json(F.lit(json.dumps(record)), SCHEMA, {**_JSON_OPTIONS, "mode": "FAILFAST"})
-    spark.range(1, numPartitions=1).select(F.inline(F.array(stored))).write.mode("append").parquet(store)
+    parts = {name: [dict(zip(fields, part)) for part in getattr(model, name)] for name, (_, fields) in _PARTS.items()}
+    record = [parts.get(name, getattr(model, name)) for name in StructType.fromDDL(SCHEMA).names]
+    small_frame(spark, [record], SCHEMA).write.mode("append").parquet(store)
     return model.model_id
 
 

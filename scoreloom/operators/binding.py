@@ -60,25 +60,37 @@ def bind_fields(rows: DataFrame, inputs: Sequence[Input], fields: str) -> DataFr
 
 
 def _bind(rows: DataFrame, inputs: Sequence[Input], sources: Sequence[tuple[str, DataType]]) -> DataFrame:
-    """Parses in one projection and checks in the next, so that no text is parsed twice. NaN marks a bad field."""
-    parsed, checked, typed, bad = [], [], {}, []
-    for index, (item, (source, data_type)) in enumerate(zip(inputs, sources)):
-        text = f"CAST({source} AS STRING)"
+    """Values that need the same check go through it as one array, which keeps the plan small for wide models."""
+    checked: dict[tuple[str, bool], list[str]] = {}
+    typed, bad = [], []
+    for item, (source, data_type) in zip(inputs, sources):
         if item.type == "Str":
-            typed[f"x{index}"] = f"if({values.is_missing_text(text)}, NULL, {text})"
+            typed.append(values.present_text(f"string({source})"))
         elif isinstance(data_type, _ALWAYS_FITS[item.type]):
-            typed[f"x{index}"] = values.finite(source)
+            typed.append(values.finite(source))
         else:
-            number, value = f"_number_{index}", f"_value_{index}"
-            numeric = isinstance(data_type, NumericType)
-            missing = f"{number} IS NULL" if numeric else values.is_missing_text(text)
-            fitted = f"coalesce({values.fit_type(number, item.type, text)}, if({missing}, NULL, double('NaN')))"
-            parsed.append(f"{values.finite(source) if numeric else values.parse_number(text)} AS {number}")
-            checked.append(f"{sql.in_small_methods(fitted)} AS {value}")
-            typed[f"x{index}"] = f"nanvl({value}, NULL)"
+            check = (item.type, isinstance(data_type, NumericType))
+            group = checked.setdefault(check, [])
+            value = f"_checked_{list(checked).index(check)}[{len(group)}]"
+            group.append(source)
+            typed.append(f"nanvl({value}, NULL)")
             bad.append(f"if(isnan({value}), {sql.text(item.name)}, NULL)")
 
-    if not bad:
-        return rows.selectExpr("*", f"{sql.struct(typed)} AS {INPUTS}", f"array()::ARRAY<STRING> AS {BAD_FIELDS}")
-    added = sql.fenced({INPUTS: sql.struct(typed), BAD_FIELDS: f"array_compact({sql.array(bad)})"})
-    return rows.selectExpr("*", *parsed).selectExpr("*", *checked).selectExpr(*map(sql.quote, rows.columns), added)
+    packed = sql.struct({f"x{index}": value for index, value in enumerate(typed)})
+    if not checked:
+        return rows.selectExpr("*", f"{packed} AS {INPUTS}", f"array()::ARRAY<STRING> AS {BAD_FIELDS}")
+    arrays = (f"{_check(group, *check)} AS _checked_{place}" for place, (check, group) in enumerate(checked.items()))
+    added = sql.fenced({INPUTS: packed, BAD_FIELDS: f"array_compact({sql.array(bad)})"})
+    return rows.selectExpr("*", *arrays).selectExpr(*map(sql.quote, rows.columns), added)
+
+
+def _check(sources: Sequence[str], input_type: str, numeric: bool) -> str:
+    """The sources as an array of doubles of the input type, with null for missing and NaN for a bad field."""
+    fitted = values.fit_type("number", input_type, "raw")
+    if numeric:
+        number, missing = values.finite("raw"), "number IS NULL"
+    else:
+        number, missing = values.parse_number("raw"), values.is_missing_text("raw")
+    raw = sql.array(f"CAST({source} AS {'DOUBLE' if numeric else 'STRING'})" for source in sources)
+    verdict = f"coalesce({fitted}, if({missing}, NULL, double('NaN')))"
+    return f"zip_with({raw}, transform({raw}, raw -> {number}), (raw, number) -> {verdict})"

@@ -15,15 +15,20 @@ def is_scored() -> Column:
     return F.col("status") == SCORED
 
 
-def score_keyed_lines(lines: DataFrame, model: Model, column: str = "raw_line", separator: str = ",") -> DataFrame:
-    """Score lines that hold a key and then exactly the model's inputs, with no quoting.
+def bind_keyed_lines(lines: DataFrame, model: Model, column: str = "raw_line", separator: str = ",") -> DataFrame:
+    """Validate lines that hold a key and then exactly the model's inputs, with no quoting.
 
-    Adds ``row_key``, ``bad_fields``, the outputs (null unless scored), ``status`` and ``errors``, which is 1 for a
-    wrong field count and otherwise the number of bad fields.
+    The bound frame also has ``row_key``, ``status`` and ``errors``. That is the number of ``bad_fields``, or 1 for a
+    wrong field count, in which case the list is null.
     """
     split = lines.selectExpr("*", f"{delimited.plain_fields(sql.quote(column), separator)} AS _all")
-    keyed = split.selectExpr("* EXCEPT (_all)", "_all[0] AS row_key", "slice(_all, 2, size(_all)) AS _fields")
-    return _score_fields(keyed, model, f"size(_fields) = {len(model.inputs)}")
+    inputs = f"if(size(_all) = {len(model.inputs) + 1}, slice(_all, 2, {len(model.inputs)}), NULL)"
+    return _with_status(split.selectExpr("* EXCEPT (_all)", "_all[0] AS row_key", f"{inputs} AS _fields"), model)
+
+
+def score_keyed_lines(lines: DataFrame, model: Model, column: str = "raw_line", separator: str = ",") -> DataFrame:
+    """Validate as :func:`bind_keyed_lines` does and add the outputs, which are null for a rejected line."""
+    return predict(bind_keyed_lines(lines, model, column, separator), model).drop(MARGINS)
 
 
 def score_csv_lines(lines: DataFrame, model: Model, column: str = "raw_line", allow_short: bool = True) -> DataFrame:
@@ -31,19 +36,19 @@ def score_csv_lines(lines: DataFrame, model: Model, column: str = "raw_line", al
 
     With ``allow_short``, a short line leaves the remaining inputs missing. A line with too many fields is rejected.
     """
-    split = lines.selectExpr("*", f"{delimited.csv_fields(sql.quote(column))} AS _fields")
-    return _score_fields(split, model, f"size(_fields) {'<=' if allow_short else '='} {len(model.inputs)}")
-
-
-def _score_fields(split: DataFrame, model: Model, arity_fits: str) -> DataFrame:
-    scored = predict(bind_fields(split, model.inputs, "_fields"), model)
-    verdict = {
-        "status": f"if({arity_fits}, if(size({BAD_FIELDS}) = 0, '{SCORED}', '{BAD_FIELD}'), '{WRONG_ARITY}')",
-        "errors": f"if({arity_fits}, size({BAD_FIELDS}), 1)",
-    }
-    masked = {name: F.when(is_scored(), sql.column(name)) for name in model.output_names}
-    masked[BAD_FIELDS] = F.when(F.col("status") == BAD_FIELD, F.col(BAD_FIELDS))
-    return scored.selectExpr(f"* EXCEPT (_fields, {MARGINS})", sql.fenced(verdict)).withColumns(masked)
+    split = lines.selectExpr("*", f"{delimited.csv_fields(sql.quote(column))} AS _all")
+    inputs = f"if(size(_all) {'<=' if allow_short else '='} {len(model.inputs)}, _all, NULL)"
+    return predict(_with_status(split.selectExpr("* EXCEPT (_all)", f"{inputs} AS _fields"), model), model).drop(MARGINS)
+
+
+def _with_status(split: DataFrame, model: Model) -> DataFrame:
+    """Binds the array ``_fields``, which is null for a wrong field count."""
+    return bind_fields(split, model.inputs, "_fields").selectExpr(
+        f"* EXCEPT (_fields, {BAD_FIELDS})",
+        f"if(_fields IS NULL, '{WRONG_ARITY}', if(size({BAD_FIELDS}) = 0, '{SCORED}', '{BAD_FIELD}')) AS status",
+        f"if(_fields IS NULL, 1, size({BAD_FIELDS})) AS errors",
+        f"if(_fields IS NULL, NULL, {BAD_FIELDS}) AS {BAD_FIELDS}",
+    )
 
 
 def rejected(scored: DataFrame, model: Model) -> DataFrame:

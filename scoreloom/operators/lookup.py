@@ -9,6 +9,7 @@ from scoreloom.functions import sql
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 32
+_UNPACKING_ALLOWANCE = 64
 _HOT_KEYS = 2000
 _HOT_SAMPLE = 0.01
 
@@ -22,8 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast
     key = F.struct(*map(sql.column, keys))
     entries = table.select(key.alias("_key"), *(sql.column(name) for name in table.columns if name not in keys))
     keyed = rows.withColumn("_key", key)
-    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY)).collect()[0][0]
-    if (size or 0) <= max_broadcast:
+    if _fits(table, max_broadcast):
         return keyed.join(F.broadcast(entries), "_key", "left").drop("_key")
 
     frequent = keyed.sample(_HOT_SAMPLE).groupBy("_key").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
@@ -32,3 +32,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast
     hot = keyed.join(hot_keys, "_key", "left_semi").join(hot_entries, "_key", "left")
     rare = keyed.join(hot_keys, "_key", "left_anti").join(entries.hint("merge"), "_key", "left")
     return hot.unionByName(rare).drop("_key")
+
+
+def _fits(table: DataFrame, limit: int) -> bool:
+    """A table whose files or cached blocks are tiny needs no job to measure it."""
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _UNPACKING_ALLOWANCE <= limit:
+        return True
+    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY)).collect()[0][0]
+    return (size or 0) <= limit

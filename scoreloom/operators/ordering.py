@@ -2,48 +2,65 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
 from scoreloom.operators.ranges import RANGE, Ranges
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """For each amount add ``<name>_so_far``, its sum over the group up to this row, and ``<name>_total``.
+
+def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """For each SQL amount add ``<name>_so_far``, its sum over the group up to this row, and ``<name>_total``.
 
     Each range of the order is summed on its own and then shifted by what the group holds in earlier ranges. ``rows``
     is read several times, so pass a stored or materialized table.
     """
-    group, ordering = [*map(sql.column, by)], [*map(sql.column, order)]
-    ranged = rows.withColumn(RANGE, Ranges.of(rows, [*by, *order]).index())
-
-    pieces = ranged.groupBy(RANGE, *group).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    ranges_of_group = Window.partitionBy(*group).orderBy(RANGE)
-    earlier = ranges_of_group.rowsBetween(Window.unboundedPreceding, -1)
-    every = ranges_of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only a group that crosses a bound needs a shift, so there are at most two per range: few enough to broadcast.
-    shifts = pieces.select(
-        F.struct(RANGE, *group).alias("_piece"),
-        F.count("*").over(every).alias("_pieces"),
-        *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(name).over(every).alias(f"_{name}_total") for name in amounts),
-    ).where("_pieces > 1")
-
-    piece = Window.partitionBy(RANGE, *group).orderBy(*ordering)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = Ranges.of(rows, [*by, *order])
+    ranged = rows.withColumn(RANGE, ranges.index())
+    piece = f"PARTITION BY {_listed([RANGE, *by])} ORDER BY {_listed(order)}"
     totals = []
     for name, amount in amounts.items():
-        totals.append((F.sum(amount).over(so_far) + F.zeroifnull(f"_{name}_before")).alias(f"{name}_so_far"))
-        totals.append(F.coalesce(f"_{name}_total", F.sum(amount).over(whole)).alias(f"{name}_total"))
-    shifted = ranged.join(F.broadcast(shifts), F.struct(RANGE, *group) == F.col("_piece"), "left")
-    return shifted.select(*map(sql.column, rows.columns), *totals)
+        so_far, total = f"sum({amount}) OVER ({piece} {_UP_TO_HERE})", f"sum({amount}) OVER ({piece} {_ALL})"
+        if ranges.count > 1:
+            so_far, total = f"{so_far} + zeroifnull(_{name}_before)", f"coalesce(_{name}_total, {total})"
+        totals += [f"{so_far} AS {name}_so_far", f"{total} AS {name}_total"]
+    if ranges.count > 1:
+        own_piece = F.expr(f"struct({_listed([RANGE, *by])}) = _piece")
+        ranged = ranged.join(F.broadcast(_shifts(ranged, amounts, by)), own_piece, "left")
+    return ranged.selectExpr(*map(sql.quote, rows.columns), *totals)
+
+
+def _shifts(ranged: DataFrame, amounts: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans ranges, the sums before it and in all.
+
+    Such a group touches a bound, so there are at most two pieces per range: few enough to broadcast.
+    """
+    sums = (F.expr(f"sum({amount}) AS _{name}") for name, amount in amounts.items())
+    group = f"{f'PARTITION BY {_listed(by)}' if by else ''} ORDER BY {RANGE}"
+    return (
+        ranged.groupBy(RANGE, *map(sql.column, by))
+        .agg(*sums)
+        .selectExpr(
+            f"struct({_listed([RANGE, *by])}) AS _piece",
+            f"count(*) OVER ({group} {_ALL}) AS _pieces",
+            *(f"sum(_{name}) OVER ({group} {_EARLIER}) AS _{name}_before" for name in amounts),
+            *(f"sum(_{name}) OVER ({group} {_ALL}) AS _{name}_total" for name in amounts),
+        )
+        .where("_pieces > 1")
+    )
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(sql.quote, columns))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Number the rows from 0 without gaps. The order should be unique, as ties are broken arbitrarily."""
-    counted = running_totals(rows, order, {"_rows": F.lit(1)})
+    counted = running_totals(rows, order, {"_rows": "1"})
     return counted.select(*map(sql.column, rows.columns), (F.col("_rows_so_far") - 1).alias(name))
 
 

@@ -17,7 +17,7 @@ def value_counts(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> Data
 
 
 def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return running_totals(counts.where("value IS NOT NULL"), ["value"], {"rank": F.col("count")}, by)
+    return running_totals(counts.where("value IS NOT NULL"), ["value"], {"rank": "count"}, by)
 
 
 def _value_at(rank: str) -> str:

@@ -4,6 +4,7 @@ A window puts each of its partitions into one task, however large it is. Partiti
 group over many tasks, and leaves only a little state to hand from each range to the next.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from scoreloom.runtime.workspace import task_count
 
 RANGE = "_range"
 MAX_RANGES = 20_000
-ROWS_PER_RANGE = 2_000_000
+MIN_RANGE_ROWS = 65_536
+USUAL_RANGE_ROWS = 2_000_000
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 32
 
@@ -45,14 +47,16 @@ class Ranges:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], min_keys: int = 1) -> "Ranges":
         """Choose bounds from a sample, such that each range but the last has ``min_keys`` distinct keys or more."""
-        total = rows.count()
-        wanted = min(MAX_RANGES, max(_RANGES_PER_TASK * task_count(rows.sparkSession), total // ROWS_PER_RANGE))
-        spacing = max(_SAMPLES_PER_RANGE, min_keys)
-        one_in = max(1, -(-total // (wanted * spacing)))
-        sample = rows.select(_sort_key(keys).alias("key")).where(F.xxhash64("key") % one_in == 0)
-        bounds = F.expr(f"filter(sort_array(collect_set(key)), (k, i) -> i > 0 AND i % {spacing} = 0)")
-        text, count = sample.agg(F.to_json(bounds, _EXACT_JSON), F.size(bounds) + 1).collect()[0]
-        return cls(keys, F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType), _EXACT_JSON), count)
+        total, keyed = rows.count(), rows.select(_sort_key(keys).alias("key"))
+        for_cluster = max(_RANGES_PER_TASK * task_count(rows.sparkSession), total // USUAL_RANGE_ROWS)
+        wanted = min(for_cluster, total // MIN_RANGE_ROWS, MAX_RANGES)
+        text, count = "[]", 1
+        if wanted > 1:
+            spacing = max(_SAMPLES_PER_RANGE, min_keys)
+            sample = keyed.where(F.xxhash64("key") % math.ceil(total / (wanted * spacing)) == 0)
+            bounds = F.expr(f"filter(sort_array(collect_set(key)), (k, i) -> i > 0 AND i % {spacing} = 0)")
+            text, count = sample.agg(F.to_json(bounds, _EXACT_JSON), F.size(bounds) + 1).collect()[0]
+        return cls(keys, F.from_json(F.lit(text), ArrayType(keyed.schema["key"].dataType), _EXACT_JSON), count)
 
     def index(self) -> Column:
         """The number of the range that a row lies in, by binary search over the bounds."""

@@ -45,12 +45,13 @@ def with_outputs(featured: DataFrame, model: Model, names: Sequence[str] | None
         margins = map_to_arrays(LeafMasks(model).margins, features)
     else:
         margins = F.expr(margins_sql(model, features))
-    fence = sql.fenced({MARGINS: f"if(size({BAD_FIELDS}) = 0, _margins, NULL)"})
-    outputs = zip(outputs_sql(model, MARGINS), names or model.output_names, strict=True)
+    results = {MARGINS: "_margins", "_outputs": outputs_sql(model, "_margins")}
+    fence = sql.fenced({name: f"if(size({BAD_FIELDS}) = 0, {value}, NULL)" for name, value in results.items()})
+    outputs = (f"_outputs[{place}] AS {sql.quote(name)}" for place, name in enumerate(names or model.output_names))
     return (
         featured.select(F.expr(f"* EXCEPT ({', '.join(features)})"), margins.alias("_margins"))
         .selectExpr("* EXCEPT (_margins)", fence)
-        .selectExpr("*", *(f"{value} AS {sql.quote(name)}" for value, name in outputs))
+        .selectExpr("* EXCEPT (_outputs)", *outputs)
     )
 
 
@@ -98,17 +99,18 @@ def register_function(spark: SparkSession, model: Model, name: str, output: str
         argument = f"x{index}"
         if item.type == "Str":
             parameters.append(f"{argument} STRING")
-            inputs.append(f"if({values.is_missing_text(argument)}, NULL, {argument})")
+            inputs.append(values.present_text(argument))
         else:
             parameters.append(f"{argument} DOUBLE")
             inputs.append(values.fit_type(argument, item.type, argument))
-    outputs = dict(zip(model.output_names, outputs_sql(model, MARGINS)))
+    outputs = {label: f"outputs[{place}]" for place, label in enumerate(model.output_names)}
+    result = sql.let("outputs", outputs_sql(model, MARGINS), outputs.get(output) or sql.struct(outputs))
     features = feature_columns(model)
     # Spark computes each argument of a SQL function once, so nested functions are the projections of ``predict``.
     margins, link = sql.quote(f"{name}_margins"), sql.quote(f"{name}_link")
     definitions = {
         f"{margins}({', '.join(f'{feature} DOUBLE' for feature in features)})": margins_sql(model, features),
-        f"{link}({MARGINS} ARRAY<DOUBLE>)": outputs.get(output) or sql.struct(outputs),
+        f"{link}({MARGINS} ARRAY<DOUBLE>)": result,
         f"{sql.quote(name)}({', '.join(parameters)})": f"{link}({margins}({', '.join(features_sql(model, inputs))}))",
     }
     for signature, body in definitions.items():

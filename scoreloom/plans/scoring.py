@@ -12,7 +12,7 @@ from scoreloom.jobs.requests import answer_requests
 from scoreloom.models.portable import batch_scorer, row_scorer
 from scoreloom.models.store import load_models_of, read_store
 from scoreloom.operators.binding import bind
-from scoreloom.operators.lines import run_counters, score_keyed_lines
+from scoreloom.operators.lines import bind_keyed_lines, run_counters
 from scoreloom.operators.plugins import BatchPlugin, RowPlugin, parse_labels
 from scoreloom.operators.scoring import MARGINS, class_probabilities, predict, predicted_class, register_function, score
 from scoreloom.plans.tables import CHURN_INPUTS, LOAN_INPUTS, Tables, class_columns
@@ -83,14 +83,14 @@ def keyed_lines_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     model = tables.model("loan_gbm")
     written = score_lines(tables.spread("loan_lines"), model, new_folder(spark, "keyed-lines"))
-    bad_fields = F.array_join("bad_fields", ",").alias("bad_fields")
+    bad_fields = F.expr("nullif(array_join(bad_fields, ','), '') AS bad_fields")
     return written.select("line_id", "row_key", "status", "errors", bad_fields, *class_columns(model, "bad_loan"))
 
 
 def keyed_lines_run_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counters of one scoring run over the keyed loan lines."""
     tables = Tables(spark, sf_dir)
-    return score_keyed_lines(tables.spread("loan_lines"), tables.model("loan_gbm")).agg(*run_counters())
+    return bind_keyed_lines(tables.spread("loan_lines"), tables.model("loan_gbm")).agg(*run_counters())
 
 
 def keyed_lines_merge_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from scoreloom.training.feature_search import FeatureSearch
 from scoreloom.training.linear import Linear
 from scoreloom.training.preparation import Problem, inputs_of, training_matrix
 from scoreloom.training.rulefit import RuleFit, describe_rules
-from scoreloom.training.selection import Dials, fit
+from scoreloom.training.selection import Dials
 
 
 def _exported(spark: SparkSession, model: Model) -> Model:
@@ -38,11 +38,11 @@ def _exported(spark: SparkSession, model: Model) -> Model:
 
 def _fit_on_all_and_score(learner: Linear, rows: DataFrame, problem: Problem) -> tuple[Model, DataFrame]:
     """The outputs are null if there are no labelled rows, or none of some class, since no best fit exists then."""
-    with training_matrix(rows, problem) as matrix:
-        model = learner.fit(matrix) if matrix.is_learnable else problem.model(matrix.features)
-    unlabelled = rows.drop(problem.target)
+    matrix, unlabelled = training_matrix(rows, problem), rows.drop(problem.target)
     if not matrix.is_learnable:
+        model = problem.model(matrix.features)
         return model, unlabelled.withColumns({name: F.lit(None).cast("double") for name in model.output_names})
+    model = learner.fit(matrix)
     save_model(rows.sparkSession, new_folder(rows.sparkSession, "models"), model)
     return model, score(unlabelled, model)
 
@@ -54,7 +54,7 @@ def _split(problem: Problem) -> Column:
 def _fit_on_train_and_score(learner: BoostedTrees, rows: DataFrame, problem: Problem) -> tuple[Model, DataFrame]:
     """Fit on three quarters of the labelled rows, and score all rows, with their ``split``, by the exported model."""
     parted = rows.withColumn("split", _split(problem))
-    model = _exported(rows.sparkSession, fit(learner, parted.where("split = 'train'"), problem))
+    model = _exported(rows.sparkSession, learner.fit(training_matrix(parted.where("split = 'train'"), problem)))
     return model, score(parted, model)
 
 
@@ -111,8 +111,7 @@ def train_rulefit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A short list of rules, written in SQL, whose coefficients add up to an account's log-odds of churn."""
     accounts = Tables(spark, sf_dir).read("churn_accounts")
     problem = Problem("churn", ["account_id"], inputs_of(accounts, CHURN_INPUTS), CHURN_CLASSES)
-    with training_matrix(accounts, problem) as matrix:
-        model, rules = RuleFit().fit_rules(matrix)
+    model, rules = RuleFit().fit_rules(training_matrix(accounts, problem))
     save_model(spark, new_folder(spark, "models"), model)
     return describe_rules(accounts, model, rules)
 

@@ -43,16 +43,15 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     matrix products, and those are combined by the parallel variance formula, all in one pass.
     """
     schema = """a BIGINT, b BIGINT, n DOUBLE, cross DOUBLE,
-                mean_a DOUBLE, squares_a DOUBLE, min_a DOUBLE, max_a DOUBLE,
-                mean_b DOUBLE, squares_b DOUBLE, min_b DOUBLE, max_b DOUBLE"""
+                shift_a DOUBLE, offset_a DOUBLE, squares_a DOUBLE, min_a DOUBLE, max_a DOUBLE,
+                shift_b DOUBLE, offset_b DOUBLE, squares_b DOUBLE, min_b DOUBLE, max_b DOUBLE"""
     partial = rows.select(*(sql.column(name).cast("double") for name in columns)).mapInArrow(
         lambda batches: _pair_moments(batches, len(columns)), schema
     )
+    # A task's mean is its shift plus its offset. Taking it relative to a shared shift loses none of its digits.
     pair, n = Window.partitionBy("a", "b"), F.col("n")
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair))
-        for side in "ab"
-    }
+    means = {f"mean_{side}": F.col(f"shift_{side}") - F.min(f"shift_{side}").over(pair) + F.col(f"offset_{side}") for side in "ab"}
+    gaps = {f"gap_{name[-1]}": F.col(name) - F.try_divide(F.sum(n * F.col(name)).over(pair), F.sum(n).over(pair)) for name in means}
     spread = "sqrt(sum(squares_a + n * gap_a * gap_a)) * sqrt(sum(squares_b + n * gap_b * gap_b))"
     pearson = f"greatest(-1D, least(1D, try_divide(sum(cross + n * gap_a * gap_b), {spread})))"
     varies = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
@@ -60,7 +59,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = rows.sparkSession.range(last, numPartitions=1).selectExpr("id AS a", f"explode(sequence(id + 1, {last})) AS b")
     names = F.lit(list(columns))
     return (
-        partial.unionByName(pairs, allowMissingColumns=True)
+        partial.where("n > 0")
+        .unionByName(pairs, allowMissingColumns=True)
+        .withColumns(means)
         .withColumns(gaps)
         .groupBy("a", "b")
         .agg(F.expr("bigint(zeroifnull(sum(n))) AS n"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation"))
@@ -90,7 +91,7 @@ def _pair_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             highest[:, column] = np.maximum(highest[:, column], x.max(axis=1, where=both, initial=-np.inf))
 
     offsets = sums / np.maximum(n, 1)
-    sides = {"mean": np.nan_to_num(shift)[:, None] + offsets, "squares": squares - sums * offsets, "min": lowest, "max": highest}
+    sides = {"shift": shift, "offset": offsets, "squares": squares - sums * offsets, "min": lowest, "max": highest}
     a, b = np.triu_indices(width, 1)
     yield pa.record_batch(
         {

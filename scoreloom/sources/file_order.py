@@ -15,7 +15,7 @@ from scoreloom.functions import sql
 from scoreloom.operators.lookup import lookup
 from scoreloom.runtime.workspace import materialize
 
-OFFSET_COLUMNS = ("path", "split", "shift")
+OFFSET_COLUMNS = ("path", "split", "shift", "file_rows")
 
 
 def open_files(
@@ -57,13 +57,18 @@ def split_offsets(staged: DataFrame, *aggregates: Column) -> DataFrame:
         F.count("serial").alias("rows"), F.min("serial").alias("first_serial"), *aggregates
     )
     earlier = whole_file().rowsBetween(Window.unboundedPreceding, -1)
-    return splits.withColumn("shift", F.zeroifnull(F.sum("rows").over(earlier)) - F.col("first_serial"))
+    shift = F.zeroifnull(F.sum("rows").over(earlier)) - F.col("first_serial")
+    return splits.withColumns({"shift": shift, "file_rows": F.sum("rows").over(whole_file())})
 
 
-def with_row_numbers(staged: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
-    """The counted rows with their number in the file, from 0, and any further columns of ``offsets``."""
-    shifted = lookup(staged.where("serial IS NOT NULL"), materialize(offsets), ["path", "split"])
-    return shifted.withColumn(name, F.col("serial") + F.col("shift")).drop("split", "file_size", "serial", "shift")
+def with_row_numbers(staged: DataFrame, offsets: DataFrame, name: str, keep: str = "false") -> DataFrame:
+    """The counted rows with their number in the file, from 0, and any further columns of ``offsets``.
+
+    A file's last row may turn out to count only once the whole file is known. The condition ``keep`` says so.
+    """
+    number = F.expr(f"coalesce(serial + shift, if({keep}, file_rows, NULL))")
+    shifted = lookup(staged, materialize(offsets), ["path", "split"]).withColumn(name, number)
+    return shifted.where(F.isnotnull(name)).drop("split", "file_size", "serial", "shift", "file_rows")
 
 
 def numbered_rows(scan: DataFrame, name: str = "record_no") -> DataFrame:

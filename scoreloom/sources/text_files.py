@@ -85,7 +85,8 @@ class Folder(TextFiles):
         self._identity = {"file_id": F.col("path") if file_id is None else file_id, "layout": F.lit(layout)}
         decoded = F.try_validate_utf8("value") if encoding == "UTF-8" else F.decode(F.expr("binary(value)"), encoding)
         counted = ~F.col("value").isin("", "\r") if skip_empty else None
-        self._staged = stage_in_order(self._scan, [decoded.alias("text"), F.octet_length("value").alias("bytes")], counted)
+        columns = [decoded.alias("text"), F.octet_length("value").alias("bytes"), F.monotonically_increasing_id().alias("id")]
+        self._staged = stage_in_order(self._scan, columns, counted)
 
     def listing(self) -> DataFrame:
         broken = self._staged.where("text IS NULL").select("path", F.lit(False).alias("readable")).distinct()
@@ -94,24 +95,25 @@ class Folder(TextFiles):
     def lines(self, describe: Describe = lambda files: files) -> DataFrame:
         splits = split_offsets(
             self._staged,
-            F.min_by("text", "serial").alias("first_text"),
-            F.bool_and(F.isnotnull("text")).alias("valid"),
-            F.sum(F.col("bytes") + 1).alias("bytes"),
+            F.expr("min_by(struct(text, id), serial) AS first"),
+            F.expr("max(id) AS last_id"),
+            F.expr("bool_and(text IS NOT NULL) AS readable"),
+            F.expr("sum(bytes + 1) AS bytes"),
         )
-        # The sum counts an LF for every line, so it is one too high if the last line has none (less three for a mark).
+        # The sum counts an LF for every line, so it is one too high if the last line has none, less three for a mark.
         unterminated = (F.sum("bytes").over(whole_file()) - F.col("file_size")).isin(1, -2)
         per_file = {
-            "readable": F.bool_and("valid").over(whole_file()),
-            "first_text": F.first("first_text", ignorenulls=True).over(whole_file()),
-            "open_line": F.when(unterminated, F.sum("rows").over(whole_file()) - 1),
+            "readable": F.bool_and("readable").over(whole_file()),
+            "first": F.first("first", ignorenulls=True).over(whole_file()),
+            "open_id": F.when(unterminated, F.last("last_id").over(whole_file())),
         }
         files = splits.withColumns(per_file).where("readable").withColumns(self._identity)
-        heads = files.select(*OFFSET_COLUMNS, *self._identity, "open_line", _line("first_text", "0").alias("first_line"))
-        numbered = with_row_numbers(self._staged, describe(heads).drop("first_line"), "line_no")
-        return numbered.withColumn("line", _line("text", "line_no")).drop("path", "text", "bytes", "open_line")
+        heads = files.select(*OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first.id").alias("first_line"))
+        numbered = with_row_numbers(self._staged, describe(heads).drop("first_line"), "line_no", keep="id = open_id")
+        return numbered.withColumn("line", _line("text", "id")).drop("path", "text", "bytes", "id", "open_id")
 
 
-def _line(text: str, line_no: str) -> Column:
+def _line(text: str, line_id: str) -> Column:
     """The text without the CR of its line ending. In a last line that no LF follows, a CR is content."""
-    ends_with_crlf = f"endswith({text}, '\\r') AND NOT {line_no} <=> open_line"
+    ends_with_crlf = f"endswith({text}, '\\r') AND NOT {line_id} <=> open_id"
     return F.expr(f"if({ends_with_crlf}, left({text}, length({text}) - 1), {text})")

@@ -19,8 +19,8 @@ from scoreloom.operators.series import Series
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize, small_frame
 from scoreloom.sinks.folders import PARQUET
-from scoreloom.training.preparation import Problem, basic_features, inputs_of
-from scoreloom.training.selection import Dials, Engineer, Split, Standing, fit, rank_learners
+from scoreloom.training.preparation import Engineer, Problem, basic_features, inputs_of, training_matrix
+from scoreloom.training.selection import Dials, Split, Standing, rank_learners
 
 MAX_TARGET_LENGTH = 255
 MAX_CLASSES = 100
@@ -77,8 +77,12 @@ def run_experiment(
     spark, labelled = train.sparkSession, problem.labelled(train)
     splits = splits or ([Split(labelled, valid)] if valid is not None else dials.splits(labelled, keys))
 
-    standings = rank_learners(dials.candidates(), splits, problem, measure, engineer)
-    model = fit(standings[0].learner, labelled, problem, engineer)
+    stages = [
+        lambda: rank_learners(dials.candidates(), splits, problem, measure, engineer),
+        lambda: training_matrix(labelled, problem, engineer),
+    ]
+    standings, matrix = concurrently(spark, stages)
+    model = standings[0].learner.fit(matrix)
 
     store, predictions = f"{output}/models", f"{output}/predictions/{model.model_id}"
     subjects = next(rows for rows in (valid, test, train) if rows is not None).drop(target)
@@ -89,8 +93,8 @@ def run_experiment(
         else:
             PARQUET.write(score(subjects, model).select(*map(sql.column, [*keys, *model.output_names])), predictions)
 
-    key, size, _ = concurrently(spark, [lambda: save_model(spark, store, model), labelled.count, write_predictions])
-    return Experiment(key, model, standings, size, store, predictions)
+    key, _ = concurrently(spark, [lambda: save_model(spark, store, model), write_predictions])
+    return Experiment(key, model, standings, matrix.size, store, predictions)
 
 
 def run_forecast_experiment(

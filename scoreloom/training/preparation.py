@@ -1,8 +1,7 @@
 """From raw labelled rows to the numeric matrix that learners fit."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +15,7 @@ from scoreloom.operators.binding import bind
 from scoreloom.operators.moments import Moments, column_moments
 from scoreloom.operators.scoring import class_index, feature_columns, with_features
 from scoreloom.operators.stacking import stack_texts
-from scoreloom.runtime.workspace import cached, task_count
+from scoreloom.runtime.workspace import materialize
 
 LABEL = "label"
 SMOOTHING = 20.0
@@ -82,6 +81,9 @@ class Problem:
         return Model(key, self.target, link, self.classes, self.inputs, features, intercepts, weights, nodes)
 
 
+Engineer = Callable[[DataFrame, Problem], Sequence[Feature]]
+
+
 class Level(NamedTuple):
     text: str
     rows: int
@@ -141,7 +143,7 @@ def feature_rows(labelled: DataFrame, problem: Problem, features: Sequence[Featu
 
 @dataclass(frozen=True)
 class Matrix:
-    """Cached :func:`feature_rows` with their statistics. A feature without a fallback has been given its mean."""
+    """Stored :func:`feature_rows` with their statistics. A feature without a fallback has been given its mean."""
 
     rows: DataFrame
     problem: Problem
@@ -160,22 +162,20 @@ class Matrix:
         return self.size > 0 and all(self.class_counts)
 
 
-@contextmanager
-def training_matrix(rows: DataFrame, problem: Problem, features: Sequence[Feature] | None = None) -> Iterator[Matrix]:
-    """The labelled rows' matrix, by default of the basic features.
+def training_matrix(rows: DataFrame, problem: Problem, engineer: Engineer = basic_features) -> Matrix:
+    """The matrix of the labelled rows, with the features that ``engineer`` fits on them.
 
-    Rows are dealt out and sorted by key. That balances the many passes to come, and makes a fit independent of how
-    the table is stored.
+    Rows are dealt out and sorted by key. That balances the many passes to come, and makes a fit independent of the
+    order in which the table is stored.
     """
     labelled, keys = problem.labelled(rows), [*map(sql.column, problem.keys)]
-    features = basic_features(labelled, problem) if features is None else features
-    arranged = labelled.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-    with cached(feature_rows(arranged, problem, features)) as matrix:
-        indicators = [f"double({LABEL} = {index})" for index in range(len(problem.classes))]
-        label, *others = column_moments(matrix, matrix.columns + indicators)
-        moments, shares = others[: len(features)], others[len(features) :]
-        complete = [
-            feature._replace(fallback=own.mean) if feature.fallback is None else feature
-            for feature, own in zip(features, moments)
-        ]
-        yield Matrix(matrix, problem, complete, moments, label, [round(share.mean * share.n) for share in shares])
+    features = engineer(labelled, problem)
+    matrix = materialize(feature_rows(labelled.repartition(*keys).sortWithinPartitions(*keys), problem, features))
+    indicators = [f"double({LABEL} = {index})" for index in range(len(problem.classes))]
+    label, *others = column_moments(matrix, matrix.columns + indicators)
+    moments, shares = others[: len(features)], others[len(features) :]
+    complete = [
+        feature._replace(fallback=own.mean) if feature.fallback is None else feature
+        for feature, own in zip(features, moments)
+    ]
+    return Matrix(matrix, problem, complete, moments, label, [round(share.mean * share.n) for share in shares])

@@ -85,7 +85,7 @@ class RuleFit:
         rows = patterns.select(LABEL, "count", array_to_vector(F.col("meets").cast("ARRAY<DOUBLE>")).alias("features"))
         penalty = self.l1 * label_spread
         for _ in range(_MAX_PENALTY_CHANGES):
-            lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, weightCol="count", tol=1e-4).fit(rows)
+            lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, weightCol="count", maxIter=40).fit(rows)
             kept = lasso.coefficients.numNonzeros()
             if 1 <= kept <= self.max_rules:
                 break

@@ -1,6 +1,6 @@
 """Ranking candidate learners on rows that they haven't seen."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.metrics.scorers import Scorer, outcomes
-from scoreloom.models.model import Feature, Model
+from scoreloom.models.model import Model
 from scoreloom.operators.splitting import random_fold
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize
 from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.linear import Linear
-from scoreloom.training.preparation import Matrix, Problem, basic_features, training_matrix
-
-Engineer = Callable[[DataFrame, Problem], Sequence[Feature]]
+from scoreloom.training.preparation import Engineer, Matrix, Problem, basic_features, training_matrix
 
 # With a single split, one part in this many is held out.
 _SINGLE_SPLIT_PARTS = 4
@@ -82,12 +80,6 @@ class Dials:
         return [Split(labelled.where(fold != index), labelled.where(fold == index)) for index in range(self.accuracy)]
 
 
-def fit(learner: Learner, rows: DataFrame, problem: Problem, engineer: Engineer = basic_features) -> Model:
-    """Fit the features and then the learner on the labelled rows."""
-    with training_matrix(rows, problem, engineer(problem.labelled(rows), problem)) as matrix:
-        return learner.fit(matrix)
-
-
 def rank_learners(
     learners: Sequence[Learner], splits: Sequence[Split], problem: Problem, scorer: Scorer, engineer: Engineer = basic_features
 ) -> list[Standing]:
@@ -102,9 +94,8 @@ def rank_learners(
         return results.withColumns({"learner": F.lit(place), "split": F.lit(number)})
 
     def try_split(number: int) -> list[DataFrame]:
-        training = problem.labelled(splits[number].training)
-        with training_matrix(training, problem, engineer(training, problem)) as matrix:
-            return concurrently(spark, [partial(try_learner, place, number, matrix) for place in range(len(learners))])
+        matrix = training_matrix(splits[number].training, problem, engineer)
+        return concurrently(spark, [partial(try_learner, place, number, matrix) for place in range(len(learners))])
 
     tried = concurrently(spark, [partial(try_split, number) for number in range(len(splits))])
     held_out = reduce(DataFrame.union, (results for split in tried for results in split))

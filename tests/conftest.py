@@ -5,6 +5,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from scoreloom.operators import ranges
+
 pytest.register_assert_rewrite("tests.support")
 
 
@@ -40,3 +42,9 @@ def duck(tables_folder, tmp_path_factory):
         for path in Path(tables_folder).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         yield connection
+
+
+@pytest.fixture
+def small_ranges(monkeypatch):
+    """Cuts even the small tables of a test into many ranges."""
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 10)

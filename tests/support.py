@@ -2,6 +2,8 @@
 
 import inspect
 import math
+from collections.abc import Mapping
+from pathlib import Path
 from types import ModuleType
 
 import numpy as np
@@ -116,3 +118,10 @@ def random_rows(seed: int, count: int, numbers: int = 3) -> tuple[list[tuple], s
         for index in range(count)
     ]
     return rows, f"id BIGINT, `it's a.text` STRING, {', '.join(f'x{index} DOUBLE' for index in range(numbers))}"
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)

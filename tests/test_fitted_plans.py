@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from scoreloom.features.isolation import expected_path_length
 from scoreloom.plans import common_sql, datasets, explanations, features, metrics, training
-from scoreloom.plans.tables import NUMERIC_LOAN_INPUTS, SENSORS
+from scoreloom.plans.tables import LOAN_INPUTS, NUMERIC_LOAN_INPUTS, SENSORS
 from tests.support import assert_shares, rank_auc
 
 
@@ -188,10 +189,31 @@ def test_isolation_forest_separates_extreme_cycles(run, cycles):
     assert extreme.sum() < 10 or rank_auc(extreme, score) >= 0.95
 
 
-def test_isolation_forest_notices_huge_incomes_among_mixed_inputs(run, loans):
+def isolation_depths(sample, points, random, depth=0):
+    """The path length of each point in one random tree, grown and walked by plain recursion."""
+    varying = np.flatnonzero(np.ptp(sample, axis=0) > 0)
+    if depth == 8 or not len(varying):
+        return np.full(len(points), depth + expected_path_length(len(sample)))
+    column = random.choice(varying)
+    cut, depths = random.uniform(sample[:, column].min(), sample[:, column].max()), np.empty(len(points))
+    for side in (True, False):
+        here = (points[:, column] <= cut) == side
+        depths[here] = isolation_depths(sample[(sample[:, column] <= cut) == side], points[here], random, depth + 1)
+    return depths
+
+
+def test_isolation_forest_on_mixed_inputs_agrees_with_a_plain_one(run, loans):
+    def encoded(column):
+        if column.name in NUMERIC_LOAN_INPUTS:
+            return column.fillna(column.mean())
+        return column.map(column[~column.str.lower().isin(["", "null"])].value_counts()).fillna(0)
+
+    points, random = loans[LOAN_INPUTS].apply(encoded).to_numpy(float), np.random.default_rng(0)
+    depths = [isolation_depths(random.choice(points, 256, replace=False), points, random) for _ in range(400)]
+    expected = 2 ** -(np.mean(depths, axis=0) / expected_path_length(256))
     score = run(features.feature_isolation_forest_mixed).anomaly_score
     assert score.between(0, 1).all() and score.median() < 0.5
-    assert rank_auc(loans.annual_inc > loans.annual_inc.quantile(0.995), score) >= 0.8
+    assert np.corrcoef(score, expected)[0, 1] >= 0.9 and abs(score - expected).mean() <= 0.02
 
 
 def test_split_has_its_shares_throughout_the_row_order(run, duck):
