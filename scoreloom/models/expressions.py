@@ -74,13 +74,15 @@ def _subtree(tree: Tree, index: int, features: Mapping[str, str]) -> str:
     return f"if({features[node.feature]} > {sql.double(node.threshold)}, {high}, {low})"
 
 
-def outputs_sql(model: Model, margins: str) -> str:
-    """The array of the model's outputs, given the array of its margins."""
+def link_sql(model: Model) -> dict[str, str]:
+    """Definitions that lead, each using those before it, from the array ``_margins`` to the array ``_outputs``."""
     if model.link_kind == "identity":
-        return margins
+        return {"_outputs": "_margins"}
     if model.link_kind == "logistic":
-        positive = f"1D / (1D + exp(-{margins}[0]))"
-        return sql.array([f"1D - {positive}", positive])
-    powers = f"transform({margins}, margin -> exp(margin - array_max({margins})))"
-    total = " + ".join(f"powers[{index}]" for index in range(len(model.classes)))
-    return sql.let("powers", powers, sql.let("total", total, "transform(powers, part -> part / total)"))
+        return {"_positive": "1D / (1D + exp(-_margins[0]))", "_outputs": "array(1D - _positive, _positive)"}
+    classes = range(len(model.classes))
+    return {
+        "_powers": sql.array(f"exp(_margins[{index}] - array_max(_margins))" for index in classes),
+        "_total": " + ".join(f"_powers[{index}]" for index in classes),
+        "_outputs": sql.array(f"_powers[{index}] / _total" for index in classes),
+    }

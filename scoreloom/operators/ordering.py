@@ -20,7 +20,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str,
     is read several times, so pass a stored or materialized table.
     """
     ranges = Ranges.of(rows, [*by, *order])
-    ranged = rows.withColumn(RANGE, ranges.index())
+    ranged = ranges.assign(rows)
     piece = f"PARTITION BY {_listed([RANGE, *by])} ORDER BY {_listed(order)}"
     totals = []
     for name, amount in amounts.items():

@@ -58,19 +58,20 @@ class Ranges:
             text, count = sample.agg(F.to_json(bounds, _EXACT_JSON), F.size(bounds) + 1).collect()[0]
         return cls(keys, F.from_json(F.lit(text), ArrayType(keyed.schema["key"].dataType), _EXACT_JSON), count)
 
-    def index(self) -> Column:
-        """The number of the range that a row lies in, by binary search over the bounds."""
-        key = _sort_key(self.keys)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of the range that each row lies in, by binary search over the bounds."""
         steps = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
 
         def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(self.bounds, below + step - 1) <= key, below + step).otherwise(below)
+            return F.when(F.get(self.bounds, below + step - 1) <= F.col("_key"), below + step).otherwise(below)
 
-        return F.aggregate(steps, F.lit(0), advance)
+        # As a generator's output the search runs once per row, however many filters mention it.
+        found = F.explode(F.array(F.aggregate(steps, F.lit(0), advance)))
+        return rows.withColumn("_key", _sort_key(self.keys)).withColumn(RANGE, found).drop("_key")
 
-    def continues(self, index: Column, group_keys: int) -> Column:
-        """Whether a row's group, given by its first keys, goes on in the range after ``index``."""
-        following = F.get(self.bounds, index)
+    def continues(self, group_keys: int) -> Column:
+        """For assigned rows, whether their group, given by the first keys, goes on in the next range."""
+        following = F.get(self.bounds, F.col(RANGE))
         condition = following.isNotNull()
         for place, name in enumerate(self.keys[:group_keys]):
             condition &= following[f"k{place}"].eqNullSafe(sql.column(name))

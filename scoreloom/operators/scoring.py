@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql, values
-from scoreloom.models.expressions import features_sql, margins_sql, outputs_sql
+from scoreloom.models.expressions import features_sql, link_sql, margins_sql
 from scoreloom.models.leaves import LeafMasks
 from scoreloom.models.model import Model
 from scoreloom.operators.batches import map_to_arrays
@@ -45,14 +45,14 @@ def with_outputs(featured: DataFrame, model: Model, names: Sequence[str] | None
         margins = map_to_arrays(LeafMasks(model).margins, features)
     else:
         margins = F.expr(margins_sql(model, features))
-    results = {MARGINS: "_margins", "_outputs": outputs_sql(model, "_margins")}
-    fence = sql.fenced({name: f"if(size({BAD_FIELDS}) = 0, {value}, NULL)" for name, value in results.items()})
+    kept, link = [sql.quote(name) for name in featured.columns if name not in features], link_sql(model)
+    linked = featured.select(*kept, margins.alias("_margins"))
+    for name, value in link.items():
+        linked = linked.selectExpr("*", f"{value} AS {name}")
+    unless_bad = f"if(size({BAD_FIELDS}) = 0, {{}}, NULL)".format
+    results = linked.selectExpr(*kept, sql.fenced({MARGINS: unless_bad("_margins"), "_outputs": unless_bad("_outputs")}))
     outputs = (f"_outputs[{place}] AS {sql.quote(name)}" for place, name in enumerate(names or model.output_names))
-    return (
-        featured.select(F.expr(f"* EXCEPT ({', '.join(features)})"), margins.alias("_margins"))
-        .selectExpr("* EXCEPT (_margins)", fence)
-        .selectExpr("* EXCEPT (_outputs)", *outputs)
-    )
+    return results.selectExpr(*kept, MARGINS, *outputs)
 
 
 def predict(bound: DataFrame, model: Model, names: Sequence[str] | None = None) -> DataFrame:
@@ -103,14 +103,16 @@ def register_function(spark: SparkSession, model: Model, name: str, output: str
         else:
             parameters.append(f"{argument} DOUBLE")
             inputs.append(values.fit_type(argument, item.type, argument))
-    outputs = {label: f"outputs[{place}]" for place, label in enumerate(model.output_names)}
-    result = sql.let("outputs", outputs_sql(model, MARGINS), outputs.get(output) or sql.struct(outputs))
+    outputs = {label: f"_outputs[{place}]" for place, label in enumerate(model.output_names)}
+    result = outputs.get(output) or sql.struct(outputs)
+    for variable, value in reversed(link_sql(model).items()):
+        result = sql.let(variable, value, result)
     features = feature_columns(model)
     # Spark computes each argument of a SQL function once, so nested functions are the projections of ``predict``.
     margins, link = sql.quote(f"{name}_margins"), sql.quote(f"{name}_link")
     definitions = {
         f"{margins}({', '.join(f'{feature} DOUBLE' for feature in features)})": margins_sql(model, features),
-        f"{link}({MARGINS} ARRAY<DOUBLE>)": result,
+        f"{link}(_margins ARRAY<DOUBLE>)": result,
         f"{sql.quote(name)}({', '.join(parameters)})": f"{link}({margins}({', '.join(features_sql(model, inputs))}))",
     }
     for signature, body in definitions.items():

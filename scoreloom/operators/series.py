@@ -30,11 +30,11 @@ def look_back(
     keys, order = [*map(sql.column, series.keys)], [*map(sql.column, series.order)]
     timed = rows.where(order[0].isNotNull())
     ranges = Ranges.of(timed, [*series.keys, *series.order], min_keys=depth)
-    ranged = timed.distinct().withColumn(RANGE, ranges.index())
+    ranged = ranges.assign(timed.distinct())
 
     newest_first = Window.partitionBy(RANGE).orderBy(*(column.desc() for column in order))
     history = (
-        ranged.where(ranges.continues(F.col(RANGE), len(keys)))
+        ranged.where(ranges.continues(len(keys)))
         .withColumn("_age", F.row_number().over(newest_first))
         .where(F.col("_age") <= depth)
         .withColumn(RANGE, F.col(RANGE) + 1)

@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.functions import sql, values
 
 
+def _column_name(columns: Sequence[str]) -> str:
+    return f"{sql.array(map(sql.text, columns))}[column_index] AS column_name"
+
+
 def _stack(rows: DataFrame, columns: Sequence[str], data_type: str, value: str, keep: Sequence[str]) -> DataFrame:
     kept = [*map(sql.quote, keep)]
     listed = sql.array(f"CAST({sql.quote(name)} AS {data_type})" for name in columns)
-    name = f"{sql.array(map(sql.text, columns))}[column_index] AS column_name"
     stacked = rows.selectExpr(*kept, f"posexplode({listed}) AS (column_index, value)")
-    return stacked.selectExpr(*kept, "column_index", name, f"{value} AS value")
+    return stacked.selectExpr(*kept, "column_index", _column_name(columns), f"{value} AS value")
 
 
 def stack_readings(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -24,6 +28,12 @@ def stack_texts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return _stack(rows, columns, "STRING", "value", keep)
 
 
+def summarise_readings(rows: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    """``column_name`` and SQL aggregates of ``value`` for each numeric column. Grouping by index is the faster way."""
+    grouped = stack_readings(rows, columns).groupBy("column_index").agg(*map(F.expr, aggregates))
+    return grouped.selectExpr(_column_name(columns), "* EXCEPT (column_index)")
+
+
 def with_every_column(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a row of nulls for each column, so that a summary lists it even if the table has no rows."""
     names = stacked.sparkSession.range(1, numPartitions=1)

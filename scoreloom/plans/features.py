@@ -15,7 +15,7 @@ from scoreloom.features.lags import lag_aggregates, lag_ewma, lags
 from scoreloom.features.numeric import Clusters, SingularVectors, Standardisation
 from scoreloom.features.steps import apply_steps, save_steps
 from scoreloom.features.text import TextScore, tfidf
-from scoreloom.functions import sql
+from scoreloom.jobs.frames import write_engineered_frames
 from scoreloom.models.store import save_model
 from scoreloom.operators.scoring import class_index
 from scoreloom.plans.tables import (
@@ -48,14 +48,6 @@ def transform_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame = F.when(churned.isNull(), "test").when(F.expr("signup_date >= DATE '2023-07-01'"), "valid").otherwise("train")
     accounts = Tables(spark, sf_dir).read("churn_accounts").withColumn("frame", frame)
     accounts = with_folds(accounts, F.col("account_id"), F.col("frame") == "train")
-    features = {
-        "intl_charge": "0_Original:intl_charge",
-        "night_charge": "1_Original:night_charge",
-        "plan_encoded": "2_CVTE:intl_plan",
-        "day_eve_sum": "3_InteractionAdd:day_charge:eve_charge",
-        "calls_woe": "4_NumToCatWoEMonotonic:custserv_calls",
-    }
-
     fits = [
         lambda: MonotonicBins.fit(training_rows(accounts), "custserv_calls", churned, "calls_bin"),
         lambda: TargetEncoding.fit(accounts, ["intl_plan"], churned, "plan_encoded"),
@@ -63,14 +55,19 @@ def transform_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     bins, plan = concurrently(spark, fits)
     calls = WeightOfEvidence.fit(bins.apply(accounts), ["calls_bin"], churned, "calls_woe")
     steps = [plan, Interaction("total", ["day_charge", "eve_charge"], "day_eve_sum"), bins, calls]
-    engineered = apply_steps(accounts, steps).select("account_id", "frame", *features, "churn").withColumnsRenamed(features)
-
-    folder = new_folder(spark, "frames")
-    store = DatasetStore(spark, folder)
-    writes = [partial(store.save, engineered.where(F.col("frame") == name), name) for name in ("train", "valid", "test")]
-    *keys, _ = concurrently(spark, [*writes, lambda: save_steps(spark, steps, f"{folder}/steps")])
-    written = reduce(DataFrame.union, map(store.load, keys))
-    return written.select("account_id", "frame", *(sql.column(long).alias(short) for short, long in features.items()), "churn")
+    features = {
+        "intl_charge": "Original:intl_charge",
+        "night_charge": "Original:night_charge",
+        "plan_encoded": "CVTE:intl_plan",
+        "day_eve_sum": "InteractionAdd:day_charge:eve_charge",
+        "calls_woe": "NumToCatWoEMonotonic:custserv_calls",
+    }
+
+    store = DatasetStore(spark, new_folder(spark, "frames"))
+    frames = {name: accounts.where(F.col("frame") == name) for name in ("train", "valid", "test")}
+    keys = ["account_id", "frame"]
+    written = write_engineered_frames(store, frames, steps, features, keys, "churn", f"{store.folder}/steps")
+    return reduce(DataFrame.union, map(store.load, written.values())).toDF(*keys, *features, "churn")
 
 
 def feature_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:

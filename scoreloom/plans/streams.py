@@ -105,7 +105,9 @@ def requests_stream_reply(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, output = Tables(spark, sf_dir), new_folder(spark, "answer-stream")
     answer_request_stream(tables.stream("score_requests"), tables.model("churn_gbm"), output).awaitTermination()
     size = "coalesce(array_size(result_numbers), array_size(result_names), 0) AS result_size"
-    answers = NumberedFolders(spark, f"{output}/answers").read()
+    schema = """request_id BIGINT, rpc_id BIGINT, status STRING,
+        result_numbers ARRAY<DOUBLE>, result_names ARRAY<STRING>, `Churn?.True.` DOUBLE"""
+    answers = NumberedFolders(spark, f"{output}/answers").read(schema=schema)
     return answers.selectExpr("request_id", "rpc_id", "status", size, "`Churn?.True.` AS p_true")
 
 

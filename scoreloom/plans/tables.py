@@ -70,6 +70,14 @@ SCHEMAS = {
         custserv_calls INT, signup_date DATE, churn STRING""",
     "score_requests": "request_id BIGINT, caller_id BIGINT, received_at TIMESTAMP_NTZ, body STRING",
 }
+UNIQUE_KEYS = {
+    "loans": ["id"],
+    "loan_lines": ["line_id"],
+    "sensor_files": ["file_id"],
+    "credit_accounts": ["row_no"],
+    "churn_accounts": ["account_id"],
+    "score_requests": ["request_id"],
+}
 
 
 @dataclass(frozen=True)
@@ -99,9 +107,10 @@ class Tables:
         return load_model(self.spark, self.path("models"), model_id)
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        if is_too_small_to_split(self.spark, self.path(name)):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        """Hashing a unique key is the cheapest even deal. A table without one is dealt out row by row."""
+        if not is_too_small_to_split(self.spark, self.path(name)):
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *UNIQUE_KEYS.get(name, ()))
 
 
 def class_columns(model: Model, prefix: str = "p") -> list[Column]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from scoreloom.functions import sql, values
-from scoreloom.operators.stacking import stack_readings
+from scoreloom.operators.stacking import stack_readings, summarise_readings
 from scoreloom.profiling.columns import top_levels
 from scoreloom.profiling.distributions import correlations
 from scoreloom.runtime.threads import concurrently
@@ -97,7 +97,7 @@ def _summaries(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     """Statistics of the columns that vary. Charts span the 0.5th to 99.5th percentile, so spikes don't squash them."""
     if not columns:
         return {}
-    statistics = [
+    moments = [
         "count(value) AS n",
         "count_if(value IS NULL) AS missing",
         "min(value) AS lowest",
@@ -105,10 +105,13 @@ def _summaries(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
         "avg(value) AS mean",
         "var_pop(value) AS variance",
         "skewness(value) AS skewness",
-        "hll_sketch_estimate(hll_sketch_agg(xxhash64(value))) AS levels",
+    ]
+    # Sketches get an aggregation of their own, since one that holds any runs without generated code.
+    sketches = [
+        "hll_sketch_estimate(hll_sketch_agg(xxhash64(value)) FILTER (WHERE value = rint(value))) AS levels",
         "percentile_approx(value, array(0.005D, 0.25D, 0.5D, 0.75D, 0.995D), 1000) AS quantiles",
     ]
-    summaries = stack_readings(rows, columns).groupBy("column_name").agg(*map(F.expr, statistics))
+    summaries = summarise_readings(rows, columns, moments).join(summarise_readings(rows, columns, sketches), "column_name")
     return {row.column_name: row for row in summaries.where("lowest < highest").collect()}
 
 

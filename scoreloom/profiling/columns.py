@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import sql, values
 from scoreloom.operators.quantiles import quantiles, value_counts
-from scoreloom.operators.stacking import stack_readings, stack_texts, with_every_column
+from scoreloom.operators.stacking import stack_readings, stack_texts, summarise_readings, with_every_column
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 _PERCENTILES = {"q01": 0.01, "q50": 0.5, "q99": 0.99}
@@ -60,7 +60,7 @@ def approximate_profile(rows: DataFrame, columns: Sequence[str], rank_error: flo
         f"hll_sketch_estimate(hll_sketch_agg(nvl2(value, xxhash64(value + 0D), NULL), {_SKETCH_BITS})) AS n_distinct",
         f"percentile_approx(value, {fractions}, {round(1 / rank_error)}) AS percentiles",
     ]
-    sketched = stack_readings(rows, columns).groupBy("column_name").agg(*map(F.expr, sketches))
+    sketched = summarise_readings(rows, columns, sketches)
     results = [
         *(f"zeroifnull(max({name})) AS {name}" for name in ("n_missing", "n", "n_distinct")),
         *(f"max(percentiles[{place}]) AS {name}" for place, name in enumerate(_PERCENTILES)),

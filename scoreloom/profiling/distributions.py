@@ -91,7 +91,7 @@ def _pair_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             highest[:, column] = np.maximum(highest[:, column], x.max(axis=1, where=both, initial=-np.inf))
 
     offsets = sums / np.maximum(n, 1)
-    sides = {"shift": shift, "offset": offsets, "squares": squares - sums * offsets, "min": lowest, "max": highest}
+    sides = {"shift": np.outer(shift, np.ones(width)), "offset": offsets, "squares": squares - sums * offsets, "min": lowest, "max": highest}
     a, b = np.triu_indices(width, 1)
     yield pa.record_batch(
         {

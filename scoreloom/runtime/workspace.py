@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
 
@@ -21,11 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
         if not context.master.startswith("local"):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         scratch = tempfile.mkdtemp(prefix="scoreloom-")
         atexit.register(shutil.rmtree, scratch, ignore_errors=True)
         context.setCheckpointDir(scratch)
@@ -56,8 +57,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many partitions to deal rows into so that every core has work and no partition outgrows a shuffle's."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many partitions to deal rows into: one per core, or more if the session is set up for larger shuffles."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

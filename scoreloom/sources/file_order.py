@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from scoreloom.functions import sql
 from scoreloom.operators.lookup import lookup
-from scoreloom.runtime.workspace import materialize
+from scoreloom.runtime.workspace import materialize, task_count
 
 OFFSET_COLUMNS = ("path", "split", "shift", "file_rows")
+ROWS_PER_CHUNK = 256
 
 
 def open_files(
@@ -34,16 +35,19 @@ def list_files(scan: DataFrame) -> DataFrame:
 
 
 def stage_in_order(scan: DataFrame, columns: Sequence[Column], counted: Column | None = None) -> DataFrame:
-    """Store the columns with their file, split and a ``serial`` that rises by one per counted row of a split."""
-    serial = F.monotonically_increasing_id()
+    """Store the columns with their file and split. Along a split, ``_id`` counts all rows and ``serial`` the counted.
+
+    Rows are dealt out in chunks on the way, so the work that follows is even whether files are tiny or huge.
+    """
     located = scan.select(
         *columns,
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("file_size"),
-        (serial if counted is None else F.when(counted, serial)).alias("serial"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.when(F.lit(True) if counted is None else counted, F.monotonically_increasing_id()).alias("serial"),
     )
-    return materialize(located)
+    return materialize(located.repartition(task_count(scan.sparkSession), F.expr(f"_id DIV {ROWS_PER_CHUNK}")))
 
 
 def whole_file() -> WindowSpec:
@@ -74,4 +78,4 @@ def with_row_numbers(staged: DataFrame, offsets: DataFrame, name: str, keep: str
 def numbered_rows(scan: DataFrame, name: str = "record_no") -> DataFrame:
     """The rows of a file scan with their ``path`` and their number in that file."""
     staged = stage_in_order(scan, [*map(sql.column, scan.columns)])
-    return with_row_numbers(staged, split_offsets(staged).select(*OFFSET_COLUMNS), name)
+    return with_row_numbers(staged, split_offsets(staged).select(*OFFSET_COLUMNS), name).drop("_id")

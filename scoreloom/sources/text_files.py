@@ -10,6 +10,7 @@ from scoreloom.functions import delimited
 from scoreloom.runtime.workspace import task_count
 from scoreloom.sources.file_order import (
     OFFSET_COLUMNS,
+    ROWS_PER_CHUNK,
     list_files,
     open_files,
     split_offsets,
@@ -20,8 +21,6 @@ from scoreloom.sources.file_order import (
 
 Describe = Callable[[DataFrame], DataFrame]
 
-_LINES_PER_CHUNK = 256
-
 
 class TextFiles(ABC):
     """A set of files whose lines end with LF or CRLF."""
@@ -61,7 +60,7 @@ class FileBodies(TextFiles):
         return (
             lines.where("line_no >= 0")
             .withColumn("line_no", F.col("line_no").cast("bigint"))
-            .repartition(task_count(lines.sparkSession), "file_id", F.expr(f"line_no DIV {_LINES_PER_CHUNK}"))
+            .repartition(task_count(lines.sparkSession), "file_id", F.expr(f"line_no DIV {ROWS_PER_CHUNK}"))
         )
 
 
@@ -85,7 +84,7 @@ class Folder(TextFiles):
         self._identity = {"file_id": F.col("path") if file_id is None else file_id, "layout": F.lit(layout)}
         decoded = F.try_validate_utf8("value") if encoding == "UTF-8" else F.decode(F.expr("binary(value)"), encoding)
         counted = ~F.col("value").isin("", "\r") if skip_empty else None
-        columns = [decoded.alias("text"), F.octet_length("value").alias("bytes"), F.monotonically_increasing_id().alias("id")]
+        columns = [decoded.alias("text"), F.octet_length("value").alias("bytes")]
         self._staged = stage_in_order(self._scan, columns, counted)
 
     def listing(self) -> DataFrame:
@@ -95,8 +94,8 @@ class Folder(TextFiles):
     def lines(self, describe: Describe = lambda files: files) -> DataFrame:
         splits = split_offsets(
             self._staged,
-            F.expr("min_by(struct(text, id), serial) AS first"),
-            F.expr("max(id) AS last_id"),
+            F.expr("min_by(struct(text, _id), serial) AS first"),
+            F.expr("max(_id) AS last_id"),
             F.expr("bool_and(text IS NOT NULL) AS readable"),
             F.expr("sum(bytes + 1) AS bytes"),
         )
@@ -108,9 +107,9 @@ class Folder(TextFiles):
             "open_id": F.when(unterminated, F.last("last_id").over(whole_file())),
         }
         files = splits.withColumns(per_file).where("readable").withColumns(self._identity)
-        heads = files.select(*OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first.id").alias("first_line"))
-        numbered = with_row_numbers(self._staged, describe(heads).drop("first_line"), "line_no", keep="id = open_id")
-        return numbered.withColumn("line", _line("text", "id")).drop("path", "text", "bytes", "id", "open_id")
+        heads = files.select(*OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first._id").alias("first_line"))
+        numbered = with_row_numbers(self._staged, describe(heads).drop("first_line"), "line_no", keep="_id = open_id")
+        return numbered.withColumn("line", _line("text", "_id")).drop("path", "text", "bytes", "_id", "open_id")
 
 
 def _line(text: str, line_id: str) -> Column:

@@ -1,15 +1,16 @@
 """Starting a stream, and the pieces that several streaming jobs share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.runtime.threads import concurrently
-from scoreloom.runtime.workspace import cached
+from scoreloom.runtime.workspace import SHUFFLE_PARTITIONS, cached, task_count
 
 DEFAULT_POLL_SECONDS = 120
 
@@ -31,16 +32,25 @@ def start(stream: DataFrame, output: str, write: BatchWriter, poll_seconds: floa
     """
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if settings.get(name, None) is None}
-    # A query copies the session's settings as it starts, so they needn't stay.
-    for name, value in defaults.items():
-        settings.set(name, value)
-    try:
+    with _default_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output}/_checkpoint")
+
+
+@contextmanager
+def _default_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A query copies them as it starts, so they needn't stay."""
+    wanted = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Stateful stages aren't coalesced, and Spark's default of 200 state stores would swamp one machine.
+        wanted[SHUFFLE_PARTITIONS] = str(task_count(spark))
+    missing = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
     finally:
-        for name in defaults:
-            settings.unset(name)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def fan_out(*writers: BatchWriter) -> BatchWriter:

@@ -29,9 +29,9 @@ class BoostedTrees:
 
     family: ClassVar[str] = "boosted_trees"
 
-    trees: int = 20
+    trees: int = 10
     depth: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 0.4
     min_leaf_rows: int = 20
     balanced: bool = False
     seed: int = 1

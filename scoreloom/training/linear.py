@@ -9,13 +9,17 @@ from functools import partial
 from typing import ClassVar
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from scoreloom.models.model import Model, Weight
 from scoreloom.models.portable import apply_link
 from scoreloom.operators.batches import sum_over_batches
+from scoreloom.runtime.workspace import materialize
 from scoreloom.training.preparation import Matrix
 
 _MAX_PASSES = 60
+_WARM_START_ROWS_PER_CLASS = 10_000
+_MAX_WARM_START_FRACTION = 0.1
 _CONVERGED = 1e-10
 _RANK_TOLERANCE = 1e-12
 
@@ -62,15 +66,25 @@ class Linear:
         return np.array([centre]), (slopes - free @ (free.T @ slopes))[None]
 
     def _log_loss_optimum(self, matrix: Matrix, means: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """On a large table the first steps are taken on a sample. That saves passes and doesn't move the optimum."""
         log_counts = np.log(np.maximum(matrix.class_counts, 0.5))
-        start = np.diff(log_counts) if len(log_counts) == 2 else log_counts - log_counts.mean()
-        parameters = np.column_stack([start, np.zeros((len(start), len(means)))])
+        intercepts = np.diff(log_counts) if len(log_counts) == 2 else log_counts - log_counts.mean()
+        start = np.column_stack([intercepts, np.zeros((len(intercepts), len(means)))])
+        fraction = _WARM_START_ROWS_PER_CLASS / max(min(matrix.class_counts), 1)
+        if fraction < _MAX_WARM_START_FRACTION:
+            sample = materialize(matrix.rows.sample(fraction, seed=1).hint("rebalance"))
+            start = self._newton(sample, sample.count(), start, means, scales)
+        optimum = self._newton(matrix.rows, matrix.size, start, means, scales)
+        return optimum[:, 0], optimum[:, 1:] * scales
+
+    def _newton(self, rows: DataFrame, size: int, parameters: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """One pass per step. A step that makes things worse is halved."""
         count = parameters.size
-        penalty = np.tile(np.append(0.0, np.full(len(means), 2 * self.l2)), len(start))
+        penalty = np.tile(np.append(0.0, np.full(len(means), 2 * self.l2)), len(parameters))
         best, step = np.inf, np.zeros_like(parameters)
         for _ in range(_MAX_PASSES):
             derivatives = partial(_log_loss_derivatives, parameters, means, scales)
-            sums = sum_over_batches(matrix.rows, derivatives, 1 + count + count * count) / matrix.size
+            sums = sum_over_batches(rows, derivatives, 1 + count + count * count) / size
             flat = parameters.ravel()
             objective = sums[0] + penalty @ flat**2 / 2
             if objective > best:
@@ -82,8 +96,8 @@ class Linear:
             step = np.linalg.lstsq(hessian, gradient, rcond=_RANK_TOLERANCE)[0].reshape(parameters.shape)
             best, parameters = objective, parameters - step
             if gradient @ step.ravel() < _CONVERGED:
-                break
-        return parameters[:, 0], parameters[:, 1:] * scales
+                return parameters
+        raise RuntimeError(f"the fit didn't converge in {_MAX_PASSES} passes; try a larger penalty")
 
 
 def _standardised(batch: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ class RuleFit:
 
     max_rules: int = 50
     depth: int = 3
-    trees: int = 10
+    trees: int = 8
     l1: float = 0.02
 
     def fit(self, matrix: Matrix) -> Model:

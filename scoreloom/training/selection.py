@@ -63,8 +63,8 @@ class Dials:
         shallow = min(3, deep)
         ladder = [
             Linear(l2=0.005),
-            BoostedTrees(trees=12, depth=shallow, learning_rate=0.4),
-            BoostedTrees(trees=8, depth=deep, learning_rate=0.4),
+            BoostedTrees(trees=10, depth=shallow, learning_rate=0.4),
+            BoostedTrees(trees=6, depth=deep, learning_rate=0.5),
             Linear(l2=0.0001),
             BoostedTrees(trees=40, depth=shallow, learning_rate=0.2),
             BoostedTrees(trees=30, depth=deep, learning_rate=0.2),

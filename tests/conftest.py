@@ -40,7 +40,7 @@ def tables_folder():
 def duck(tables_folder, tmp_path_factory):
     with duckdb.connect(config={"temp_directory": str(tmp_path_factory.mktemp("duck"))}) as connection:
         for path in Path(tables_folder).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         yield connection
 
 

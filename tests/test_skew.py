@@ -32,7 +32,7 @@ def skewed(spark):
 
 def test_a_hot_group_is_spread_over_ranges_of_bounded_size(skewed):
     cut = ranges.Ranges.of(skewed, ["the.group", "ts", "id"], min_keys=40)
-    sizes = dict(skewed.groupBy(cut.index()).count().collect())
+    sizes = dict(cut.assign(skewed).groupBy(ranges.RANGE).count().collect())
     assert sorted(sizes) == list(range(cut.count)) and cut.count > 16
     assert max(sizes.values()) < 6000 / 12 and min(sizes[index] for index in range(cut.count - 1)) >= 40
 
