@@ -30,8 +30,9 @@ def _require(model: Model, rows: DataFrame, target: str) -> None:
 
 
 def importances(model: Model, rows: DataFrame) -> DataFrame:
-    """Per ``feature``: ``importance``, its mean absolute Shapley contribution summed over the margins, that relative
-    to the largest, and its ``place``, with ties in feature order.
+    """Per ``feature``: ``importance``, ``relative_importance`` and ``place``, with ties in feature order.
+
+    Importance is the mean absolute Shapley contribution, summed over the margins, and is relative to the largest.
     """
     explained = with_contributions(explainable(rows, model), model).select(F.posexplode_outer(CONTRIBUTIONS))
     totals = [0.0] * (len(model.features) + 1)
@@ -39,8 +40,11 @@ def importances(model: Model, rows: DataFrame) -> DataFrame:
         totals[place % len(totals)] += mean
     ranked = sorted(zip(model.feature_names, totals), key=lambda pair: -pair[1])
     largest = ranked[0][1]
-    report = [(name, value, value / largest if largest else None, place) for place, (name, value) in enumerate(ranked, 1)]
-    return small_frame(rows.sparkSession, report, "feature STRING, importance DOUBLE, relative_importance DOUBLE, place INT")
+    report = [
+        (name, value, value / largest if largest else None, place) for place, (name, value) in enumerate(ranked, 1)
+    ]
+    schema = "feature STRING, importance DOUBLE, relative_importance DOUBLE, place INT"
+    return small_frame(rows.sparkSession, report, schema)
 
 
 def report_importance(store: DatasetStore, model: Model, rows: DataFrame, target: str) -> str:
@@ -80,7 +84,9 @@ def report_partial_dependence(
 class _Sweep:
     """Scores a batch of features, followed by the inputs of interactions, under every setting of the grids."""
 
-    def __init__(self, model: Model, grids: Mapping[str, Sequence[float]], partners: Sequence[str], output: int) -> None:
+    def __init__(
+        self, model: Model, grids: Mapping[str, Sequence[float]], partners: Sequence[str], output: int
+    ) -> None:
         self._features, self._link, self._predictor = model.features, model.link_kind, predictor(model)
         self._grids, self._partners, self._output = grids, partners, output
 
@@ -95,12 +101,16 @@ class _Sweep:
             margins = self._predictor.holding(held, len(batch))
             for value in grid:
                 setting = {**inputs, name: np.array([value])}
-                moved = {index: feature_values(item, [setting[arg] for arg in item.args]) for index, item in moving.items()}
+                moved = {
+                    index: feature_values(item, [setting[arg] for arg in item.args]) for index, item in moving.items()
+                }
                 yield apply_link(self._link, margins(moved))[:, self._output]
 
 
-def report_forecast_errors(store: DatasetStore, model: Model, rows: DataFrame, series: Series, period: str = "week") -> str:
-    """``n``, ``rmse`` and ``mae`` per series and ``period_start`` for a model whose inputs are ``lag_<k>`` of its target."""
+def report_forecast_errors(
+    store: DatasetStore, model: Model, rows: DataFrame, series: Series, period: str = "week"
+) -> str:
+    """``n``, ``rmse`` and ``mae`` per series and ``period_start``, for a model of its target's ``lag_<k>``."""
     if model is None or rows is None:
         raise ValueError("an interpretation needs a model and a dataset")
     if not all(re.fullmatch(r"lag_[1-9]\d*", name) for name in model.input_names):

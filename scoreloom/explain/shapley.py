@@ -68,9 +68,12 @@ class TreeShapley:
         self._cells = Cells(model)
         leaves, margins = Leaves.of(model), len(model.intercepts)
         self._bias = np.zeros((margins, len(model.features) + 1))
-        self._bias[:, -1] = np.bincount(leaves.margin, leaves.value * leaves.share.prod(axis=1), margins) + model.intercepts
+        expected = leaves.value * leaves.share.prod(axis=1)
+        self._bias[:, -1] = np.bincount(leaves.margin, expected, margins) + model.intercepts
         sizes = (leaves.share < 1).sum(axis=1)
-        self._games = [_LeafGames(leaves.where(sizes == size), self._cells, margins) for size in np.unique(sizes) if size]
+        self._games = [
+            _LeafGames(leaves.where(sizes == size), self._cells, margins) for size in np.unique(sizes) if size
+        ]
 
     def contributions(self, features: Sequence[np.ndarray]) -> np.ndarray:
         cells = [self._cells.of(index, values) for index, values in enumerate(features)]

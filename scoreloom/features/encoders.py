@@ -18,7 +18,9 @@ from scoreloom.operators.ordering import with_position
 from scoreloom.runtime.workspace import materialize
 
 
-def _fold_table(rows: DataFrame, columns: Sequence[str], value: Column, aggregates: Mapping[str, str], folds: int) -> DataFrame:
+def _fold_table(
+    rows: DataFrame, columns: Sequence[str], value: Column, aggregates: Mapping[str, str], folds: int
+) -> DataFrame:
     """Per category, ``_fit``: the aggregates of ``_value`` as :func:`per_fold` arranges them."""
     grouped = training_rows(rows).withColumn("_value", value.cast("double")).groupBy(*map(sql.column, columns))
     return materialize(grouped.agg(per_fold(aggregates, folds).alias("_fit")))
@@ -134,7 +136,8 @@ class Frequency(Step):
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str], output: str) -> "Frequency":
-        return cls(columns, output, materialize(training.groupBy(*map(sql.column, columns)).agg(F.count("*").alias(output))))
+        counts = training.groupBy(*map(sql.column, columns)).agg(F.count("*").alias(output))
+        return cls(columns, output, materialize(counts))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.table, self.columns).withColumn(self.output, F.zeroifnull(sql.column(self.output)))
@@ -177,4 +180,6 @@ class OneHot(Step):
         indexes = F.slice(F.sequence(F.lit(0), F.lit(self.levels).cast("bigint")), 1, self.levels)
         expanded = lookup(rows.withColumn("level_index", F.explode(indexes)), self.table, ["level_index"])
         indicator = sql.column(self.column).eqNullSafe(F.col("level_text"))
-        return expanded.withColumns({"level_index": F.col("level_index").cast("int"), "indicator": indicator.cast("int")})
+        return expanded.withColumns(
+            {"level_index": F.col("level_index").cast("int"), "indicator": indicator.cast("int")}
+        )

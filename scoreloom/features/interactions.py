@@ -19,7 +19,12 @@ def pairwise_interactions(rows: DataFrame, keys: Sequence[str], columns: Sequenc
     """
     pairs = sql.array(
         sql.struct(
-            {"column_a": sql.text(a), "column_b": sql.text(b), "value_a": values.reading(a), "value_b": values.reading(b)}
+            {
+                "column_a": sql.text(a),
+                "column_b": sql.text(b),
+                "value_a": values.reading(a),
+                "value_b": values.reading(b),
+            }
         )
         for a, b in combinations(columns, 2)
     )

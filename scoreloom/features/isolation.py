@@ -32,7 +32,12 @@ def expected_path_length(size: int) -> float:
 
 
 def fit_isolation_forest(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], trees: int = 100, sample_size: int = 256, seed: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    trees: int = 100,
+    sample_size: int = 256,
+    seed: int = 1,
 ) -> Model:
     """Grow each tree on its own random sample of the rows, which ``keys`` identify.
 

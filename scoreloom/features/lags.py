@@ -46,7 +46,8 @@ def lags(rows: DataFrame, series: Series, column: str, places: Sequence[int] = (
     """``lag_<k>``, the reading k places earlier, and ``diff_<j>_<k>``, the first lag minus each other one."""
     first, *others = places
     differences = {f"diff_{first}_{place}": F.col(f"lag_{first}") - F.col(f"lag_{place}") for place in others}
-    return _over_readings(rows, series, column, max(places), lambda window: _lags(window, places)).withColumns(differences)
+    lagged = _over_readings(rows, series, column, max(places), lambda window: _lags(window, places))
+    return lagged.withColumns(differences)
 
 
 def lag_aggregates(rows: DataFrame, series: Series, column: str, depth: int = 10) -> DataFrame:

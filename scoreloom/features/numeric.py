@@ -82,7 +82,8 @@ class Clusters(Step):
         distances = {}
         for index, centroid in enumerate(self.centroids):
             gaps = [f"({sql.quote(name)} - {sql.double(value)})" for name, value in zip(self.columns, centroid)]
-            distances[f"dist_{index}"] = F.expr(sql.in_small_methods(f"sqrt({sql.total([f'{g} * {g}' for g in gaps])})"))
+            squares = sql.total([f"{gap} * {gap}" for gap in gaps])
+            distances[f"dist_{index}"] = F.expr(sql.in_small_methods(f"sqrt({squares})"))
         each = F.array(*distances)
         nearest = (F.array_position(each, F.array_min(each)) - 1).cast("int")
         return rows.withColumns(distances).withColumn("cluster_id", nearest)

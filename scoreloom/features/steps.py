@@ -43,9 +43,8 @@ def save_steps(spark: SparkSession, steps: Sequence[Step], folder: str) -> None:
 
 
 def load_steps(spark: SparkSession, folder: str) -> list[Step]:
-    return [
-        Step.kinds[step["kind"]](
-            **step["parameters"], **{name: PARQUET.read(spark, f"{folder}/{path}") for name, path in step["tables"].items()}
-        )
-        for step in json.loads(filesystem.read_text(spark, f"{folder}/steps.json"))
-    ]
+    steps = []
+    for step in json.loads(filesystem.read_text(spark, f"{folder}/steps.json")):
+        tables = {name: PARQUET.read(spark, f"{folder}/{path}") for name, path in step["tables"].items()}
+        steps.append(Step.kinds[step["kind"]](**step["parameters"], **tables))
+    return steps

@@ -29,8 +29,9 @@ def _token_counts(rows: DataFrame, keep: Sequence[str], column: str, mark_docume
     pattern = sql.text(r"[\p{L}\p{Nd}]+")
     tokens = f"sort_array(regexp_extract_all(lower({sql.quote(column)}), {pattern}, 0))"
     run_ends = "filter(transform(_tokens, (token, i) -> i + 1), n -> NOT _tokens[n - 1] <=> get(_tokens, n))"
-    runs = "transform(_ends, (n, i) -> struct(_tokens[n - 1] AS token, bigint(n - zeroifnull(get(_ends, i - 1))) AS tf))"
-    listed = "if(size(_runs) > 0, array_append(_runs, struct('' AS token, 1L AS tf)), NULL)" if mark_documents else "_runs"
+    runs = """transform(_ends, (n, i) ->
+        struct(_tokens[n - 1] AS token, bigint(n - zeroifnull(get(_ends, i - 1))) AS tf))"""
+    marked = "if(size(_runs) > 0, array_append(_runs, struct('' AS token, 1L AS tf)), NULL)"
     kept = [*map(sql.quote, keep)]
     return (
         rows.where(sql.column(column).isNotNull())
@@ -38,7 +39,7 @@ def _token_counts(rows: DataFrame, keep: Sequence[str], column: str, mark_docume
         .selectExpr("*", f"{run_ends} AS _ends")
         .selectExpr(*kept, sql.fenced({"_runs": runs}))
         .selectExpr("*", "sqrt(aggregate(_runs, 0L, (total, run) -> total + run.tf * run.tf)) AS _norm")
-        .selectExpr(*kept, "_norm", f"inline({listed})")
+        .selectExpr(*kept, "_norm", f"inline({marked if mark_documents else '_runs'})")
         .selectExpr(*kept, "token", "tf", "tf / _norm AS share")
     )
 
@@ -87,7 +88,13 @@ class TextScore(Step):
         sums per token, and one pass yields those for all folds.
         """
         labelled = training_rows(rows).withColumn("y", positive.cast("double")).where("y IS NOT NULL")
-        aggregates = {"n": "count(*)", "y": "sum(y)", "x": "sum(share)", "xy": "sum(share * y)", "xx": "sum(share * share)"}
+        aggregates = {
+            "n": "count(*)",
+            "y": "sum(y)",
+            "x": "sum(share)",
+            "xy": "sum(share * y)",
+            "xx": "sum(share * share)",
+        }
         counts = _token_counts(labelled, [FOLD, "y"], column, mark_documents=True)
         sums = materialize(counts.groupBy("token").agg(per_fold(aggregates, folds).alias("fit")))
         found = sums.where("token = ''").collect()
@@ -115,5 +122,6 @@ class TextScore(Step):
         slotted = rows.withColumn("_slot", own_slot(rows, len(self.intercepts) - 1))
         terms = lookup(_token_counts(slotted, [*self.keys, "_slot"], self.column), self.table, ["token"])
         margin = f"{sql.array(map(sql.double, self.intercepts))}[max(_slot)] + zeroifnull(sum(share * weights[_slot]))"
-        scores = terms.groupBy(*map(sql.column, self.keys)).agg(F.expr(f"1 / (1 + exp(-({margin})))").alias(self.output))
+        probability = F.expr(f"1 / (1 + exp(-({margin})))").alias(self.output)
+        scores = terms.groupBy(*map(sql.column, self.keys)).agg(probability)
         return rows.join(scores, list(self.keys), "left")

@@ -11,7 +11,8 @@ from scoreloom.functions import sql
 
 _MARK = "~"
 _STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+"?+)'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'malformed')"""
 
 
 def _schema(keys: Sequence[str]) -> str:

@@ -31,7 +31,9 @@ def score_csv_folder(
     order = ["file_id", "line_no"]
     lines = Folder(spark, folder, file_id=file_id).lines().where(F.col("line_no") >= int(header))
     text = F.when(is_scored(), prediction_line(model, prefix)).otherwise(F.col("line"))
-    results = materialize(score_csv_lines(lines, model, "line").select(*order, "status", "bad_fields", text.alias("line")))
+    results = materialize(
+        score_csv_lines(lines, model, "line").select(*order, "status", "bad_fields", text.alias("line"))
+    )
     predictions = results.where(is_scored()).select(*order, "line")
     heading = spark.range(-1, 0, numPartitions=1).select(
         F.col("id").alias("pos"), F.lit(prefix + delimited.header_line(model.output_names)).alias("line")

@@ -61,7 +61,9 @@ class Samples:
         return random_part(keys, self.percentages, self.seed)
 
 
-def split_dataset(store: DatasetStore, rows: DataFrame, keys: Sequence[str], samples: Samples = Samples()) -> dict[str, str]:
+def split_dataset(
+    store: DatasetStore, rows: DataFrame, keys: Sequence[str], samples: Samples = Samples()
+) -> dict[str, str]:
     """Store the three samples as separate datasets and return their keys by name. ``keys`` identify a row."""
     writes = [partial(store.save, rows.where(samples.part(keys) == name), name) for name in samples.percentages]
     return dict(zip(samples.percentages, concurrently(store.spark, writes)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ RECORD_KEY = ("file_id", "line_no")
 
 @dataclass(frozen=True)
 class Workflow:
-    """The keys, in ``store``, of the three samples, of the holdout with its predictions and of the importance report."""
+    """The keys, in ``store``, of the three samples, the predicted holdout and the importance report."""
 
     store: DatasetStore
     samples: Mapping[str, str]
@@ -81,8 +81,8 @@ def run_workflow(
         _check_agreement(store.load(key), experiment)
         return key
 
-    results = concurrently(spark, [predict_holdout, lambda: report_importance(store, experiment.model, estimation, target)])
-    return Workflow(store, keys, experiment, *results)
+    interpret = partial(report_importance, store, experiment.model, estimation, target)
+    return Workflow(store, keys, experiment, *concurrently(spark, [predict_holdout, interpret]))
 
 
 def _check_agreement(predicted: DataFrame, experiment: Experiment) -> None:

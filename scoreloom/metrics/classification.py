@@ -48,7 +48,7 @@ def matthews_correlation() -> Column:
 def confusion(
     rows: DataFrame, positive: Column, score: Column, by: Sequence[str] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """The four counts, ``f05``, ``f1``, ``f2``, ``mcc`` and ``accuracy`` when scores from the threshold up are flagged."""
+    """The four counts, ``f05``, ``f1``, ``f2``, ``mcc`` and ``accuracy``, flagging scores from the threshold up."""
     flagged = score >= threshold
     counts = rows.groupBy(*map(sql.column, by)).agg(
         F.count_if(flagged & positive).alias("tp"),

@@ -77,12 +77,13 @@ def threshold_curve(rows: DataFrame, positive: Column, score: Column, by: Sequen
 def macro_auc(
     rows: DataFrame, label: Column, probabilities: Column, classes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each class's AUC against the rest, and ``macro_auc``, the mean of those that exist. ``label`` is a class index."""
+    """Each class's AUC against the rest, and ``macro_auc``, their mean. ``label`` is a class index."""
     each = F.posexplode(probabilities).alias("_class", "_probability")
     pairs = rows.select(*map(sql.column, by), label.alias("_label"), each)
     per_class = auc(pairs, F.col("_label") == F.col("_class"), F.col("_probability"), [*by, "_class"])
     gathered = per_class.groupBy(*map(sql.column, by)).agg(
-        F.expr("map_from_entries(collect_list((_class, (n_pos, n_neg, auc)))) AS found"), F.avg("auc").alias("macro_auc")
+        F.expr("map_from_entries(collect_list((_class, (n_pos, n_neg, auc)))) AS found"),
+        F.avg("auc").alias("macro_auc"),
     )
     return gathered.select("*", F.posexplode(F.lit(list(classes))).alias("_class", "class_label")).selectExpr(
         *map(sql.quote, by),
@@ -129,7 +130,9 @@ def normalised_gini(rows: DataFrame, actual: Column, predicted: Column, by: Sequ
     orderings = rows.where(actual.isNotNull() & predicted.isNotNull()).select(
         *group, actual.alias("y"), F.posexplode(F.array(predicted, actual)).alias("by_actual", "value")
     )
-    levels = materialize(orderings.groupBy(*group, "by_actual", "value").agg(F.count("*").alias("n"), F.sum("y").alias("y")))
+    levels = materialize(
+        orderings.groupBy(*group, "by_actual", "value").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
+    )
     ranked = running_totals(levels, ["value"], {"n": "n"}, [*by, "by_actual"])
     # Tied values share their mean rank, which is taken relative to the middle rank.
     concentration = "sum(y * (2 * n_so_far - n - n_total) / 2)"

@@ -80,7 +80,9 @@ def scorer_named(name: str, classes: Sequence[str]) -> Scorer:
     """The scorer of this name for a target with these classes; regression has none."""
     known = {0: _REGRESSION, 2: _BINARY}.get(len(classes), _MULTICLASS)
     if name.upper() not in known:
-        raise ValueError(f"scorer {name!r} doesn't suit a target with {len(classes)} classes; use one of {sorted(known)}")
+        raise ValueError(
+            f"scorer {name!r} doesn't suit a target with {len(classes)} classes; use one of {sorted(known)}"
+        )
     return known[name.upper()]
 
 

@@ -55,7 +55,9 @@ class Leaves(NamedTuple):
             for side in ("low_node", "high_node", "missing_node")
         )
         column_of = {name: column for column, name in enumerate(model.feature_names)}
-        feature, margin, number = np.array([(column_of.get(node.feature, -1), node.margin, node.node) for node in nodes]).T
+        feature, margin, number = np.array(
+            [(column_of.get(node.feature, -1), node.margin, node.node) for node in nodes]
+        ).T
         threshold, value, cover = np.array([(node.threshold, node.leaf, node.cover) for node in nodes], dtype=float).T
 
         path = [np.full((len(nodes), len(column_of)), start) for start in (-np.inf, np.inf, True, 1.0)]

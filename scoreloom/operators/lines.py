@@ -38,7 +38,8 @@ def score_csv_lines(lines: DataFrame, model: Model, column: str = "raw_line", al
     """
     split = lines.selectExpr("*", f"{delimited.csv_fields(sql.quote(column))} AS _all")
     inputs = f"if(size(_all) {'<=' if allow_short else '='} {len(model.inputs)}, _all, NULL)"
-    return predict(_with_status(split.selectExpr("* EXCEPT (_all)", f"{inputs} AS _fields"), model), model).drop(MARGINS)
+    bound = _with_status(split.selectExpr("* EXCEPT (_all)", f"{inputs} AS _fields"), model)
+    return predict(bound, model).drop(MARGINS)
 
 
 def _with_status(split: DataFrame, model: Model) -> DataFrame:

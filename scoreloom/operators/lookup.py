@@ -14,7 +14,9 @@ _HOT_KEYS = 2000
 _HOT_SAMPLE = 0.01
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Left-join a stored or cached table that has one row per key. A null key matches a null key.
 
     The table is measured, and broadcast if it is small. Otherwise only its entries for the most frequent keys are:

@@ -25,7 +25,8 @@ class Moments(NamedTuple):
 def column_moments(rows: DataFrame, expressions: Sequence[str]) -> list[Moments]:
     """The moments of each double expression. The long form keeps the generated code small at any width."""
     listed = rows.selectExpr(f"{sql.in_small_methods(sql.array(expressions))} AS values")
-    grouped = listed.selectExpr("posexplode_outer(values) AS (place, value)").where("value IS NOT NULL").groupBy("place")
+    stacked = listed.selectExpr("posexplode_outer(values) AS (place, value)")
+    grouped = stacked.where("value IS NOT NULL").groupBy("place")
     found = grouped.agg(F.count("*"), F.avg("value"), F.expr("if(min(value) < max(value), stddev_samp(value), 0D)"))
     by_place = {place: Moments(*moments) for place, *moments in found.collect()}
     return [by_place.get(place, Moments()) for place in range(len(expressions))]

@@ -13,7 +13,9 @@ _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
     """For each SQL amount add ``<name>_so_far``, its sum over the group up to this row, and ``<name>_total``.
 
     Each range of the order is summed on its own and then shifted by what the group holds in earlier ranges. ``rows``

@@ -93,7 +93,8 @@ def file_outcomes(listing: DataFrame, scored: DataFrame, output_names: Sequence[
         F.count("*").alias("records"),
         *(F.expr(f"max(if(record_no = 0, {name}, NULL)) AS {name}") for name in map(sql.quote, output_names)),
     )
-    problems = scored.where("problem IS NOT NULL").groupBy("file_id").agg(F.min_by("problem", "record_no").alias("first"))
+    malformed = scored.where("problem IS NOT NULL")
+    problems = malformed.groupBy("file_id").agg(F.min_by("problem", "record_no").alias("first"))
     joined = listing.join(found, "file_id", "left").join(problems, "file_id", "left")
     return joined.withColumn("problem", F.coalesce("problem", "first")).selectExpr(
         "file_id",
@@ -121,7 +122,7 @@ def successful(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def routes(outcomes: DataFrame, model: Model, mime_type: str) -> DataFrame:
-    """One row per file and ``route``: ``failure`` alone, or ``original`` and ``success`` with the result's attributes."""
+    """One row per file and ``route``: ``failure`` alone, or ``original`` and ``success`` with its attributes."""
     route = F.explode(F.when(F.isnull("problem"), F.lit(["success", "original"])).otherwise(F.lit(["failure"])))
     attributes = {"record_count": F.col("record_count"), "mime_type": mime_type, "model_uuid": model.model_uuid}
     return outcomes.withColumn("route", route).select(

@@ -49,8 +49,9 @@ def with_outputs(featured: DataFrame, model: Model, names: Sequence[str] | None
     linked = featured.select(*kept, margins.alias("_margins"))
     for name, value in link.items():
         linked = linked.selectExpr("*", f"{value} AS {name}")
-    unless_bad = f"if(size({BAD_FIELDS}) = 0, {{}}, NULL)".format
-    results = linked.selectExpr(*kept, sql.fenced({MARGINS: unless_bad("_margins"), "_outputs": unless_bad("_outputs")}))
+    sources = {MARGINS: "_margins", "_outputs": "_outputs"}
+    masked = {name: f"if(size({BAD_FIELDS}) = 0, {source}, NULL)" for name, source in sources.items()}
+    results = linked.selectExpr(*kept, sql.fenced(masked))
     outputs = (f"_outputs[{place}] AS {sql.quote(name)}" for place, name in enumerate(names or model.output_names))
     return results.selectExpr(*kept, MARGINS, *outputs)
 

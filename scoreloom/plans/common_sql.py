@@ -95,7 +95,8 @@ def scoring(model_id: str, rows: str, inputs: str) -> str:
     walk AS (
         SELECT k, tree, node FROM source, tree_nodes WHERE node = 0
         UNION ALL
-        SELECT k, tree, CASE WHEN value IS NULL THEN missing_node WHEN value <= threshold THEN low_node ELSE high_node END
+        SELECT k, tree, CASE WHEN value IS NULL THEN missing_node
+                             WHEN value <= threshold THEN low_node ELSE high_node END
         FROM walk JOIN tree_nodes USING (tree, node) JOIN feature_values USING (k, feature)),
     linear_terms AS (
         SELECT k, margin, feature, feature_no, weight * (value - centre) AS term
@@ -115,7 +116,8 @@ def scoring(model_id: str, rows: str, inputs: str) -> str:
                     ELSE list_transform(powers, lambda p: p / list_sum(powers)) END AS outputs,
                classes[list_position(outputs, list_max(outputs))] AS predicted_class
         FROM model, summed JOIN (
-            SELECT k, count(*) FILTER (bad) AS n_bad, string_agg(input_name, ',' ORDER BY place) FILTER (bad) AS bad_fields
+            SELECT k, count(*) FILTER (bad) AS n_bad,
+                   string_agg(input_name, ',' ORDER BY place) FILTER (bad) AS bad_fields
             FROM cells GROUP BY k) USING (k)),
     scored AS MATERIALIZED (FROM source JOIN linked USING (k))"""
 
@@ -170,7 +172,8 @@ TREE_SHAPLEY = """
             SELECT k, feature_no, sum(amount) AS amount
             FROM (SELECT unnest(ks) AS k, feature_no, amount FROM payouts) GROUP BY ALL) USING (k, feature_no)
         UNION ALL
-        SELECT k, len(features) + 1, 'bias', intercepts[1] + (SELECT sum(leaf * reach) FROM leaves) FROM source, model)"""
+        SELECT k, len(features) + 1, 'bias', intercepts[1] + (SELECT sum(leaf * reach) FROM leaves)
+        FROM source, model)"""
 
 _CALLS = "(SELECT request_id, CASE WHEN json_valid(body) THEN body END AS call FROM score_requests)"
 _CALL_INPUTS = """list_transform(['Int''l Plan', 'Day Charge', 'Eve Charge', 'Night Charge', 'Intl Charge',
@@ -226,5 +229,6 @@ def lagged_readings(depth: int) -> str:
     """A subquery with each timed distinct cycle's ``reading`` and the list of the ``depth`` ones before it."""
     earlier = ", ".join(f"lag(reading, {place}) OVER series" for place in range(1, depth + 1))
     return f"""(SELECT *, [{earlier}] AS earlier
-        FROM (SELECT cycle_id, rig_id, ts, {finite("cool_pwr_pct")} AS reading FROM {DISTINCT_CYCLES} WHERE ts IS NOT NULL)
+        FROM (SELECT cycle_id, rig_id, ts, {finite("cool_pwr_pct")} AS reading
+              FROM {DISTINCT_CYCLES} WHERE ts IS NOT NULL)
         WINDOW series AS (PARTITION BY rig_id ORDER BY ts, cycle_id))"""

@@ -54,5 +54,7 @@ def interpret_partial_dependence(spark: SparkSession, sf_dir: str) -> DataFrame:
 def interpret_timeseries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The errors of the stored cooling power forecast per rig and week."""
     tables, store = Tables(spark, sf_dir), _reports(spark)
-    key = report_forecast_errors(store, tables.model("power_forecast"), tables.read("sensor_cycles"), RIG_SERIES, "week")
+    key = report_forecast_errors(
+        store, tables.model("power_forecast"), tables.read("sensor_cycles"), RIG_SERIES, "week"
+    )
     return store.load(key).withColumnRenamed("period_start", "week_start")

@@ -3,7 +3,8 @@
 from scoreloom.plans import common_sql as common
 
 SHAPLEY_LINEAR = f"""{common.scoring_loans("loan_glm")}
-    SELECT id, 'contrib_' || feature AS feature, linear_terms.term AS contribution FROM source JOIN linear_terms USING (k)
+    SELECT id, 'contrib_' || feature AS feature, linear_terms.term AS contribution
+    FROM source JOIN linear_terms USING (k)
     UNION ALL SELECT id, 'contrib_bias', intercepts[1] FROM source, model"""
 
 SHAPLEY_TREES = f"""{common.SCORING_ACCOUNTS}, {common.TREE_SHAPLEY}

@@ -45,7 +45,8 @@ def _loans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transform_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The churn accounts as engineered train, validation and test frames, with the steps fitted on the first."""
     churned = class_index(CHURN_CLASSES, "churn") == 1
-    frame = F.when(churned.isNull(), "test").when(F.expr("signup_date >= DATE '2023-07-01'"), "valid").otherwise("train")
+    is_recent = F.expr("signup_date >= DATE '2023-07-01'")
+    frame = F.when(churned.isNull(), "test").when(is_recent, "valid").otherwise("train")
     accounts = Tables(spark, sf_dir).read("churn_accounts").withColumn("frame", frame)
     accounts = with_folds(accounts, F.col("account_id"), F.col("frame") == "train")
     fits = [
@@ -94,7 +95,8 @@ def feature_woe_monotonic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each loan's credit utilisation in bins of strictly rising risk, as out-of-fold weight of evidence."""
     loans = _loans(spark, sf_dir)
     binned = MonotonicBins.fit(training_rows(loans), "revol_util", defaulted(), "bin_start").apply(loans)
-    return WeightOfEvidence.fit(binned, ["bin_start"], defaulted(), "woe").apply(binned).select("id", "bin_start", "woe")
+    evidence = WeightOfEvidence.fit(binned, ["bin_start"], defaulted(), "woe")
+    return evidence.apply(binned).select("id", "bin_start", "woe")
 
 
 def feature_binned_target_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,7 +147,8 @@ def feature_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_holiday(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each loan was issued on a holiday in its state."""
     tables = Tables(spark, sf_dir)
-    return with_holiday_flag(tables.read("loans"), "issue_d", "addr_state", tables.read("holidays")).select("id", "is_holiday")
+    flagged = with_holiday_flag(tables.read("loans"), "issue_d", "addr_state", tables.read("holidays"))
+    return flagged.select("id", "is_holiday")
 
 
 def feature_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,7 +192,8 @@ def feature_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
     clustered = clusters.apply(scaled)
     encoding = TargetEncoding.fit(clustered, ["cluster_id"], failing, "cluster_encoded")
     save_steps(spark, [scaling, clusters, encoding], new_folder(spark, "cluster-steps"))
-    return encoding.apply(clustered).select("cycle_id", "cluster_id", *(f"dist_{k}" for k in range(5)), "cluster_encoded")
+    distances = [f"dist_{index}" for index in range(len(clusters.centroids))]
+    return encoding.apply(clustered).select("cycle_id", "cluster_id", *distances, "cluster_encoded")
 
 
 def feature_svd(spark: SparkSession, sf_dir: str) -> DataFrame:

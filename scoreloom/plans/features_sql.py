@@ -35,7 +35,8 @@ def _with_rising_bins(rows: str, column: str) -> str:
         FROM valued WHERE fold IS NOT NULL AND value IS NOT NULL GROUP BY start WINDOW up AS (ORDER BY start)),
     starts AS (
         SELECT coalesce(list(start ORDER BY start), []) AS starts FROM steps s
-        WHERE coalesce((SELECT max((s.y_from - o.y_from) / (s.n_from - o.n_from)) FROM steps o WHERE o.start < s.start), -1)
+        WHERE coalesce((SELECT max((s.y_from - o.y_from) / (s.n_from - o.n_from))
+                        FROM steps o WHERE o.start < s.start), -1)
             < (SELECT min((o.y_to - s.y_from) / (o.n_to - s.n_from)) FROM steps o WHERE o.start >= s.start)),
     base AS MATERIALIZED (
         SELECT *, if(value IS NULL, NULL, coalesce(list_max([s FOR s IN starts IF s <= value]), starts[1])) AS bin_start
@@ -73,7 +74,8 @@ FEATURE_WOE_MONOTONIC = f"""{_with_rising_bins(_LOANS, "revol_util")}
 FEATURE_BINNED_TARGET_ENCODE = f"""
     WITH deciles AS (
         SELECT [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
-        FROM (SELECT list(annual_inc ORDER BY annual_inc) AS sorted FROM {common.LABELLED_LOANS} WHERE isfinite(annual_inc))),
+        FROM (SELECT list(annual_inc ORDER BY annual_inc) AS sorted
+              FROM {common.LABELLED_LOANS} WHERE isfinite(annual_inc))),
     base AS MATERIALIZED (
         SELECT *, if(isfinite(annual_inc), len([c FOR c IN cuts IF c < annual_inc]), -1)::INT AS income_bin
         FROM {_LOANS}, deciles)

@@ -73,7 +73,8 @@ def metric_macro_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The boosted cooler model's AUC for each class against the rest, and their mean."""
     tables = Tables(spark, sf_dir)
     model = tables.model("cooler_gbm")
-    return ranking.macro_auc(_scored_labelled_cycles(tables, model), F.col("label"), class_probabilities(model), model.classes)
+    scored = _scored_labelled_cycles(tables, model)
+    return ranking.macro_auc(scored, F.col("label"), class_probabilities(model), model.classes)
 
 
 def metric_regression_gini(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -106,7 +106,8 @@ def keyed_lines_merge_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_input_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the raw card accounts fit each input of each model of card default."""
     tables = Tables(spark, sf_dir)
-    return audit_inputs(tables.spread("credit_accounts"), load_models_of(spark, tables.path("models"), "default_next_month"))
+    models = load_models_of(spark, tables.path("models"), "default_next_month")
+    return audit_inputs(tables.spread("credit_accounts"), models)
 
 
 def predict_append(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,5 +133,10 @@ def requests_reply(spark: SparkSession, sf_dir: str) -> DataFrame:
     answers = answer_requests(tables.spread("score_requests"), tables.model("churn_gbm"), new_folder(spark, "answers"))
     last = "coalesce(array_size(result_numbers), array_size(result_names), 1) - 1"
     return answers.selectExpr("*", f"explode(sequence(0, {last})) AS pos").selectExpr(
-        "request_id", "pos", "rpc_id", "status", "result_numbers[pos] AS result_number", "result_names[pos] AS result_name"
+        "request_id",
+        "pos",
+        "rpc_id",
+        "status",
+        "result_numbers[pos] AS result_number",
+        "result_names[pos] AS result_name",
     )

@@ -47,11 +47,13 @@ MODEL_INPUT_AUDIT = f"""
         SELECT model_id, (generate_subscripts(inputs, 1) - 1)::INT AS input_index, unnest(inputs, recursive := true)
         FROM models WHERE target_name = 'default_next_month'),
     cells AS (
-        SELECT wanted.*, row_no, {_CREDIT_CELL} AS txt, {common.is_missing("txt")} AS missing, {common.number("txt")} AS raw
+        SELECT wanted.*, row_no, {_CREDIT_CELL} AS txt, {common.is_missing("txt")} AS missing,
+               {common.number("txt")} AS raw
         FROM wanted LEFT JOIN credit_accounts ON true)
     SELECT model_id, input_index, input_name, input_type, input_name IN {CREDIT_COLUMNS} AS present,
            count(row_no) AS n_rows, count(row_no) FILTER (missing) AS n_missing,
-           count(*) FILTER (NOT missing AND input_type != 'Str' AND {common.typed("raw", "input_type")} IS NULL) AS n_bad,
+           count(*) FILTER (NOT missing AND input_type != 'Str'
+                            AND {common.typed("raw", "input_type")} IS NULL) AS n_bad,
            n_rows - n_missing - n_bad AS n_ok
     FROM cells GROUP BY model_id, input_index, input_name, input_type"""
 
@@ -69,13 +71,15 @@ PREDICT_APPEND = f"""{_scoring_credit_accounts("credit_gbm")}
     FROM scored"""
 
 PREDICTIONS_POSITIONAL_JOIN = f"""{_scoring_credit_accounts("credit_glm")}
-    SELECT row_number() OVER (ORDER BY row_no) - 1 AS pos, row_no, id, outputs[1] AS p_0, outputs[2] AS p_1 FROM scored"""
+    SELECT row_number() OVER (ORDER BY row_no) - 1 AS pos, row_no, id, outputs[1] AS p_0, outputs[2] AS p_1
+    FROM scored"""
 
 REQUESTS_REPLY = f"""{common.ANSWERING_REQUESTS}, {common.TREE_SHAPLEY},
     elements AS (
         SELECT k, 'score' AS method, false AS explained, generate_subscripts(outputs, 1) AS place,
                unnest(outputs) AS result_number, NULL::VARCHAR AS result_name FROM scored
         UNION ALL SELECT k, 'score', true, feature_no, contribution, NULL FROM shapley
-        UNION ALL SELECT k, 'get_transformed_column_names', explained, feature_no, NULL, feature FROM answers, definitions)
+        UNION ALL SELECT k, 'get_transformed_column_names', explained, feature_no, NULL, feature
+        FROM answers, definitions)
     SELECT request_id, coalesce(place - 1, 0)::INT AS pos, rpc_id, status, result_number, result_name
     FROM answers LEFT JOIN (SELECT *, 'ok' AS status FROM elements) USING (k, method, explained, status)"""

@@ -50,7 +50,9 @@ def polled_feed_score_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = tables.model("cooler_gbm")
     lines.score_feed_once(tables.stream("sensor_feed"), model, output, poll_seconds=None).awaitTermination()
     log = NumberedFolders(spark, f"{output}/attributes").read()
-    return log.select("msg_id", "status", "num_rows_scored", "model_uuid", "model_created_time", *_logged_outputs(model))
+    return log.select(
+        "msg_id", "status", "num_rows_scored", "model_uuid", "model_created_time", *_logged_outputs(model)
+    )
 
 
 def keyed_lines_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def polled_files_plugin_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, output = Tables(spark, sf_dir), new_folder(spark, "plugin-files")
     model = tables.model("cooler_glm")
     plugin = BatchPlugin(partial(batch_scorer, model), model.inputs, model.output_names)
-    files.score_polled_files_with_plugin(tables.stream("sensor_files"), plugin, output, poll_seconds=None).awaitTermination()
+    arriving = tables.stream("sensor_files")
+    files.score_polled_files_with_plugin(arriving, plugin, output, poll_seconds=None).awaitTermination()
     log = NumberedFolders(spark, f"{output}/attributes").read()
     return log.select("file_id", "status", "num_rows_scored", *_logged_outputs(model))
 

@@ -26,7 +26,8 @@ POLLED_FEED_SCORE_ONCE = f"""{_SCORING_FEED},
     successes AS (
         SELECT DISTINCT ON (msg_id) msg_id, outputs, model_uuid, created_time
         FROM scored, model WHERE len(texts) = 16 AND n_bad = 0)
-    SELECT msg_id, if(outputs IS NULL, 'failure', 'success') AS status, (outputs IS NOT NULL)::BIGINT AS num_rows_scored,
+    SELECT msg_id, if(outputs IS NULL, 'failure', 'success') AS status,
+           (outputs IS NOT NULL)::BIGINT AS num_rows_scored,
            model_uuid, created_time AS model_created_time, {common.COOLER_OUTPUTS}
     FROM (SELECT DISTINCT msg_id FROM sensor_feed) LEFT JOIN successes USING (msg_id)"""
 
@@ -58,12 +59,14 @@ POLLED_FILES_PLUGIN_SCORE = f"""{common.scoring_record_files("cooler_glm")}
 _FIRST_ROWS = f"(FROM {common.NON_EMPTY_SENSOR_LINES} WHERE layout = 'csv_bare' AND entry_no = 0)"
 
 POLLED_FILES_FIRST_ROW_SCORE = f"""{common.scoring("cooler_glm", _FIRST_ROWS, "fields")}
-    SELECT file_id, unnest(string_split('{common.COOLER_HEADER}', ',')) || '_pred' AS attribute, unnest(outputs) AS score
+    SELECT file_id, unnest(string_split('{common.COOLER_HEADER}', ',')) || '_pred' AS attribute,
+           unnest(outputs) AS score
     FROM scored WHERE len(fields) = 16 AND n_bad = 0"""
 
 REQUESTS_STREAM_REPLY = f"""{common.ANSWERING_REQUESTS}
     SELECT request_id, rpc_id, status,
-           CASE WHEN status != 'ok' THEN 0 WHEN method != 'score' THEN 5 WHEN explained THEN 6 ELSE 2 END AS result_size,
+           CASE WHEN status != 'ok' THEN 0 WHEN method != 'score' THEN 5
+                WHEN explained THEN 6 ELSE 2 END AS result_size,
            if(status = 'ok' AND method = 'score', outputs[2], NULL) AS p_true
     FROM answers"""
 

@@ -64,7 +64,8 @@ SCHEMAS = {
     "sensor_cycles": f"""cycle_id BIGINT, rig_id BIGINT, ts TIMESTAMP_NTZ,
         {", ".join(f"{name} FLOAT" for name in SENSORS)}, cool_cond_y INT""",
     "sensor_feed": "msg_id BIGINT, rig_id BIGINT, sent_at TIMESTAMP_NTZ, raw_line STRING",
-    "sensor_files": "file_id BIGINT, rig_id BIGINT, file_name STRING, layout STRING, modified_at TIMESTAMP_NTZ, body STRING",
+    "sensor_files": """file_id BIGINT, rig_id BIGINT, file_name STRING, layout STRING,
+        modified_at TIMESTAMP_NTZ, body STRING""",
     "credit_files": "file_id BIGINT, file_name STRING, body BINARY",
     "churn_accounts": f"""account_id BIGINT, intl_plan STRING, {", ".join(f"{name} DOUBLE" for name in CHARGES)},
         custserv_calls INT, signup_date DATE, churn STRING""",

@@ -48,7 +48,8 @@ def _fit_on_all_and_score(learner: Linear, rows: DataFrame, problem: Problem) ->
 
 
 def _split(problem: Problem) -> Column:
-    return F.when(problem.label().isNull(), "unlabelled").otherwise(random_part(problem.keys, {"train": 75, "test": 25}))
+    part = random_part(problem.keys, {"train": 75, "test": 25})
+    return F.when(problem.label().isNull(), "unlabelled").otherwise(part)
 
 
 def _fit_on_train_and_score(learner: BoostedTrees, rows: DataFrame, problem: Problem) -> tuple[Model, DataFrame]:
@@ -160,7 +161,8 @@ def experiment_timeseries(spark: SparkSession, sf_dir: str) -> DataFrame:
         test_days=14,
         dials=Dials(accuracy=1, time=2, interpretability=6),
     )
-    return spark.read.parquet(experiment.predictions).selectExpr("cycle_id", "rig_id", "actual", "cool_pwr_pct AS prediction")
+    forecasts = spark.read.parquet(experiment.predictions)
+    return forecasts.selectExpr("cycle_id", "rig_id", "actual", "cool_pwr_pct AS prediction")
 
 
 def experiment_feature_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,5 +181,9 @@ def experiment_feature_search(spark: SparkSession, sf_dir: str) -> DataFrame:
         engineer=FeatureSearch(dials, max_features=5),
     )
     learner, auc = experiment.standings[0]
-    winner = {"family": F.lit(learner.family), "settings": F.lit(repr(learner)), "held_out_auc": F.lit(auc).cast("double")}
+    winner = {
+        "family": F.lit(learner.family),
+        "settings": F.lit(repr(learner)),
+        "held_out_auc": F.lit(auc).cast("double"),
+    }
     return importances(experiment.model, loans).withColumns(winner)

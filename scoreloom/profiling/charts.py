@@ -18,7 +18,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from scoreloom.functions import sql, values
 from scoreloom.operators.stacking import stack_readings, summarise_readings
@@ -111,7 +119,9 @@ def _summaries(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
         "hll_sketch_estimate(hll_sketch_agg(xxhash64(value)) FILTER (WHERE value = rint(value))) AS levels",
         "percentile_approx(value, array(0.005D, 0.25D, 0.5D, 0.75D, 0.995D), 1000) AS quantiles",
     ]
-    summaries = summarise_readings(rows, columns, moments).join(summarise_readings(rows, columns, sketches), "column_name")
+    summaries = summarise_readings(rows, columns, moments).join(
+        summarise_readings(rows, columns, sketches), "column_name"
+    )
     return {row.column_name: row for row in summaries.where("lowest < highest").collect()}
 
 
@@ -130,7 +140,8 @@ def _bin_of(summary: Row) -> str:
     """The bin of a column's value, null if it is missing. Values beyond the span count in the outer bins."""
     start, width = _span(summary)
     value = values.reading(summary.column_name)
-    return f"nvl2({value}, int(least(greatest(({value} - {sql.double(start)}) / {sql.double(width)}, 0), {_BINS - 1})), NULL)"
+    position = f"({value} - {sql.double(start)}) / {sql.double(width)}"
+    return f"nvl2({value}, int(least(greatest({position}, 0), {_BINS - 1})), NULL)"
 
 
 def _centre(summary: Row, index: int) -> float:
@@ -171,7 +182,8 @@ def _category_charts(
         if 1 < levels[0].n_levels <= _MAX_LEVELS:
             groupings[name] = f"string({sql.quote(name)})"
     for name, number, interest, groups in _group_means(rows, groupings, numbers, summaries):
-        yield Chart("group_means", name, number, interest, [Point(item.level, y=item.mean, n=item.n) for item in groups])
+        points = [Point(item.level, y=item.mean, n=item.n) for item in groups]
+        yield Chart("group_means", name, number, interest, points)
 
 
 def _trend_charts(
@@ -206,9 +218,12 @@ def _with_binned_points(rows: DataFrame, charts: Sequence[Chart], summaries: dic
     if not pending:
         return list(charts)
     names = {name for chart in pending.values() for name in (chart.x_column, chart.y_column) if name}
-    binned = rows.selectExpr(*(f"{sql.in_small_methods(_bin_of(summaries[name]))} AS {sql.quote(name)}" for name in names))
+    binned = rows.selectExpr(
+        *(f"{sql.in_small_methods(_bin_of(summaries[name]))} AS {sql.quote(name)}" for name in names)
+    )
     cells = sql.array(
-        f"({index * _BINS} + {sql.quote(chart.x_column)}) * {_BINS} + {sql.quote(chart.y_column) if chart.y_column else 0}"
+        f"({index * _BINS} + {sql.quote(chart.x_column)}) * {_BINS}"
+        f" + {sql.quote(chart.y_column) if chart.y_column else 0}"
         for index, chart in pending.items()
     )
     listed = binned.selectExpr(f"{sql.in_small_methods(cells)} AS cells").selectExpr("explode_outer(cells) AS cell")

@@ -26,8 +26,9 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     totals = (
         F.expr(f"sum(if(kind = '{name}', count, 0)) AS n_{name}") for name in ("missing", "whole", "fraction", "text")
     )
-    inferred = "CASE WHEN n_text > 0 OR n_whole + n_fraction = 0 THEN 'string' WHEN n_fraction > 0 THEN 'double' ELSE 'bigint' END"
-    return with_every_column(counts, columns).groupBy("column_name").agg(*totals).withColumn("inferred_type", F.expr(inferred))
+    inferred = "if(n_text > 0 OR n_whole + n_fraction = 0, 'string', if(n_fraction > 0, 'double', 'bigint'))"
+    summary = with_every_column(counts, columns).groupBy("column_name").agg(*totals)
+    return summary.withColumn("inferred_type", F.expr(inferred))
 
 
 def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

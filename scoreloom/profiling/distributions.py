@@ -50,13 +50,21 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     # A task's mean is its shift plus its offset. Taking it relative to a shared shift loses none of its digits.
     pair, n = Window.partitionBy("a", "b"), F.col("n")
-    means = {f"mean_{side}": F.col(f"shift_{side}") - F.min(f"shift_{side}").over(pair) + F.col(f"offset_{side}") for side in "ab"}
-    gaps = {f"gap_{name[-1]}": F.col(name) - F.try_divide(F.sum(n * F.col(name)).over(pair), F.sum(n).over(pair)) for name in means}
+    means = {
+        f"mean_{side}": F.col(f"shift_{side}") - F.min(f"shift_{side}").over(pair) + F.col(f"offset_{side}")
+        for side in "ab"
+    }
+    gaps = {
+        f"gap_{name[-1]}": F.col(name) - F.try_divide(F.sum(n * F.col(name)).over(pair), F.sum(n).over(pair))
+        for name in means
+    }
     spread = "sqrt(sum(squares_a + n * gap_a * gap_a)) * sqrt(sum(squares_b + n * gap_b * gap_b))"
     pearson = f"greatest(-1D, least(1D, try_divide(sum(cross + n * gap_a * gap_b), {spread})))"
     varies = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
     last = len(columns) - 1
-    pairs = rows.sparkSession.range(last, numPartitions=1).selectExpr("id AS a", f"explode(sequence(id + 1, {last})) AS b")
+    pairs = rows.sparkSession.range(last, numPartitions=1).selectExpr(
+        "id AS a", f"explode(sequence(id + 1, {last})) AS b"
+    )
     names = F.lit(list(columns))
     return (
         partial.where("n > 0")
@@ -91,7 +99,13 @@ def _pair_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             highest[:, column] = np.maximum(highest[:, column], x.max(axis=1, where=both, initial=-np.inf))
 
     offsets = sums / np.maximum(n, 1)
-    sides = {"shift": np.outer(shift, np.ones(width)), "offset": offsets, "squares": squares - sums * offsets, "min": lowest, "max": highest}
+    sides = {
+        "shift": np.outer(shift, np.ones(width)),
+        "offset": offsets,
+        "squares": squares - sums * offsets,
+        "min": lowest,
+        "max": highest,
+    }
     a, b = np.triu_indices(width, 1)
     yield pa.record_batch(
         {

@@ -19,12 +19,15 @@ def text_records(
     characters. A non-empty line with another number of fields is malformed.
     """
     lines = files.lines().where(F.col("line_no") >= int(header))
-    split = lines.selectExpr("file_id", "line_no", "line", sql.fenced({"fields": delimited.csv_fields("line", separator)}))
+    split = lines.selectExpr(
+        "file_id", "line_no", "line", sql.fenced({"fields": delimited.csv_fields("line", separator)})
+    )
     texts = [f"nullif(get(fields, {place}), '')" for place in range(len(columns))]
     if max_length is not None:
         texts = [f"substr({text}, 1, {max_length})" for text in texts]
     fits = F.size("fields") == len(columns)
-    records = split.where(fits).select("file_id", "line_no", *(F.expr(t).alias(name) for t, name in zip(texts, columns)))
+    named = (f"{text} AS {sql.quote(name)}" for text, name in zip(texts, columns))
+    records = split.where(fits).selectExpr("file_id", "line_no", *named)
     malformed = split.where(~fits & (F.col("line") != "")).withColumn("fields", F.size("fields"))
     return records, malformed
 

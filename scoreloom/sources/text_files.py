@@ -107,7 +107,9 @@ class Folder(TextFiles):
             "open_id": F.when(unterminated, F.last("last_id").over(whole_file())),
         }
         files = splits.withColumns(per_file).where("readable").withColumns(self._identity)
-        heads = files.select(*OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first._id").alias("first_line"))
+        heads = files.select(
+            *OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first._id").alias("first_line")
+        )
         numbered = with_row_numbers(self._staged, describe(heads).drop("first_line"), "line_no", keep="_id = open_id")
         return numbered.withColumn("line", _line("text", "_id")).drop("path", "text", "bytes", "_id", "open_id")
 

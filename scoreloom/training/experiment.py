@@ -42,7 +42,8 @@ class Experiment:
             (place, learner.family, repr(learner), self.training_rows, score, place == 1)
             for place, (learner, score) in enumerate(self.standings, 1)
         ]
-        return small_frame(spark, rows, "place INT, family STRING, settings STRING, n_rows BIGINT, score DOUBLE, chosen BOOLEAN")
+        schema = "place INT, family STRING, settings STRING, n_rows BIGINT, score DOUBLE, chosen BOOLEAN"
+        return small_frame(spark, rows, schema)
 
 
 def run_experiment(
@@ -114,7 +115,9 @@ def run_forecast_experiment(
     on the equally long period before it. The written predictions come with the keys and the ``actual`` value.
     """
     _check_target(rows, target)
-    times = [field.name for field in rows.schema if isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType))]
+    times = [
+        field.name for field in rows.schema if isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType))
+    ]
     if not times:
         raise ValueError("a time-series experiment needs a date or timestamp column")
     time = sql.column(times[0])

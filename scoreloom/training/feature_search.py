@@ -72,7 +72,9 @@ def _single_input_features(rows: DataFrame, problem: Problem) -> list[Feature]:
     return features
 
 
-def _encoded_bins(rows: DataFrame, problem: Problem, numbers: Sequence[str], priors: Sequence[float]) -> Iterator[Feature]:
+def _encoded_bins(
+    rows: DataFrame, problem: Problem, numbers: Sequence[str], priors: Sequence[float]
+) -> Iterator[Feature]:
     """Each number's deciles, encoded by the smoothed mean of each encoding target."""
     deciles = F.percentile_approx("value", [place / _BINS for place in range(1, _BINS)], 1000)
     found = dict(stack_readings(rows, numbers).groupBy("column_name").agg(F.array_distinct(deciles)).collect())
@@ -85,7 +87,10 @@ def _encoded_bins(rows: DataFrame, problem: Problem, numbers: Sequence[str], pri
     targets = problem.encoding_targets()
     binned = rows.select(F.array(*targets.values()).alias("targets"), F.posexplode(F.expr(sql.array(indexes))))
     totals = (F.sum(F.col("targets")[place]) for place in range(len(targets)))
-    sums = {(column, index): rest for column, index, *rest in binned.groupBy("pos", "col").agg(F.count("*"), *totals).collect()}
+    sums = {
+        (column, index): rest
+        for column, index, *rest in binned.groupBy("pos", "col").agg(F.count("*"), *totals).collect()
+    }
     for column, name in enumerate(numbers):
         by_bin = [sums.get((column, index), [0] * (1 + len(targets))) for index in range(len(cuts[column]) + 1)]
         for place, (suffix, prior) in enumerate(zip(targets, priors)):

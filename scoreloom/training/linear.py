@@ -77,7 +77,9 @@ class Linear:
         optimum = self._newton(matrix.rows, matrix.size, start, means, scales)
         return optimum[:, 0], optimum[:, 1:] * scales
 
-    def _newton(self, rows: DataFrame, size: int, parameters: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    def _newton(
+        self, rows: DataFrame, size: int, parameters: np.ndarray, means: np.ndarray, scales: np.ndarray
+    ) -> np.ndarray:
         """One pass per step. A step that makes things worse is halved."""
         count = parameters.size
         penalty = np.tile(np.append(0.0, np.full(len(means), 2 * self.l2)), len(parameters))
@@ -108,7 +110,9 @@ def _standardised(batch: np.ndarray, means: np.ndarray, scales: np.ndarray) -> n
     return columns
 
 
-def _log_loss_derivatives(parameters: np.ndarray, means: np.ndarray, scales: np.ndarray, batch: np.ndarray) -> np.ndarray:
+def _log_loss_derivatives(
+    parameters: np.ndarray, means: np.ndarray, scales: np.ndarray, batch: np.ndarray
+) -> np.ndarray:
     """A batch's summed loss, gradient and Hessian as one vector. A single margin belongs to the second class."""
     (margins, width), labels, x = parameters.shape, batch[:, 0].astype(int), _standardised(batch, means, scales)
     probabilities = apply_link("logistic" if margins == 1 else "softmax", x @ parameters.T)

@@ -131,14 +131,19 @@ def basic_features(labelled: DataFrame, problem: Problem) -> list[Feature]:
     priors = target_priors(labelled, problem) if texts else []
     features = []
     for name, _ in problem.inputs:
-        features += target_lookups(problem, name, levels[name], priors) if name in levels else [Feature(name, "plain", [name])]
+        if name in levels:
+            features += target_lookups(problem, name, levels[name], priors)
+        else:
+            features.append(Feature(name, "plain", [name]))
     return numbered(features)
 
 
 def feature_rows(labelled: DataFrame, problem: Problem, features: Sequence[Feature]) -> DataFrame:
     """``label`` and then one column per feature, null where missing. A bad field counts as missing."""
     model = problem.model(features)
-    return with_features(bind(labelled, problem.inputs), model).select(problem.label().alias(LABEL), *feature_columns(model))
+    return with_features(bind(labelled, problem.inputs), model).select(
+        problem.label().alias(LABEL), *feature_columns(model)
+    )
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class RuleFit:
-    """``l1`` is the starting penalty, relative to the label's spread. It is adjusted until 1 to ``max_rules`` remain."""
+    """``l1`` is the starting penalty, relative to the label's spread. It moves until 1 to ``max_rules`` remain."""
 
     family: ClassVar[str] = "rulefit"
 
@@ -77,9 +77,12 @@ class RuleFit:
         ]
         rules.sort(key=lambda rule: -abs(rule.coefficient))
         nodes = [
-            node for tree, rule in enumerate(rules) for node in _as_tree(tree, candidates[rule.conditions], rule.coefficient)
+            node
+            for tree, rule in enumerate(rules)
+            for node in _as_tree(tree, candidates[rule.conditions], rule.coefficient)
         ]
-        return matrix.problem.model(matrix.features, [intercept], nodes=nodes), [Rule((), intercept, matrix.size), *rules]
+        model = matrix.problem.model(matrix.features, [intercept], nodes=nodes)
+        return model, [Rule((), intercept, matrix.size), *rules]
 
     def _sparse_fit(self, patterns: DataFrame, label_spread: float) -> tuple[float, list[float]]:
         rows = patterns.select(LABEL, "count", array_to_vector(F.col("meets").cast("ARRAY<DOUBLE>")).alias("features"))
@@ -155,8 +158,11 @@ def describe_rules(rows: DataFrame, model: Model, rules: Sequence[Rule]) -> Data
         earlier = terms[text].coefficient if text in terms else 0.0
         terms[text] = rule._replace(coefficient=earlier + rule.coefficient)
     ordered = sorted(terms.items(), key=lambda term: (bool(term[0]), -abs(term[1].coefficient)))
-    described = [(number, text or "true", rule.coefficient, rule.support) for number, (text, rule) in enumerate(ordered)]
-    return small_frame(rows.sparkSession, described, "rule_no INT, rule_text STRING, coefficient DOUBLE, support BIGINT")
+    described = [
+        (number, text or "true", rule.coefficient, rule.support) for number, (text, rule) in enumerate(ordered)
+    ]
+    schema = "rule_no INT, rule_text STRING, coefficient DOUBLE, support BIGINT"
+    return small_frame(rows.sparkSession, described, schema)
 
 
 def _condition_text(interval: Interval, feature: Feature, not_finite: Collection[str]) -> str:
@@ -166,7 +172,9 @@ def _condition_text(interval: Interval, feature: Feature, not_finite: Collection
     value = name if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) else sql.quote(name)
     takes_missing = interval.holds(feature.fallback)
     if feature.kind == "lookup":
-        exceptions = [level for level, code in zip(feature.levels, feature.codes) if interval.holds(code) != takes_missing]
+        exceptions = [
+            level for level, code in zip(feature.levels, feature.codes) if interval.holds(code) != takes_missing
+        ]
         listed = f"{value} {'NOT IN' if takes_missing else 'IN'} ({', '.join(map(sql.text, exceptions))})"
         condition = listed if exceptions else str(takes_missing).lower()
     else:

@@ -81,7 +81,11 @@ class Dials:
 
 
 def rank_learners(
-    learners: Sequence[Learner], splits: Sequence[Split], problem: Problem, scorer: Scorer, engineer: Engineer = basic_features
+    learners: Sequence[Learner],
+    splits: Sequence[Split],
+    problem: Problem,
+    scorer: Scorer,
+    engineer: Engineer = basic_features,
 ) -> list[Standing]:
     """The learners from best to worst. Features too are fitted per split, so nothing has seen the rows it is scored on.
 

@@ -25,7 +25,9 @@ def plans_with_sql(plans: ModuleType, statements: ModuleType) -> list:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, with doubles equal to nine digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     for field, got, wanted in zip(actual.schema, actual.sort_by(order).columns, expected.sort_by(order).columns):
@@ -75,7 +77,9 @@ def sum_model() -> Model:
 
 def odds_model() -> Model:
     """The same margin as log-odds, under output names that need quoting."""
-    return Model(**{**vars(sum_model()), "target_name": "Gone?", "link_kind": "logistic", "classes": ["no-way", "Yes."]})
+    return Model(
+        **{**vars(sum_model()), "target_name": "Gone?", "link_kind": "logistic", "classes": ["no-way", "Yes."]}
+    )
 
 
 def random_forest(seed: int, trees: int, depth: int, numbers: int = 3, classes: int = 2) -> Model:
@@ -93,7 +97,15 @@ def random_forest(seed: int, trees: int, depth: int, numbers: int = 3, classes:
 
     def grow(tree: int, node: int, remaining: int) -> int:
         if not remaining or random.random() < 0.1:
-            nodes.append(Node(tree, node, tree % margins, leaf=int(random.integers(-64, 64)) / 64, cover=int(random.integers(1, 9))))
+            nodes.append(
+                Node(
+                    tree,
+                    node,
+                    tree % margins,
+                    leaf=int(random.integers(-64, 64)) / 64,
+                    cover=int(random.integers(1, 9)),
+                )
+            )
         else:
             low, high = 2 * node + 1, 2 * node + 2
             cover = grow(tree, low, remaining - 1) + grow(tree, high, remaining - 1)

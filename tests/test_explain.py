@@ -47,7 +47,9 @@ def enumerated_contributions(model, features):
 def test_tree_contributions_equal_those_from_all_coalitions(spark, monkeypatch, depth, classes, tabulated):
     monkeypatch.setattr(shapley, "_MAX_TABULATED", tabulated)
     model = random_forest(5, 3, depth, classes=classes)
-    explained = shapley.with_contributions(shapley.explainable(spark.createDataFrame(*random_rows(6, 25)), model), model)
+    explained = shapley.with_contributions(
+        shapley.explainable(spark.createDataFrame(*random_rows(6, 25)), model), model
+    )
     for *features, contributions in explained.select(*feature_columns(model), "contributions").collect():
         assert len(contributions) == len(shapley.contribution_names(model))
         expected = enumerated_contributions(model, dict(zip(model.feature_names, features)))
@@ -60,11 +62,15 @@ def test_reasons_are_positive_and_ties_go_to_the_earlier_feature(spark):
     assert reasons == [(1, 1, "fa", 10), (1, 2, "fb", 10), (2, 1, "fb", 10), (2, 2, "fa", 1)]
 
 
-@pytest.mark.parametrize(("model", "swept"), [(random_forest(7, 4, 4), "x0"), (sum_model(), "a")], ids=["trees", "linear"])
+@pytest.mark.parametrize(
+    ("model", "swept"), [(random_forest(7, 4, 4), "x0"), (sum_model(), "a")], ids=["trees", "linear"]
+)
 def test_partial_dependence_equals_rescoring_the_table(spark, tmp_path, model, swept):
     rows = spark.createDataFrame(*random_rows(8, 60)).selectExpr("*", "x0 AS a", "int(x1) AS b")
     store = DatasetStore(spark, str(tmp_path))
-    report = store.load(report_partial_dependence(store, model, rows, model.target_name, [swept])).orderBy("decile").collect()
+    report = store.load(
+        report_partial_dependence(store, model, rows, model.target_name, [swept])
+    ).orderBy("decile").collect()
     assert [row.decile for row in report] == list(range(1, 10))
     settings = rows.drop(swept).select("*", F.posexplode(F.lit([row.grid_value for row in report])).alias("k", swept))
     output = sql.column(model.output_names[-1])

@@ -42,7 +42,9 @@ def label_steps(rows):
 
 def test_the_labels_of_a_fold_never_reach_its_own_encodings(rows):
     flipped = rows.withColumn("y", F.when(F.col("fold") == 3, ~F.col("y")).otherwise(F.col("y")))
-    before, after = (rows_of(apply_steps(own, label_steps(own)), "id", "mean", "woe", "text") for own in (rows, flipped))
+    before, after = (
+        rows_of(apply_steps(own, label_steps(own)), "id", "mean", "woe", "text") for own in (rows, flipped)
+    )
     assert all((first == second) == (first[0] % 5 == 3 and first[0] < 80) for first, second in zip(before, after))
 
 
@@ -65,7 +67,9 @@ def test_saved_steps_encode_new_rows_from_all_folds(spark, rows, tmp_path):
 
 def test_without_training_rows_steps_give_their_neutral_values(rows):
     untrained = rows.where("id = 80")
-    assert rows_of(apply_steps(untrained, label_steps(untrained)), "mean_count", "mean", "woe", "text") == [(0, None, 0, 0.5)]
+    assert rows_of(
+        apply_steps(untrained, label_steps(untrained)), "mean_count", "mean", "woe", "text"
+    ) == [(0, None, 0, 0.5)]
     assert OneHot.fit(rows.limit(0), "the.level").apply(rows).count() == 0
     assert rows_of(QuantileBins.fit(rows.limit(0), "x", "bin").apply(rows).select("bin").distinct()) == [(-1,), (0,)]
 
@@ -74,13 +78,27 @@ def test_pooling_in_pieces_equals_pooling_at_once():
     random = np.random.default_rng(0)
     bins = [(float(start), 9, int(random.binomial(9, start / 300))) for start in range(300)]
     pooled = pool_until_rising(bins)
-    assert pooled == pool_until_rising(item for start in range(0, 300, 37) for item in pool_until_rising(bins[start : start + 37]))
+    assert pooled == pool_until_rising(
+        item for start in range(0, 300, 37) for item in pool_until_rising(bins[start : start + 37])
+    )
     assert all(a.positives / a.rows < b.positives / b.rows for a, b in zip(pooled, pooled[1:]))
 
 
 def test_date_parts_are_in_utc_for_every_kind_of_time(spark):
     for time in ("TIMESTAMP_NTZ '1969-12-29 23:59:58.9'", "TIMESTAMP '1969-12-30 01:59:58.9+02:00'"):
-        assert with_date_parts(spark.sql(f"SELECT {time} AS t"), "t").drop("t").first() == (1969, 4, 12, 29, 363, 1, 1, 23, 59, 58, -172802)
+        assert with_date_parts(spark.sql(f"SELECT {time} AS t"), "t").drop("t").first() == (
+            1969,
+            4,
+            12,
+            29,
+            363,
+            1,
+            1,
+            23,
+            59,
+            58,
+            -172802,
+        )
     assert with_date_parts(spark.sql("SELECT DATE '1970-01-02' AS t"), "t").first().t_epoch_seconds == 86400
 
 
@@ -124,7 +142,9 @@ def test_correlations_use_each_pairs_own_rows_and_stay_accurate(odd_columns):
     assert len(result) == 15
     for a, b, count, correlation in result:
         pair = frame[[a, b]].dropna()
-        expected = pytest.approx((pair - pair.median()).corr().iloc[0, 1], abs=1e-7) if pair.nunique().min() > 1 else None
+        expected = pytest.approx(
+            (pair - pair.median()).corr().iloc[0, 1], abs=1e-7
+        ) if pair.nunique().min() > 1 else None
         assert (count, correlation) == (len(pair), expected)
 
 
@@ -134,7 +154,10 @@ def test_profiles_list_constant_and_empty_columns(odd_columns):
     assert exact["far"][6] == pytest.approx(pd.Series([row.far for row in odd_columns.collect()]).std())
     assert rows_of(approximate_profile(odd_columns, ["void"])) == [("void", 3000, 0, 0, None, None, None)]
     assert rows_of(infer_types(odd_columns.limit(0), ["void"])) == [("void", 0, 0, 0, 0, "string")]
-    assert rows_of(histograms(odd_columns, ["flat", "void"], bins=2)) == [("flat", 0, 0.1, 0.1, 3000), ("flat", 1, 0.1, 0.1, 0)]
+    assert rows_of(histograms(odd_columns, ["flat", "void"], bins=2)) == [
+        ("flat", 0, 0.1, 0.1, 3000),
+        ("flat", 1, 0.1, 0.1, 0),
+    ]
 
 
 def test_charts_find_the_planted_patterns(spark):
@@ -146,5 +169,11 @@ def test_charts_find_the_planted_patterns(spark):
         "if(id = 7, 1e6D, hash(id) % 100) AS noise",
     )
     charts = rows_of(auto_charts(rows, max_charts=5).select("chart_kind", "x_column").distinct())
-    assert charts == [("bar", "kind"), ("heatmap", "rising"), ("histogram", "noise"), ("outliers", "noise"), ("trend", "day")]
+    assert charts == [
+        ("bar", "kind"),
+        ("heatmap", "rising"),
+        ("histogram", "noise"),
+        ("outliers", "noise"),
+        ("trend", "day"),
+    ]
     assert auto_charts(rows.limit(0)).count() == 0

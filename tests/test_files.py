@@ -71,7 +71,9 @@ def test_one_malformed_record_fails_its_file_and_no_other(spark, tmp_path):
         "unknown_layout.xls": "1,2\n",
     }
     inbox, output = write_files(tmp_path / "in", good | bad), str(tmp_path / "out")
-    written = score_record_folder(spark, sum_model(), inbox, output, F.substring_index("path", ".", -1), JSON, file_name())
+    written = score_record_folder(
+        spark, sum_model(), inbox, output, F.substring_index("path", ".", -1), JSON, file_name()
+    )
     assert rows_of(written) == [
         ("bare.csv_bare", 0, 4),
         ("objects.jsonl", 0, 12),
@@ -82,7 +84,9 @@ def test_one_malformed_record_fails_its_file_and_no_other(spark, tmp_path):
     routes = spark.read.parquet(f"{output}/routes")
     failures = rows_of(routes.where("route = 'failure'"), "file_id", "problem")
     assert failures == [(name, name.partition(".")[0]) for name in sorted(bad)]
-    assert dict(rows_of(routes.where("route = 'success'"), "file_id", "record_count")) == dict(zip(good, [2, 1, 2, 0, 0]))
+    assert dict(
+        rows_of(routes.where("route = 'success'"), "file_id", "record_count")
+    ) == dict(zip(good, [2, 1, 2, 0, 0]))
     assert rows_of(routes.where("route = 'original'"), "file_id") == [(name,) for name in sorted(good)]
 
 
@@ -99,15 +103,23 @@ def test_prediction_lines_are_written_in_input_order_after_the_header(spark, tmp
     result = score_csv_folder(spark, sum_model(), inbox, str(tmp_path / "out"), prefix="> ")
     expected = ["> y", "> 2.000000", "> 1.000000", "> 3.000000", "> -9.500000"]
     assert rows_of(result) == list(enumerate(expected, -1))
-    assert "".join(path.read_text() for path in sorted((tmp_path / "out/lines").glob("part-*"))).splitlines() == expected
+    assert "".join(
+        path.read_text() for path in sorted((tmp_path / "out/lines").glob("part-*"))
+    ).splitlines() == expected
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert rows_of(quarantine, "line", "status") == [("1,0,0", "wrong_arity"), ("x,0", "bad_field")]
 
 
 def test_import_keeps_text_exactly_and_quarantines_wrong_field_counts(spark, tmp_path, store):
     body = f'h\n é ;"a;""b"""\n\nNULL;""\nshort\n{"£" * 300};\x85'.encode("latin-1")
-    key = import_csv(store, write_files(tmp_path / "in", {"f": body}), ["x", "y.z"], str(tmp_path / "bad"), separator=";")
-    assert rows_of(store.load(key), "line_no", "x", "y.z") == [(1, " é ", 'a;"b"'), (3, "NULL", None), (5, "£" * 254, "\x85")]
+    key = import_csv(
+        store, write_files(tmp_path / "in", {"f": body}), ["x", "y.z"], str(tmp_path / "bad"), separator=";"
+    )
+    assert rows_of(store.load(key), "line_no", "x", "y.z") == [
+        (1, " é ", 'a;"b"'),
+        (3, "NULL", None),
+        (5, "£" * 254, "\x85"),
+    ]
     assert rows_of(spark.read.parquet(str(tmp_path / "bad")), "line_no", "line") == [(4, "short")]
     assert store.load(import_files(store, store.path(key))).count() == 3
     with pytest.raises(ValueError, match="required"):
@@ -137,7 +149,9 @@ def test_staged_csv_keeps_every_value_but_the_empty_text(spark, store):
 def test_no_rows_make_no_dataset_and_many_make_several_files(spark, store, tmp_path):
     assert store.stage_csv(spark.range(0)) is None and not (tmp_path / "store").exists()
     key = store.stage_csv(spark.range(100_001, numPartitions=1))
-    assert sorted(len(path.read_text().splitlines()) for path in (tmp_path / "store" / key).glob("*.csv")) == [2, 100_001]
+    assert sorted(
+        len(path.read_text().splitlines()) for path in (tmp_path / "store" / key).glob("*.csv")
+    ) == [2, 100_001]
 
 
 def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark, store):
@@ -155,7 +169,9 @@ def test_a_merge_ignores_a_half_written_version_and_can_be_repeated(spark, tmp_p
     table.commit(spark.range(3).withColumn("y", F.lit(0.0)))
     write_files(tmp_path / "table/version=1", {"part-0.parquet": "cut off"})
     assert rows_of(table.read()) == [(0, 0), (1, 0), (2, 0)]
-    lines = spark.createDataFrame(list(enumerate(["1,5,0", "1,6,0", "1,x,0", "02,7,0", "9,8,0"])), "n INT, raw_line STRING")
+    lines = spark.createDataFrame(
+        list(enumerate(["1,5,0", "1,6,0", "1,x,0", "02,7,0", "9,8,0"])), "n INT, raw_line STRING"
+    )
     for _ in range(2):
         merge_revisions(table, "id", lines, ["n"], sum_model(), str(tmp_path / "bad"))
         assert rows_of(table.read()) == [(0, 0), (1, 6), (2, 0)]

@@ -117,7 +117,11 @@ def test_rules_can_be_evaluated_by_another_sql_engine(run, duck):
     assert rules.rule_text[0] == "true" and rules.rule_text.is_unique
     assert rules.coefficient[1:].abs().is_monotonic_decreasing and rules.coefficient.all() and rules.support.all()
     conditions = ", ".join(f"coalesce({text}, false)" for text in rules.rule_text)
-    met = np.array(duck.sql(f"SELECT churn = 'True.', {conditions} FROM churn_accounts WHERE churn IN ('True.', 'False.')").fetchall())
+    met = np.array(
+        duck.sql(
+            f"SELECT churn = 'True.', {conditions} FROM churn_accounts WHERE churn IN ('True.', 'False.')"
+        ).fetchall()
+    )
     assert met[:, 1:].sum(axis=0).tolist() == rules.support.tolist()
     assert rank_auc(met[:, 0], met[:, 1:] @ rules.coefficient) >= 0.76
 
@@ -134,7 +138,9 @@ def test_regression_experiment_beats_the_mean_on_later_loans(run, loans):
     result, older = run(training.experiment_regression), loans.issue_d.astype("datetime64[s]") < "2023-01-01"
     assert result.id.tolist() == loans.id[~older].tolist() and np.isfinite(result.prediction).all()
     actual = loans.int_rate[~older].to_numpy()
-    assert np.nanmean((actual - result.prediction) ** 2) <= 0.8**2 * np.nanmean((actual - loans.int_rate[older].mean()) ** 2)
+    assert np.nanmean((actual - result.prediction) ** 2) <= 0.8**2 * np.nanmean(
+        (actual - loans.int_rate[older].mean()) ** 2
+    )
 
 
 def test_forecast_beats_the_mean_on_the_latest_weeks(run, cycles):
@@ -218,7 +224,9 @@ def test_isolation_forest_on_mixed_inputs_agrees_with_a_plain_one(run, loans):
 
 def test_split_has_its_shares_throughout_the_row_order(run, duck):
     result, shares = run(datasets.dataset_split), {"estimation": 0.8, "validation": 0.01, "holdout": 0.19}
-    assert list(zip(result.row_no, result.id)) == duck.sql("SELECT row_no, id FROM credit_accounts ORDER BY 1").fetchall()
+    assert list(zip(result.row_no, result.id)) == duck.sql(
+        "SELECT row_no, id FROM credit_accounts ORDER BY 1"
+    ).fetchall()
     for part in (result, result[: len(result) // 2], result[len(result) // 2 :]):
         assert_shares(part.split, shares)
 

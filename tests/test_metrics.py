@@ -15,7 +15,9 @@ def test_ranking_metrics_equal_their_pairwise_definitions(spark, small_ranges):
     score[::3] = 0.5
     positive, amount = random.random(3000) < score, (5 * score + random.random(3000)).round(1)
     data = list(zip(group.tolist(), positive.tolist(), score.tolist(), amount.tolist()))
-    rows = spark.createDataFrame([*data, (0, None, 0.3, None), (0, True, None, 1.0)], "g INT, y BOOLEAN, p DOUBLE, v DOUBLE")
+    rows = spark.createDataFrame(
+        [*data, (0, None, 0.3, None), (0, True, None, 1.0)], "g INT, y BOOLEAN, p DOUBLE, v DOUBLE"
+    )
     aucs = dict(rows_of(ranking.auc(rows, rows.y, rows.p, ["g"]), "g", "auc"))
     areas = dict(rows_of(ranking.aucpr(rows, rows.y, rows.p, ["g"]), "g", "aucpr"))
     ginis = dict(rows_of(ranking.normalised_gini(rows, rows.v, rows.p, ["g"]), "g", "gini"))
@@ -37,9 +39,13 @@ def test_metrics_are_null_where_they_are_undefined(spark):
 
 
 def test_approximate_auc_holds_when_scores_crowd_together(spark):
-    rows = spark.range(200_000).selectExpr("hash(id) % 50 = 0 AS y", "1e-7D + 1e-12D * (abs(hash(id, 1) % 900) + if(y, 200, 0)) AS p")
+    rows = spark.range(200_000).selectExpr(
+        "hash(id) % 50 = 0 AS y", "1e-7D + 1e-12D * (abs(hash(id, 1) % 900) + if(y, 200, 0)) AS p"
+    )
     frame = rows.toArrow().to_pandas()
-    assert ranking.approximate_auc(rows, rows.y, rows.p).first().auc == pytest.approx(rank_auc(frame.y, frame.p), abs=0.002)
+    assert ranking.approximate_auc(rows, rows.y, rows.p).first().auc == pytest.approx(
+        rank_auc(frame.y, frame.p), abs=0.002
+    )
 
 
 def test_matthews_correlation_does_not_overflow(spark):
@@ -48,14 +54,20 @@ def test_matthews_correlation_does_not_overflow(spark):
 
 
 def test_regression_metrics_skip_zero_denominators(spark):
-    data = [("flat", 0.1, 0.1)] * 3 + [("mixed", 2.0, 1.0), ("mixed", -4.0, -3.0), ("mixed", 0.0, 1.0), ("zero", 0.0, 0.0)]
+    data = [("flat", 0.1, 0.1)] * 3 + [
+        ("mixed", 2.0, 1.0),
+        ("mixed", -4.0, -3.0),
+        ("mixed", 0.0, 1.0),
+        ("zero", 0.0, 0.0),
+    ]
     rows = spark.createDataFrame(data, "g STRING, actual DOUBLE, guess DOUBLE")
     assert rows_of(regression.errors(rows, rows.actual, rows.guess, ["g"]), "g", "mse", "r2", "rmsle") == [
         ("flat", 0, None, 0),
         ("mixed", 1, pytest.approx(1 - 1 / np.var([2, -4, 0])), None),
         ("zero", 0, None, 0),
     ]
-    assert rows_of(regression.percent_errors(rows, rows.actual, rows.guess, ["g"]), "g", "n", "n_nonzero", "mer", "smape") == [
+    percent = regression.percent_errors(rows, rows.actual, rows.guess, ["g"])
+    assert rows_of(percent, "g", "n", "n_nonzero", "mer", "smape") == [
         ("flat", 3, 3, 0, 0),
         ("mixed", 3, 2, 37.5, pytest.approx((200 / 3 + 200 / 7 + 200) / 3)),
         ("zero", 1, 0, None, None),
@@ -70,7 +82,9 @@ def test_regression_metrics_skip_zero_denominators(spark):
     ],
 )
 def test_every_scorer_prefers_the_better_predictions(spark, classes, names):
-    rows = spark.range(8, numPartitions=1).selectExpr("id < 4 AS good", "int(id % 2) AS actual", "if(good = (actual = 1), 0.9D, 0.2D) AS p")
+    rows = spark.range(8, numPartitions=1).selectExpr(
+        "id < 4 AS good", "int(id % 2) AS actual", "if(good = (actual = 1), 0.9D, 0.2D) AS p"
+    )
     predicted = rows.withColumn("predicted", F.expr("array(1 - p, p)" if classes else "array(p)"))
     for name in names.split():
         scorer = scorer_named(name, classes)

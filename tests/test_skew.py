@@ -70,7 +70,9 @@ def test_a_missing_reading_keeps_its_place_and_loses_its_weight(spark):
 def test_quantiles_and_cuts_are_exact(skewed):
     known = skewed.where("NOT isnan(x)")
     frame = known.toPandas().dropna(subset="x").fillna("none")
-    found = quantiles(value_counts(known, F.col("x"), ["the.group"]), {"low": 0.0, "third": 1 / 3, "top": 1.0}, ["the.group"])
+    found = quantiles(
+        value_counts(known, F.col("x"), ["the.group"]), {"low": 0.0, "third": 1 / 3, "top": 1.0}, ["the.group"]
+    )
     for group, *values in found.collect():
         assert values == pytest.approx(np.quantile(frame.x[frame["the.group"] == (group or "none")], [0, 1 / 3, 1]))
     ordered = sorted(frame.x)
@@ -82,13 +84,17 @@ def test_quantiles_and_cuts_are_exact(skewed):
 def test_lookup_gives_the_same_rows_with_and_without_broadcast(skewed, max_broadcast, capsys):
     table = materialize(skewed.where("NOT `the.group` <=> '7'").groupBy("`the.group`").count())
     counts, joined = dict(table.collect()), lookup(skewed, table, ["the.group"], max_broadcast)
-    assert rows_of(joined, "id", "count") == [(key, counts.get(group)) for key, group in rows_of(skewed, "id", "the.group")]
+    assert rows_of(joined, "id", "count") == [
+        (key, counts.get(group)) for key, group in rows_of(skewed, "id", "the.group")
+    ]
     joined.explain()
     assert ("SortMergeJoin" in capsys.readouterr().out) == (max_broadcast == 0)
 
 
 def test_the_latest_revision_updates_and_nothing_is_inserted(spark):
-    revisions = spark.createDataFrame([(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None), (3, 1, 1, "c")], "k INT, t INT, n INT, v STRING")
+    revisions = spark.createDataFrame(
+        [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None), (3, 1, 1, "c")], "k INT, t INT, n INT, v STRING"
+    )
     winners = latest_per_key(revisions, ["k"], ["t", "n"])
     table = spark.createDataFrame([("old", 1), ("old", 2)], "v STRING, k INT")
     assert rows_of(update_matches(table, winners.select("k", "v"), "k")) == [(None, 1), ("old", 2)]

@@ -85,7 +85,10 @@ def test_counters_survive_restarts_without_double_counting(spark, deliver, outpu
     job = partial(lines.count_feed, model=odds_model(), by=["rig"], output=output)
     deliver(job, "rig INT, raw_line STRING", [(1, "1,1"), (1, "x"), (2, "")], [(1, "0,0")])
     counters = lines.counters_table(spark, output, ["rig"]).read()
-    assert rows_of(counters, "rig", "rows_read", "rows_rejected", "n_no-way", "n_Yes.") == [(1, 3, 1, 1, 1), (2, 1, 0, 1, 0)]
+    assert rows_of(counters, "rig", "rows_read", "rows_rejected", "n_no-way", "n_Yes.") == [
+        (1, 3, 1, 1, 1),
+        (2, 1, 0, 1, 0),
+    ]
 
 
 def test_a_late_line_never_replaces_a_newer_one(spark, deliver, output):
@@ -99,7 +102,9 @@ def test_a_late_line_never_replaces_a_newer_one(spark, deliver, output):
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path / "t"), ["k"], snapshot_every=3), {}
     for batch_id in range(5):
-        table.upsert(spark.range(batch_id, batch_id + 2, numPartitions=1).selectExpr("id AS k", f"{batch_id} AS v"), batch_id)
+        table.upsert(
+            spark.range(batch_id, batch_id + 2, numPartitions=1).selectExpr("id AS k", f"{batch_id} AS v"), batch_id
+        )
         expected |= {batch_id: batch_id, batch_id + 1: batch_id}
         assert dict(table.read().collect()) == expected
 
@@ -107,8 +112,18 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
 def test_daily_metrics_count_late_rows_once_for_their_own_day(spark, deliver, output):
     monday, friday = datetime(2024, 1, 1, 23, 59), datetime(2024, 6, 7)
     job = partial(monitoring.track_daily_metrics, model=odds_model(), key="id", time="ts", output=output)
-    first = [(1, monday, 1.0, 0, "Yes."), (2, friday, 0.0, 0, "no-way"), (3, None, 1.0, 0, "Yes."), (4, monday, 1.0, 0, "?")]
-    deliver(job, "id INT, ts TIMESTAMP_NTZ, a DOUBLE, b INT, `Gone?` STRING", first, [first[0], (5, monday, 1.0, 0, "no-way")])
+    first = [
+        (1, monday, 1.0, 0, "Yes."),
+        (2, friday, 0.0, 0, "no-way"),
+        (3, None, 1.0, 0, "Yes."),
+        (4, monday, 1.0, 0, "?"),
+    ]
+    deliver(
+        job,
+        "id INT, ts TIMESTAMP_NTZ, a DOUBLE, b INT, `Gone?` STRING",
+        first,
+        [first[0], (5, monday, 1.0, 0, "no-way")],
+    )
     assert rows_of(monitoring.daily_metrics_table(spark, output).read()) == [
         (date(2024, 1, 1), 2, 0.5, pytest.approx(-math.log(sigmoid(1) * sigmoid(-1)) / 2)),
         (date(2024, 6, 7), 1, 1.0, pytest.approx(math.log(2))),
@@ -140,7 +155,12 @@ def test_streamed_replies_are_json_and_equal_the_batch_replies(spark, deliver, o
 
 def test_routed_files_keep_their_bodies_and_an_empty_result_its_header(spark, deliver, output):
     job = partial(files.route_record_files, model=sum_model(), output=output)
-    deliver(job, "file_id INT, layout STRING, body STRING", [(1, "csv", "a,b\r\n1,x"), (2, "csv", None)], [(3, "jsonl", "{}")])
+    deliver(
+        job,
+        "file_id INT, layout STRING, body STRING",
+        [(1, "csv", "a,b\r\n1,x"), (2, "csv", None)],
+        [(3, "jsonl", "{}")],
+    )
     assert sink(spark, output, "files", "file_id", "route", "body") == [
         (1, "failure", "a,b\r\n1,x"),
         (2, "failure", None),
@@ -165,7 +185,9 @@ def test_the_scores_of_a_very_large_file_go_on_in_parts(deliver, output, monkeyp
     monkeypatch.setattr(files, "RECORDS_PER_SCORE_FILE", 600)
     plugin = BatchPlugin(partial(batch_scorer, sum_model()), sum_model().inputs, ["y"])
     job = partial(files.score_polled_files_with_plugin, plugin=plugin, output=output, poll_seconds=None)
-    deliver(job, "file_id INT, layout STRING, body STRING", [(7, "csv", "b,a\n" + "".join(f"0,{n}\n" for n in range(1000)))])
+    deliver(
+        job, "file_id INT, layout STRING, body STRING", [(7, "csv", "b,a\n" + "".join(f"0,{n}\n" for n in range(1000)))]
+    )
     expected = [f"7,{n},{n}.0" for n in range(1000)]
     header = ["file_id,record_no,y"]
     assert score_files(output) == {"scores-7.csv": header + expected[:600], "scores-7.1.csv": header + expected[600:]}

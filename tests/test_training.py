@@ -40,12 +40,18 @@ def linear_candidates(monkeypatch):
     monkeypatch.setattr(Dials, "candidates", lambda self: [Linear(l2=10.0), Linear(l2=0.001)])
 
 
-@pytest.mark.parametrize(("estimator", "target", "classes"), [(GBTClassifier, "flag", ["0", "1"]), (GBTRegressor, "product", [])])
+@pytest.mark.parametrize(
+    ("estimator", "target", "classes"), [(GBTClassifier, "flag", ["0", "1"]), (GBTRegressor, "product", [])]
+)
 def test_converted_trees_score_like_the_fitted_ones(rows, monkeypatch, estimator, target, classes):
     fitted, fit = [], estimator.fit
     monkeypatch.setattr(estimator, "fit", lambda self, data: fitted.append(fit(self, data)) or fitted[0])
-    model = BoostedTrees(trees=3).fit(training_matrix(rows, Problem(target, ["id"], inputs_of(rows, ["a", "b"]), classes)))
-    both = fitted[0].transform(score(rows.drop(target), model).withColumn("features", array_to_vector(F.array("a", "b"))))
+    model = BoostedTrees(trees=3).fit(
+        training_matrix(rows, Problem(target, ["id"], inputs_of(rows, ["a", "b"]), classes))
+    )
+    both = fitted[0].transform(
+        score(rows.drop(target), model).withColumn("features", array_to_vector(F.array("a", "b")))
+    )
     theirs = vector_to_array(F.col("probability"))[1] if classes else F.col("prediction")
     assert both.select(F.max(F.abs(theirs - sql.column(model.output_names[-1])))).first()[0] < 1e-12
     for tree in model.trees():
@@ -56,12 +62,16 @@ def test_converted_trees_score_like_the_fitted_ones(rows, monkeypatch, estimator
 def test_collinear_inputs_get_the_smallest_weights(rows):
     table = rows.selectExpr("id", "a", "3 * a + 1 AS thrice", "5D AS flat", "double(NULL) AS void", "10 * a + 2 AS y")
     problem = Problem("y", ["id"], inputs_of(table, ["a", "thrice", "flat", "void"]))
-    assert [item.weight for item in Linear(l2=0.0).fit(training_matrix(table, problem)).weights] == pytest.approx([1, 3, 0, 0])
+    assert [
+        item.weight for item in Linear(l2=0.0).fit(training_matrix(table, problem)).weights
+    ] == pytest.approx([1, 3, 0, 0])
 
 
 def test_separable_classes_still_give_a_finite_fit(rows):
     table = rows.selectExpr("id", "a * 1e9 AS a", "a > 0 AS y")
-    model = Linear(l2=1e-6).fit(training_matrix(table, Problem("y", ["id"], inputs_of(table, ["a"]), ["false", "true"])))
+    model = Linear(l2=1e-6).fit(
+        training_matrix(table, Problem("y", ["id"], inputs_of(table, ["a"]), ["false", "true"]))
+    )
     assert score(table, model).where("(`y.true` > 0.5) != y").count() == 0
 
 
@@ -78,7 +88,9 @@ def test_written_rules_add_up_to_the_models_log_odds(rows):
 def test_cross_validation_does_not_reward_memorised_labels(rows):
     problem = Problem("flag", ["id"], inputs_of(rows, ["noise"]), ["0", "1"])
     splits = Dials(accuracy=3).splits(rows, ["id"])
-    assert sum(split.held_out.count() for split in splits) == 1200 == splits[0].training.union(splits[0].held_out).count()
+    assert sum(
+        split.held_out.count() for split in splits
+    ) == 1200 == splits[0].training.union(splits[0].held_out).count()
     assert rank_learners([Linear()], splits, problem, scorer_named("AUC", problem.classes))[0].score < 0.56
 
 
@@ -90,8 +102,12 @@ def test_feature_search_finds_an_interaction_and_passes_over_noise(rows):
 
 
 @pytest.mark.parametrize(("given", "predicted"), [((), 1000), (("test",), 150), (("test", "valid"), 50)])
-def test_predictions_are_for_validation_else_test_else_training(spark, rows, tmp_path, linear_candidates, given, predicted):
-    table = rows.selectExpr("id", "a", "kind", "CASE WHEN a < -1 THEN 'low' WHEN a < 1 THEN 'mid' ELSE 'high' END AS band")
+def test_predictions_are_for_validation_else_test_else_training(
+    spark, rows, tmp_path, linear_candidates, given, predicted
+):
+    table = rows.selectExpr(
+        "id", "a", "kind", "CASE WHEN a < -1 THEN 'low' WHEN a < 1 THEN 'mid' ELSE 'high' END AS band"
+    )
     others = {"test": table.where("id >= 1050"), "valid": table.where("id >= 1000 AND id < 1050")}
     settings = {"classification": True, "scorer": "LOGLOSS", "dials": Dials(accuracy=1)} | {n: others[n] for n in given}
     experiment = run_experiment(table.where("id < 1000"), "band", ["id"], str(tmp_path), **settings)
@@ -104,7 +120,10 @@ def test_predictions_are_for_validation_else_test_else_training(spark, rows, tmp
 def test_a_forecast_reads_neither_its_own_value_nor_the_future(spark, tmp_path, linear_candidates):
     def forecasts(last_values):
         series = spark.range(200).selectExpr(
-            "id", "id % 2 AS unit", "date_add(DATE '2020-01-01', int(id DIV 2)) AS day", f"if(id < 190, sin(id / 9), {last_values}) AS v"
+            "id",
+            "id % 2 AS unit",
+            "date_add(DATE '2020-01-01', int(id DIV 2)) AS day",
+            f"if(id < 190, sin(id / 9), {last_values}) AS v",
         )
         experiment = run_forecast_experiment(series, "v", ["unit"], "id", str(tmp_path), test_days=10)
         return dict(rows_of(spark.read.parquet(experiment.predictions), "id", "v"))
@@ -123,4 +142,6 @@ def test_bad_experiment_settings_are_refused(rows, tmp_path):
             Dials(**dials)
     for interpretability in range(1, 11):
         candidates = Dials(time=10, interpretability=interpretability).candidates()
-        assert len(set(candidates)) == 10 and max(getattr(item, "depth", 0) for item in candidates) == 11 - interpretability
+        assert len(set(candidates)) == 10 and max(
+            getattr(item, "depth", 0) for item in candidates
+        ) == 11 - interpretability

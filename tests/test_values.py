@@ -81,7 +81,9 @@ def expected_fields(line, separator):
 @pytest.mark.parametrize("separator", [",", "|", "\t", "^"])
 def test_csv_fields_unquote_only_wholly_quoted_fields(spark, separator):
     lines = [*scrambles(['"', '"', separator, "a", " ", "é", "\\"], 2000, 9), '"' + 'x""' * 20000 + '"']
-    assert evaluate(spark, lines, delimited.csv_fields("t", separator)) == [expected_fields(t, separator) for t in lines]
+    assert evaluate(spark, lines, delimited.csv_fields("t", separator)) == [
+        expected_fields(t, separator) for t in lines
+    ]
 
 
 def test_plain_fields_take_the_separator_literally(spark):
