@@ -12,7 +12,7 @@ from scoreloom.models.model import Model
 from scoreloom.operators.batches import map_to_arrays
 from scoreloom.operators.binding import BAD_FIELDS, INPUTS, bind, bound_inputs
 
-MARGINS = "margins"
+MARGINS = "model_margins"
 
 # Larger ensembles take longer to plan as expressions than to score in Arrow batches.
 MAX_EXPRESSION_NODES = 3000
@@ -39,7 +39,7 @@ def with_features(bound: DataFrame, model: Model) -> DataFrame:
 
 
 def with_outputs(featured: DataFrame, model: Model, names: Sequence[str] | None = None) -> DataFrame:
-    """Replace the feature columns by the array ``margins`` and the outputs, which ``names`` may rename."""
+    """Replace the feature columns by the array ``model_margins`` and the outputs, which ``names`` may rename."""
     features = feature_columns(model)
     if len(model.nodes) > MAX_EXPRESSION_NODES:
         margins = map_to_arrays(LeafMasks(model).margins, features)
@@ -57,7 +57,7 @@ def with_outputs(featured: DataFrame, model: Model, names: Sequence[str] | None
 
 
 def predict(bound: DataFrame, model: Model, names: Sequence[str] | None = None) -> DataFrame:
-    """Replace the inputs of a bound frame by ``margins`` and the outputs, all null for a row with a bad field."""
+    """Replace the inputs of a bound frame by ``model_margins`` and the outputs, all null for a row with a bad field."""
     return with_outputs(with_features(bound, model), model, names)
 
 

@@ -47,8 +47,8 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"sqrt(try_divide({squares} - try_divide({offset} * {offset}, {present}), {present} - 1)) AS stddev",
         *(f"max({name}) AS {name}" for name in _QUARTILES),
     ]
-    quartiles = F.broadcast(quantiles(counts, _QUARTILES, ["column_name"]))
-    centred = with_every_column(counts.join(quartiles, "column_name", "left"), columns)
+    one_row_per_column = quantiles(counts, _QUARTILES, ["column_name"])
+    centred = with_every_column(counts.join(F.broadcast(one_row_per_column), "column_name", "left"), columns)
     return centred.groupBy("column_name").agg(*map(F.expr, statistics))
 
 
@@ -72,10 +72,12 @@ def approximate_profile(rows: DataFrame, columns: Sequence[str], rank_error: flo
 def top_levels(rows: DataFrame, columns: Sequence[str], top: int = 20) -> DataFrame:
     """Each column's most frequent non-null texts, ties in text order, with their share and the number of levels."""
     counts = stack_texts(rows, columns).where("value IS NOT NULL").groupBy("column_name", "value").count()
-    totals = counts.groupBy("column_name").agg(F.sum("count").alias("total"), F.count("*").alias("n_levels"))
+    one_row_per_column = counts.groupBy("column_name").agg(
+        F.sum("count").alias("total"), F.count("*").alias("n_levels")
+    )
     # Spark applies the limit on the rank in every task before the shuffle, so no task sees all of a column's levels.
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), "value"))
     leading = counts.withColumn("place", place).where(F.col("place") <= top)
-    return leading.join(F.broadcast(totals), "column_name").selectExpr(
+    return leading.join(F.broadcast(one_row_per_column), "column_name").selectExpr(
         "column_name", "place", "value AS level_text", "count AS n", "count / total AS share", "n_levels"
     )

@@ -1,4 +1,4 @@
-"""Destinations for messages, which are rows of ``topic``, ``key`` and ``value``."""
+"""Where a stream can send its batches, other than to folders."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 
 
 class Destination(Protocol):
-    """Kafka, or :class:`~scoreloom.sinks.folders.NumberedFolders` standing in for it."""
+    """One of the classes below, or :class:`~scoreloom.sinks.folders.NumberedFolders`."""
 
     def write(self, messages: DataFrame, batch_id: int, /) -> None: ...
 
 
 @dataclass(frozen=True)
 class Kafka:
-    """Needs Spark's Kafka connector on the class path. A replayed batch is published again: at least once."""
+    """Takes rows of ``topic``, ``key`` and ``value``, and needs Spark's Kafka connector on the class path.
+
+    A replayed batch is published again, so delivery is at least once.
+    """
 
     brokers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -26,3 +29,13 @@ class Kafka:
 
     def write(self, messages: DataFrame, batch_id: int, /) -> None:
         messages.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).options(**self.options).save()
+
+
+@dataclass(frozen=True)
+class Console:
+    """Prints the first rows of each batch, for watching a job while trying it out. Nothing is kept."""
+
+    rows: int = 20
+
+    def write(self, messages: DataFrame, batch_id: int, /) -> None:
+        messages.show(self.rows, truncate=False)

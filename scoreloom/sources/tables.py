@@ -43,7 +43,7 @@ def stream_files(spark: SparkSession, folder: str, layout: Column | str = "csv")
     """The files arriving in a folder, each once and whole, as ``file_id``, ``file_name``, ``layout`` and ``body``.
 
     The sources are kept. ``layout`` may be an expression over ``path``, and a body that isn't UTF-8 is null. Spark's
-    file source passes over files of zero bytes.
+    file source passes over files of zero bytes, and reads none of 2 GB or more whole: those need the batch job.
     """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     return _stream(spark, folder, "binaryFile", schema).select(

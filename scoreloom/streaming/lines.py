@@ -23,9 +23,9 @@ from scoreloom.operators.lines import (
 )
 from scoreloom.operators.merging import latest_per_key
 from scoreloom.operators.scoring import class_probabilities, lineage, predicted_class
+from scoreloom.sinks.destinations import Destination
 from scoreloom.sinks.folders import NumberedFolders
 from scoreloom.sinks.tables import KeyedTable
-from scoreloom.sinks.topics import Destination
 from scoreloom.sources.tables import stream_lines
 from scoreloom.streaming.attributes import attribute_log
 from scoreloom.streaming.runner import DEFAULT_POLL_SECONDS, BatchWriter, fan_out, first_deliveries, start
@@ -47,12 +47,16 @@ def score_feed(
     model: Model,
     output: str,
     prefix: str = "Real-Time Score: ",
+    destination: Destination | None = None,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Append ``msg_id`` and a prediction ``line`` per scored row to ``<output>/lines``, after one header line."""
+    """Append ``msg_id`` and a prediction ``line`` per scored row, after one header line.
+
+    They go to ``<output>/lines`` unless another destination is given.
+    """
     scored = score_csv_lines(_open(feed), model)
     spark = scored.sparkSession
-    lines = NumberedFolders(spark, f"{output}/lines")
+    lines = destination or NumberedFolders(spark, f"{output}/lines")
     no_id = F.lit(None).cast(scored.schema["msg_id"].dataType)
     header = F.lit(prefix + delimited.header_line(model.output_names))
     lines.write(spark.range(1, numPartitions=1).select(no_id.alias("msg_id"), header.alias("line")), _HEADER_BATCH)

@@ -1,5 +1,6 @@
 """Starting a stream, and the pieces that several streaming jobs share."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def start(stream: DataFrame, output: str, write: BatchWriter, poll_seconds: float | None) -> StreamingQuery:
@@ -32,7 +34,7 @@ def start(stream: DataFrame, output: str, write: BatchWriter, poll_seconds: floa
     """
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _default_settings(stream.sparkSession):
+    with _starting, _default_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output}/_checkpoint")
 
 

@@ -20,7 +20,7 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize, small_frame
 from scoreloom.sinks.folders import PARQUET
 from scoreloom.training.preparation import Engineer, Problem, basic_features, inputs_of, training_matrix
-from scoreloom.training.selection import Dials, Split, Standing, rank_learners
+from scoreloom.training.selection import Dials, Learner, Split, Standing, rank_learners
 
 MAX_TARGET_LENGTH = 255
 MAX_CLASSES = 100
@@ -60,13 +60,15 @@ def run_experiment(
     valid: DataFrame | None = None,
     test: DataFrame | None = None,
     splits: Sequence[Split] = (),
+    learners: Sequence[Learner] = (),
     engineer: Engineer = basic_features,
     keyless: bool = False,
 ) -> Experiment:
     """Learn ``target`` from ``columns``, by default from all texts and numbers but the ``keys`` that identify a row.
 
-    Candidates are ranked by the named scorer: on ``splits`` if given, else on ``valid``, else by cross-validation.
-    The test set never affects the model. ``classes`` default to the target's sorted texts.
+    The ``learners``, by default the dials' candidates, are ranked by the named scorer: on ``splits`` if given, else on
+    ``valid``, else by cross-validation. The test set never affects the model. ``classes`` default to the target's
+    sorted texts.
 
     Predictions are written for the validation set if there is one, else the test set, else the training set. They
     come with the keys or, if ``keyless``, in their order without them.
@@ -79,7 +81,7 @@ def run_experiment(
     splits = splits or ([Split(labelled, valid)] if valid is not None else dials.splits(labelled, keys))
 
     stages = [
-        lambda: rank_learners(dials.candidates(), splits, problem, measure, engineer),
+        lambda: rank_learners(learners or dials.candidates(), splits, problem, measure, engineer),
         lambda: training_matrix(labelled, problem, engineer),
     ]
     standings, matrix = concurrently(spark, stages)
@@ -108,6 +110,7 @@ def run_forecast_experiment(
     test_days: int = 14,
     scorer: str = "RMSE",
     dials: Dials = Dials(),
+    learners: Sequence[Learner] = (),
 ) -> Experiment:
     """Forecast each series' next value from its time and the series' earlier values.
 
@@ -138,6 +141,7 @@ def run_forecast_experiment(
         classification=False,
         scorer=scorer,
         dials=dials,
+        learners=learners,
         columns=features,
         test=table.where("_period = 0"),
         splits=[Split(table.where("_period = 2"), table.where("_period = 1"))],

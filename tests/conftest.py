@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,21 @@ def duck(tables_folder, tmp_path_factory):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def running_plans(request, spark, tables_folder):
+    """Starts the ``plan`` of each selected test in a module. On small tables one alone would leave most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "plan" in item.fixturenames]
+    plans = [item.callspec.params["plan"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(lambda own: own(spark, tables_folder).toArrow(), plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def plan_table(running_plans, plan):
+    return running_plans[plan].result()
+
+
 @pytest.fixture
 def small_ranges(monkeypatch):
     """Cuts even the small tables of a test into many ranges."""

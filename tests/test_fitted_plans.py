@@ -22,14 +22,13 @@ def cycles(duck):
 
 
 @pytest.fixture
-def run(spark, tables_folder):
-    """Runs a plan and gives its result ordered by the first column."""
+def result(plan_table):
+    """The result of the test's plan, ordered by its first column."""
+    return plan_table.sort_by(plan_table.column_names[0]).to_pandas()
 
-    def result_of(plan):
-        frame = plan(spark, tables_folder).toArrow().to_pandas()
-        return frame.sort_values(frame.columns[0], ignore_index=True)
 
-    return result_of
+def of_plan(plan):
+    return pytest.mark.parametrize("plan", [plan])
 
 
 def numbers(frame, columns):
@@ -62,16 +61,18 @@ def held_out(result, labelled):
     return result[result.split == "test"]
 
 
-def test_logistic_model_is_at_the_penalised_optimum(run, loans):
-    p, labelled = run(training.train_glm_logistic).bad_loan_1.to_numpy(), loans.bad_loan.isin([0, 1])
+@of_plan(training.train_glm_logistic)
+def test_logistic_model_is_at_the_penalised_optimum(result, loans):
+    p, labelled = result.bad_loan_1.to_numpy(), loans.bad_loan.isin([0, 1])
     x = with_ones(standardised(numbers(loans, NUMERIC_LOAN_INPUTS), labelled))
     weights, residual, *_ = np.linalg.lstsq(x, np.log(p / (1 - p)))
     gradient = x[labelled].T @ (p - loans.bad_loan)[labelled] / labelled.sum() + 0.01 * np.append(0, weights[1:])
     assert residual < 1e-12 and abs(gradient).max() < 1e-8
 
 
-def test_multinomial_model_is_at_the_penalised_optimum(run, cycles):
-    p = run(training.train_glm_multinomial)[["p_3", "p_100", "p_20"]].to_numpy()
+@of_plan(training.train_glm_multinomial)
+def test_multinomial_model_is_at_the_penalised_optimum(result, cycles):
+    p = result[["p_3", "p_100", "p_20"]].to_numpy()
     is_class = cycles.cool_cond_y.to_numpy()[:, None] == [3, 100, 20]
     labelled = is_class.any(axis=1)
     x = with_ones(standardised(numbers(cycles, SENSORS), labelled))
@@ -80,62 +81,64 @@ def test_multinomial_model_is_at_the_penalised_optimum(run, cycles):
     assert abs(x[labelled].T @ (p - is_class)[labelled] / labelled.sum() + 0.01 * weights).max() < 1e-8
 
 
-def test_linear_model_equals_least_squares(run, cycles):
+@of_plan(training.train_glm_linear)
+def test_linear_model_equals_least_squares(result, cycles):
     values = numbers(cycles, SENSORS)
     known = ~np.isnan(values[:, -1])
     x = with_ones(standardised(values[:, :-1], known))
     expected = x @ np.linalg.lstsq(x[known], values[known, -1])[0]
-    np.testing.assert_allclose(run(training.train_glm_linear).prediction, expected, rtol=1e-9)
+    np.testing.assert_allclose(result.prediction, expected, rtol=1e-9)
 
 
-def test_boosted_trees_rank_and_calibrate_held_out_loans(run, loans):
-    result = run(training.train_boosted_trees)
+@of_plan(training.train_boosted_trees)
+def test_boosted_trees_rank_and_calibrate_held_out_loans(result, loans):
     assert result.id.equals(loans.id) and result.bad_loan_1.between(0, 1).all()
     test = held_out(result, loans.bad_loan.isin([0, 1]))
     assert rank_auc(test.bad_loan, test.bad_loan_1) >= 0.68
     assert abs(test.bad_loan_1.mean() - test.bad_loan.mean()) <= 0.06
 
 
-def test_rebalanced_trees_find_held_out_churners(run):
-    result = run(training.train_imbalanced_trees)
+@of_plan(training.train_imbalanced_trees)
+def test_rebalanced_trees_find_held_out_churners(result):
     test = held_out(result, result.churn.isin(["True.", "False."]))
     churned, flagged = test.churn == "True.", test.p_true >= 0.5
     assert result.p_true.notna().all() and rank_auc(churned, test.p_true) >= 0.7
     assert flagged[churned].mean() >= 0.35 and flagged[~churned].mean() <= 0.3
 
 
-def test_exported_cooler_model_is_accurate_on_held_out_cycles(run, cycles):
-    result = run(training.cooler_train_deploy)
+@of_plan(training.cooler_train_deploy)
+def test_exported_cooler_model_is_accurate_on_held_out_cycles(result, cycles):
     np.testing.assert_allclose(result.p_3 + result.p_100 + result.p_20, 1)
     test = held_out(result, cycles.cool_cond_y.isin([3, 100, 20]))
     assert (test.predicted_class.astype(int) == test.cool_cond_y).mean() >= 0.78
 
 
-def test_rules_can_be_evaluated_by_another_sql_engine(run, duck):
-    rules = run(training.train_rulefit)
-    assert rules.rule_no.tolist() == list(range(len(rules))) and 2 <= len(rules) <= 51
-    assert rules.rule_text[0] == "true" and rules.rule_text.is_unique
-    assert rules.coefficient[1:].abs().is_monotonic_decreasing and rules.coefficient.all() and rules.support.all()
-    conditions = ", ".join(f"coalesce({text}, false)" for text in rules.rule_text)
+@of_plan(training.train_rulefit)
+def test_rules_can_be_evaluated_by_another_sql_engine(result, duck):
+    assert result.rule_no.tolist() == list(range(len(result))) and 2 <= len(result) <= 51
+    assert result.rule_text[0] == "true" and result.rule_text.is_unique
+    assert result.coefficient[1:].abs().is_monotonic_decreasing and result.coefficient.all() and result.support.all()
+    conditions = ", ".join(f"coalesce({text}, false)" for text in result.rule_text)
     met = np.array(
         duck.sql(
             f"SELECT churn = 'True.', {conditions} FROM churn_accounts WHERE churn IN ('True.', 'False.')"
         ).fetchall()
     )
-    assert met[:, 1:].sum(axis=0).tolist() == rules.support.tolist()
-    assert rank_auc(met[:, 0], met[:, 1:] @ rules.coefficient) >= 0.76
+    assert met[:, 1:].sum(axis=0).tolist() == result.support.tolist()
+    assert rank_auc(met[:, 0], met[:, 1:] @ result.coefficient) >= 0.76
 
 
-def test_leaderboard_ranks_both_families(run, duck):
-    board = run(training.experiment_leaderboard)
-    assert board.place.tolist() == [1, 2, 3, 4] and board.chosen.tolist() == [True, False, False, False]
-    assert set(board.family) == {"glm", "boosted_trees"} and board.settings.is_unique
-    assert board.cv_auc.is_monotonic_decreasing and 0.75 <= board.cv_auc[0] <= 0.93
-    assert set(board.n_rows) == {len(duck.sql("FROM churn_accounts WHERE churn IN ('True.', 'False.')").fetchall())}
+@of_plan(training.experiment_leaderboard)
+def test_leaderboard_ranks_both_families(result, duck):
+    assert result.place.tolist() == [1, 2, 3, 4] and result.chosen.tolist() == [True, False, False, False]
+    assert set(result.family) == {"glm", "boosted_trees"} and result.settings.is_unique
+    assert result.cv_auc.is_monotonic_decreasing and 0.75 <= result.cv_auc[0] <= 0.93
+    assert set(result.n_rows) == {len(duck.sql("FROM churn_accounts WHERE churn IN ('True.', 'False.')").fetchall())}
 
 
-def test_regression_experiment_beats_the_mean_on_later_loans(run, loans):
-    result, older = run(training.experiment_regression), loans.issue_d.astype("datetime64[s]") < "2023-01-01"
+@of_plan(training.experiment_regression)
+def test_regression_experiment_beats_the_mean_on_later_loans(result, loans):
+    older = loans.issue_d.astype("datetime64[s]") < "2023-01-01"
     assert result.id.tolist() == loans.id[~older].tolist() and np.isfinite(result.prediction).all()
     actual = loans.int_rate[~older].to_numpy()
     assert np.nanmean((actual - result.prediction) ** 2) <= 0.8**2 * np.nanmean(
@@ -143,8 +146,9 @@ def test_regression_experiment_beats_the_mean_on_later_loans(run, loans):
     )
 
 
-def test_forecast_beats_the_mean_on_the_latest_weeks(run, cycles):
-    result, timed = run(training.experiment_timeseries), cycles[cycles.ts.notna()]
+@of_plan(training.experiment_timeseries)
+def test_forecast_beats_the_mean_on_the_latest_weeks(result, cycles):
+    timed = cycles[cycles.ts.notna()]
     recent = timed.ts > timed.ts.max() - np.timedelta64(14, "D")
     assert result.cycle_id.tolist() == timed.cycle_id[recent].tolist() and np.isfinite(result.prediction).all()
     np.testing.assert_array_equal(result.actual, timed.cool_pwr_pct[recent].astype(float))
@@ -152,21 +156,22 @@ def test_forecast_beats_the_mean_on_the_latest_weeks(run, cycles):
     assert ((result.actual - result.prediction) ** 2).mean() <= 0.7**2 * baseline
 
 
-def test_feature_search_keeps_a_few_useful_features(run):
-    kept = run(training.experiment_feature_search)
-    assert 1 <= len(kept) <= 5 and kept.feature.is_unique and kept.held_out_auc[0] >= 0.65
+@of_plan(training.experiment_feature_search)
+def test_feature_search_keeps_a_few_useful_features(result):
+    assert 1 <= len(result) <= 5 and result.feature.is_unique and result.held_out_auc[0] >= 0.65
 
 
-def test_text_score_is_out_of_fold_and_informative(run, loans):
-    result = run(features.feature_text_linear)
+@of_plan(features.feature_text_linear)
+def test_text_score_is_out_of_fold_and_informative(result, loans):
     assert (result.text_score.notna() == loans.loan_desc.fillna("").str.contains(r"[^\W_]")).all()
     np.testing.assert_array_equal(result.fold, (loans.id % 5).where(loans.bad_loan.isin([0, 1])))
     scored = result.notna().all(axis=1)
     assert 0.6 <= rank_auc(loans.bad_loan[scored], result.text_score[scored]) < 0.95
 
 
-def test_clusters_are_converged_and_encoded_out_of_fold(run, cycles):
-    result, points = run(features.feature_cluster), standardised(numbers(cycles, SENSORS))
+@of_plan(features.feature_cluster)
+def test_clusters_are_converged_and_encoded_out_of_fold(result, cycles):
+    points = standardised(numbers(cycles, SENSORS))
     distances = result.filter(like="dist_").to_numpy()
     assert (result.cluster_id == distances.argmin(axis=1)).all() and result.cluster_id.nunique() == 5
     cost = (distances.min(axis=1) ** 2).sum()
@@ -181,15 +186,17 @@ def test_clusters_are_converged_and_encoded_out_of_fold(run, cycles):
         np.testing.assert_allclose(group.cluster_encoded, (same.sum() + 20 * failing[fit].mean()) / (len(same) + 20))
 
 
-def test_projections_equal_those_of_a_full_svd(run, cycles):
+@of_plan(features.feature_svd)
+def test_projections_equal_those_of_a_full_svd(result, cycles):
     points = standardised(numbers(cycles, SENSORS))
     vectors = np.linalg.svd(points, full_matrices=False).Vh[:3]
     expected = points @ (vectors * np.sign(vectors[:, :1])).T
-    np.testing.assert_allclose(run(features.feature_svd).filter(like="svd_"), expected, atol=1e-9)
+    np.testing.assert_allclose(result.filter(like="svd_"), expected, atol=1e-9)
 
 
-def test_isolation_forest_separates_extreme_cycles(run, cycles):
-    score = run(features.feature_isolation_forest).anomaly_score
+@of_plan(features.feature_isolation_forest)
+def test_isolation_forest_separates_extreme_cycles(result, cycles):
+    score = result.anomaly_score
     extreme = (abs(standardised(numbers(cycles, SENSORS))) > 4).sum(axis=1) >= 3
     assert score.between(0, 1).all() and score.median() < 0.5
     assert extreme.sum() < 10 or rank_auc(extreme, score) >= 0.95
@@ -208,7 +215,8 @@ def isolation_depths(sample, points, random, depth=0):
     return depths
 
 
-def test_isolation_forest_on_mixed_inputs_agrees_with_a_plain_one(run, loans):
+@of_plan(features.feature_isolation_forest_mixed)
+def test_isolation_forest_on_mixed_inputs_agrees_with_a_plain_one(result, loans):
     def encoded(column):
         if column.name in NUMERIC_LOAN_INPUTS:
             return column.fillna(column.mean())
@@ -217,13 +225,14 @@ def test_isolation_forest_on_mixed_inputs_agrees_with_a_plain_one(run, loans):
     points, random = loans[LOAN_INPUTS].apply(encoded).to_numpy(float), np.random.default_rng(0)
     depths = [isolation_depths(random.choice(points, 256, replace=False), points, random) for _ in range(400)]
     expected = 2 ** -(np.mean(depths, axis=0) / expected_path_length(256))
-    score = run(features.feature_isolation_forest_mixed).anomaly_score
+    score = result.anomaly_score
     assert score.between(0, 1).all() and score.median() < 0.5
     assert np.corrcoef(score, expected)[0, 1] >= 0.9 and abs(score - expected).mean() <= 0.02
 
 
-def test_split_has_its_shares_throughout_the_row_order(run, duck):
-    result, shares = run(datasets.dataset_split), {"estimation": 0.8, "validation": 0.01, "holdout": 0.19}
+@of_plan(datasets.dataset_split)
+def test_split_has_its_shares_throughout_the_row_order(result, duck):
+    shares = {"estimation": 0.8, "validation": 0.01, "holdout": 0.19}
     assert list(zip(result.row_no, result.id)) == duck.sql(
         "SELECT row_no, id FROM credit_accounts ORDER BY 1"
     ).fetchall()
@@ -231,9 +240,9 @@ def test_split_has_its_shares_throughout_the_row_order(run, duck):
         assert_shares(part.split, shares)
 
 
-def test_approximate_profile_is_within_its_error(run, duck):
+@of_plan(datasets.dataset_profile_approx)
+def test_approximate_profile_is_within_its_error(result, duck):
     delivered = duck.sql("FROM sensor_cycles").df()
-    result = run(datasets.dataset_profile_approx)
     assert set(result.column_name) == set(SENSORS)
     for row in result.itertuples():
         values = numbers(delivered, row.column_name)
@@ -244,10 +253,10 @@ def test_approximate_profile_is_within_its_error(run, duck):
             assert_within_ranks(estimate, values, fraction, 0.002)
 
 
-def test_approximate_auc_is_within_its_error(run, duck):
+@of_plan(metrics.metric_auc_approx)
+def test_approximate_auc_is_within_its_error(result, duck):
     scoring = common_sql.scoring_loans("loan_glm", common_sql.LABELLED_LOANS)
     groups = dict(segments(duck.sql(f"{scoring} SELECT addr_state, bad_loan, outputs[2] AS p FROM scored").df()))
-    result = run(metrics.metric_auc_approx)
     assert set(result.segment) == set(groups)
     for row in result.itertuples():
         group = groups[row.segment]
@@ -256,28 +265,30 @@ def test_approximate_auc_is_within_its_error(run, duck):
         assert row.auc == pytest.approx(exact, abs=0.002, nan_ok=True)
 
 
-def test_approximate_median_error_is_within_its_ranks(run, duck):
+@of_plan(metrics.metric_mer_approx)
+def test_approximate_median_error_is_within_its_ranks(result, duck):
     scoring = common_sql.scoring_loans("rate_gbm", "(FROM loans WHERE isfinite(int_rate) AND int_rate != 0)")
     rates = duck.sql(f"{scoring} SELECT addr_state, 100 * abs((int_rate - outputs[1]) / int_rate) AS r FROM scored")
-    groups, result = dict(segments(rates.df())), run(metrics.metric_mer_approx)
+    groups = dict(segments(rates.df()))
     assert dict(zip(result.segment, result.n)) == {name: len(group) for name, group in groups.items()}
     for row in result.itertuples():
         assert_within_ranks(row.mer, groups[row.segment].r, 0.5, 0.005)
 
 
-def test_charts_are_ranked_and_their_points_cover_all_cycles(run, cycles):
-    points = run(datasets.dataset_auto_charts)
-    charts = points.groupby("chart_no").first()
+@of_plan(datasets.dataset_auto_charts)
+def test_charts_are_ranked_and_their_points_cover_all_cycles(result, cycles):
+    charts = result.groupby("chart_no").first()
     assert charts.index.tolist() == list(range(1, len(charts) + 1)) and len(charts) <= 100
     assert charts.interest.between(0, 1).all() and charts.interest.is_monotonic_decreasing
     assert {"histogram", "outliers", "heatmap", "bar", "group_means"} <= set(charts.chart_kind)
     for number, chart in charts[charts.chart_kind.isin(["histogram", "heatmap"])].iterrows():
         present = cycles[[name for name in (chart.x_column, chart.y_column) if name]].dropna()
-        assert points.n[points.chart_no == number].sum() == len(present)
+        assert result.n[result.chart_no == number].sum() == len(present)
         assert not chart.y_column or chart.interest == pytest.approx(present.astype(float).corr().iloc[0, 1] ** 2)
 
 
-def test_multiclass_importance_ranks_every_sensor(run):
-    report = run(explanations.interpret_multiclass_importance).sort_values("place")
+@of_plan(explanations.interpret_multiclass_importance)
+def test_multiclass_importance_ranks_every_sensor(result):
+    report = result.sort_values("place")
     assert len(report) == len(SENSORS) and report.importance.is_monotonic_decreasing
     assert report.relative_importance.iloc[0] == 1 and report.importance.min() >= 0

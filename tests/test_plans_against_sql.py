@@ -29,6 +29,5 @@ PLANS = [
 
 
 @pytest.mark.parametrize(("plan", "statement"), PLANS)
-def test_plan_matches_sql(spark, duck, tables_folder, plan, statement):
-    expected = duck.sql(statement).to_arrow_table()
-    assert_same_table(plan(spark, tables_folder).toArrow(), expected)
+def test_plan_matches_sql(duck, plan_table, statement):
+    assert_same_table(plan_table, duck.sql(statement).to_arrow_table())

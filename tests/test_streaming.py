@@ -11,9 +11,9 @@ import pytest
 from scoreloom.jobs.requests import answer_requests
 from scoreloom.models.portable import batch_scorer, row_scorer
 from scoreloom.operators.plugins import BatchPlugin, RowPlugin
+from scoreloom.sinks.destinations import Console, Kafka
 from scoreloom.sinks.folders import CSV, NumberedFolders
 from scoreloom.sinks.tables import KeyedTable
-from scoreloom.sinks.topics import Kafka
 from scoreloom.sources.tables import stream_table
 from scoreloom.streaming import files, lines, monitoring
 from scoreloom.streaming.requests import answer_request_stream
@@ -63,6 +63,13 @@ def test_a_folder_of_lines_gets_one_header_and_each_line_once(spark, tmp_path, o
     assert sink(spark, output, "quarantine", "raw_line", "bad_fields") == [("x", ["a"])]
 
 
+def test_lines_can_be_watched_on_the_console(spark, tmp_path, output, capsys):
+    inbox = write_files(tmp_path / "in", {"a": "1,0\n"})
+    lines.score_feed(inbox, sum_model(), output, destination=Console()).awaitTermination()
+    printed = capsys.readouterr().out
+    assert 0 < printed.index("Real-Time Score: y") < printed.index("Real-Time Score: 1.000000")
+
+
 def test_messages_carry_the_output_names_and_need_a_topic(spark, deliver, output):
     topic = NumberedFolders(spark, f"{output}/topic")
     job = partial(lines.publish_feed, model=sum_model(), topic="t", destination=topic, output=output)

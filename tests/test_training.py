@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom import load_model, score
 from scoreloom.functions import sql
 from scoreloom.metrics.scorers import scorer_named
+from scoreloom.training import linear
 from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.experiment import run_experiment, run_forecast_experiment
 from scoreloom.training.feature_search import FeatureSearch
@@ -19,6 +20,9 @@ from scoreloom.training.rulefit import RuleFit, describe_rules
 from scoreloom.training.selection import Dials, rank_learners
 from tests.support import rows_of, sigmoid
 
+# Keeps experiments short where the choice of learners is beside the point.
+LINEAR_LEARNERS = [Linear(l2=10.0), Linear(l2=0.001)]
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -34,12 +38,6 @@ def rows(spark):
     )
 
 
-@pytest.fixture
-def linear_candidates(monkeypatch):
-    """Keeps experiments short where the choice of learners is beside the point."""
-    monkeypatch.setattr(Dials, "candidates", lambda self: [Linear(l2=10.0), Linear(l2=0.001)])
-
-
 @pytest.mark.parametrize(
     ("estimator", "target", "classes"), [(GBTClassifier, "flag", ["0", "1"]), (GBTRegressor, "product", [])]
 )
@@ -67,6 +65,13 @@ def test_collinear_inputs_get_the_smallest_weights(rows):
     ] == pytest.approx([1, 3, 0, 0])
 
 
+def test_a_warm_start_does_not_move_the_optimum(rows, monkeypatch):
+    matrix = training_matrix(rows, Problem("flag", ["id"], inputs_of(rows, ["gappy", "b"]), ["0", "1"]))
+    cold = [item.weight for item in Linear().fit(matrix).weights]
+    monkeypatch.setattr(linear, "_WARM_START_ROWS_PER_CLASS", 20)
+    assert [item.weight for item in Linear().fit(matrix).weights] == pytest.approx(cold, abs=1e-8)
+
+
 def test_separable_classes_still_give_a_finite_fit(rows):
     table = rows.selectExpr("id", "a * 1e9 AS a", "a > 0 AS y")
     model = Linear(l2=1e-6).fit(
@@ -102,14 +107,13 @@ def test_feature_search_finds_an_interaction_and_passes_over_noise(rows):
 
 
 @pytest.mark.parametrize(("given", "predicted"), [((), 1000), (("test",), 150), (("test", "valid"), 50)])
-def test_predictions_are_for_validation_else_test_else_training(
-    spark, rows, tmp_path, linear_candidates, given, predicted
-):
+def test_predictions_are_for_validation_else_test_else_training(spark, rows, tmp_path, given, predicted):
     table = rows.selectExpr(
         "id", "a", "kind", "CASE WHEN a < -1 THEN 'low' WHEN a < 1 THEN 'mid' ELSE 'high' END AS band"
     )
     others = {"test": table.where("id >= 1050"), "valid": table.where("id >= 1000 AND id < 1050")}
-    settings = {"classification": True, "scorer": "LOGLOSS", "dials": Dials(accuracy=1)} | {n: others[n] for n in given}
+    settings = {"classification": True, "scorer": "LOGLOSS", "dials": Dials(accuracy=1), "learners": LINEAR_LEARNERS}
+    settings |= {name: others[name] for name in given}
     experiment = run_experiment(table.where("id < 1000"), "band", ["id"], str(tmp_path), **settings)
     written = spark.read.parquet(experiment.predictions)
     assert written.columns == ["id", "band.high", "band.low", "band.mid"] and written.count() == predicted
@@ -117,7 +121,7 @@ def test_predictions_are_for_validation_else_test_else_training(
     assert load_model(spark, experiment.store, experiment.model_key) == experiment.model
 
 
-def test_a_forecast_reads_neither_its_own_value_nor_the_future(spark, tmp_path, linear_candidates):
+def test_a_forecast_reads_neither_its_own_value_nor_the_future(spark, tmp_path):
     def forecasts(last_values):
         series = spark.range(200).selectExpr(
             "id",
@@ -125,7 +129,9 @@ def test_a_forecast_reads_neither_its_own_value_nor_the_future(spark, tmp_path,
             "date_add(DATE '2020-01-01', int(id DIV 2)) AS day",
             f"if(id < 190, sin(id / 9), {last_values}) AS v",
         )
-        experiment = run_forecast_experiment(series, "v", ["unit"], "id", str(tmp_path), test_days=10)
+        experiment = run_forecast_experiment(
+            series, "v", ["unit"], "id", str(tmp_path), test_days=10, learners=LINEAR_LEARNERS
+        )
         return dict(rows_of(spark.read.parquet(experiment.predictions), "id", "v"))
 
     plain, changed = forecasts(0), forecasts(50)
