@@ -28,8 +28,10 @@ def lookup(
     if _fits(table, max_broadcast):
         return keyed.join(F.broadcast(entries), "_key", "left").drop("_key")
 
-    frequent = keyed.sample(_HOT_SAMPLE).groupBy("_key").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(frequent.select("_key").toArrow()))
+    # The sample only decides which of the two joins a key takes; every row is joined either way.
+    counts = keyed.sample(_HOT_SAMPLE, seed=1).groupBy("_key").count()
+    frequent = counts.orderBy(F.desc("count")).limit(_HOT_KEYS).select("_key")
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema))
     hot_entries = F.broadcast(entries.join(hot_keys, "_key", "left_semi"))
     hot = keyed.join(hot_keys, "_key", "left_semi").join(hot_entries, "_key", "left")
     rare = keyed.join(hot_keys, "_key", "left_anti").join(entries.hint("merge"), "_key", "left")

@@ -46,7 +46,10 @@ class Ranges:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], min_keys: int = 1) -> "Ranges":
-        """Choose bounds from a sample, such that each range but the last has ``min_keys`` distinct keys or more."""
+        """Choose bounds from a sample, such that each range but the last has ``min_keys`` distinct keys or more.
+
+        Bounds affect only how evenly work is divided, never a result. A table too small to divide is one range.
+        """
         total, keyed = rows.count(), rows.select(_sort_key(keys).alias("key"))
         for_cluster = max(_RANGES_PER_TASK * task_count(rows.sparkSession), total // USUAL_RANGE_ROWS)
         wanted = min(for_cluster, total // MIN_RANGE_ROWS, MAX_RANGES)

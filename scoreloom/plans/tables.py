@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions import sql
 from scoreloom.models.model import Model
 from scoreloom.models.store import load_model
 from scoreloom.operators.series import Series
-from scoreloom.sources.tables import is_too_small_to_split, stream_table
+from scoreloom.sources.tables import spread_if_small, stream_table
 
 LOAN_INPUT_TYPES = {
     "loan_amnt": "DOUBLE",
@@ -71,14 +72,6 @@ SCHEMAS = {
         custserv_calls INT, signup_date DATE, churn STRING""",
     "score_requests": "request_id BIGINT, caller_id BIGINT, received_at TIMESTAMP_NTZ, body STRING",
 }
-UNIQUE_KEYS = {
-    "loans": ["id"],
-    "loan_lines": ["line_id"],
-    "sensor_files": ["file_id"],
-    "credit_accounts": ["row_no"],
-    "churn_accounts": ["account_id"],
-    "score_requests": ["request_id"],
-}
 
 
 @dataclass(frozen=True)
@@ -95,10 +88,10 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """A table for heavy per-row work: dealt out over the cores if it is too small for its scan to be."""
-        return self._spread(self.read(name), name)
+        return spread_if_small(self.read(name), self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        return self._spread(stream_table(self.spark, self.path(name), SCHEMAS[name]), name)
+        return spread_if_small(stream_table(self.spark, self.path(name), SCHEMAS[name]), self.path(name))
 
     def distinct_cycles(self) -> DataFrame:
         """The sensor cycles with each redelivered one once."""
@@ -107,17 +100,11 @@ class Tables:
     def model(self, model_id: str) -> Model:
         return load_model(self.spark, self.path("models"), model_id)
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Hashing a unique key is the cheapest even deal. A table without one is dealt out row by row."""
-        if not is_too_small_to_split(self.spark, self.path(name)):
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *UNIQUE_KEYS.get(name, ()))
-
 
 def class_columns(model: Model, prefix: str = "p") -> list[Column]:
     """A classifier's outputs as ``<prefix>_<class>``, with the class in lower case and without a final dot."""
     return [
-        F.col(f"`{name}`").alias(f"{prefix}_{label.lower().rstrip('.')}")
+        sql.column(name).alias(f"{prefix}_{label.lower().rstrip('.')}")
         for name, label in zip(model.output_names, model.classes)
     ]
 

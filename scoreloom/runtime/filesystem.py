@@ -13,10 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and the total size of the files at or under a path."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

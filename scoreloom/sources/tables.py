@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from scoreloom.runtime import filesystem
 
-# Parquet is split between row groups only, so a table with less than this per core may leave most cores idle.
-_BYTES_PER_CORE = 8 << 20
+_ROW_GROUP_BYTES = 128 << 20
 # A stream takes in about this much per core and batch, so that a backlog is worked off in bounded steps.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def is_too_small_to_split(spark: SparkSession, path: str) -> bool:
-    """Whether heavy per-row work on a table is worth a repartition first. A large table's scan is parallel as it is."""
-    return filesystem.size_in_bytes(spark, path) < spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+def spread_if_small(scan: DataFrame, location: str) -> DataFrame:
+    """A Parquet scan, dealt out over the cores for heavy per-row work if the table may be too small to fill them.
+
+    Parquet is split only between row groups. A table with a file or a full row group per core is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    files, size = filesystem.files_and_bytes(scan.sparkSession, location)
+    if files >= cores or size >= cores * _ROW_GROUP_BYTES:
+        return scan
+    return scan.withColumn("_row", F.col("_metadata.row_index")).repartition(cores, "_row").drop("_row")
 
 
 def _stream(spark: SparkSession, location: str, file_format: str, schema: str) -> DataFrame:

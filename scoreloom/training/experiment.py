@@ -78,7 +78,11 @@ def run_experiment(
     problem = Problem(target, keys, inputs, (classes or _classes_of(train, target)) if classification else ())
     measure = scorer_named(scorer, problem.classes)
     spark, labelled = train.sparkSession, problem.labelled(train)
-    splits = splits or ([Split(labelled, valid)] if valid is not None else dials.splits(labelled, keys))
+    if not splits:
+        # Every split and its features read these rows, so they are computed once and evenly partitioned.
+        needed = map(sql.column, [*keys, target, *(item.name for item in inputs)])
+        labelled = materialize(labelled.select(*needed).repartition(*map(sql.column, keys)))
+        splits = dials.splits(labelled, keys) if valid is None else [Split(labelled, valid)]
 
     stages = [
         lambda: rank_learners(learners or dials.candidates(), splits, problem, measure, engineer),

@@ -15,6 +15,7 @@ from scoreloom.operators.binding import bind
 from scoreloom.operators.moments import Moments, column_moments
 from scoreloom.operators.scoring import class_index, feature_columns, with_features
 from scoreloom.operators.stacking import stack_texts
+from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize
 
 LABEL = "label"
@@ -127,8 +128,11 @@ def numbered(features: Sequence[Feature]) -> list[Feature]:
 def basic_features(labelled: DataFrame, problem: Problem) -> list[Feature]:
     """Numbers as they are and texts target-encoded."""
     texts = [item.name for item in problem.inputs if item.type == "Str"]
-    levels = frequent_levels(labelled, texts, list(problem.encoding_targets().values()))
-    priors = target_priors(labelled, problem) if texts else []
+    fits = [
+        lambda: frequent_levels(labelled, texts, list(problem.encoding_targets().values())),
+        lambda: target_priors(labelled, problem) if texts else [],
+    ]
+    levels, priors = concurrently(labelled.sparkSession, fits)
     features = []
     for name, _ in problem.inputs:
         if name in levels:
