@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.features.levels import frequent_levels
 from scoreloom.functions import sql, values
 from scoreloom.models.model import Feature, Model, Node
-from scoreloom.operators.binding import bind
+from scoreloom.operators.binding import bind, inputs_of
 from scoreloom.operators.moments import column_moments
 from scoreloom.operators.scoring import feature_columns, score, with_features
-from scoreloom.training.preparation import frequent_levels, inputs_of
 
 _OUTPUT = "relative_path_length"
 _NODE_SCHEMA = "tree BIGINT, node BIGINT, feature BIGINT, value DOUBLE, cover BIGINT"

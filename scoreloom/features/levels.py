@@ -1,0 +1,33 @@
+"""The frequent levels of text columns, from which a model's own lookup features are made."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scoreloom.functions import values
+from scoreloom.operators.stacking import stack_texts
+
+# A model carries its lookups with it, so it names only this many levels per input. The rest share the fallback.
+MAX_LEVELS = 256
+
+
+class Level(NamedTuple):
+    text: str
+    rows: int
+    totals: Sequence[float]
+
+
+def frequent_levels(rows: DataFrame, columns: Sequence[str], targets: Sequence[Column] = ()) -> dict[str, list[Level]]:
+    """Each column's most frequent texts, in text order, with their row counts and the sums of the targets."""
+    levels: dict[str, list[Level]] = {name: [] for name in columns}
+    if columns:
+        stacked = stack_texts(rows.withColumn("_targets", F.array(*targets)), columns, ["_targets"])
+        totals = F.array(*(F.sum(F.col("_targets")[place]) for place in range(len(targets))))
+        counts = stacked.groupBy("column_name", "value").agg(F.count("*").alias("rows"), totals)
+        place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("rows"), "value"))
+        ranked = counts.where(f"NOT {values.is_missing_text('value')}").withColumn("place", place)
+        for name, *level in sorted(ranked.where(F.col("place") <= MAX_LEVELS).drop("place").collect()):
+            levels[name].append(Level(*level))
+    return levels

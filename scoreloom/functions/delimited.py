@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from scoreloom.functions import sql
 
-_QUOTED = r'"(?:[^"\r\n]++|"")*+"'
+_QUOTED = r'"(?:[^"\n]++|"")*+"'
 
 
 def _literally(separator: str) -> str:

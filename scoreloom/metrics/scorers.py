@@ -53,6 +53,7 @@ class Scorer:
         return self.measure(rows, classes, by).select(*by, F.col(self.column).alias("value"))
 
 
+# The scorers that suit each kind of target, by name.
 _MULTICLASS = {
     "ACCURACY": Scorer(_probabilistic, "accuracy", True),
     "LOGLOSS": Scorer(_probabilistic, "logloss", False),
@@ -63,16 +64,22 @@ _BINARY = {
     "AUC": Scorer(_binary(ranking.auc), "auc", True),
     "AUCPR": Scorer(_binary(ranking.aucpr), "aucpr", True),
     "GINI": Scorer(_binary(ranking.auc), "gini", True),
-    **{name.upper(): Scorer(_binary(classification.confusion), name, True) for name in ("f05", "f1", "f2", "mcc")},
+    "F05": Scorer(_binary(classification.confusion), "f05", True),
+    "F1": Scorer(_binary(classification.confusion), "f1", True),
+    "F2": Scorer(_binary(classification.confusion), "f2", True),
+    "MCC": Scorer(_binary(classification.confusion), "mcc", True),
 }
 _REGRESSION = {
     "GINI": Scorer(_numeric(ranking.normalised_gini), "gini", True),
+    "MAE": Scorer(_numeric(regression.errors), "mae", False),
+    "MAPE": Scorer(_numeric(regression.percent_errors), "mape", False),
+    "MER": Scorer(_numeric(regression.percent_errors), "mer", False),
+    "MSE": Scorer(_numeric(regression.errors), "mse", False),
     "R2": Scorer(_numeric(regression.errors), "r2", True),
-    **{name.upper(): Scorer(_numeric(regression.errors), name, False) for name in ("mae", "mse", "rmse", "rmsle")},
-    **{
-        name.upper(): Scorer(_numeric(regression.percent_errors), name, False)
-        for name in ("mape", "mer", "rmspe", "smape")
-    },
+    "RMSE": Scorer(_numeric(regression.errors), "rmse", False),
+    "RMSLE": Scorer(_numeric(regression.errors), "rmsle", False),
+    "RMSPE": Scorer(_numeric(regression.percent_errors), "rmspe", False),
+    "SMAPE": Scorer(_numeric(regression.percent_errors), "smape", False),
 }
 
 

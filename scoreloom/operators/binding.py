@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, FloatType, IntegerType, IntegralType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, FloatType, IntegerType, IntegralType, NumericType, StringType
 
 from scoreloom.functions import sql, values
 from scoreloom.models.model import Input, Model
@@ -20,6 +20,25 @@ BAD_FIELDS = "bad_fields"
 
 # For each numeric input type, the column types whose every value fits it.
 _ALWAYS_FITS = {"Float64": NumericType, "Float32": FloatType, "Int64": IntegralType, "Int32": IntegerType}
+# The input type of a column is that of the first entry that its Spark type matches.
+_INPUT_TYPES = (
+    ((StringType, BooleanType), "Str"),
+    (IntegerType, "Int32"),
+    (IntegralType, "Int64"),
+    (FloatType, "Float32"),
+    (NumericType, "Float64"),
+)
+
+
+def inputs_of(rows: DataFrame, columns: Sequence[str] | None = None) -> list[Input]:
+    """The named columns as model inputs; by default all columns that can be one, which are texts and numbers."""
+    types = {
+        field.name: next((name for kind, name in _INPUT_TYPES if isinstance(field.dataType, kind)), None)
+        for field in rows.schema
+    }
+    if unusable := [name for name in columns or () if not types.get(name)]:
+        raise ValueError(f"these columns are absent, or neither text nor numeric: {unusable}")
+    return [Input(name, types[name]) for name in (types if columns is None else columns) if types[name]]
 
 
 def bound_inputs(inputs: Sequence[Input]) -> list[str]:

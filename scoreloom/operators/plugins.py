@@ -1,8 +1,11 @@
 """Applying a user's own Python scorer, whose insides are unknown, to bound rows."""
 
+import sys
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ class Plugin(ABC):
     load: Callable[[], Callable]
     inputs: Sequence[Input]
     output_names: Sequence[str]
+    _token: str = field(default_factory=lambda: uuid.uuid4().hex, init=False, repr=False)
 
     @abstractmethod
     def _call(self, scorer: Callable, batch: pa.Table) -> np.ndarray:
@@ -30,20 +34,22 @@ class Plugin(ABC):
 
     def predict(self, bound: DataFrame) -> DataFrame:
         """Replace the inputs of a bound frame by the outputs. Rows with a bad field never reach the scorer."""
-        # A worker keeps a broadcast value from task to task, which makes this empty dict a per-worker cache.
-        loaded = bound.sparkSession.sparkContext.broadcast({})
 
         @F.arrow_udf("array<double>")
-        def outputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                if not loaded.value:
-                    loaded.value["scorer"] = self.load()
-                yield self._score(loaded.value["scorer"], batch)
+        def outputs(batch: pa.Array) -> pa.Array:
+            return self._score(self._loaded(), batch)
 
         scored = bound.withColumn("_outputs", outputs(F.when(F.size(BAD_FIELDS) == 0, F.col(INPUTS))))
         named = {name: F.get("_outputs", place) for place, name in enumerate(self.output_names)}
         return scored.withColumns(named).drop(INPUTS, "_outputs")
 
+    def _loaded(self) -> Callable:
+        """This package's code arrives anew with every task, so a worker keeps its scorers in a module of their own."""
+        scorers = vars(sys.modules.setdefault("scoreloom_loaded_scorers", ModuleType("scoreloom_loaded_scorers")))
+        if self._token not in scorers:
+            scorers[self._token] = self.load()
+        return scorers[self._token]
+
     def _score(self, scorer: Callable, batch: pa.StructArray) -> pa.ListArray:
         valid = batch.is_valid()
         columns = zip(self.inputs, batch.filter(valid).flatten())

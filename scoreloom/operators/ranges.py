@@ -17,7 +17,7 @@ from scoreloom.runtime.workspace import task_count
 
 RANGE = "_range"
 MAX_RANGES = 20_000
-MIN_RANGE_ROWS = 65_536
+MIN_RANGE_ROWS = 4_096
 USUAL_RANGE_ROWS = 2_000_000
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 32

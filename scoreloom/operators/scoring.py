@@ -91,7 +91,8 @@ def register_function(spark: SparkSession, model: Model, name: str, output: str
     """Offer a model as a temporary SQL function of its inputs, in order.
 
     It returns the named output, or a struct of all outputs. Spark inlines it, so queries run without Python. A null
-    argument, or one that doesn't fit its input's type, is missing.
+    argument, or one that doesn't fit its input's type, is missing. A filter on the result makes Spark copy each
+    feature into every branch, which for a tree model adds some seconds of planning; :func:`score` has no such cost.
     """
     if output is not None and output not in model.output_names:
         raise ValueError(f"model {model.model_id!r} has outputs {model.output_names}, not {output!r}")

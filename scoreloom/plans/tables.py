@@ -11,6 +11,7 @@ from scoreloom.models.store import load_model
 from scoreloom.operators.series import Series
 from scoreloom.sources.tables import spread_if_small, stream_table
 
+# The columns that feed the stored models, in the order of their inputs, and the classes of each target.
 LOAN_INPUT_TYPES = {
     "loan_amnt": "DOUBLE",
     "term": "STRING",
@@ -34,9 +35,18 @@ NUMERIC_LOAN_INPUTS = [name for name, kind in LOAN_INPUT_TYPES.items() if kind !
 LOAN_CLASSES = ["0", "1"]
 
 SENSORS = [
-    *(f"ps{letter}_bar" for letter in "abcdef"),
-    *(f"fs{letter}_vol_flow" for letter in "ab"),
-    *(f"ts{letter}_temp" for letter in "abcd"),
+    "psa_bar",
+    "psb_bar",
+    "psc_bar",
+    "psd_bar",
+    "pse_bar",
+    "psf_bar",
+    "fsa_vol_flow",
+    "fsb_vol_flow",
+    "tsa_temp",
+    "tsb_temp",
+    "tsc_temp",
+    "tsd_temp",
     "pump_eff",
     "vs_vib",
     "cool_pwr_pct",
@@ -46,10 +56,30 @@ COOLER_CLASSES = ["3", "100", "20"]
 RIG_SERIES = Series(keys=["rig_id"], order=["ts", "cycle_id"])
 
 CREDIT_COLUMNS = [
-    *("id", "limit_bal", "sex", "education", "marriage", "age"),
-    *(f"pay_{month}" for month in (0, 2, 3, 4, 5, 6)),
-    *(f"bill_amt{month}" for month in range(1, 7)),
-    *(f"pay_amt{month}" for month in range(1, 7)),
+    "id",
+    "limit_bal",
+    "sex",
+    "education",
+    "marriage",
+    "age",
+    "pay_0",
+    "pay_2",
+    "pay_3",
+    "pay_4",
+    "pay_5",
+    "pay_6",
+    "bill_amt1",
+    "bill_amt2",
+    "bill_amt3",
+    "bill_amt4",
+    "bill_amt5",
+    "bill_amt6",
+    "pay_amt1",
+    "pay_amt2",
+    "pay_amt3",
+    "pay_amt4",
+    "pay_amt5",
+    "pay_amt6",
     "default_next_month",
 ]
 

@@ -7,6 +7,7 @@ from scoreloom.explain.reports import importances
 from scoreloom.functions import sql
 from scoreloom.models.model import Model
 from scoreloom.models.store import load_model, save_model
+from scoreloom.operators.binding import inputs_of
 from scoreloom.operators.scoring import predicted_class, score
 from scoreloom.operators.splitting import random_part
 from scoreloom.plans.tables import (
@@ -25,7 +26,7 @@ from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.experiment import run_experiment, run_forecast_experiment
 from scoreloom.training.feature_search import FeatureSearch
 from scoreloom.training.linear import Linear
-from scoreloom.training.preparation import Problem, inputs_of, training_matrix
+from scoreloom.training.preparation import Problem, training_matrix
 from scoreloom.training.rulefit import RuleFit, describe_rules
 from scoreloom.training.selection import Dials
 

@@ -62,7 +62,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few result rows as a single-partition DataFrame, sent as Arrow so that reading it needs no Python worker."""
+    """A few result rows as a DataFrame, sent as Arrow so that reading it needs no Python worker."""
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields).coalesce(1)
+    return spark.createDataFrame(table, fields)

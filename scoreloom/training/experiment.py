@@ -14,12 +14,13 @@ from scoreloom.jobs.predictions import write_ordered_predictions
 from scoreloom.metrics.scorers import scorer_named
 from scoreloom.models.model import Model
 from scoreloom.models.store import save_model
+from scoreloom.operators.binding import inputs_of
 from scoreloom.operators.scoring import score
 from scoreloom.operators.series import Series
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize, small_frame
 from scoreloom.sinks.folders import PARQUET
-from scoreloom.training.preparation import Engineer, Problem, basic_features, inputs_of, training_matrix
+from scoreloom.training.preparation import Engineer, Problem, basic_features, training_matrix
 from scoreloom.training.selection import Dials, Learner, Split, Standing, rank_learners
 
 MAX_TARGET_LENGTH = 255
@@ -130,12 +131,10 @@ def run_forecast_experiment(
     time = sql.column(times[0])
     history = with_date_parts(lag_ewma(rows, Series(series_keys, [times[0], row_key]), target), times[0])
     features = ["lag_1", "lag_2", "lag_3", "ewma", f"{times[0]}_hour", f"{times[0]}_weekday"]
-    latest = rows.select(F.max(time)).scalar()
-    periods_ago = F.when(time > latest - F.expr(f"INTERVAL {test_days:d} DAYS"), 0).when(
-        time > latest - F.expr(f"INTERVAL {2 * test_days:d} DAYS"), 1
-    )
+    latest, period = rows.select(F.max(time)).scalar(), F.expr(f"INTERVAL {test_days:d} DAYS")
+    periods_ago = F.when(time > latest - period, 0).when(time > latest - period - period, 1).otherwise(2)
     keys = [row_key, *series_keys, "actual"]
-    named = {target: F.col("reading"), "actual": F.col("reading"), "_period": periods_ago.otherwise(2)}
+    named = {target: F.col("reading"), "actual": F.col("reading"), "_period": periods_ago}
     table = materialize(history.withColumns(named).select(*map(sql.column, [*keys, target, *features, "_period"])))
     return run_experiment(
         table.where("_period > 0"),

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.features.levels import frequent_levels
 from scoreloom.functions import sql, values
 from scoreloom.models.model import Feature
 from scoreloom.operators.batches import sum_over_batches
@@ -17,7 +18,6 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.training.preparation import (
     Problem,
     feature_rows,
-    frequent_levels,
     numbered,
     smoothed_mean,
     target_lookups,

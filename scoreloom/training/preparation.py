@@ -3,45 +3,21 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FloatType, IntegerType, IntegralType, NumericType, StringType
 
+from scoreloom.features.levels import Level, frequent_levels
 from scoreloom.functions import sql, values
 from scoreloom.models.model import Feature, Input, Model, Node, Weight
 from scoreloom.operators.binding import bind
 from scoreloom.operators.moments import Moments, column_moments
 from scoreloom.operators.scoring import class_index, feature_columns, with_features
-from scoreloom.operators.stacking import stack_texts
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize
 
 LABEL = "label"
 SMOOTHING = 20.0
-# A model carries its lookups with it, so it names only this many levels per input. The rest share the fallback.
-MAX_LEVELS = 256
-
-# The input type of a column is that of the first entry that its Spark type matches.
-_INPUT_TYPES = (
-    ((StringType, BooleanType), "Str"),
-    (IntegerType, "Int32"),
-    (IntegralType, "Int64"),
-    (FloatType, "Float32"),
-    (NumericType, "Float64"),
-)
-
-
-def inputs_of(rows: DataFrame, columns: Sequence[str] | None = None) -> list[Input]:
-    """The named columns as model inputs; by default all columns that can be one, which are texts and numbers."""
-    types = {
-        field.name: next((name for kind, name in _INPUT_TYPES if isinstance(field.dataType, kind)), None)
-        for field in rows.schema
-    }
-    if unusable := [name for name in columns or () if not types.get(name)]:
-        raise ValueError(f"these columns are absent, or neither text nor numeric: {unusable}")
-    return [Input(name, types[name]) for name in (types if columns is None else columns) if types[name]]
 
 
 @dataclass(frozen=True)
@@ -85,26 +61,6 @@ class Problem:
 Engineer = Callable[[DataFrame, Problem], Sequence[Feature]]
 
 
-class Level(NamedTuple):
-    text: str
-    rows: int
-    totals: Sequence[float]
-
-
-def frequent_levels(rows: DataFrame, columns: Sequence[str], targets: Sequence[Column] = ()) -> dict[str, list[Level]]:
-    """Each column's most frequent texts, in text order, with their row counts and the sums of the targets."""
-    levels: dict[str, list[Level]] = {name: [] for name in columns}
-    if columns:
-        stacked = stack_texts(rows.withColumn("_targets", F.array(*targets)), columns, ["_targets"])
-        totals = F.array(*(F.sum(F.col("_targets")[place]) for place in range(len(targets))))
-        counts = stacked.groupBy("column_name", "value").agg(F.count("*").alias("rows"), totals)
-        place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("rows"), "value"))
-        ranked = counts.where(f"NOT {values.is_missing_text('value')}").withColumn("place", place)
-        for name, *level in sorted(ranked.where(F.col("place") <= MAX_LEVELS).drop("place").collect()):
-            levels[name].append(Level(*level))
-    return levels
-
-
 def smoothed_mean(total: float, rows: int, prior: float) -> float:
     return (total + SMOOTHING * prior) / (rows + SMOOTHING)
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -106,8 +107,8 @@ def test_a_plugin_is_loaded_once_per_worker_and_gets_typed_values(spark):
 
     plugin = RowPlugin(load, sum_model().inputs, parse_labels("pid, token,typed"))
     rows = spark.range(400, numPartitions=40).selectExpr("'null' AS a", "if(id = 7, 'x', '3.0') AS b")
-    results = plugin.predict(bind(rows, plugin.inputs)).toPandas()
-    assert results.typed.isna().tolist() == (results.b == "x").tolist() and results.typed.sum() == 399
+    results = pd.concat(plugin.predict(bind(rows, plugin.inputs)).toPandas() for _ in range(2))
+    assert results.typed.isna().tolist() == (results.b == "x").tolist() and results.typed.sum() == 2 * 399
     assert results.groupby("pid").token.nunique().max() == 1 and results.pid.nunique() < 40
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from scoreloom import load_model, score
 from scoreloom.functions import sql
 from scoreloom.metrics.scorers import scorer_named
+from scoreloom.operators.binding import inputs_of
 from scoreloom.training import linear
 from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.experiment import run_experiment, run_forecast_experiment
 from scoreloom.training.feature_search import FeatureSearch
 from scoreloom.training.linear import Linear
-from scoreloom.training.preparation import Problem, inputs_of, training_matrix
+from scoreloom.training.preparation import Problem, training_matrix
 from scoreloom.training.rulefit import RuleFit, describe_rules
 from scoreloom.training.selection import Dials, rank_learners
 from tests.support import rows_of, sigmoid
