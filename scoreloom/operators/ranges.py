@@ -17,9 +17,10 @@ from scoreloom.runtime.workspace import task_count
 
 RANGE = "_range"
 MAX_RANGES = 20_000
-MIN_RANGE_ROWS = 4_096
+MIN_RANGE_ROWS = 256
 USUAL_RANGE_ROWS = 2_000_000
-_RANGES_PER_TASK = 4
+# Ranges reach tasks by their hash, which evens out only if each task gets several.
+_RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 32
 
 _EXACT_JSON = {

@@ -48,9 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block makes several passes. Lost partitions are recomputed."""
+    """Keep ``rows`` on the executors while a block makes several passes. Lost partitions are recomputed.
+
+    The rows are computed on entry, or else passes that run side by side would each compute them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -31,6 +31,7 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import cached
 from scoreloom.sinks.folders import CSV, Format, NumberedFolders
 from scoreloom.sinks.named_files import write_named_files
+from scoreloom.sources.file_order import ROWS_PER_CHUNK
 from scoreloom.sources.tables import stream_files
 from scoreloom.sources.text_files import FileBodies
 from scoreloom.streaming.attributes import attribute_log
@@ -74,12 +75,17 @@ class _ScoredBatch:
         self._write("attributes", attribute_log(self.outcomes, names, tags, suffix))
 
     def write_score_files(self, columns: Sequence[str]) -> None:
-        part = F.expr(f"nullif(record_no DIV {RECORDS_PER_SCORE_FILE}, 0)")
-        pieces = successful(self.records, self.outcomes).select(
-            F.concat(F.lit("scores-"), F.concat_ws(".", "file_id", part, F.lit("csv"))).alias("name"),
-            F.col("record_no").alias("position"),
-            F.concat(F.to_csv(F.struct(*map(sql.column, columns)), {"escape": '"'}), F.lit("\n")).alias("content"),
+        """Lines are rendered and joined into chunks by many tasks, so a file's own task only has to append those."""
+        lines = successful(self.records, self.outcomes).select(
+            "file_id",
+            F.expr(f"nullif(record_no DIV {RECORDS_PER_SCORE_FILE}, 0) AS part"),
+            F.expr(f"record_no DIV {ROWS_PER_CHUNK} AS position"),
+            "record_no",
+            F.to_csv(F.struct(*map(sql.column, columns)), {"escape": '"'}).alias("line"),
         )
+        name = F.concat(F.lit("scores-"), F.concat_ws(".", "file_id", "part", F.lit("csv"))).alias("name")
+        content = F.expr(r"array_join(sort_array(collect_list((record_no, line))).line, '\n') || '\n' AS content")
+        pieces = lines.groupBy(name, "position").agg(content)
         write_named_files(pieces, f"{self.output}/scores", f"{delimited.header_line(columns)}\n".encode())
 
     def warn_of_ignored_headers(self) -> None:
@@ -100,7 +106,6 @@ def _scoring_writer(
         files = FileBodies(batch, first_line_only=first_line_only)
         records = score_records(parse_records(files, [item.name for item in scorer.inputs], reconcile), scorer)
         with cached(records), cached(file_outcomes(checked_listing(files), records, scorer.output_names)) as outcomes:
-            outcomes.count()
             scored = _ScoredBatch(batch_id, output, batch, records, outcomes)
             concurrently(batch.sparkSession, [partial(action, scored) for action in writes])
 

@@ -56,12 +56,13 @@ def _default_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def fan_out(*writers: BatchWriter) -> BatchWriter:
-    """Compute each batch once and feed it to all the writers."""
+    """Compute each batch once and feed it to all the writers.
+
+    A batch is computed even if every writer skips it as a replay, which a stateful query needs to save its state.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # State is saved only as a batch is computed, so that must happen even if every writer skips a replay.
-            batch.write.format("noop").mode("append").save()
             concurrently(batch.sparkSession, [partial(writer, batch, batch_id) for writer in writers])
 
     return write
