@@ -3,6 +3,12 @@
 from scoreloom.plans import common_sql as common
 from scoreloom.plans.tables import CREDIT_COLUMNS, NUMERIC_LOAN_INPUTS, SENSORS
 
+
+def _padded(table: str) -> str:
+    """The table with ``is_row``, or one row of nulls if it is empty, so that a summary still lists its columns."""
+    return f"(FROM (SELECT 1) LEFT JOIN (SELECT *, true AS is_row FROM {table}) ON true)"
+
+
 DATASET_STAGE = """
     SELECT id, loan_amnt, nullif(term, '') AS term, total_acc, issue_d, nullif(emp_length, '') AS emp_length,
            nullif(emp_title, '') AS emp_title, nullif(loan_desc, '') AS loan_desc, bad_loan
@@ -11,19 +17,20 @@ DATASET_STAGE = """
 DATASET_INFER_TYPES = f"""
     WITH cells AS (
         SELECT *, {common.number("txt")} AS raw
-        FROM (SELECT unnest({CREDIT_COLUMNS}) AS column_name, unnest([{", ".join(CREDIT_COLUMNS)}]) AS txt
-              FROM credit_accounts))
-    SELECT column_name, count(*) FILTER ({common.is_missing("txt")}) AS n_missing,
+        FROM (SELECT is_row, unnest({CREDIT_COLUMNS}) AS column_name, unnest([{", ".join(CREDIT_COLUMNS)}]) AS txt
+              FROM {_padded("credit_accounts")}))
+    SELECT column_name, count(is_row) FILTER ({common.is_missing("txt")}) AS n_missing,
            count({common.typed("raw", "'Int64'")}) AS n_whole, count(raw) - n_whole AS n_fraction,
-           count(*) - n_missing - count(raw) AS n_text,
+           count(is_row) - n_missing - count(raw) AS n_text,
            if(n_text > 0 OR count(raw) = 0, 'string', if(n_fraction > 0, 'double', 'bigint')) AS inferred_type
     FROM cells GROUP BY column_name"""
 
 DATASET_PROFILE_COLUMNS = f"""
-    SELECT column_name, count(*) - count(value) AS n_missing, count(value) AS n, count(DISTINCT value) AS n_distinct,
+    SELECT column_name, count(is_row) - count(value) AS n_missing, count(value) AS n,
+           count(DISTINCT value) AS n_distinct,
            min(value) AS min_value, max(value) AS max_value, avg(value) AS mean, stddev_samp(value) AS stddev,
            quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75
-    FROM {common.readings("loans", NUMERIC_LOAN_INPUTS)} GROUP BY ALL"""
+    FROM {common.readings(_padded("loans"), NUMERIC_LOAN_INPUTS, "is_row")} GROUP BY ALL"""
 
 _READINGS = f"(FROM {common.readings(common.DISTINCT_CYCLES, SENSORS, 'cycle_id')} WHERE value IS NOT NULL)"
 
@@ -37,10 +44,10 @@ DATASET_HISTOGRAMS = f"""
     FROM (SELECT *, unnest(range(20))::INT AS bin FROM extents) LEFT JOIN counts USING (column_name, bin)"""
 
 DATASET_CORRELATIONS = f"""
-    WITH long AS MATERIALIZED (FROM {common.readings(common.DISTINCT_CYCLES, SENSORS, "cycle_id")})
+    WITH long AS MATERIALIZED (FROM {common.readings(_padded(common.DISTINCT_CYCLES), SENSORS, "cycle_id")})
     SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.value + b.value) AS n,
            {common.finite("corr(a.value, b.value)")} AS correlation
-    FROM long a JOIN long b ON a.cycle_id = b.cycle_id AND a.column_no < b.column_no GROUP BY ALL"""
+    FROM long a JOIN long b ON a.cycle_id IS NOT DISTINCT FROM b.cycle_id AND a.column_no < b.column_no GROUP BY ALL"""
 
 _CATEGORIES = ["term", "emp_length", "home_ownership", "verification_status", "addr_state", "emp_title"]
 

@@ -40,6 +40,7 @@ def write_named_files(pieces: DataFrame, folder: str, header: bytes = b"") -> No
 
     ordered = pieces.repartition(task_count(spark), "name").sortWithinPartitions("name", "position")
     encoded = ordered.select(F.url_encode("name"), F.col("content").cast("binary"))
+    # The tasks' writes are the whole point, so their result goes to Spark's sink that keeps nothing.
     encoded.mapInArrow(write_files, "files BIGINT").write.format("noop").mode("append").save()
 
 

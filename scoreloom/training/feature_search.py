@@ -26,6 +26,7 @@ from scoreloom.training.preparation import (
 from scoreloom.training.selection import Dials
 
 _BINS = 10
+# How each kind of interaction is spelt in a feature's name.
 _INTERACTION_NAMES = {"total": "Add", "difference": "Sub", "product": "Mul", "ratio": "Div"}
 _MAX_INTERPRETABILITY_FOR_INTERACTIONS = 7
 _REDUNDANT = 1e-6
