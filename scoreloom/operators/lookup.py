@@ -38,6 +38,11 @@ def lookup(
     return hot.unionByName(rare).drop("_key")
 
 
+def broadcast_if_small(table: DataFrame, max_broadcast: int = MAX_BROADCAST_BYTES // 4) -> DataFrame:
+    """A stored table, marked for broadcast if it measures under the limit. Beyond it, a join shuffles both sides."""
+    return F.broadcast(table) if _fits(table, max_broadcast) else table
+
+
 def _fits(table: DataFrame, limit: int) -> bool:
     """A table whose files or cached blocks are tiny needs no job to measure it."""
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _UNPACKING_ALLOWANCE <= limit:

@@ -3,45 +3,46 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number and the total size of the files at or under a path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -50,7 +51,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoreloom.runtime import filesystem
+
+Stage = Callable[[DataFrame], DataFrame]
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
@@ -40,10 +44,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives the loss of any executor."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like :func:`materialize` for tables that only the block needs. They are removed when it ends."""
+    folder = new_folder(spark, "staging")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, location = filesystem.locate(spark, folder)
+        system.delete(location, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -27,14 +27,14 @@ def write_named_files(pieces: DataFrame, folder: str, header: bytes = b"") -> No
     A file gets its name only once it is whole, so a retry replaces its own output and never leaves a part of it.
     """
     spark = pieces.sparkSession
-    uri = re.sub("^s3[an]:", "s3:", filesystem.make_folder(spark, folder))
+    uri = filesystem.make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = arrow_location(uri)
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         files = 0
         for name, group in groupby(rows, itemgetter(0)):
-            _write_whole(system, root, name, chain([header], map(itemgetter(1), group)))
+            write_whole(system, root, name, chain([header], map(itemgetter(1), group)))
             files += 1
         yield pa.record_batch({"files": [files]})
 
@@ -44,7 +44,13 @@ def write_named_files(pieces: DataFrame, folder: str, header: bytes = b"") -> No
     encoded.mapInArrow(write_files, "files BIGINT").write.format("noop").mode("append").save()
 
 
-def _write_whole(system: FileSystem, root: str, name: str, contents: Iterable[bytes]) -> None:
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a URI as Spark spells it, and the path within that system."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def write_whole(system: FileSystem, root: str, name: str, contents: Iterable[bytes]) -> None:
+    """Write a file under a hidden name, and give it its own once it is complete."""
     hidden = f"{root}/.{uuid.uuid4().hex}"
     with system.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         stream.writelines(contents)
