@@ -47,20 +47,26 @@ STATISTICS = (
 )
 _FEATURES = "struct<slots: array<int>, values: array<float>>"
 _BATCH_ROWS = 128
-_MAX_DEVIATIONS = 5.0
-_PATIENCE = 2
+_MAX_DEVIATIONS = 2.0
+# Fitting ends once this many epochs in a row have lowered the mean log loss by less than this.
+_PATIENCE, _MIN_GAIN = 2, 1e-3
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The size of the model and how it is fitted. It learns from at most ``max_rows`` labelled documents."""
+    """The size of the model and how it is fitted. It learns from at most ``max_rows`` labelled documents.
+
+    Factors learn more slowly than weights, and are penalised more, by ``factor_caution``. Interactions then explain
+    only what single features can't, and a text with unseen metadata is still judged by its other features.
+    """
 
     buckets: int = 1 << 14
     rank: int = 8
     max_rows: int = 10_000
     max_epochs: int = 50
-    learning_rate: float = 0.05
-    penalty: float = 1e-3
+    learning_rate: float = 0.3
+    penalty: float = 2e-4
+    factor_caution: float = 10.0
     seed: int = 0
 
 
@@ -137,7 +143,7 @@ class Machine(NamedTuple):
 
     def standardise(self, rows: Features) -> Features:
         places, values = rows.offsets[:-1, None] + np.arange(len(STATISTICS)), rows.values.astype(float)
-        deviations = np.clip((values[places] - self.centres) / self.spreads, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        deviations = _MAX_DEVIATIONS * np.tanh((values[places] - self.centres) / (self.spreads * _MAX_DEVIATIONS))
         values[places] = deviations / np.sqrt(len(STATISTICS))
         return rows._replace(values=values)
 
@@ -181,15 +187,17 @@ def train_machine(rows: Features, labels: np.ndarray, settings: QualitySettings)
             yield machine.standardise(rows.take(batch)), labels[batch]
 
     history = [np.full(1, 1e-4), np.full(table.shape, 1e-4)]
+    caution = np.array([1.0, *[settings.factor_caution] * settings.rank])
     best, best_loss, stale = machine, np.inf, 0
     for _ in range(settings.max_epochs):
         for batch in batches(random.permutation(taught)):
             for_bias, for_table = machine.gradient(*batch)
-            for values, gradient, squares in zip(machine, (for_bias, for_table + settings.penalty * table), history):
+            gradients = (for_bias, for_table + settings.penalty * caution * table)
+            for values, gradient, squares, slowness in zip(machine, gradients, history, (1.0, caution)):
                 squares += np.square(gradient)
-                values -= settings.learning_rate * gradient / np.sqrt(squares)
+                values -= settings.learning_rate / slowness * gradient / np.sqrt(squares)
         loss = sum(np.logaddexp(0, (1 - 2 * own) * machine.margins(batch)[0]).sum() for batch, own in batches(judged))
-        stale = 0 if loss < 0.995 * best_loss else stale + 1
+        stale = 0 if loss < best_loss - _MIN_GAIN * len(judged) else stale + 1
         if loss < best_loss:
             best, best_loss = Machine(*(part.copy() for part in machine)), loss
         if stale >= _PATIENCE:
