@@ -4,11 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
-from scoreloom.models.model import Feature, Input, Model, Node, Weight
+from scoreloom.models.model import Feature, Input, Model, Node, Output, Weight
 from scoreloom.models.store import load_model, save_model
 from scoreloom.operators.scoring import score
 
-__all__ = ["Feature", "Input", "Model", "Node", "Weight", "load_model", "save_model", "score"]
+__all__ = ["Feature", "Input", "Model", "Node", "Output", "Weight", "load_model", "save_model", "score"]
 
 # The few Python helpers that run inside tasks travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,23 +2,24 @@
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.explain.shapley import CONTRIBUTIONS, explainable, with_contributions
-from scoreloom.features.lags import lags
-from scoreloom.functions import sql
-from scoreloom.metrics.regression import errors
+from scoreloom.features.lags import History, lags
+from scoreloom.functions import sql, values
 from scoreloom.models.model import Model
 from scoreloom.models.portable import apply_link, feature_values, predictor
+from scoreloom.models.store import load_model
 from scoreloom.operators.batches import sum_over_batches
 from scoreloom.operators.binding import BAD_FIELDS, bind, bound_inputs
 from scoreloom.operators.quantiles import equal_count_cuts
 from scoreloom.operators.scoring import feature_columns, score, with_features
 from scoreloom.operators.series import Series
-from scoreloom.runtime.workspace import small_frame
+from scoreloom.runtime.workspace import materialize, small_frame
 from scoreloom.sinks.datasets import DatasetStore
 
 
@@ -58,10 +59,10 @@ def report_partial_dependence(
     """How an output, by default the last, moves when one numeric input is set to each of its deciles in every row.
 
     The report has the output's mean and population standard deviation per input and decile (Friedman, 2001). All
-    settings are scored in one pass, and for each only the features that depend on the input are worked out again.
+    settings are scored in one pass. Unless the model has steps, only the features that move are worked out again.
     """
     _require(model, rows, target)
-    numeric = {item.name: value for item, value in zip(model.inputs, bound_inputs(model.inputs)) if item.type != "Str"}
+    numeric = {item.name: value for item, value in zip(model.inputs, bound_inputs(model.inputs)) if item.is_number}
     if unusable := [name for name in inputs if name not in numeric]:
         raise ValueError(f"these are not numeric inputs of model {model.model_id!r}: {unusable}")
     bound = bind(rows, model.inputs).where(F.size(BAD_FIELDS) == 0)
@@ -69,10 +70,15 @@ def report_partial_dependence(
     grids = equal_count_cuts(typed, inputs, parts=10)
     settings = [(name, decile, value) for name, grid in grids.items() for decile, value in enumerate(grid, 1)]
 
-    partners = sorted({name for item in model.features if len(item.args) > 1 for name in item.args})
-    matrix = with_features(typed, model).select(*feature_columns(model), *map(sql.column, partners))
-    sweep = _Sweep(model, grids, partners, output_index)
-    sums = sum_over_batches(matrix, sweep.moments, 3 * len(settings)).reshape(-1, 3).tolist() if settings else []
+    if not settings:
+        sums = []
+    elif model.steps:
+        sums = _rescored_sums(typed.select(*map(sql.column, model.input_names)), model, settings, output_index)
+    else:
+        partners = sorted({name for item in model.features if len(item.args) > 1 for name in item.args})
+        matrix = with_features(typed, model).select(*feature_columns(model), *map(sql.column, partners))
+        sweep = _Sweep(model, grids, partners, output_index)
+        sums = sum_over_batches(matrix, sweep.moments, 3 * len(settings)).reshape(-1, 3).tolist()
     report = [
         (*setting, total / count, max(squares / count - (total / count) ** 2, 0.0) ** 0.5)
         for setting, (count, total, squares) in zip(settings, sums)
@@ -81,6 +87,17 @@ def report_partial_dependence(
     return store.save(small_frame(rows.sparkSession, report, schema), "partial-dependence")
 
 
+def _rescored_sums(rows: DataFrame, model: Model, settings: Sequence[tuple], output_index: int) -> list[tuple]:
+    """For each setting the count, sum and sum of squares of the output, with the whole model applied anew."""
+    varied = rows.select("*", F.posexplode(F.lit([value for *_, value in settings])).alias("_setting", "_value"))
+    moving = F.get(F.lit([name for name, *_ in settings]), "_setting")
+    moved = {name: F.when(moving == name, F.col("_value")).otherwise(sql.column(name)) for name, *_ in settings}
+    scored = score(varied.withColumns(moved), replace(model, outputs=()))
+    output = sql.column(scored.columns[len(varied.columns) :][output_index])
+    sums = scored.groupBy("_setting").agg(F.count(output), F.sum(output), F.sum(output * output))
+    return [row[1:] for row in sorted(sums.collect())]
+
+
 class _Sweep:
     """Scores a batch of features, followed by the inputs of interactions, under every setting of the grids."""
 
@@ -108,16 +125,54 @@ class _Sweep:
 
 
 def report_forecast_errors(
-    store: DatasetStore, model: Model, rows: DataFrame, series: Series, period: str = "week"
+    store: DatasetStore, model: Model, rows: DataFrame, series: Series | None = None, period: str = "week"
+) -> str:
+    """``n``, ``mean_actual``, ``mean_prediction``, ``rmse`` and ``mae`` per series and ``period_start``.
+
+    The model either carries its series step, or takes the ``lag_<k>`` of its target along the given ``series``.
+    """
+    return store.save(_forecast_errors(model, rows, series, period), "forecast-errors")
+
+
+def interpret_forecast(
+    reports: DatasetStore, models: str, model_key: str, rows: DataFrame, test_days: int = 14, period: str = "week"
 ) -> str:
-    """``n``, ``rmse`` and ``mae`` per series and ``period_start``, for a model of its target's ``lag_<k>``."""
+    """The same report for a time-series experiment's saved model, with the latest days as ``split`` ``test``."""
+    model = load_model(rows.sparkSession, models, model_key)
+    time = sql.column(_own_series(model).order[0])
+    first_of_test = rows.select(F.max(time) - F.expr(f"INTERVAL {test_days:d} DAYS"))
+    parted = rows.withColumn("split", F.when(time > materialize(first_of_test).scalar(), "test").otherwise("train"))
+    return reports.save(_forecast_errors(model, parted, None, period, ["split"]), "forecast-errors")
+
+
+def _own_series(model: Model) -> Series:
+    for step in model.steps:
+        if isinstance(step, History):
+            return step.series
+    raise ValueError(f"model {model.model_id!r} has no series step")
+
+
+def _forecast_errors(
+    model: Model, rows: DataFrame, series: Series | None, period: str, by: Sequence[str] = ()
+) -> DataFrame:
     if model is None or rows is None:
         raise ValueError("an interpretation needs a model and a dataset")
-    if not all(re.fullmatch(r"lag_[1-9]\d*", name) for name in model.input_names):
+    if series is None or model.steps:
+        series, actual = _own_series(model), values.reading(model.target_name)
+        rows = rows.select(*map(sql.column, [*model.input_names, *by]))
+    elif all(re.fullmatch(r"lag_[1-9]\d*", name) for name in model.input_names):
+        places = [int(name.removeprefix("lag_")) for name in model.input_names]
+        rows, actual = lags(rows, series, model.target_name, places), "reading"
+    else:
         raise ValueError(f"the inputs of model {model.model_id!r} are not lags: {model.input_names}")
-    places = [int(name.removeprefix("lag_")) for name in model.input_names]
-    scored = score(lags(rows, series, model.target_name, places), model)
-    dated = scored.withColumn("period_start", F.trunc(F.to_date(sql.column(series.order[0])), period))
-    by = [*series.keys, "period_start"]
-    report = errors(dated, F.col("reading"), sql.column(model.target_name), by)
-    return store.save(report.select(*map(sql.column, by), "n", "rmse", "mae"), "forecast-errors")
+    scored = score(rows, model).where(f"{actual} IS NOT NULL")
+    error = f"({actual} - {sql.quote(scored.columns[-1])})"
+    measures = [
+        f"count({error}) AS n",
+        f"avg({actual}) AS mean_actual",
+        f"avg({sql.quote(scored.columns[-1])}) AS mean_prediction",
+        f"sqrt(avg({error} * {error})) AS rmse",
+        f"avg(abs({error})) AS mae",
+    ]
+    period_start = F.trunc(F.to_date(sql.column(series.order[0])), period).alias("period_start")
+    return scored.groupBy(*map(sql.column, series.keys), period_start, *by).agg(*map(F.expr, measures))

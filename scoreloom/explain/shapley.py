@@ -113,6 +113,17 @@ def explain_rows(rows: DataFrame, model: Model, keys: Sequence[str], columns: Se
     return long.select(*key, F.get(F.lit(contribution_names(model)), "_place").alias("feature"), "contribution")
 
 
+def explain_classes(rows: DataFrame, model: Model, keys: Sequence[str]) -> DataFrame:
+    """For a model with a margin per class: the keys, each ``class_name``, and its contributions as columns."""
+    if model.link_kind != "softmax":
+        raise ValueError("contributions per class need a model with a margin per class")
+    names, key = [*model.feature_names, "bias"], [*map(sql.column, keys)]
+    explained = with_contributions(explainable(rows, model), model)
+    classes = explained.select(*key, CONTRIBUTIONS, F.posexplode(F.lit(list(model.classes))).alias("_class", "class_name"))
+    shares = (F.col(CONTRIBUTIONS)[F.col("_class") * len(names) + place] for place in range(len(names)))
+    return classes.select(*key, "class_name", *(share.alias(f"contrib_{name}") for share, name in zip(shares, names)))
+
+
 def reason_codes(rows: DataFrame, model: Model, keys: Sequence[str], top: int = 3) -> DataFrame:
     """Per row, the features that raise its margin most: ``place``, ``feature``, ``contribution`` and the outputs.
 

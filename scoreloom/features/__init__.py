@@ -1,17 +1,22 @@
 """Feature engineering: steps that are fitted on training rows and then applied to any rows."""
 
-from scoreloom.features.binning import MonotonicBins, QuantileBins
+from scoreloom.features.binning import EncodedBins, MonotonicBins, QuantileBins
+from scoreloom.features.calendar import DatePart
 from scoreloom.features.encoders import Frequency, GroupStatistics, LabelIndex, OneHot, TargetEncoding, WeightOfEvidence
 from scoreloom.features.folds import with_folds
 from scoreloom.features.interactions import Interaction
+from scoreloom.features.lags import History
 from scoreloom.features.numeric import Clusters, SingularVectors, Standardisation
 from scoreloom.features.steps import Step, apply_steps, load_steps, save_steps
 from scoreloom.features.text import TextScore
 
 __all__ = [
     "Clusters",
+    "DatePart",
+    "EncodedBins",
     "Frequency",
     "GroupStatistics",
+    "History",
     "Interaction",
     "LabelIndex",
     "MonotonicBins",

@@ -1,17 +1,23 @@
 """Turning a number into a category that the encoders can take."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.features.encoders import SMOOTHING
+from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, training_rows
 from scoreloom.features.steps import Step
 from scoreloom.functions import sql, values
 from scoreloom.operators.quantiles import equal_count_cuts
+from scoreloom.operators.stacking import stack_readings
+
+MAX_MONOTONIC_BINS = 100_000
 
 
 def fixed_width_bin(column: str, width: float) -> Column:
@@ -32,9 +38,51 @@ class QuantileBins(Step):
         return cls(column, output, equal_count_cuts(training, [column], bins)[column])
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        value = values.reading(self.column)
-        index = sql.pick_interval(value, [*map(sql.double, self.cuts)], [*map(str, range(len(self.cuts) + 1))])
-        return rows.withColumn(self.output, F.expr(f"if({value} IS NULL, -1, {index})"))
+        return rows.withColumn(self.output, F.expr(_bin_index(self.column, self.cuts)))
+
+
+def _bin_index(column: str, cuts: Sequence[float]) -> str:
+    index = sql.pick_interval(sql.quote(column), [*map(sql.double, cuts)], [*map(str, range(len(cuts) + 1))])
+    return f"if({values.reading(column)} IS NULL, -1, {index})"
+
+
+@dataclass(frozen=True)
+class EncodedBins(Step):
+    """The smoothed out-of-fold target mean of a number's quantile bin, with missing values in a bin of their own.
+
+    Bins are few, so ``codes`` lists them for the rows outside each fold and then for all rows, and no table is joined.
+    """
+
+    column: str
+    output: str
+    cuts: Sequence[float]
+    codes: Sequence[Sequence[float]]
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, outputs: Mapping[str, str], target: Column, bins: int = 10, folds: int = DEFAULT_FOLDS
+    ) -> list["EncodedBins"]:
+        """An encoding of each numeric column that ``outputs`` names, from two scans. The quantiles are approximate."""
+        if not outputs:
+            return []
+        rows = training_rows(rows)
+        quantiles = F.array_distinct(F.percentile_approx("value", [place / bins for place in range(1, bins)], 1000))
+        found = dict(stack_readings(rows, list(outputs)).groupBy("column_name").agg(quantiles).collect())
+        cuts = {name: found.get(name) or [] for name in outputs}
+        indexes = F.expr(sql.in_small_methods(sql.array(_bin_index(name, own) for name, own in cuts.items())))
+        binned = rows.select(FOLD, target.alias("target"), F.posexplode(indexes)).groupBy("pos", FOLD, "col")
+        sums = np.zeros((len(outputs), folds + 1, bins + 1, 2))
+        for place, fold, index, *own in binned.agg(F.count("target"), F.zeroifnull(F.sum("target"))).collect():
+            sums[place, fold, index + 1] = own
+        counts, totals = np.moveaxis(sums.sum(axis=1, keepdims=True) - sums, -1, 0)
+        priors = totals.sum(axis=2, keepdims=True) / np.maximum(counts.sum(axis=2, keepdims=True), 1)
+        codes = (totals + SMOOTHING * priors) / (counts + SMOOTHING)
+        return [cls(name, output, cuts[name], own) for (name, output), own in zip(outputs.items(), codes.tolist())]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        codes = F.expr(sql.array(sql.array(map(sql.double, own)) for own in self.codes))
+        own = F.get(codes, own_slot(rows, len(self.codes) - 1))
+        return rows.withColumn(self.output, F.get(own, F.expr(_bin_index(self.column, self.cuts)) + 1))
 
 
 class Bin(NamedTuple):
@@ -82,7 +130,9 @@ class MonotonicBins(Step):
             .where("start IS NOT NULL")
         )
         partly_pooled = counts.orderBy("start").mapInArrow(_pool_range, "start DOUBLE, rows BIGINT, positives BIGINT")
-        return cls(column, output, [item.start for item in pool_until_rising(sorted(partly_pooled.collect()))])
+        if len(bins := partly_pooled.take(MAX_MONOTONIC_BINS + 1)) > MAX_MONOTONIC_BINS:
+            raise ValueError(f"over {MAX_MONOTONIC_BINS} bins of {column!r} remain; start from wider ones")
+        return cls(column, output, [item.start for item in pool_until_rising(sorted(bins))])
 
     def apply(self, rows: DataFrame) -> DataFrame:
         starts = [*map(sql.double, self.starts or [float("-inf")])]

@@ -1,13 +1,14 @@
 """Features of dates and times."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from scoreloom.functions import sql
+from scoreloom.features.steps import Step
+from scoreloom.functions import sql, values
 from scoreloom.operators.lookup import lookup
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _PARTS = {
     "year": "year({})",
     "quarter": "quarter({})",
@@ -28,13 +29,23 @@ def with_date_parts(rows: DataFrame, column: str) -> DataFrame:
 
     Weekdays run from 1 for Monday, weeks follow ISO 8601, and epoch seconds are rounded down.
     """
-    if isinstance(rows.schema[column].dataType, TimestampType):
-        utc = f"({_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({sql.quote(column)}))"
-    else:
-        utc = f"CAST({sql.quote(column)} AS TIMESTAMP_NTZ)"
+    utc = values.utc_time(sql.quote(column), rows.schema[column].dataType)
     return rows.withColumns({f"{column}_{part}": F.expr(formula.format(utc)) for part, formula in _PARTS.items()})
 
 
+@dataclass(frozen=True)
+class DatePart(Step):
+    """One of the parts that :func:`with_date_parts` adds, such as ``month``."""
+
+    column: str
+    part: str
+    output: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        utc = values.utc_time(sql.quote(self.column), rows.schema[self.column].dataType)
+        return rows.withColumn(self.output, F.expr(_PARTS[self.part].format(utc)))
+
+
 def with_holiday_flag(rows: DataFrame, date: str, region: str, calendar: DataFrame) -> DataFrame:
     """Add ``is_holiday``, which is null without a date.
 

@@ -10,13 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.features.folds import DEFAULT_FOLDS, own_slot, per_fold, training_rows
+from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, per_fold, training_rows
 from scoreloom.features.steps import Step
 from scoreloom.functions import sql, values
 from scoreloom.operators.lookup import lookup
 from scoreloom.operators.ordering import with_position
+from scoreloom.operators.stacking import stack_texts
 from scoreloom.runtime.workspace import materialize
 
+SMOOTHING = 20.0
+_TARGET_SUMS = {"count": "count(_value)", "total": "sum(_value)"}
+
 
 def _fold_table(
     rows: DataFrame, columns: Sequence[str], value: Column, aggregates: Mapping[str, str], folds: int
@@ -32,11 +36,13 @@ def _with_own_fit(rows: DataFrame, table: DataFrame, columns: Sequence[str], fol
 
 def _target_sums(rows: DataFrame, columns: Sequence[str], target: Column, folds: int) -> tuple[DataFrame, list, list]:
     """The fold table of the target's ``count`` and ``total``, and the same two over all categories."""
-    table = _fold_table(rows, columns, target, {"count": "count(_value)", "total": "sum(_value)"}, folds)
-    overall = (
-        sql.array(f"zeroifnull(sum(_fit[{slot}].{name}))" for slot in range(folds + 1)) for name in ("count", "total")
-    )
-    return table, *table.selectExpr(*overall).collect()[0]
+    table = _fold_table(rows, columns, target, _TARGET_SUMS, folds)
+    return table, *_overall_sums(table, folds)
+
+
+def _overall_sums(table: DataFrame, folds: int) -> tuple[list, list]:
+    overall = (sql.array(f"zeroifnull(sum(_fit[{slot}].{name}))" for slot in range(folds + 1)) for name in _TARGET_SUMS)
+    return table.selectExpr(*overall).collect()[0]
 
 
 def _own(rows: DataFrame, by_slot: Sequence[float]) -> Column:
@@ -64,11 +70,35 @@ class TargetEncoding(Step):
         columns: Sequence[str],
         target: Column,
         output: str,
-        smoothing: float = 20.0,
+        smoothing: float = SMOOTHING,
         folds: int = DEFAULT_FOLDS,
     ) -> "TargetEncoding":
         return cls(columns, output, smoothing, *_target_sums(rows, columns, target, folds))
 
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, outputs: Mapping[str, str], target: Column, folds: int = DEFAULT_FOLDS
+    ) -> list["TargetEncoding"]:
+        """An encoding of each text column that ``outputs`` names, from one scan. Here a null gets the prior."""
+        if not outputs:
+            return []
+        stacked = stack_texts(rows.withColumn("_target", target), list(outputs), ["_target", FOLD])
+        table = _fold_table(stacked, ["column_index", "value"], F.col("_target"), _TARGET_SUMS, folds)
+        overall = _overall_sums(table.where("column_index = 0"), folds)
+        parts = (table.where(f"column_index = {place} AND value IS NOT NULL") for place in range(len(outputs)))
+        return [
+            cls([name], output, SMOOTHING, part.select(F.col("value").alias(name), "_fit"), *overall)
+            for (name, output), part in zip(outputs.items(), parts)
+        ]
+
+    def as_evidence(self, output: str) -> "WeightOfEvidence":
+        """The weight of evidence of the same categories, for a target of zeros and ones."""
+        return WeightOfEvidence(self.columns, output, self.table, self.counts, self.totals)
+
+    def as_frequency(self, output: str) -> "Frequency":
+        counts = F.element_at("_fit", -1)["count"].alias(output)
+        return Frequency(self.columns, output, self.table.select(*map(sql.column, self.columns), counts))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         prior = F.try_divide(_own(rows, self.totals), _own(rows, self.counts))
         count, total = F.zeroifnull("_fit.count"), F.zeroifnull("_fit.total")

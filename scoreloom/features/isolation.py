@@ -8,18 +8,20 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.features.levels import frequent_levels
+from scoreloom.features.encoders import Frequency
 from scoreloom.functions import sql, values
 from scoreloom.models.model import Feature, Model, Node
 from scoreloom.operators.binding import bind, inputs_of
 from scoreloom.operators.moments import column_moments
 from scoreloom.operators.scoring import feature_columns, score, with_features
+from scoreloom.runtime.threads import concurrently
 
 _OUTPUT = "relative_path_length"
 _NODE_SCHEMA = "tree BIGINT, node BIGINT, feature BIGINT, value DOUBLE, cover BIGINT"
@@ -45,17 +47,20 @@ def fit_isolation_forest(
     the easy ones to isolate.
     """
     inputs = inputs_of(rows, columns)
-    numbers = [item.name for item in inputs if item.type != "Str"]
+    if any(item.type == "Time" for item in inputs):
+        raise ValueError("an isolation forest takes numbers and texts; turn times into their calendar parts first")
+    numbers = [item.name for item in inputs if item.is_number]
     means = dict(zip(numbers, column_moments(rows, [*map(values.reading, numbers)]))) if numbers else {}
-    levels = frequent_levels(rows, [item.name for item in inputs if item.type == "Str"])
-    features = []
+    features, counts = [], []
     for index, name in enumerate(columns):
         if name in means:
             features.append(Feature(f"{index}_{name}", "plain", [name], fallback=means[name].mean))
         else:
-            texts, counts = [level.text for level in levels[name]], [float(level.rows) for level in levels[name]]
-            features.append(Feature(f"{index}_Frequent:{name}", "lookup", [name], texts, (), counts, 0.0))
-    forest = Model(f"forest-{uuid.uuid4().hex}", _OUTPUT, "identity", (), inputs, features, [0.0])
+            present = rows.where(f"NOT {values.is_missing_text(sql.quote(name))}")
+            counts.append(partial(Frequency.fit, present, [name], f"Frequent:{name}"))
+            features.append(Feature(f"{index}_Frequent:{name}", "plain", [f"Frequent:{name}"], fallback=0.0))
+    steps = concurrently(rows.sparkSession, counts)
+    forest = Model(f"forest-{uuid.uuid4().hex}", _OUTPUT, "identity", (), inputs, features, [0.0], steps=steps)
 
     def grow(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
         tree = key[0].as_py()

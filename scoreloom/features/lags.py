@@ -5,10 +5,12 @@ features.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from scoreloom.features.steps import Step
 from scoreloom.functions import sql, values
 from scoreloom.operators.series import Series, look_back
 
@@ -62,3 +64,26 @@ def lag_ewma(rows: DataFrame, series: Series, column: str, depth: int = 10, deca
     """
     lagged = _over_readings(rows, series, column, depth, lambda window: _lags(window, range(1, depth + 1)))
     return lagged.withColumn("ewma", _ewma(depth, decay))
+
+
+@dataclass(frozen=True)
+class History(Step):
+    """Adds what :func:`lag_ewma` computes to whole rows, so that a forecast can carry the recipe for its features.
+
+    Unlike other steps it changes which rows there are: identical rows count once, and rows without a time are left out.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    column: str
+    depth: int = 10
+    decay: float = 0.7
+
+    @property
+    def series(self) -> Series:
+        return Series(self.keys, self.order)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        readings = rows.withColumn("reading", F.expr(values.reading(self.column)))
+        lagged = look_back(readings, self.series, self.depth, lambda window: _lags(window, range(1, self.depth + 1)))
+        return lagged.withColumn("ewma", _ewma(self.depth, self.decay))

@@ -3,21 +3,22 @@
 A document is a row with at least one token. Vocabularies stay distributed, so no token is dropped or merged.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, per_fold, training_rows
+from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, training_rows
 from scoreloom.features.steps import Step
 from scoreloom.functions import sql
+from scoreloom.operators.batches import to_list_array
 from scoreloom.operators.lookup import lookup
-from scoreloom.runtime.workspace import materialize
-
-# The penalty weighs against the mean loss as if there were this many more documents, which steadies small corpora.
-_PRIOR_DOCUMENTS = 1000
+from scoreloom.operators.ordering import with_position
+from scoreloom.operators.sparse_logistic import fit_outside_folds
+from scoreloom.runtime.workspace import materialize, staging
 
 
 def _token_counts(rows: DataFrame, keep: Sequence[str], column: str, mark_documents: bool = False) -> DataFrame:
@@ -61,11 +62,11 @@ def tfidf(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 class TextScore(Step):
     """The out-of-fold probability from a linear model on a text's TF-IDF weights; null for a text without tokens.
 
-    ``keys`` identify a row. ``table`` has each token's ``weights`` and ``intercepts`` the rest of the models, one
-    fitted outside each fold and then one fitted on all folds.
+    A token's feature is its count, in a vector of counts of length one, times its inverse document frequency. ``table``
+    has each token's ``weights`` and ``intercepts`` the rest of the models, one fitted outside each fold and then one
+    fitted on all folds.
     """
 
-    keys: Sequence[str]
     column: str
     output: str
     table: DataFrame
@@ -73,55 +74,37 @@ class TextScore(Step):
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        column: str,
-        positive: Column,
-        output: str,
-        l2: float = 0.01,
-        folds: int = DEFAULT_FOLDS,
+        cls, rows: DataFrame, column: str, positive: Column, output: str, l2: float = 10.0, folds: int = DEFAULT_FOLDS
     ) -> "TextScore":
-        """Ridge logistic models, each by one Newton step from the base rate with the diagonal of the Hessian.
+        """Minimise the summed log loss plus ``l2`` times the squared weights, over all tokens, until it converges.
 
-        Tokens are sparse and the penalty keeps weights small, so that step lands close to the optimum. It needs only
-        sums per token, and one pass yields those for all folds.
+        Documents and tokens stay distributed. Only the vectors of weights pass through the application between passes.
         """
-        labelled = training_rows(rows).withColumn("y", positive.cast("double")).where("y IS NOT NULL")
-        aggregates = {
-            "n": "count(*)",
-            "y": "sum(y)",
-            "x": "sum(share)",
-            "xy": "sum(share * y)",
-            "xx": "sum(share * share)",
-        }
-        counts = _token_counts(labelled, [FOLD, "y"], column, mark_documents=True)
-        sums = materialize(counts.groupBy("token").agg(per_fold(aggregates, folds).alias("fit")))
-        found = sums.where("token = ''").collect()
-        totals = [(fit.n, fit.y or 0.0) for fit in found[0].fit] if found else [(0, 0.0)] * (folds + 1)
-        rates = [(positives + 0.5) / (documents + 1) for documents, positives in totals]
-
-        squared_idf = f"pow({_idf(totals[-1][0], f'fit[{folds}].n')}, 2)"
-        steps = []
-        for slot, ((documents, _), rate) in enumerate(zip(totals, rates)):
-            gradient = f"(fit[{slot}].xy - {sql.double(rate)} * fit[{slot}].x)"
-            curvature = f"{sql.double(rate * (1 - rate))} * fit[{slot}].xx"
-            penalty = sql.double(2 * l2 * (documents + _PRIOR_DOCUMENTS))
-            steps.append(f"zeroifnull(try_divide({squared_idf} * {gradient}, {squared_idf} * {curvature} + {penalty}))")
-        weighted = sums.where("token != ''").selectExpr("*", f"{sql.array(steps)} AS weights")
-
-        # Each intercept brings the mean training document back to the base rate.
-        added = weighted.selectExpr(*(f"zeroifnull(sum(weights[{slot}] * fit[{slot}].x))" for slot in range(folds + 1)))
-        intercepts = [
-            math.log(rate / (1 - rate)) - total / max(documents, 1)
-            for (documents, _), rate, total in zip(totals, rates, added.collect()[0])
-        ]
-        return cls(keys, column, output, weighted.drop("fit"), intercepts)
+        spark, label = rows.sparkSession, positive.cast("double").alias("label")
+        with staging(spark) as stage:
+            texts = training_rows(rows).select(FOLD, label, sql.column(column).alias("text")).dropna()
+            texts = texts.groupBy(FOLD, "label", "text").count().withColumn("digest", F.md5("text"))
+            terms = stage(_token_counts(texts, [FOLD, "label", "count", "digest"], "text", mark_documents=True))
+            # The empty token that marks each document sorts first, and serves as the intercept.
+            tokens = stage(with_position(stage(terms.groupBy("token").agg(F.sum("count").alias("df"))), ["token"]))
+            size, documents = tokens.selectExpr("greatest(count(*), 1)", "zeroifnull(max(df))").first()
+            idf = _idf(documents, "df")
+            entries = F.expr(f"sort_array(collect_list(struct(pos, if(pos = 0, 1D, share * {idf}) AS value)))")
+            vectors = lookup(terms, tokens, ["token"]).groupBy("digest", FOLD, "label", "count").agg(entries.alias("x"))
+            vectors = vectors.sortWithinPartitions("digest", FOLD, "label")
+            vectors = stage(vectors.selectExpr(FOLD, "label", "count", "x.pos AS places", "x.value AS values"))
+            weights = fit_outside_folds(vectors, size, folds, l2)
+            fitted = spark.createDataFrame(pa.table({"pos": np.arange(size), "weights": to_list_array(weights.T)}))
+            table = tokens.where("pos > 0").join(fitted, "pos")
+            table = materialize(table.selectExpr("token", f"transform(weights, weight -> weight * {idf}) AS weights"))
+        return cls(column, output, table, weights[:, 0].tolist())
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        slotted = rows.withColumn("_slot", own_slot(rows, len(self.intercepts) - 1))
-        terms = lookup(_token_counts(slotted, [*self.keys, "_slot"], self.column), self.table, ["token"])
-        margin = f"{sql.array(map(sql.double, self.intercepts))}[max(_slot)] + zeroifnull(sum(share * weights[_slot]))"
-        probability = F.expr(f"1 / (1 + exp(-({margin})))").alias(self.output)
-        scores = terms.groupBy(*map(sql.column, self.keys)).agg(probability)
-        return rows.join(scores, list(self.keys), "left")
+        """Each distinct text is scored once. That takes an aggregation, so apply this to the batches of a stream."""
+        key = {"_text": F.md5(sql.column(self.column)), "_slot": own_slot(rows, len(self.intercepts) - 1)}
+        keyed = rows.withColumns(key)
+        texts = keyed.select(*key, sql.column(self.column)).distinct()
+        terms = lookup(_token_counts(texts, list(key), self.column), self.table, ["token"])
+        margin = f"{sql.array(map(sql.double, self.intercepts))}[_slot] + zeroifnull(sum(share * weights[_slot]))"
+        scores = terms.groupBy(*key).agg(F.expr(f"1 / (1 + exp(-({margin})))").alias(self.output))
+        return lookup(keyed, materialize(scores), list(key)).drop(*key)

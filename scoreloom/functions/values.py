@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+
 from scoreloom.functions import sql
 
 # A decimal number with an optional exponent and optional spaces around it. Possessive, so it never backtracks.
@@ -45,6 +47,21 @@ def parse_number(value: str) -> str:
     return f"if({ordinary} OR {value} RLIKE {sql.text(NUMBER_PATTERN)}, try_cast({value} AS DOUBLE), NULL)"
 
 
+def parse_truth(value: str) -> str:
+    """1 for true or yes and 0 for false or no, in any case and with any spaces around, else the text's number."""
+    word = f"lower(trim({value}))"
+    return f"if({word} IN ('true', 'yes'), 1D, if({word} IN ('false', 'no'), 0D, {parse_number(value)}))"
+
+
+def utc_time(value: str, data_type: DataType) -> str:
+    """A date, a time or its text as a time in UTC without a zone, whatever the session's zone; otherwise null."""
+    if isinstance(data_type, TimestampType):
+        return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros({value}))"
+    if isinstance(data_type, (DateType, TimestampNTZType)):
+        return f"CAST({value} AS TIMESTAMP_NTZ)"
+    return f"try_cast(string({value}) AS TIMESTAMP_NTZ)"
+
+
 def holds_no_number(fields: str) -> str:
     """Whether no text in an array is a number, which is how a header line is told from a record."""
     return f"forall({fields}, candidate -> {finite(parse_number('candidate'))} IS NULL)"
@@ -55,6 +72,8 @@ def fit_type(number: str, input_type: str, source: str) -> str:
 
     ``source`` is the value that it came from, which settles the 64-bit limits that a double can't tell apart.
     """
+    if input_type == "Bool":
+        return f"if({number} = 0D OR {number} = 1D, {number}, NULL)"
     if input_type == "Float64":
         return finite(number)
     if input_type == "Float32":

@@ -15,11 +15,12 @@ _log = logging.getLogger(__name__)
 def describe_model(model: Model, table: str = "<table>", key: str = "<key>") -> str:
     """A model's identity, inputs and outputs, and a selection that would feed it."""
     selected = ", ".join('"' + name.replace('"', '""') + '"' for name in model.input_names)
+    outputs = model.outputs or [(name, "Float64") for name in model.output_names]
     return "\n".join(
         [
             f"model {model.model_id}, uuid {model.model_uuid}, created {model.created_time}",
             *(f"input {index}: {name} ({kind})" for index, (name, kind) in enumerate(model.inputs)),
-            *(f"output {index}: {name} (Float64)" for index, name in enumerate(model.output_names)),
+            *(f"output {index}: {name} ({kind})" for index, (name, kind, *_) in enumerate(outputs)),
             f"suggested selection: SELECT {key}, {selected} FROM {table}",
         ]
     )

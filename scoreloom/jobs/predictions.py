@@ -10,6 +10,7 @@ from scoreloom.models.model import Model
 from scoreloom.models.store import choose_model_id, load_model
 from scoreloom.operators.ordering import join_by_position
 from scoreloom.operators.scoring import score
+from scoreloom.runtime.workspace import staging
 from scoreloom.sinks.folders import FILE_ORDER, read_in_order, write_in_order
 
 
@@ -30,8 +31,10 @@ def append_predictions(
 
 def write_ordered_predictions(rows: DataFrame, order: Sequence[str], model: Model, folder: str) -> None:
     """Store the outputs alone, in the rows' order. A row with a bad field keeps its place, with null outputs."""
-    scored = score(rows.orderBy(*map(sql.column, order)), model)
-    write_in_order(scored.select(*map(sql.column, scored.columns[len(rows.columns) :])), folder)
+    scored, keys = score(rows, model), [*map(sql.column, order)]
+    outputs = [*map(sql.column, scored.columns[len(rows.columns) :])]
+    with staging(rows.sparkSession) as stage:
+        write_in_order(stage(scored.select(*keys, *outputs)).orderBy(*keys).select(*outputs), folder)
 
 
 def pair_with_predictions(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:

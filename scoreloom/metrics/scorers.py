@@ -1,7 +1,7 @@
 """The metrics by which models are compared, under the names that experiments use."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +20,7 @@ def outcomes(rows: DataFrame, model: Model) -> DataFrame:
     """For each labelled row, ``actual`` (a class index or a number) and the array ``predicted`` of the outputs."""
     target = model.target_name
     actual = class_index(model.classes, target) if model.classes else F.expr(values.reading(target))
-    scored = score(rows.where(actual.isNotNull()), model)
+    scored = score(rows.where(actual.isNotNull()), replace(model, outputs=()))
     outputs = map(sql.column, scored.columns[len(rows.columns) :])
     return scored.select(actual.alias("actual"), F.array(*outputs).alias("predicted"))
 

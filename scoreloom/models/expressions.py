@@ -10,10 +10,9 @@ INTERACTIONS = {"total": "{} + {}", "difference": "{} - {}", "product": "{} * {}
 _LEVELS_PER_CASE = 4
 
 
-def features_sql(model: Model, inputs: Sequence[str]) -> list[str]:
-    """The model's features, given its typed inputs in order. Null means missing on both sides."""
-    by_name = dict(zip(model.input_names, inputs, strict=True))
-    return [_feature(feature, [by_name[name] for name in feature.args]) for feature in model.features]
+def features_sql(features: Sequence[Feature], arguments: Mapping[str, str]) -> list[str]:
+    """The features, given an expression for each argument that isn't a column. Null means missing on both sides."""
+    return [_feature(item, [arguments.get(name) or sql.quote(name) for name in item.args]) for item in features]
 
 
 def _feature(feature: Feature, args: Sequence[str]) -> str:
@@ -23,7 +22,7 @@ def _feature(feature: Feature, args: Sequence[str]) -> str:
         code = sql.pick_interval(args[0], [*map(sql.double, feature.cuts)], [*map(sql.double, feature.codes)])
         value = sql.in_small_methods(f"if({args[0]} IS NULL, NULL, {code})")
     elif feature.kind == "plain":
-        value = args[0]
+        value = f"double({args[0]})"
     else:
         value = values.finite(INTERACTIONS[feature.kind].format(*args))
     return value if feature.fallback is None else f"coalesce({value}, {sql.double(feature.fallback)})"

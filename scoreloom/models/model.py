@@ -1,4 +1,4 @@
-"""A trained model as plain data: inputs, features, and either weights or trees."""
+"""A trained model as plain data: inputs, fitted steps, features, and either weights or trees."""
 
 from __future__ import annotations
 
@@ -6,9 +6,24 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from typing import NamedTuple
-
-INPUT_TYPES = ("Str", "Int32", "Int64", "Float32", "Float64")
+from typing import TYPE_CHECKING, NamedTuple
+
+if TYPE_CHECKING:
+    from scoreloom.features.steps import Step
+
+# The Spark type of each type of output.
+OUTPUT_TYPES = {
+    "Bool": "boolean",
+    "Int32": "int",
+    "Int64": "bigint",
+    "Float32": "float",
+    "Float64": "double",
+    "Str": "string",
+}
+OUTPUT_KINDS = ("probability", "label", "place", "flag", "points")
+# In a RawStr only null is missing, and a Time is a date or a time in UTC.
+INPUT_TYPES = (*OUTPUT_TYPES, "RawStr", "Time")
+TEXT_TYPES = ("Str", "RawStr")
 INTERACTION_KINDS = ("total", "difference", "product", "ratio")
 FEATURE_KINDS = ("plain", "lookup", "bins", *INTERACTION_KINDS)
 
@@ -17,9 +32,27 @@ class Input(NamedTuple):
     name: str
     type: str
 
+    @property
+    def is_number(self) -> bool:
+        return self.type not in (*TEXT_TYPES, "Time")
+
+
+class Output(NamedTuple):
+    """A result that a model declares, with its type.
+
+    ``probability`` is that of ``class_name``, ``label`` the predicted class, ``place`` its index, ``flag`` whether it
+    is ``class_name``, and ``points`` the first margin times ``factor``, rounded down.
+    """
+
+    name: str
+    type: str
+    kind: str
+    class_name: str | None = None
+    factor: float | None = None
+
 
 class Feature(NamedTuple):
-    """A number derived from the inputs named in ``args``.
+    """A number derived from ``args``, which name inputs or columns that the model's steps add.
 
     ``plain`` is the input itself, ``lookup`` the code of the exactly equal level and ``bins`` the code at the number
     of cuts strictly below the input. The interaction kinds combine two inputs. A missing input or an unlisted level
@@ -81,6 +114,8 @@ class Model:
     """Margins are intercepts plus what the weights or the trees add, and ``link_kind`` turns them into outputs.
 
     The link is ``identity`` for regression, ``logistic`` for two classes and ``softmax`` for a margin per class.
+    ``steps`` are applied to the inputs first. Their tables stay distributed, so they may hold any number of levels.
+    With declared ``outputs``, scored tables and records get those in place of one double per class.
     """
 
     model_id: str
@@ -94,12 +129,14 @@ class Model:
     nodes: Sequence[Node] = field(default=(), repr=False)
     model_uuid: str = field(default_factory=lambda: str(uuid.uuid4()))
     created_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
+    outputs: Sequence[Output] = ()
+    steps: Sequence[Step] = field(default=(), repr=False, compare=False)
 
     def __post_init__(self) -> None:
         # All sequences become tuples, so that a model can't change and equals its saved and reloaded copy.
         features = (Feature(name, kind, *map(tuple, lists), fallback) for name, kind, *lists, fallback in self.features)
         object.__setattr__(self, "features", tuple(features))
-        for name in ("classes", "inputs", "intercepts", "weights", "nodes"):
+        for name in ("classes", "inputs", "intercepts", "weights", "nodes", "outputs", "steps"):
             object.__setattr__(self, name, tuple(getattr(self, name)))
         for problem in self._problems():
             raise ValueError(f"model {self.model_id!r} is malformed: {problem}")
@@ -138,9 +175,16 @@ class Model:
             codes = {"lookup": len(feature.levels), "bins": len(feature.cuts) + 1}.get(feature.kind, 0)
             if feature.kind not in FEATURE_KINDS or len(feature.codes) != codes:
                 yield f"feature {feature.name!r} has an unknown kind or the wrong number of codes"
-            if not set(feature.args) <= set(self.input_names):
+            if not self.steps and not set(feature.args) <= set(self.input_names):
                 yield f"feature {feature.name!r} names an unknown input"
             if self.weights and feature.fallback is None:
                 yield f"feature {feature.name!r} of a linear model has no fallback"
         if unknown := {part.feature for part in (*self.weights, *self.nodes)} - {None, *self.feature_names}:
             yield f"unknown features {sorted(unknown)}"
+        for name, output_type, kind, class_name, factor in self.outputs:
+            if output_type not in OUTPUT_TYPES or kind not in OUTPUT_KINDS:
+                yield f"output {name!r} has the unknown type {output_type!r} or kind {kind!r}"
+            if kind in ("probability", "flag") and class_name not in self.classes:
+                yield f"output {name!r} names an unknown class"
+            if factor is None if kind == "points" else not self.classes:
+                yield f"output {name!r} lacks its factor, or the model has no classes for it"

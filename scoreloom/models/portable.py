@@ -61,12 +61,18 @@ def apply_link(link_kind: str, margins: np.ndarray) -> np.ndarray:
     return (powers / powers.sum(axis=0)).T
 
 
+def _require_no_steps(model: Model) -> None:
+    if model.steps:
+        raise ValueError("a Python scorer can't join tables; pass the model through inlining.self_contained first")
+
+
 def batch_scorer(model: Model) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A function from a frame of named inputs to a frame of the model's outputs."""
+    _require_no_steps(model)
     margins = predictor(model).margins
 
     def score_batch(frame: pd.DataFrame) -> pd.DataFrame:
-        inputs = {name: frame[name].to_numpy(object if kind == "Str" else float) for name, kind in model.inputs}
+        inputs = {item.name: frame[item.name].to_numpy(float if item.is_number else object) for item in model.inputs}
         features = [feature_values(feature, [inputs[name] for name in feature.args]) for feature in model.features]
         return pd.DataFrame(apply_link(model.link_kind, margins(features)), columns=model.output_names)
 
@@ -75,6 +81,7 @@ def batch_scorer(model: Model) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def row_scorer(model: Model) -> Callable[[Sequence], list[float]]:
     """A function from one list of inputs, with None for missing, to the list of the model's outputs."""
+    _require_no_steps(model)
     names, trees = model.input_names, model.trees()
 
     def score_row(row: Sequence) -> list[float]:

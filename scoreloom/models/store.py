@@ -1,14 +1,19 @@
-"""A model store is a Parquet table with one model per row, keyed by ``model_id``."""
+"""A model store is a Parquet table with one model per row, keyed by ``model_id``.
+
+The fitted steps of a model, with their tables, lie in the store's folder under ``_steps``.
+"""
 
 import json
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.models.model import Feature, Input, Model, Node, Weight
+from scoreloom.features import load_steps, save_steps
+from scoreloom.models.model import Feature, Input, Model, Node, Output, Weight
 from scoreloom.runtime import filesystem
 from scoreloom.runtime.workspace import small_frame
 
@@ -21,7 +26,9 @@ SCHEMA = """
     intercepts ARRAY<DOUBLE>,
     weights ARRAY<STRUCT<margin: INT, feature: STRING, weight: DOUBLE, centre: DOUBLE>>,
     nodes ARRAY<STRUCT<tree: INT, node: INT, margin: INT, feature: STRING, threshold: DOUBLE, low_node: INT,
-                       high_node: INT, missing_node: INT, leaf: DOUBLE, cover: BIGINT>>
+                       high_node: INT, missing_node: INT, leaf: DOUBLE, cover: BIGINT>>,
+    outputs ARRAY<STRUCT<output_name: STRING, output_type: STRING, kind: STRING, class_name: STRING, factor: DOUBLE>>,
+    steps_folder STRING
 """
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -31,6 +38,7 @@ _PARTS = {
     "features": (Feature, ("feature", *Feature._fields[1:])),
     "weights": (Weight, Weight._fields),
     "nodes": (Node, Node._fields),
+    "outputs": (Output, ("output_name", "output_type", *Output._fields[2:])),
 }
 
 
@@ -44,7 +52,7 @@ def load_model(spark: SparkSession, store: str, model_id: str) -> Model:
     """The model with this key. An empty, unknown or ambiguous key is an error."""
     if not model_id:
         raise ValueError("a model id is required")
-    found = _collect(read_store(spark, store).where(F.col("model_id") == model_id))
+    found = _collect(spark, store, F.col("model_id") == model_id)
     if len(found) != 1:
         raise LookupError(f"{store} holds {len(found)} models with id {model_id!r}")
     return found[0]
@@ -52,7 +60,7 @@ def load_model(spark: SparkSession, store: str, model_id: str) -> Model:
 
 def load_models_of(spark: SparkSession, store: str, target_name: str) -> list[Model]:
     """All models that predict this target, ordered by key."""
-    found = _collect(read_store(spark, store).where(F.col("target_name") == target_name))
+    found = _collect(spark, store, F.col("target_name") == target_name)
     return sorted(found, key=lambda model: model.model_id)
 
 
@@ -62,7 +70,10 @@ def save_model(spark: SparkSession, store: str, model: Model) -> str:
         if not read_store(spark, store).where(F.col("model_id") == model.model_id).isEmpty():
             raise ValueError(f"{store} already holds a model with id {model.model_id!r}")
     parts = {name: [dict(zip(fields, part)) for part in getattr(model, name)] for name, (_, fields) in _PARTS.items()}
-    record = [parts.get(name, getattr(model, name)) for name in StructType.fromDDL(SCHEMA).names]
+    fields = {**vars(model), **parts, "steps_folder": f"_steps/{uuid.uuid4().hex}" if model.steps else None}
+    if model.steps:
+        save_steps(spark, model.steps, f"{store}/{fields['steps_folder']}")
+    record = [fields[name] for name in StructType.fromDDL(SCHEMA).names]
     small_frame(spark, [record], SCHEMA).write.mode("append").parquet(store)
     return model.model_id
 
@@ -76,14 +87,17 @@ def choose_model_id(configured: str | None, handle: DataFrame | None = None, ord
     return chosen
 
 
-def _collect(stored: DataFrame) -> list[Model]:
+def _collect(spark: SparkSession, store: str, wanted: Column) -> list[Model]:
     """Models come over as JSON, which is several times faster than nested rows for large ensembles."""
-    return [_parse(json.loads(text)) for (text,) in stored.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).collect()]
+    texts = read_store(spark, store).where(wanted).select(F.to_json(F.struct("*"), _JSON_OPTIONS))
+    return [_parse(spark, store, json.loads(text)) for (text,) in texts.collect()]
 
 
-def _parse(record: dict) -> Model:
+def _parse(spark: SparkSession, store: str, record: dict) -> Model:
     parts = {
-        name: [kind(*(part[field] for field in fields)) for part in record[name]]
+        name: [kind(*(part[field] for field in fields)) for part in record[name] or ()]
         for name, (kind, fields) in _PARTS.items()
     }
+    if steps_folder := record.pop("steps_folder"):
+        parts["steps"] = load_steps(spark, f"{store}/{steps_folder}")
     return Model(**{**record, **parts, "created_time": datetime.fromisoformat(record["created_time"])})

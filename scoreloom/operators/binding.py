@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, FloatType, IntegerType, IntegralType, NumericType, StringType
+from pyspark.sql import types as T
 
 from scoreloom.functions import sql, values
 from scoreloom.models.model import Input, Model
@@ -18,31 +18,43 @@ _log = logging.getLogger(__name__)
 INPUTS = "_inputs"
 BAD_FIELDS = "bad_fields"
 
+TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+# The type of a column that is a number in some rows and a text in others, as one read from many files can be.
+NUMBER_OR_TEXT = T.StructType().add("number", "double").add("text", "string")
+
 # For each numeric input type, the column types whose every value fits it.
-_ALWAYS_FITS = {"Float64": NumericType, "Float32": FloatType, "Int64": IntegralType, "Int32": IntegerType}
+_ALWAYS_FITS = {
+    "Float64": T.NumericType,
+    "Float32": T.FloatType,
+    "Int64": T.IntegralType,
+    "Int32": T.IntegerType,
+    "Bool": T.BooleanType,
+}
 # The input type of a column is that of the first entry that its Spark type matches.
 _INPUT_TYPES = (
-    ((StringType, BooleanType), "Str"),
-    (IntegerType, "Int32"),
-    (IntegralType, "Int64"),
-    (FloatType, "Float32"),
-    (NumericType, "Float64"),
+    (T.StringType, "Str"),
+    (T.BooleanType, "Bool"),
+    (TIME_TYPES, "Time"),
+    (T.IntegerType, "Int32"),
+    (T.IntegralType, "Int64"),
+    (T.FloatType, "Float32"),
+    (T.NumericType, "Float64"),
 )
 
 
 def inputs_of(rows: DataFrame, columns: Sequence[str] | None = None) -> list[Input]:
-    """The named columns as model inputs; by default all columns that can be one, which are texts and numbers."""
+    """The named columns as model inputs; by default all that can be one: texts, numbers, booleans and times."""
     types = {
         field.name: next((name for kind, name in _INPUT_TYPES if isinstance(field.dataType, kind)), None)
         for field in rows.schema
     }
     if unusable := [name for name in columns or () if not types.get(name)]:
-        raise ValueError(f"these columns are absent, or neither text nor numeric: {unusable}")
+        raise ValueError(f"these columns are absent, or of a type that no model takes: {unusable}")
     return [Input(name, types[name]) for name in (types if columns is None else columns) if types[name]]
 
 
 def bound_inputs(inputs: Sequence[Input]) -> list[str]:
-    """Expressions for the typed inputs of a bound frame: texts and doubles, null where missing or bad."""
+    """Expressions for the typed inputs of a bound frame: texts, times and doubles, null where missing or bad."""
     return [f"{INPUTS}.x{index}" for index in range(len(inputs))]
 
 
@@ -60,7 +72,7 @@ def bind(
     absent = [name for name in columns if name not in types]
     if absent and not allow_absent:
         raise ValueError(f"the table lacks these inputs of the model: {absent}")
-    sources = [(sql.quote(name), types[name]) if name in types else ("NULL", StringType()) for name in columns]
+    sources = [(sql.quote(name), types[name]) if name in types else ("NULL", T.StringType()) for name in columns]
     return _bind(rows, inputs, sources)
 
 
@@ -74,21 +86,29 @@ def reconciled_columns(rows: DataFrame, model: Model) -> list[str]:
 
 def bind_fields(rows: DataFrame, inputs: Sequence[Input], fields: str) -> DataFrame:
     """Bind a column of text arrays by position. Inputs beyond the end of an array are missing."""
-    sources = [(f"get({sql.quote(fields)}, {index})", StringType()) for index in range(len(inputs))]
+    sources = [(f"get({sql.quote(fields)}, {index})", T.StringType()) for index in range(len(inputs))]
     return _bind(rows, inputs, sources)
 
 
-def _bind(rows: DataFrame, inputs: Sequence[Input], sources: Sequence[tuple[str, DataType]]) -> DataFrame:
+def _bind(rows: DataFrame, inputs: Sequence[Input], sources: Sequence[tuple[str, T.DataType]]) -> DataFrame:
     """Values that need the same check go through it as one array, which keeps the plan small for wide models."""
-    checked: dict[tuple[str, bool], list[str]] = {}
+    checked: dict[tuple[str, str], list[str]] = {}
     typed, bad = [], []
     for item, (source, data_type) in zip(inputs, sources):
         if item.type == "Str":
             typed.append(values.present_text(f"string({source})"))
+        elif item.type == "RawStr":
+            typed.append(f"string({source})")
+        elif item.type == "Time":
+            typed.append(values.utc_time(source, data_type))
+            if not isinstance(data_type, TIME_TYPES):
+                unreadable = f"{typed[-1]} IS NULL AND NOT {values.is_missing_text(f'string({source})')}"
+                bad.append(f"if({unreadable}, {sql.text(item.name)}, NULL)")
         elif isinstance(data_type, _ALWAYS_FITS[item.type]):
             typed.append(values.finite(source))
         else:
-            check = (item.type, isinstance(data_type, NumericType))
+            form = "number" if isinstance(data_type, T.NumericType) else "text"
+            check = (item.type, "either" if data_type == NUMBER_OR_TEXT else form)
             group = checked.setdefault(check, [])
             value = f"_checked_{list(checked).index(check)}[{len(group)}]"
             group.append(source)
@@ -96,20 +116,24 @@ def _bind(rows: DataFrame, inputs: Sequence[Input], sources: Sequence[tuple[str,
             bad.append(f"if(isnan({value}), {sql.text(item.name)}, NULL)")
 
     packed = sql.struct({f"x{index}": value for index, value in enumerate(typed)})
-    if not checked:
+    if not bad:
         return rows.selectExpr("*", f"{packed} AS {INPUTS}", f"array()::ARRAY<STRING> AS {BAD_FIELDS}")
     arrays = (f"{_check(group, *check)} AS _checked_{place}" for place, (check, group) in enumerate(checked.items()))
     added = sql.fenced({INPUTS: packed, BAD_FIELDS: f"array_compact({sql.array(bad)})"})
     return rows.selectExpr("*", *arrays).selectExpr(*map(sql.quote, rows.columns), added)
 
 
-def _check(sources: Sequence[str], input_type: str, numeric: bool) -> str:
+def _check(sources: Sequence[str], input_type: str, form: str) -> str:
     """The sources as an array of doubles of the input type, with null for missing and NaN for a bad field."""
-    fitted = values.fit_type("number", input_type, "raw")
+    if form == "either":
+        both = (_check([f"{source}.{own}" for source in sources], input_type, own) for own in NUMBER_OR_TEXT.names)
+        return f"zip_with({', '.join(both)}, (number, text) -> coalesce(number, text))"
+    fitted, numeric = values.fit_type("number", input_type, "raw"), form == "number"
     if numeric:
         number, missing = values.finite("raw"), "number IS NULL"
     else:
-        number, missing = values.parse_number("raw"), values.is_missing_text("raw")
+        parse = values.parse_truth if input_type == "Bool" else values.parse_number
+        number, missing = parse("raw"), values.is_missing_text("raw")
     raw = sql.array(f"CAST({source} AS {'DOUBLE' if numeric else 'STRING'})" for source in sources)
     verdict = f"coalesce({fitted}, if({missing}, NULL, double('NaN')))"
     return f"zip_with({raw}, transform({raw}, raw -> {number}), (raw, number) -> {verdict})"

@@ -19,8 +19,9 @@ def lookup(
 ) -> DataFrame:
     """Left-join a stored or cached table that has one row per key. A null key matches a null key.
 
-    The table is measured, and broadcast if it is small. Otherwise only its entries for the most frequent keys are:
-    their rows never shuffle, and the remaining keys are each too rare to overload a task.
+    The table is measured, and broadcast if it is small. Otherwise only its entries for the most frequent keys are.
+    Rows with those keys are then salted, and the remaining keys are each too rare to overload a task. The rows of a
+    stream can't be sampled for frequent keys, so its batches take a plain join.
     """
     key = F.struct(*map(sql.column, keys))
     entries = table.select(key.alias("_key"), *(sql.column(name) for name in table.columns if name not in keys))
@@ -28,14 +29,20 @@ def lookup(
     if _fits(table, max_broadcast):
         return keyed.join(F.broadcast(entries), "_key", "left").drop("_key")
 
-    # The sample only decides which of the two joins a key takes; every row is joined either way.
+    if rows.isStreaming:
+        return keyed.join(entries.hint("merge"), "_key", "left").drop("_key")
+
+    # The sample only decides which of the two joins finds a key's entry; every row goes through both.
     counts = keyed.sample(_HOT_SAMPLE, seed=1).groupBy("_key").count()
     frequent = counts.orderBy(F.desc("count")).limit(_HOT_KEYS).select("_key")
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema))
-    hot_entries = F.broadcast(entries.join(hot_keys, "_key", "left_semi"))
-    hot = keyed.join(hot_keys, "_key", "left_semi").join(hot_entries, "_key", "left")
-    rare = keyed.join(hot_keys, "_key", "left_anti").join(entries.hint("merge"), "_key", "left")
-    return hot.unionByName(rare).drop("_key")
+    hot_keys = rows.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema)
+    packed = entries.selectExpr("_key", "struct(* EXCEPT (_key)) AS _entry")
+    hot = hot_keys.join(packed.join(F.broadcast(hot_keys), "_key", "left_semi"), "_key", "left")
+    salted = keyed.join(F.broadcast(hot.selectExpr("_key", "true AS _hot", "_entry AS _hot_entry")), "_key", "left")
+    salted = salted.withColumn("_salt", F.when(F.col("_hot"), F.spark_partition_id()).otherwise(-1))
+    joined = salted.join(packed.withColumn("_salt", F.explode(F.lit([-1]))).hint("merge"), ["_key", "_salt"], "left")
+    found = joined.withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+    return found.select(*map(sql.column, rows.columns), "_entry.*")
 
 
 def broadcast_if_small(table: DataFrame, max_broadcast: int = MAX_BROADCAST_BYTES // 4) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Scoring: a projection that needs no shuffle and works alike on tables and streams."""
+"""Scoring, alike for tables and streams: a projection, after a lookup for each table that the model's steps have."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.features.steps import apply_steps
 from scoreloom.functions import sql, values
 from scoreloom.models.expressions import features_sql, link_sql, margins_sql
+from scoreloom.models.inlining import self_contained
 from scoreloom.models.leaves import LeafMasks
-from scoreloom.models.model import Model
+from scoreloom.models.model import OUTPUT_TYPES, Model
 from scoreloom.operators.batches import map_to_arrays
 from scoreloom.operators.binding import BAD_FIELDS, INPUTS, bind, bound_inputs
 
@@ -24,8 +26,29 @@ def score(rows: DataFrame, model: Model, columns: Sequence[str] | None = None, a
     A row with a bad field gets null outputs. An output named like an existing column, as that of a regression
     model is next to its target, gets the suffix ``.predicted``.
     """
-    names = [f"{name}.predicted" if name in rows.columns else name for name in model.output_names]
-    return predict(bind(rows, model.inputs, columns, allow_absent), model, names).drop(BAD_FIELDS, MARGINS)
+    plain = [f"_output_{place}" for place in range(len(model.output_names))]
+    results = (
+        value.alias(f"{name}.predicted" if name in rows.columns else name)
+        for name, value in result_columns(model, plain).items()
+    )
+    scored = predict(bind(rows, model.inputs, columns, allow_absent), model, plain)
+    return scored.select(*map(sql.column, rows.columns), *results)
+
+
+def result_columns(model: Model, names: Sequence[str] | None = None) -> dict[str, Column]:
+    """From a frame that :func:`predict` gave, the declared outputs in their types, or else the plain outputs."""
+    plain = [*map(sql.column, names or model.output_names)]
+    if not model.outputs:
+        return dict(zip(model.output_names, plain))
+    place = (F.array_position(F.array(*plain), F.array_max(F.array(*plain))) - 1).cast("int")
+    kinds = {
+        "probability": lambda output: plain[model.classes.index(output.class_name)],
+        "label": lambda output: F.get(F.lit(list(model.classes)), place),
+        "place": lambda output: place,
+        "flag": lambda output: place == model.classes.index(output.class_name),
+        "points": lambda output: F.floor(F.col(MARGINS)[0] * output.factor),
+    }
+    return {output.name: kinds[output.kind](output).cast(OUTPUT_TYPES[output.type]) for output in model.outputs}
 
 
 def feature_columns(model: Model) -> list[str]:
@@ -34,8 +57,14 @@ def feature_columns(model: Model) -> list[str]:
 
 def with_features(bound: DataFrame, model: Model) -> DataFrame:
     """Replace the inputs of a bound frame by the model's features, named as in :func:`feature_columns`."""
-    features = zip(features_sql(model, bound_inputs(model.inputs)), feature_columns(model))
-    return bound.selectExpr(f"* EXCEPT ({INPUTS})", *(f"{value} AS {name}" for value, name in features))
+    arguments, kept = dict(zip(model.input_names, bound_inputs(model.inputs))), f"* EXCEPT ({INPUTS})"
+    if model.steps:
+        # Steps see only the inputs, so no other column, such as a fold or a label, can affect them or be replaced.
+        named = (f"{value} AS {sql.quote(name)}" for name, value in arguments.items())
+        bound = apply_steps(bound.selectExpr(f"struct({kept}) AS _row", *named), model.steps)
+        arguments, kept = {}, "_row.*"
+    features = zip(features_sql(model.features, arguments), feature_columns(model))
+    return bound.selectExpr(kept, *(f"{value} AS {name}" for value, name in features))
 
 
 def with_outputs(featured: DataFrame, model: Model, names: Sequence[str] | None = None) -> DataFrame:
@@ -91,20 +120,21 @@ def register_function(spark: SparkSession, model: Model, name: str, output: str
     """Offer a model as a temporary SQL function of its inputs, in order.
 
     It returns the named output, or a struct of all outputs. Spark inlines it, so queries run without Python. A null
-    argument, or one that doesn't fit its input's type, is missing. A filter on the result makes Spark copy each
-    feature into every branch, which for a tree model adds some seconds of planning; :func:`score` has no such cost.
+    argument is missing, and one that doesn't fit its input's type gives null, as in :func:`score`. The model's steps
+    must be ones that :func:`~scoreloom.models.inlining.self_contained` can write out. A filter on the result makes
+    Spark copy each feature into every branch, which for a tree model adds some seconds of planning.
     """
     if output is not None and output not in model.output_names:
         raise ValueError(f"model {model.model_id!r} has outputs {model.output_names}, not {output!r}")
-    parameters, inputs = [], []
+    model, parameters, inputs, bad = self_contained(model), [], {}, ["false"]
     for index, item in enumerate(model.inputs):
         argument = f"x{index}"
-        if item.type == "Str":
-            parameters.append(f"{argument} STRING")
-            inputs.append(values.present_text(argument))
+        parameters.append(f"{argument} {'DOUBLE' if item.is_number else 'STRING'}")
+        if item.is_number:
+            inputs[item.name] = values.fit_type(argument, item.type, argument)
+            bad += [f"{inputs[item.name]} IS NULL AND {values.finite(argument)} IS NOT NULL"] * (item.type != "Float64")
         else:
-            parameters.append(f"{argument} DOUBLE")
-            inputs.append(values.fit_type(argument, item.type, argument))
+            inputs[item.name] = values.present_text(argument) if item.type == "Str" else argument
     outputs = {label: f"_outputs[{place}]" for place, label in enumerate(model.output_names)}
     result = outputs.get(output) or sql.struct(outputs)
     for variable, value in reversed(link_sql(model).items()):
@@ -112,10 +142,11 @@ def register_function(spark: SparkSession, model: Model, name: str, output: str
     features = feature_columns(model)
     # Spark computes each argument of a SQL function once, so nested functions are the projections of ``predict``.
     margins, link = sql.quote(f"{name}_margins"), sql.quote(f"{name}_link")
+    call = f"{link}({margins}({', '.join(features_sql(model.features, inputs))}))"
     definitions = {
         f"{margins}({', '.join(f'{feature} DOUBLE' for feature in features)})": margins_sql(model, features),
         f"{link}(_margins ARRAY<DOUBLE>)": result,
-        f"{sql.quote(name)}({', '.join(parameters)})": f"{link}({margins}({', '.join(features_sql(model, inputs))}))",
+        f"{sql.quote(name)}({', '.join(parameters)})": f"if({' OR '.join(bad)}, NULL, {call})",
     }
     for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

@@ -35,6 +35,7 @@ def number(text: str) -> str:
 
 def typed(value: str, input_type: str) -> str:
     return f"""CASE {input_type}
+        WHEN 'Bool' THEN CASE WHEN {value} IN (0, 1) THEN {value} END
         WHEN 'Float64' THEN {value}
         WHEN 'Float32' THEN {finite(f"TRY_CAST({value} AS FLOAT)")}
         WHEN 'Int32' THEN CASE WHEN TRY_CAST({value} AS INT) = {value} THEN {value} END
@@ -66,19 +67,20 @@ def readings(table: str, columns: Sequence[str], keep: str = "NULL") -> str:
                        unnest([{", ".join(map(finite, columns))}]) AS value FROM {table})"""
 
 
-def scoring(model_id: str, rows: str, inputs: str) -> str:
+def scoring(model_id: str, rows: str, inputs: str, store: str = "models") -> str:
     """A WITH clause ending in ``scored``, given an expression for the list of each row's input texts.
 
     That is the rows with ``texts``, ``n_bad``, ``bad_fields``, ``margins``, ``outputs`` and ``predicted_class``.
     """
     return f"""WITH RECURSIVE
-    model AS (FROM models WHERE model_id = '{model_id}'),
+    model AS (FROM {store} WHERE model_id = '{model_id}'),
     definitions AS (SELECT unnest(features, max_depth := 2), generate_subscripts(features, 1) AS feature_no FROM model),
     tree_nodes AS (SELECT unnest(nodes, recursive := true) FROM model),
     source AS MATERIALIZED (SELECT *, {inputs} AS texts, row_number() OVER () AS k FROM {rows}),
     parsed AS MATERIALIZED (
         SELECT k, i.*, CASE WHEN NOT {is_missing("texts[place]")} THEN texts[place] END AS txt,
-               {number("texts[place]")} AS raw
+               CASE WHEN input_type = 'Bool' AND lower(trim(txt)) IN ('true', 'yes', 'false', 'no')
+                    THEN (lower(trim(txt)) IN ('true', 'yes'))::DOUBLE ELSE {number("texts[place]")} END AS raw
         FROM source, (SELECT unnest(inputs, recursive := true), generate_subscripts(inputs, 1) AS place FROM model) i),
     cells AS MATERIALIZED (
         SELECT *, {typed("raw", "input_type")} AS num, input_type != 'Str' AND txt IS NOT NULL AND num IS NULL AS bad
@@ -115,7 +117,7 @@ def scoring(model_id: str, rows: str, inputs: str) -> str:
                     WHEN link_kind = 'logistic' THEN [1 - 1 / (1 + exp(-top)), 1 / (1 + exp(-top))]
                     ELSE list_transform(powers, lambda p: p / list_sum(powers)) END AS outputs,
                classes[list_position(outputs, list_max(outputs))] AS predicted_class
-        FROM model, summed JOIN (
+        FROM (SELECT link_kind, classes FROM model), summed JOIN (
             SELECT k, count(*) FILTER (bad) AS n_bad,
                    string_agg(input_name, ',' ORDER BY place) FILTER (bad) AS bad_fields
             FROM cells GROUP BY k) USING (k)),
@@ -133,8 +135,8 @@ def scoring_cycles(model_id: str, rows: str) -> str:
 
 SCORING_ACCOUNTS = scoring("churn_gbm", "churn_accounts", texts(CHURN_INPUTS))
 
-# Continues ``scoring`` with ``shapley``: by k and feature_no, each feature's contribution and then the bias. A leaf is
-# a game among the features on its path, and every coalition of them is enumerated.
+# Continues ``scoring`` with ``shapley``: by k, margin and feature_no, each feature's contribution and then the bias.
+# A leaf is a game among the features on its path, and every coalition of them is enumerated.
 TREE_SHAPLEY = """
     routes AS (
         SELECT tree, 0 AS node, []::STRUCT(parent INT, child INT)[] AS steps FROM tree_nodes WHERE node = 0
@@ -143,37 +145,38 @@ TREE_SHAPLEY = """
         FROM routes JOIN (SELECT tree, node, unnest([low_node, high_node]) AS child
                           FROM tree_nodes WHERE feature IS NOT NULL) USING (tree, node)),
     leaves AS (
-        SELECT tree, node, leaf, steps, cover / sum(cover) OVER (PARTITION BY tree) AS reach
+        SELECT tree, node, margin, leaf, steps, cover / sum(cover) OVER (PARTITION BY tree) AS reach
         FROM routes JOIN tree_nodes USING (tree, node) WHERE feature IS NULL),
     tests AS (
-        SELECT k, s.tree, s.node, s.leaf, feature_no, round(product(c.cover / p.cover), 15) AS share,
+        SELECT k, s.tree, s.node, s.margin, s.leaf, feature_no, round(product(c.cover / p.cover), 15) AS share,
                bool_and(s.child = CASE WHEN value IS NULL THEN p.missing_node
                                        WHEN value <= p.threshold THEN p.low_node ELSE p.high_node END)::INT AS passed
-        FROM (SELECT tree, node, leaf, unnest(steps, recursive := true) FROM leaves) s
+        FROM (SELECT tree, node, margin, leaf, unnest(steps, recursive := true) FROM leaves) s
         JOIN tree_nodes p ON p.tree = s.tree AND p.node = s.parent
         JOIN tree_nodes c ON c.tree = s.tree AND c.node = s.child
         JOIN feature_values v ON v.feature = p.feature
         GROUP BY ALL),
     games AS (
-        SELECT leaf, players, list(k) AS ks
-        FROM (SELECT k, tree, node, leaf, list_sort(list({f: feature_no, passed: passed, share: share})) AS players
-              FROM tests GROUP BY ALL)
-        GROUP BY tree, node, leaf, players),
+        SELECT margin, leaf, players, list(k) AS ks
+        FROM (SELECT k, tree, node, margin, leaf,
+                     list_sort(list({f: feature_no, passed: passed, share: share})) AS players FROM tests GROUP BY ALL)
+        GROUP BY tree, node, margin, leaf, players),
     payouts AS (
-        SELECT ks, players[i].f AS feature_no, leaf * (players[i].passed - players[i].share) * list_sum([
+        SELECT ks, margin, players[i].f AS feature_no, leaf * (players[i].passed - players[i].share) * list_sum([
             factorial(bit_count(s)) * factorial((len(players) - 1 - bit_count(s))::INT) / factorial(len(players)::INT)
             * list_product([if(j = i, 1, if((s >> (j - 1)) & 1 = 1, players[j].passed, players[j].share))
                             FOR j IN range(1, len(players) + 1)])
             FOR s IN range(1 << len(players)) IF (s >> (i - 1)) & 1 = 0]) AS amount
         FROM (SELECT *, generate_subscripts(players, 1) AS i FROM games)),
+    biases AS (
+        SELECT margin, intercepts[margin + 1] + sum(leaf * reach) AS bias FROM leaves, model GROUP BY margin, intercepts),
     shapley AS (
-        SELECT k, feature_no, feature, coalesce(amount, 0) AS contribution
-        FROM feature_values LEFT JOIN (
-            SELECT k, feature_no, sum(amount) AS amount
-            FROM (SELECT unnest(ks) AS k, feature_no, amount FROM payouts) GROUP BY ALL) USING (k, feature_no)
+        SELECT k, margin, feature_no, feature, coalesce(amount, 0) AS contribution
+        FROM feature_values CROSS JOIN biases LEFT JOIN (
+            SELECT k, margin, feature_no, sum(amount) AS amount
+            FROM (SELECT unnest(ks) AS k, * EXCLUDE (ks) FROM payouts) GROUP BY ALL) USING (k, margin, feature_no)
         UNION ALL
-        SELECT k, len(features) + 1, 'bias', intercepts[1] + (SELECT sum(leaf * reach) FROM leaves)
-        FROM source, model)"""
+        SELECT k, margin, len(features) + 1, 'bias', bias FROM source, model, biases)"""
 
 _CALLS = "(SELECT request_id, CASE WHEN json_valid(body) THEN body END AS call FROM score_requests)"
 _CALL_INPUTS = """list_transform(['Int''l Plan', 'Day Charge', 'Eve Charge', 'Night Charge', 'Intl Charge',

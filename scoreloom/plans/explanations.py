@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.explain.reports import report_forecast_errors, report_importance, report_partial_dependence
-from scoreloom.explain.shapley import explain_rows, reason_codes
+from scoreloom.explain.shapley import explain_classes, explain_rows, reason_codes
 from scoreloom.plans.tables import CHURN_INPUTS, RIG_SERIES, Tables
-from scoreloom.runtime.workspace import new_folder
+from scoreloom.runtime.workspace import new_folder, task_count
 from scoreloom.sinks.datasets import DatasetStore
 
 
@@ -25,6 +25,13 @@ def shapley_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explain_rows(tables.spread("churn_accounts"), tables.model("churn_gbm"), ["account_id"], CHURN_INPUTS)
 
 
+def shapley_trees_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each sensor, and the bias, adds to each cycle's margin for each condition under the boosted cooler model."""
+    tables = Tables(spark, sf_dir)
+    cycles = tables.read("sensor_cycles").repartition(task_count(spark), "cycle_id").dropDuplicates(["cycle_id"])
+    return explain_classes(cycles, tables.model("cooler_gbm"), ["cycle_id"])
+
+
 def shapley_reason_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The up to three features that raise each loan's risk most."""
     tables = Tables(spark, sf_dir)
@@ -57,4 +64,4 @@ def interpret_timeseries(spark: SparkSession, sf_dir: str) -> DataFrame:
     key = report_forecast_errors(
         store, tables.model("power_forecast"), tables.read("sensor_cycles"), RIG_SERIES, "week"
     )
-    return store.load(key).withColumnRenamed("period_start", "week_start")
+    return store.load(key).selectExpr("rig_id", "period_start AS week_start", "n", "rmse", "mae")

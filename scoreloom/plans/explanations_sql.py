@@ -1,6 +1,7 @@
 """What the plans in :mod:`scoreloom.plans.explanations` return, as DuckDB SQL."""
 
 from scoreloom.plans import common_sql as common
+from scoreloom.plans.tables import SENSORS
 
 SHAPLEY_LINEAR = f"""{common.scoring_loans("loan_glm")}
     SELECT id, 'contrib_' || feature AS feature, linear_terms.term AS contribution
@@ -10,6 +11,20 @@ SHAPLEY_LINEAR = f"""{common.scoring_loans("loan_glm")}
 SHAPLEY_TREES = f"""{common.SCORING_ACCOUNTS}, {common.TREE_SHAPLEY}
     SELECT account_id, 'contrib_' || feature AS feature, contribution FROM source JOIN shapley USING (k)"""
 
+_EXPLAINING_CYCLES = f"{common.scoring_cycles('cooler_gbm', common.DISTINCT_CYCLES)}, {common.TREE_SHAPLEY}"
+_CONTRIBUTORS = [*(f"{place}_{name}" for place, name in enumerate(SENSORS)), "bias"]
+
+SHAPLEY_TREES_MULTICLASS = f"""{_EXPLAINING_CYCLES}
+    SELECT cycle_id, classes[margin + 1] AS class_name,
+           {", ".join(f"sum(contribution) FILTER (feature = '{name}') AS contrib_{name}" for name in _CONTRIBUTORS)}
+    FROM model, source JOIN shapley USING (k) GROUP BY ALL"""
+
+INTERPRET_MULTICLASS_IMPORTANCE = f"""{_EXPLAINING_CYCLES}
+    SELECT feature, importance, importance / nullif(max(importance) OVER (), 0) AS relative_importance,
+           row_number() OVER (ORDER BY importance DESC, feature_no)::INT AS place
+    FROM (SELECT feature, feature_no, coalesce(sum(abs(contribution)) / count(DISTINCT k), 0) AS importance
+          FROM definitions LEFT JOIN shapley USING (feature, feature_no) GROUP BY ALL)"""
+
 SHAPLEY_REASON_CODES = f"""{common.scoring_loans("loan_glm")}
     SELECT id, row_number() OVER (PARTITION BY id ORDER BY t.term DESC, feature_no)::INT AS place, feature,
            t.term AS contribution, outputs[2] AS bad_loan_1

@@ -177,7 +177,7 @@ def feature_text_tfidf(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_text_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each loan description condensed into an out-of-fold probability of default."""
     loans = _folded(Tables(spark, sf_dir).spread("loans"))
-    step = TextScore.fit(loans, ["id"], "loan_desc", defaulted(), "text_score")
+    step = TextScore.fit(loans, "loan_desc", defaulted(), "text_score")
     save_steps(spark, [step], new_folder(spark, "text-steps"))
     return step.apply(loans).select("id", "fold", "text_score")
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions import sql
 from scoreloom.jobs.audit import audit_inputs
 from scoreloom.jobs.keyed_lines import merge_revisions, score_lines
 from scoreloom.jobs.predictions import append_predictions, pair_with_predictions, write_ordered_predictions
@@ -17,6 +18,7 @@ from scoreloom.operators.plugins import BatchPlugin, RowPlugin, parse_labels
 from scoreloom.operators.scoring import MARGINS, class_probabilities, predict, predicted_class, register_function, score
 from scoreloom.plans.tables import CHURN_INPUTS, LOAN_INPUTS, Tables, class_columns
 from scoreloom.runtime.workspace import new_folder
+from scoreloom.sinks.folders import PARQUET
 from scoreloom.sinks.tables import VersionedTable
 
 RISK_BY_STATE = f"""
@@ -54,6 +56,16 @@ def score_large_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("id", F.col(MARGINS)[0].alias("margin"), *class_columns(model, "bad_loan"))
 
 
+def score_typed_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each account's churn class, flag, probabilities and risk points, written and read back in their own types."""
+    tables, folder = Tables(spark, sf_dir), new_folder(spark, "typed-outputs")
+    model = tables.model("churn_typed", "typed_models")
+    scored = score(tables.spread("churn_accounts"), model, CHURN_INPUTS)
+    PARQUET.write(scored.select("account_id", *(sql.column(output.name) for output in model.outputs)), folder)
+    names = ["account_id", "predicted_class", "class_no", "leaving", "p_false", "p_true", "risk_points"]
+    return PARQUET.read(spark, folder).toDF(*names)
+
+
 def score_plugin_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each account's churn probabilities from a row-at-a-time plug-in, named by a configured label list."""
     tables = Tables(spark, sf_dir)

@@ -1,7 +1,7 @@
 """What the plans in :mod:`scoreloom.plans.scoring` return, as DuckDB SQL."""
 
 from scoreloom.plans import common_sql as common
-from scoreloom.plans.tables import CREDIT_COLUMNS
+from scoreloom.plans.tables import CHURN_INPUTS, CREDIT_COLUMNS
 
 SCORE_CLASS_LABEL = f"""{common.scoring_cycles("cooler_glm", "sensor_cycles")}
     SELECT cycle_id, {common.COOLER_OUTPUTS}, predicted_class, list_max(outputs) AS probability FROM scored"""
@@ -83,3 +83,9 @@ REQUESTS_REPLY = f"""{common.ANSWERING_REQUESTS}, {common.TREE_SHAPLEY},
         FROM answers, definitions)
     SELECT request_id, coalesce(place - 1, 0)::INT AS pos, rpc_id, status, result_number, result_name
     FROM answers LEFT JOIN (SELECT *, 'ok' AS status FROM elements) USING (k, method, explained, status)"""
+
+SCORE_TYPED_OUTPUTS = f"""{common.scoring("churn_typed", "churn_accounts", common.texts(CHURN_INPUTS), "typed_models")}
+    SELECT account_id, predicted_class, (predicted_class = 'True.')::INT AS class_no,
+           predicted_class = 'True.' AS leaving, scored.outputs[1]::FLOAT AS p_false, scored.outputs[2] AS p_true,
+           if(n_bad = 0, floor(margins[1] * model.outputs[6].factor)::BIGINT, NULL) AS risk_points
+    FROM scored, model"""

@@ -97,6 +97,7 @@ SCHEMAS = {
     "sensor_feed": "msg_id BIGINT, rig_id BIGINT, sent_at TIMESTAMP_NTZ, raw_line STRING",
     "sensor_files": """file_id BIGINT, rig_id BIGINT, file_name STRING, layout STRING,
         modified_at TIMESTAMP_NTZ, body STRING""",
+    "sensor_record_files": "file_id BIGINT, file_name STRING, file_format STRING, body BINARY",
     "credit_files": "file_id BIGINT, file_name STRING, body BINARY",
     "churn_accounts": f"""account_id BIGINT, intl_plan STRING, {", ".join(f"{name} DOUBLE" for name in CHARGES)},
         custserv_calls INT, signup_date DATE, churn STRING""",
@@ -127,8 +128,8 @@ class Tables:
         """The sensor cycles with each redelivered one once."""
         return self.read("sensor_cycles").dropDuplicates(["cycle_id"])
 
-    def model(self, model_id: str) -> Model:
-        return load_model(self.spark, self.path("models"), model_id)
+    def model(self, model_id: str, store: str = "models") -> Model:
+        return load_model(self.spark, self.path(store), model_id)
 
 
 def class_columns(model: Model, prefix: str = "p") -> list[Column]:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.explain.reports import importances
+from scoreloom.explain.reports import importances, interpret_forecast
+from scoreloom.features import DatePart, TargetEncoding, WeightOfEvidence
 from scoreloom.functions import sql
-from scoreloom.models.model import Model
+from scoreloom.models.model import Input, Model
 from scoreloom.models.store import load_model, save_model
 from scoreloom.operators.binding import inputs_of
 from scoreloom.operators.scoring import predicted_class, score
@@ -22,14 +23,19 @@ from scoreloom.plans.tables import (
     class_columns,
 )
 from scoreloom.runtime.workspace import new_folder
+from scoreloom.sinks.datasets import DatasetStore
+from scoreloom.sinks.folders import NumberedFolders
+from scoreloom.streaming.rows import score_stream
 from scoreloom.training.boosting import BoostedTrees
-from scoreloom.training.experiment import run_experiment, run_forecast_experiment
+from scoreloom.training.experiment import Experiment, run_experiment, run_forecast_experiment
 from scoreloom.training.feature_search import FeatureSearch
 from scoreloom.training.linear import Linear
-from scoreloom.training.preparation import Problem, training_matrix
+from scoreloom.training.preparation import LABEL, Design, Problem, StandardFeatures, training_matrix
 from scoreloom.training.rulefit import RuleFit, describe_rules
 from scoreloom.training.selection import Dials
 
+_OLDER_LOAN = "coalesce(issue_d < DATE '2023-01-01', false)"
+
 
 def _exported(spark: SparkSession, model: Model) -> Model:
     """The model as a scoring job gets it: saved to a store and loaded again."""
@@ -41,7 +47,7 @@ def _fit_on_all_and_score(learner: Linear, rows: DataFrame, problem: Problem) ->
     """The outputs are null if there are no labelled rows, or none of some class, since no best fit exists then."""
     matrix, unlabelled = training_matrix(rows, problem), rows.drop(problem.target)
     if not matrix.is_learnable:
-        model = problem.model(matrix.features)
+        model = matrix.model()
         return model, unlabelled.withColumns({name: F.lit(None).cast("double") for name in model.output_names})
     model = learner.fit(matrix)
     save_model(rows.sparkSession, new_folder(rows.sparkSession, "models"), model)
@@ -136,7 +142,7 @@ def experiment_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experiment_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The interest rates of recent and undated loans, as the best model of the loans before 2023 predicts them."""
-    loans, is_older = Tables(spark, sf_dir).read("loans"), F.expr("coalesce(issue_d < DATE '2023-01-01', false)")
+    loans, is_older = Tables(spark, sf_dir).read("loans"), F.expr(_OLDER_LOAN)
     experiment = run_experiment(
         loans.where(is_older),
         "int_rate",
@@ -151,21 +157,70 @@ def experiment_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(experiment.predictions).selectExpr("id", "int_rate AS prediction")
 
 
-def experiment_timeseries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cooling power of each cycle of the latest two weeks, and its forecast from the rig's earlier cycles."""
-    experiment = run_forecast_experiment(
-        Tables(spark, sf_dir).read("sensor_cycles"),
-        "cool_pwr_pct",
-        ["rig_id"],
-        "cycle_id",
+def experiment_mixed_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The default risk of recent and undated loans, learned from numbers, categories, dates and free text."""
+    loans, is_older = Tables(spark, sf_dir).read("loans"), F.expr(_OLDER_LOAN)
+    experiment = run_experiment(
+        loans.where(is_older),
+        "bad_loan",
+        ["id"],
         new_folder(spark, "experiment"),
-        test_days=14,
+        classification=True,
+        scorer="AUC",
         dials=Dials(accuracy=1, time=2, interpretability=6),
+        columns=[*LOAN_INPUTS, "issue_d", "emp_title", "loan_desc"],
+        classes=LOAN_CLASSES,
+        test=loans.where(~is_older),
+        engineer=StandardFeatures(free_texts=["loan_desc"], evidence=True, date_parts=["year", "month"]),
+    )
+    scored = score(loans.where(~is_older), load_model(spark, experiment.store, experiment.model_key))
+    return scored.select("id", "bad_loan", sql.column("bad_loan.1").alias("bad_loan_1"))
+
+
+def _title_state_and_month(examples: DataFrame, problem: Problem) -> Design:
+    steps = [
+        TargetEncoding.fit(examples, ["emp_title"], F.col(LABEL), "CVTE:emp_title"),
+        WeightOfEvidence.fit(examples, ["addr_state"], F.col(LABEL), "WoE:addr_state"),
+        DatePart("issue_d", "month", "Date:issue_d:month"),
+    ]
+    return Design.of(problem, steps)
+
+
+def model_with_steps_deploy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stream of raw loans, scored by a reloaded model that carries its encodings of job titles and states."""
+    tables, output = Tables(spark, sf_dir), new_folder(spark, "loan-stream")
+    inputs = [Input("int_rate", "Float64"), Input("emp_title", "RawStr"), Input("addr_state", "RawStr")]
+    problem = Problem("bad_loan", ["id"], [*inputs, Input("issue_d", "Time")], LOAN_CLASSES, fold="pmod(id, 5)")
+    fitted = Linear(l2=0.005).fit(training_matrix(tables.read("loans"), problem, _title_state_and_month))
+    score_stream(tables.stream("loans").drop("bad_loan"), _exported(spark, fitted), ["id"], output).awaitTermination()
+    scores = NumberedFolders(spark, f"{output}/scores").read()
+    return scores.selectExpr(
+        "id",
+        "features.`1_CVTE:emp_title` AS title_encoded",
+        "features.`2_WoE:addr_state` AS state_woe",
+        "`bad_loan.1` AS bad_loan_1",
     )
-    forecasts = spark.read.parquet(experiment.predictions)
+
+
+def _power_forecast(cycles: DataFrame) -> Experiment:
+    output, dials = new_folder(cycles.sparkSession, "experiment"), Dials(accuracy=1, time=2, interpretability=6)
+    return run_forecast_experiment(cycles, "cool_pwr_pct", ["rig_id"], "cycle_id", output, test_days=14, dials=dials)
+
+
+def experiment_timeseries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cooling power of each cycle of the latest two weeks, and its forecast from the rig's earlier cycles."""
+    forecasts = spark.read.parquet(_power_forecast(Tables(spark, sf_dir).read("sensor_cycles")).predictions)
     return forecasts.selectExpr("cycle_id", "rig_id", "actual", "cool_pwr_pct AS prediction")
 
 
+def timeseries_train_interpret(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The errors per rig and week of a freshly trained cooling power forecast, reloaded and fed the raw cycles."""
+    cycles, reports = Tables(spark, sf_dir).read("sensor_cycles"), DatasetStore(spark, new_folder(spark, "reports"))
+    experiment = _power_forecast(cycles)
+    key = interpret_forecast(reports, experiment.store, experiment.model_key, cycles, test_days=14)
+    return reports.load(key).withColumnRenamed("period_start", "week_start")
+
+
 def experiment_feature_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The at most five features of loan default that a search keeps, by importance, with the best model on them."""
     loans, dials = Tables(spark, sf_dir).read("loans"), Dials(accuracy=1, time=2, interpretability=6)

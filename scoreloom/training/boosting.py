@@ -18,29 +18,34 @@ from scoreloom.training.preparation import LABEL, Matrix
 # The part of a saved MLlib ensemble that describes its nodes.
 _SAVED_NODES = """treeID INT, nodeData STRUCT<id: INT, prediction: DOUBLE, rawCount: BIGINT, leftChild: INT,
     rightChild: INT, split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>"""
+_MIN_ROWS_TO_HOLD_BACK = 200
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """With ``balanced``, a class and the rest carry equal total weight, and probabilities aren't corrected back.
 
-    More than two classes are boosted one against the rest, side by side.
+    More than two classes are boosted one against the rest, side by side. A share ``held_back`` of the rows judges each
+    new tree, and boosting ends at the first that lowers their loss by less than the share ``min_gain`` times the
+    learning rate. ``trees`` only limits a fit that never gets there.
     """
 
     family: ClassVar[str] = "boosted_trees"
 
-    trees: int = 10
+    trees: int = 1000
     depth: int = 3
     learning_rate: float = 0.4
     min_leaf_rows: int = 20
     balanced: bool = False
+    held_back: float = 0.2
+    min_gain: float = 0.005
     seed: int = 1
 
     def fit(self, matrix: Matrix) -> Model:
         classes = len(matrix.problem.classes)
         margins = range(classes if classes > 2 else 1) if matrix.size else ()
         fitted = concurrently(matrix.rows.sparkSession, [partial(self._fit_margin, matrix, index) for index in margins])
-        return matrix.problem.model(matrix.features, nodes=[node for nodes in fitted for node in nodes])
+        return matrix.model(nodes=[node for nodes in fitted for node in nodes])
 
     def _fit_margin(self, matrix: Matrix, margin: int) -> list[Node]:
         imputed = (
@@ -48,7 +53,14 @@ class BoostedTrees:
             for name, feature in zip(matrix.rows.columns[1:], matrix.features)
         )
         rows = matrix.rows.select(LABEL, array_to_vector(F.expr(sql.array(imputed))).alias("features"))
+        if matrix.size >= _MIN_ROWS_TO_HOLD_BACK:
+            rows = rows.withColumn("judges", F.rand(self.seed) < self.held_back)
+        else:
+            rows = rows.withColumn("judges", F.explode(F.lit([False, True])))
         settings = {
+            "labelCol": LABEL,
+            "validationIndicatorCol": "judges",
+            "validationTol": self.min_gain * self.learning_rate,
             "maxIter": self.trees,
             "maxDepth": self.depth,
             "minInstancesPerNode": self.min_leaf_rows,

@@ -1,26 +1,23 @@
 """Experiments: choose the best of several candidate models, refit it, save it and write its predictions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from scoreloom.features.calendar import with_date_parts
-from scoreloom.features.lags import lag_ewma
+from scoreloom.features import History
 from scoreloom.functions import sql, values
 from scoreloom.jobs.predictions import write_ordered_predictions
-from scoreloom.metrics.scorers import scorer_named
-from scoreloom.models.model import Model
+from scoreloom.metrics.scorers import Scorer, scorer_named
+from scoreloom.models.model import Input, Model
 from scoreloom.models.store import save_model
-from scoreloom.operators.binding import inputs_of
+from scoreloom.operators.binding import TIME_TYPES, inputs_of
 from scoreloom.operators.scoring import score
-from scoreloom.operators.series import Series
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize, small_frame
 from scoreloom.sinks.folders import PARQUET
-from scoreloom.training.preparation import Engineer, Problem, basic_features, training_matrix
+from scoreloom.training.preparation import Engineer, Problem, StandardFeatures, training_matrix
 from scoreloom.training.selection import Dials, Learner, Split, Standing, rank_learners
 
 MAX_TARGET_LENGTH = 255
@@ -62,10 +59,10 @@ def run_experiment(
     test: DataFrame | None = None,
     splits: Sequence[Split] = (),
     learners: Sequence[Learner] = (),
-    engineer: Engineer = basic_features,
+    engineer: Engineer = StandardFeatures(),
     keyless: bool = False,
 ) -> Experiment:
-    """Learn ``target`` from ``columns``, by default from all texts and numbers but the ``keys`` that identify a row.
+    """Learn ``target`` from ``columns``, by default from all usable ones but the ``keys`` that identify a row.
 
     The ``learners``, by default the dials' candidates, are ranked by the named scorer: on ``splits`` if given, else on
     ``valid``, else by cross-validation. The test set never affects the model. ``classes`` default to the target's
@@ -85,13 +82,7 @@ def run_experiment(
         labelled = materialize(labelled.select(*needed).repartition(*map(sql.column, keys)))
         splits = dials.splits(labelled, keys) if valid is None else [Split(labelled, valid)]
 
-    stages = [
-        lambda: rank_learners(learners or dials.candidates(), splits, problem, measure, engineer),
-        lambda: training_matrix(labelled, problem, engineer),
-    ]
-    standings, matrix = concurrently(spark, stages)
-    model = standings[0].learner.fit(matrix)
-
+    standings, model, size = _best_model(learners or dials.candidates(), labelled, splits, problem, measure, engineer)
     store, predictions = f"{output}/models", f"{output}/predictions/{model.model_id}"
     subjects = next(rows for rows in (valid, test, train) if rows is not None).drop(target)
 
@@ -102,7 +93,24 @@ def run_experiment(
             PARQUET.write(score(subjects, model).select(*map(sql.column, [*keys, *model.output_names])), predictions)
 
     key, _ = concurrently(spark, [lambda: save_model(spark, store, model), write_predictions])
-    return Experiment(key, model, standings, matrix.size, store, predictions)
+    return Experiment(key, model, standings, size, store, predictions)
+
+
+def _best_model(
+    learners: Sequence[Learner],
+    train: DataFrame,
+    splits: Sequence[Split],
+    problem: Problem,
+    scorer: Scorer,
+    engineer: Engineer,
+) -> tuple[list[Standing], Model, int]:
+    """The ranked learners, the best one's model of all training rows, and the number of those."""
+    stages = [
+        lambda: rank_learners(learners, splits, problem, scorer, engineer),
+        lambda: training_matrix(train, problem, engineer),
+    ]
+    standings, matrix = concurrently(train.sparkSession, stages)
+    return standings, standings[0].learner.fit(matrix), matrix.size
 
 
 def run_forecast_experiment(
@@ -121,34 +129,34 @@ def run_forecast_experiment(
 
     The first date or timestamp column is the time. The last ``test_days`` are the test set, and candidates are ranked
     on the equally long period before it. The written predictions come with the keys and the ``actual`` value.
+
+    The saved model carries its series step, so it takes the raw rows: the keys, the time and the target's readings.
     """
     _check_target(rows, target)
-    times = [
-        field.name for field in rows.schema if isinstance(field.dataType, (DateType, TimestampType, TimestampNTZType))
-    ]
-    if not times:
+    time = next((field.name for field in rows.schema if isinstance(field.dataType, TIME_TYPES)), None)
+    if not time:
         raise ValueError("a time-series experiment needs a date or timestamp column")
-    time = sql.column(times[0])
-    history = with_date_parts(lag_ewma(rows, Series(series_keys, [times[0], row_key]), target), times[0])
-    features = ["lag_1", "lag_2", "lag_3", "ewma", f"{times[0]}_hour", f"{times[0]}_weekday"]
-    latest, period = rows.select(F.max(time)).scalar(), F.expr(f"INTERVAL {test_days:d} DAYS")
-    periods_ago = F.when(time > latest - period, 0).when(time > latest - period - period, 1).otherwise(2)
-    keys = [row_key, *series_keys, "actual"]
-    named = {target: F.col("reading"), "actual": F.col("reading"), "_period": periods_ago}
-    table = materialize(history.withColumns(named).select(*map(sql.column, [*keys, target, *features, "_period"])))
-    return run_experiment(
+    history, keys, when = History(list(series_keys), [time, row_key], target), [row_key, *series_keys], sql.column(time)
+    latest, period = rows.select(F.max(when)).scalar(), F.expr(f"INTERVAL {test_days:d} DAYS")
+    periods_ago = F.when(when > latest - period, 0).when(when > latest - period - period, 1).otherwise(2)
+    lagged = history.apply(rows.select(*map(sql.column, [*keys, time, target]))).withColumn("_period", periods_ago)
+    columns = ["lag_1", "lag_2", "lag_3", "ewma", time]
+    table = materialize(lagged.select(*map(sql.column, [*keys, target, *columns, "_period"])))
+
+    standings, fitted, size = _best_model(
+        learners or dials.candidates(),
         table.where("_period > 0"),
-        target,
-        keys,
-        output,
-        classification=False,
-        scorer=scorer,
-        dials=dials,
-        learners=learners,
-        columns=features,
-        test=table.where("_period = 0"),
-        splits=[Split(table.where("_period = 2"), table.where("_period = 1"))],
+        [Split(table.where("_period = 2"), table.where("_period = 1"))],
+        Problem(target, keys, inputs_of(table, columns)),
+        scorer_named(scorer, ()),
+        StandardFeatures(date_parts=("hour", "weekday")),
     )
+    raw_inputs = [*(Input(name, "RawStr") for name in series_keys), *inputs_of(rows, [time, row_key, target])]
+    model = replace(fitted, inputs=raw_inputs, steps=[history, *fitted.steps])
+    store, predictions = f"{output}/models", f"{output}/predictions/{model.model_id}"
+    test = table.where("_period = 0").withColumn("actual", F.expr(values.reading(target))).drop(target)
+    PARQUET.write(score(test, fitted).select(*map(sql.column, [*keys, "actual", target])), predictions)
+    return Experiment(save_model(rows.sparkSession, store, model), model, standings, size, store, predictions)
 
 
 def _check_target(rows: DataFrame, target: str) -> None:

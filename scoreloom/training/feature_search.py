@@ -2,101 +2,61 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoreloom.features.levels import frequent_levels
-from scoreloom.functions import sql, values
+from scoreloom.features import EncodedBins, TargetEncoding
 from scoreloom.models.model import Feature
 from scoreloom.operators.batches import sum_over_batches
-from scoreloom.operators.splitting import random_fold
-from scoreloom.operators.stacking import stack_readings
 from scoreloom.runtime.threads import concurrently
-from scoreloom.training.preparation import (
-    Problem,
-    feature_rows,
-    numbered,
-    smoothed_mean,
-    target_lookups,
-    target_priors,
-)
+from scoreloom.training.preparation import Design, Problem, StandardFeatures
 from scoreloom.training.selection import Dials
 
-_BINS = 10
 # How each kind of interaction is spelt in a feature's name.
 _INTERACTION_NAMES = {"total": "Add", "difference": "Sub", "product": "Mul", "ratio": "Div"}
 _MAX_INTERPRETABILITY_FOR_INTERACTIONS = 7
 _REDUNDANT = 1e-6
-_SEED = 2
 
 
 @dataclass(frozen=True)
 class FeatureSearch:
-    """Forward selection among originals, target and frequency encodings, encoded bins and interactions.
+    """Forward selection among the ``standard`` features, frequency encodings, encoded bins and interactions.
 
-    Encodings are fitted on one half of the rows and judged on the other, so that one can't win by memorising labels.
-    The time dial sets how many inputs are tried in interactions, and a high interpretability dial rules them out.
+    Encodings are judged out of fold, so that one can't win by memorising labels. The time dial sets how many inputs are
+    tried in interactions, and a high interpretability dial rules them out. Only the steps still needed are kept.
     """
 
     dials: Dials
     max_features: int = 5
-
-    def __call__(self, labelled: DataFrame, problem: Problem) -> list[Feature]:
-        half = random_fold(problem.keys, 2, _SEED)
-        judging = labelled.where(half == 1)
-        pool = _single_input_features(labelled.where(half == 0), problem)
-        ranked = _forward_selection(judging, problem, pool)
+    standard: StandardFeatures = StandardFeatures()
+
+    def __call__(self, examples: DataFrame, problem: Problem) -> Design:
+        numbers = [item.name for item in problem.inputs if item.is_number]
+        binnings = [
+            partial(EncodedBins.fit_each, examples, {name: f"NumToCatTE:{name}{suffix}" for name in numbers}, target)
+            for suffix, target in problem.encoding_targets().items()
+        ]
+        standard, *binned = concurrently(examples.sparkSession, [lambda: self.standard(examples, problem), *binnings])
+        binned = [step for steps in binned for step in steps]
+        encoded = {step.columns[0]: step for step in standard.steps if isinstance(step, TargetEncoding)}
+        frequencies = [step.as_frequency(f"Frequent:{name}") for name, step in encoded.items()]
+        pool = Design.of(problem, [*standard.steps, *frequencies, *binned])
+
+        ranked = _forward_selection(examples, problem, pool)
         if self.dials.interpretability <= _MAX_INTERPRETABILITY_FOR_INTERACTIONS:
-            numeric = dict.fromkeys(feature.args[0] for feature in ranked if feature.kind != "lookup")
-            pairs = list(_interactions(list(numeric)[: 2 + self.dials.time]))
-            ranked = _forward_selection(judging, problem, ranked[: 2 * self.max_features] + pairs)
-        return numbered(ranked[: self.max_features])
-
-
-def _single_input_features(rows: DataFrame, problem: Problem) -> list[Feature]:
-    texts = [item.name for item in problem.inputs if item.type == "Str"]
-    numbers = [item.name for item in problem.inputs if item.type != "Str"]
-    priors = target_priors(rows, problem)
-    fits = [
-        lambda: frequent_levels(rows, texts, list(problem.encoding_targets().values())),
-        lambda: list(_encoded_bins(rows, problem, numbers, priors)) if numbers else [],
-    ]
-    levels, binned = concurrently(rows.sparkSession, fits)
-    features = [Feature(name, "plain", [name]) for name in numbers] + binned
-    for name, own in levels.items():
-        counts = [float(level.rows) for level in own]
-        features += target_lookups(problem, name, own, priors)
-        features.append(Feature(f"Frequent:{name}", "lookup", [name], [level.text for level in own], (), counts, 0.0))
-    return features
-
-
-def _encoded_bins(
-    rows: DataFrame, problem: Problem, numbers: Sequence[str], priors: Sequence[float]
-) -> Iterator[Feature]:
-    """Each number's deciles, encoded by the smoothed mean of each encoding target."""
-    deciles = F.percentile_approx("value", [place / _BINS for place in range(1, _BINS)], 1000)
-    found = dict(stack_readings(rows, numbers).groupBy("column_name").agg(F.array_distinct(deciles)).collect())
-    cuts = [found.get(name) or [] for name in numbers]
-    indexes = [
-        f"nvl2({values.reading(name)}, "
-        f"{sql.pick_interval(sql.quote(name), [*map(sql.double, own)], [*map(str, range(len(own) + 1))])}, NULL)"
-        for name, own in zip(numbers, cuts)
-    ]
-    targets = problem.encoding_targets()
-    binned = rows.select(F.array(*targets.values()).alias("targets"), F.posexplode(F.expr(sql.array(indexes))))
-    totals = (F.sum(F.col("targets")[place]) for place in range(len(targets)))
-    sums = {
-        (column, index): rest
-        for column, index, *rest in binned.groupBy("pos", "col").agg(F.count("*"), *totals).collect()
-    }
-    for column, name in enumerate(numbers):
-        by_bin = [sums.get((column, index), [0] * (1 + len(targets))) for index in range(len(cuts[column]) + 1)]
-        for place, (suffix, prior) in enumerate(zip(targets, priors)):
-            codes = [smoothed_mean(own[place], count, prior) for count, *own in by_bin]
-            yield Feature(f"NumToCatTE:{name}{suffix}", "bins", [name], (), cuts[column], codes, prior)
+            source = {name: name for name in numbers} | {step.output: step.column for step in binned}
+            useful = dict.fromkeys(source[feature.name] for feature in ranked if feature.name in source)
+            pairs = list(_interactions(list(useful)[: 2 + self.dials.time]))
+            ranked = _forward_selection(examples, problem, _narrowed(pool, ranked[: 2 * self.max_features] + pairs))
+        return _narrowed(pool, ranked[: self.max_features])
+
+
+def _narrowed(pool: Design, features: Sequence[Feature]) -> Design:
+    needed = {name for feature in features for name in feature.args}
+    return Design([step for step in pool.steps if step.output in needed], features)
 
 
 def _interactions(columns: Sequence[str]) -> Iterator[Feature]:
@@ -105,12 +65,12 @@ def _interactions(columns: Sequence[str]) -> Iterator[Feature]:
             yield Feature(f"Interaction{label}:{first}:{second}", kind, [first, second])
 
 
-def _forward_selection(rows: DataFrame, problem: Problem, pool: Sequence[Feature]) -> list[Feature]:
+def _forward_selection(examples: DataFrame, problem: Problem, design: Design) -> list[Feature]:
     """The features in the order in which each explains most of what those before it leave of the target.
 
     One pass gives the covariances of all candidates and the target, and the selection needs nothing else.
     """
-    covariance = _covariances(feature_rows(rows, problem, pool), len(problem.classes))
+    pool, covariance = design.features, _covariances(design.rows(examples), len(problem.classes))
     size, chosen = len(pool), []
     own_variance = np.diag(covariance)[:size].copy()
     while (open_to_choice := np.diag(covariance)[:size] > _REDUNDANT * np.abs(own_variance)).any():

@@ -37,7 +37,7 @@ class Linear:
 
     def fit(self, matrix: Matrix) -> Model:
         if not matrix.size:
-            return matrix.problem.model(matrix.features)
+            return matrix.model()
         means = np.array([item.mean for item in matrix.moments])
         scales = np.array([item.inverse_stddev for item in matrix.moments])
         solve = self._log_loss_optimum if matrix.problem.classes else self._least_squares
@@ -47,7 +47,7 @@ class Linear:
             for margin, own in enumerate(slopes.tolist())
             for feature, slope, mean in zip(matrix.features, own, means.tolist())
         ]
-        return matrix.problem.model(matrix.features, intercepts.tolist(), weights)
+        return matrix.model(intercepts.tolist(), weights)
 
     def _least_squares(self, matrix: Matrix, means: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One pass. Among equally good fits, this is the one with the smallest weights in the inputs' own units."""

@@ -1,33 +1,46 @@
-"""From raw labelled rows to the numeric matrix that learners fit."""
+"""From raw labelled rows to the numeric matrix that learners fit.
+
+Rows are dealt into folds by their keys. Steps that learn from the target encode each row from the other folds, so the
+matrix never shows a learner a row's own label. The finished model carries those steps and uses their fit on all folds.
+"""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.features.levels import Level, frequent_levels
+from scoreloom.features import DatePart, Step, TargetEncoding, TextScore, apply_steps
+from scoreloom.features.folds import DEFAULT_FOLDS, FOLD
 from scoreloom.functions import sql, values
-from scoreloom.models.model import Feature, Input, Model, Node, Weight
-from scoreloom.operators.binding import bind
+from scoreloom.models.expressions import features_sql
+from scoreloom.models.model import TEXT_TYPES, Feature, Input, Model, Node, Weight
+from scoreloom.operators.binding import bind, bound_inputs
 from scoreloom.operators.moments import Moments, column_moments
-from scoreloom.operators.scoring import class_index, feature_columns, with_features
+from scoreloom.operators.scoring import class_index
+from scoreloom.operators.splitting import random_fold
 from scoreloom.runtime.threads import concurrently
-from scoreloom.runtime.workspace import materialize
+from scoreloom.runtime.workspace import materialize, staging
 
-LABEL = "label"
-SMOOTHING = 20.0
+LABEL = "_label"
+_FOLD_SEED = 3
 
 
 @dataclass(frozen=True)
 class Problem:
-    """What to learn from what. ``keys`` identify a row, and without ``classes`` the target is a number."""
+    """What to learn from what. ``keys`` identify a row, and without ``classes`` the target is a number.
+
+    ``fold`` is a SQL expression from 0 to 4, by default a hash of the keys.
+    """
 
     target: str
     keys: Sequence[str]
     inputs: Sequence[Input]
     classes: Sequence[str] = ()
+    fold: str | None = None
 
     def label(self) -> Column:
         """The target as a class index or a number; null for a row that isn't labelled."""
@@ -38,80 +51,87 @@ class Problem:
     def labelled(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.label().isNotNull())
 
+    def examples(self, rows: DataFrame) -> DataFrame:
+        """The labelled rows as their typed inputs, ``fold`` and ``_label``. A bad field counts as missing.
+
+        Rows are dealt out and sorted by key. That balances the many passes to come, and makes a fit independent of the
+        order in which the table is stored.
+        """
+        if any(item.name.lower() == FOLD for item in self.inputs):
+            raise ValueError(f"the name {FOLD!r} is reserved for the folds; rename that input")
+        keys = [*map(sql.column, self.keys)]
+        bound = bind(self.labelled(rows).repartition(*keys).sortWithinPartitions(*keys), self.inputs)
+        typed = (F.expr(value).alias(item.name) for item, value in zip(self.inputs, bound_inputs(self.inputs)))
+        fold = F.expr(self.fold) if self.fold else random_fold(self.keys, DEFAULT_FOLDS, _FOLD_SEED)
+        return bound.select(*typed, fold.cast("int").alias(FOLD), self.label().alias(LABEL))
+
     def encoding_targets(self) -> dict[str, Column]:
-        """What a target encoding averages, one per margin, by the suffix of the feature's name."""
+        """What a target encoding of the examples averages, one per margin, by the suffix of the feature's name."""
         if len(self.classes) > 2:
-            return {f".{name}": (self.label() == index).cast("double") for index, name in enumerate(self.classes)}
-        return {"": self.label()}
+            return {f".{name}": (F.col(LABEL) == index).cast("double") for index, name in enumerate(self.classes)}
+        return {"": F.col(LABEL)}
 
-    def model(
-        self,
-        features: Sequence[Feature],
-        intercepts: Sequence[float] | None = None,
-        weights: Sequence[Weight] = (),
-        nodes: Sequence[Node] = (),
-    ) -> Model:
-        """A model for this problem, under a new key."""
-        link = {0: "identity", 2: "logistic"}.get(len(self.classes), "softmax")
-        intercepts = intercepts or [0.0] * (len(self.classes) if link == "softmax" else 1)
-        key = f"model-{uuid.uuid4().hex}"
-        return Model(key, self.target, link, self.classes, self.inputs, features, intercepts, weights, nodes)
 
+class Design(NamedTuple):
+    """Fitted steps, and the features that are made from the inputs and from the columns that those steps add."""
 
-Engineer = Callable[[DataFrame, Problem], Sequence[Feature]]
+    steps: Sequence[Step]
+    features: Sequence[Feature]
 
+    @classmethod
+    def of(cls, problem: Problem, steps: Sequence[Step]) -> "Design":
+        """Every numeric input and the ``output`` of every step as a feature."""
+        columns = [item.name for item in problem.inputs if item.is_number] + [step.output for step in steps]
+        return cls(steps, [Feature(name, "plain", [name]) for name in columns])
 
-def smoothed_mean(total: float, rows: int, prior: float) -> float:
-    return (total + SMOOTHING * prior) / (rows + SMOOTHING)
+    def rows(self, examples: DataFrame) -> DataFrame:
+        """``_label`` and then one column per feature, null where missing."""
+        named = (f"{value} AS _feature_{place}" for place, value in enumerate(features_sql(self.features, {})))
+        return apply_steps(examples, self.steps).selectExpr(LABEL, *named)
 
 
-def target_priors(rows: DataFrame, problem: Problem) -> list[float]:
-    return list(rows.agg(*(F.zeroifnull(F.avg(target)) for target in problem.encoding_targets().values())).collect()[0])
+# Fits a design on the stored examples of a problem.
+Engineer = Callable[[DataFrame, Problem], Design]
 
 
-def target_lookups(problem: Problem, name: str, levels: Sequence[Level], priors: Sequence[float]) -> Iterator[Feature]:
-    """A text input as the smoothed mean of each encoding target."""
-    for place, (suffix, prior) in enumerate(zip(problem.encoding_targets(), priors)):
-        codes = [smoothed_mean(level.totals[place], level.rows, prior) for level in levels]
-        yield Feature(f"CVTE:{name}{suffix}", "lookup", [name], [level.text for level in levels], (), codes, prior)
+@dataclass(frozen=True)
+class StandardFeatures:
+    """Numbers as they are, times as their calendar parts, and texts target-encoded, with every level that they have.
 
+    The inputs named in ``free_texts`` become the score of a linear model on their tokens instead. With ``evidence``,
+    the categories of a classification get their weight of evidence as well.
+    """
 
-def numbered(features: Sequence[Feature]) -> list[Feature]:
-    """The features with their place in front of their names."""
-    return [feature._replace(name=f"{place}_{feature.name}") for place, feature in enumerate(features)]
+    free_texts: Sequence[str] = ()
+    evidence: bool = False
+    date_parts: Sequence[str] = ("year", "month", "weekday", "hour")
 
+    def __call__(self, examples: DataFrame, problem: Problem) -> Design:
+        categories = [name for name, kind in problem.inputs if kind in TEXT_TYPES and name not in self.free_texts]
 
-def basic_features(labelled: DataFrame, problem: Problem) -> list[Feature]:
-    """Numbers as they are and texts target-encoded."""
-    texts = [item.name for item in problem.inputs if item.type == "Str"]
-    fits = [
-        lambda: frequent_levels(labelled, texts, list(problem.encoding_targets().values())),
-        lambda: target_priors(labelled, problem) if texts else [],
-    ]
-    levels, priors = concurrently(labelled.sparkSession, fits)
-    features = []
-    for name, _ in problem.inputs:
-        if name in levels:
-            features += target_lookups(problem, name, levels[name], priors)
-        else:
-            features.append(Feature(name, "plain", [name]))
-    return numbered(features)
+        def encodings(suffix: str, target: Column) -> list[Step]:
+            means = TargetEncoding.fit_each(examples, {name: f"CVTE:{name}{suffix}" for name in categories}, target)
+            weighed = zip(categories, means) if self.evidence and problem.classes else ()
+            return [*means, *(step.as_evidence(f"WoE:{name}{suffix}") for name, step in weighed)]
 
+        def text_scores(suffix: str, target: Column) -> list[Step]:
+            middle = 0.5 if problem.classes or not self.free_texts else examples.agg(F.avg(target)).first()[0]
+            return [TextScore.fit(examples, name, target > middle, f"Text:{name}{suffix}") for name in self.free_texts]
 
-def feature_rows(labelled: DataFrame, problem: Problem, features: Sequence[Feature]) -> DataFrame:
-    """``label`` and then one column per feature, null where missing. A bad field counts as missing."""
-    model = problem.model(features)
-    return with_features(bind(labelled, problem.inputs), model).select(
-        problem.label().alias(LABEL), *feature_columns(model)
-    )
+        fits = [partial(fit, *own) for own in problem.encoding_targets().items() for fit in (encodings, text_scores)]
+        steps = [step for fitted in concurrently(examples.sparkSession, fits) for step in fitted]
+        times = [name for name, kind in problem.inputs if kind == "Time"]
+        steps += [DatePart(name, part, f"Date:{name}:{part}") for name in times for part in self.date_parts]
+        return Design.of(problem, steps)
 
 
 @dataclass(frozen=True)
 class Matrix:
-    """Stored :func:`feature_rows` with their statistics. A feature without a fallback has been given its mean."""
+    """The stored rows of a design with their statistics. A feature without a fallback has been given its mean."""
 
     rows: DataFrame
     problem: Problem
+    steps: Sequence[Step]
     features: Sequence[Feature]
     moments: Sequence[Moments]
     label_moments: Moments
@@ -126,21 +146,31 @@ class Matrix:
         """Whether there are rows, and every class among them."""
         return self.size > 0 and all(self.class_counts)
 
+    def model(
+        self, intercepts: Sequence[float] | None = None, weights: Sequence[Weight] = (), nodes: Sequence[Node] = ()
+    ) -> Model:
+        """A model of these features and their steps, under a new key."""
+        target, inputs, classes = self.problem.target, self.problem.inputs, self.problem.classes
+        link = {0: "identity", 2: "logistic"}.get(len(classes), "softmax")
+        intercepts = intercepts or [0.0] * (len(classes) if link == "softmax" else 1)
+        key = f"model-{uuid.uuid4().hex}"
+        return Model(key, target, link, classes, inputs, self.features, intercepts, weights, nodes, steps=self.steps)
 
-def training_matrix(rows: DataFrame, problem: Problem, engineer: Engineer = basic_features) -> Matrix:
-    """The matrix of the labelled rows, with the features that ``engineer`` fits on them.
 
-    Rows are dealt out and sorted by key. That balances the many passes to come, and makes a fit independent of the
-    order in which the table is stored.
-    """
-    labelled, keys = problem.labelled(rows), [*map(sql.column, problem.keys)]
-    features = engineer(labelled, problem)
-    matrix = materialize(feature_rows(labelled.repartition(*keys).sortWithinPartitions(*keys), problem, features))
+def training_matrix(rows: DataFrame, problem: Problem, engineer: Engineer = StandardFeatures()) -> Matrix:
+    """The matrix of the labelled rows, with the features that ``engineer`` fits on them. ``rows`` is read once."""
+    with staging(rows.sparkSession) as stage:
+        examples = problem.examples(rows)
+        if not isinstance(engineer, StandardFeatures) or any(item.type in TEXT_TYPES for item in problem.inputs):
+            examples = stage(examples)
+        design = engineer(examples, problem)
+        matrix = materialize(design.rows(examples))
     indicators = [f"double({LABEL} = {index})" for index in range(len(problem.classes))]
     label, *others = column_moments(matrix, matrix.columns + indicators)
-    moments, shares = others[: len(features)], others[len(features) :]
-    complete = [
-        feature._replace(fallback=own.mean) if feature.fallback is None else feature
-        for feature, own in zip(features, moments)
+    moments, shares = others[: len(design.features)], others[len(design.features) :]
+    features = [
+        item._replace(name=f"{place}_{item.name}", fallback=own.mean if item.fallback is None else item.fallback)
+        for place, (item, own) in enumerate(zip(design.features, moments))
     ]
-    return Matrix(matrix, problem, complete, moments, label, [round(share.mean * share.n) for share in shares])
+    counts = [round(share.mean * share.n) for share in shares]
+    return Matrix(matrix, problem, design.steps, features, moments, label, counts)

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql, values
+from scoreloom.models.inlining import self_contained
 from scoreloom.models.model import Feature, Model, Node, Path, paths
+from scoreloom.operators.scoring import class_index
 from scoreloom.runtime.workspace import materialize, small_frame
 from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.preparation import LABEL, Matrix
 
 _THRESHOLD_DIGITS = 6
 _MAX_PENALTY_CHANGES = 20
+_MAX_ITERATIONS = 2000
+_TOLERANCE = 1e-7
 
 
 class Interval(NamedTuple):
@@ -33,11 +37,10 @@ class Interval(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """A conjunction, with the number of training rows that meet it. The intercept's has no conditions."""
+    """A conjunction and what it adds to the log-odds. The intercept's has no conditions."""
 
     conditions: tuple[Interval, ...]
     coefficient: float
-    support: int
 
 
 @dataclass(frozen=True)
@@ -64,31 +67,27 @@ class RuleFit:
         candidates = {_conditions(path): path for tree in rounded for path in paths(tree) if len(path) > 1}
         if not candidates:
             intercept = math.log((matrix.class_counts[1] + 0.5) / (matrix.class_counts[0] + 0.5))
-            return matrix.problem.model(matrix.features, [intercept]), [Rule((), intercept, matrix.size)]
+            return matrix.model([intercept]), [Rule((), intercept)]
 
         patterns = _patterns(matrix, list(candidates))
         intercept, coefficients = self._sparse_fit(patterns, matrix.label_moments.stddev)
-        met = patterns.selectExpr("count", "posexplode(meets) AS (rule, met)").where("met")
-        support = dict(met.groupBy("rule").sum("count").collect())
-        rules = [
-            Rule(conditions, coefficient, support[place])
-            for place, (conditions, coefficient) in enumerate(zip(candidates, coefficients))
-            if coefficient
-        ]
+        rules = [Rule(*pair) for pair in zip(candidates, coefficients) if pair[1]]
         rules.sort(key=lambda rule: -abs(rule.coefficient))
         nodes = [
             node
             for tree, rule in enumerate(rules)
             for node in _as_tree(tree, candidates[rule.conditions], rule.coefficient)
         ]
-        model = matrix.problem.model(matrix.features, [intercept], nodes=nodes)
-        return model, [Rule((), intercept, matrix.size), *rules]
+        return matrix.model([intercept], nodes=nodes), [Rule((), intercept), *rules]
 
     def _sparse_fit(self, patterns: DataFrame, label_spread: float) -> tuple[float, list[float]]:
         rows = patterns.select(LABEL, "count", array_to_vector(F.col("meets").cast("ARRAY<DOUBLE>")).alias("features"))
         penalty = self.l1 * label_spread
+        settings = {"labelCol": LABEL, "weightCol": "count", "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
         for _ in range(_MAX_PENALTY_CHANGES):
-            lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, weightCol="count", maxIter=40).fit(rows)
+            lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, **settings).fit(rows)
+            if lasso.summary.totalIterations >= _MAX_ITERATIONS:
+                raise RuntimeError(f"the lasso didn't converge in {_MAX_ITERATIONS} iterations")
             kept = lasso.coefficients.numNonzeros()
             if 1 <= kept <= self.max_rules:
                 break
@@ -145,22 +144,27 @@ def describe_rules(rows: DataFrame, model: Model, rules: Sequence[Rule]) -> Data
     """``rule_no``, ``coefficient``, ``support`` and ``rule_text``, a SQL condition on the rows' own columns.
 
     A condition says so where a null meets it, and a null result counts as false. It mentions NaN and infinity, which
-    go the way of null, only for columns of ``rows`` that hold any.
+    go the way of null, only for columns of ``rows`` that hold any. The support is the number of labelled rows that meet
+    the condition, and a rule that none meets is left out.
     """
-    numbers = [item.name for item in model.inputs if item.type != "Str"]
+    model = self_contained(model)
+    numbers = [item.name for item in model.inputs if item.is_number]
     gaps = (f"count({sql.quote(name)}) > count({values.reading(name)})" for name in numbers)
     not_finite = {name for name, found in zip(numbers, rows.selectExpr(*gaps, "count(*)").collect()[0]) if found}
     features = {feature.name: feature for feature in model.features}
     # Different thresholds on a text's code can select the same levels. Such rules read alike and are one term.
     terms: dict[str, Rule] = {}
     for rule in rules:
-        text = " AND ".join(_condition_text(item, features[item.feature], not_finite) for item in rule.conditions)
+        conditions = (_condition_text(item, features[item.feature], not_finite) for item in rule.conditions)
+        text = " AND ".join(condition for condition in conditions if condition != "true") or "true"
         earlier = terms[text].coefficient if text in terms else 0.0
         terms[text] = rule._replace(coefficient=earlier + rule.coefficient)
-    ordered = sorted(terms.items(), key=lambda term: (bool(term[0]), -abs(term[1].coefficient)))
-    described = [
-        (number, text or "true", rule.coefficient, rule.support) for number, (text, rule) in enumerate(ordered)
-    ]
+    labelled = rows.where(class_index(model.classes, model.target_name).isNotNull())
+    met = labelled.selectExpr(f"posexplode({sql.in_small_methods(sql.array(terms))}) AS (term, met)").where("met")
+    support = dict(met.groupBy("term").count().collect())
+    found = [(text, rule.coefficient, support.get(place, 0)) for place, (text, rule) in enumerate(terms.items())]
+    ordered = found[:1] + sorted((term for term in found[1:] if term[2]), key=lambda term: -abs(term[1]))
+    described = [(number, *term) for number, term in enumerate(ordered)]
     schema = "rule_no INT, rule_text STRING, coefficient DOUBLE, support BIGINT"
     return small_frame(rows.sparkSession, described, schema)
 
@@ -175,8 +179,9 @@ def _condition_text(interval: Interval, feature: Feature, not_finite: Collection
         exceptions = [
             level for level, code in zip(feature.levels, feature.codes) if interval.holds(code) != takes_missing
         ]
-        listed = f"{value} {'NOT IN' if takes_missing else 'IN'} ({', '.join(map(sql.text, exceptions))})"
-        condition = listed if exceptions else str(takes_missing).lower()
+        condition = f"{value} {'NOT IN' if takes_missing else 'IN'} ({', '.join(map(sql.text, exceptions))})"
+        if not exceptions:
+            return str(takes_missing).lower()
     else:
         if name in not_finite:
             value = f"CASE WHEN abs({value}) < CAST('Infinity' AS DOUBLE) THEN {value} END"

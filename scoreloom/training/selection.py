@@ -16,7 +16,7 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import materialize
 from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.linear import Linear
-from scoreloom.training.preparation import Engineer, Matrix, Problem, basic_features, training_matrix
+from scoreloom.training.preparation import Engineer, Matrix, Problem, StandardFeatures, training_matrix
 
 # With a single split, one part in this many is held out.
 _SINGLE_SPLIT_PARTS = 4
@@ -63,15 +63,15 @@ class Dials:
         shallow = min(3, deep)
         ladder = [
             Linear(l2=0.005),
-            BoostedTrees(trees=10, depth=shallow, learning_rate=0.4),
-            BoostedTrees(trees=6, depth=deep, learning_rate=0.5),
+            BoostedTrees(depth=shallow, learning_rate=0.4),
+            BoostedTrees(depth=deep, learning_rate=0.5),
             Linear(l2=0.0001),
-            BoostedTrees(trees=40, depth=shallow, learning_rate=0.2),
-            BoostedTrees(trees=30, depth=deep, learning_rate=0.2),
+            BoostedTrees(depth=shallow, learning_rate=0.2),
+            BoostedTrees(depth=deep, learning_rate=0.25),
             Linear(l2=0.1),
-            BoostedTrees(trees=100, depth=shallow, learning_rate=0.1),
-            BoostedTrees(trees=80, depth=deep, learning_rate=0.1),
-            BoostedTrees(trees=200, depth=deep, learning_rate=0.05, min_leaf_rows=100),
+            BoostedTrees(depth=shallow, learning_rate=0.1),
+            BoostedTrees(depth=deep, learning_rate=0.125),
+            BoostedTrees(depth=deep, learning_rate=0.05, min_leaf_rows=100),
         ]
         return ladder[: max(2, self.time)]
 
@@ -85,7 +85,7 @@ def rank_learners(
     splits: Sequence[Split],
     problem: Problem,
     scorer: Scorer,
-    engineer: Engineer = basic_features,
+    engineer: Engineer = StandardFeatures(),
 ) -> list[Standing]:
     """The learners from best to worst. Features too are fitted per split, so nothing has seen the rows it is scored on.
 

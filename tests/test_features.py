@@ -36,7 +36,7 @@ def label_steps(rows):
     return [
         TargetEncoding.fit(rows, ["the.level"], F.col("y"), "mean"),
         WeightOfEvidence.fit(rows, ["the.level"], F.col("y"), "woe"),
-        TextScore.fit(rows, ["id"], "the.level", F.col("y"), "text"),
+        TextScore.fit(rows, "the.level", F.col("y"), "text"),
     ]
 
 
@@ -109,6 +109,23 @@ def test_tokens_are_runs_of_letters_and_digits(spark):
     assert rows_of(tfidf(texts, ["id"], "text"), "id", "token", "tf", "tfidf") == expected
 
 
+def test_the_text_model_is_at_its_optimum_and_scores_a_template_at_its_rate(spark):
+    random, template = np.random.default_rng(0), " ".join(f"t{place}" for place in range(60))
+    texts = [template] * 300 + [" ".join(f"w{word}" for word in random.integers(80, size=6)) for _ in range(900)]
+    labels = np.append(np.arange(300) < 93, random.random(900) < [0.4 if "w1" in text else 0.05 for text in texts[300:]])
+    made = spark.createDataFrame(zip(range(1200), texts, labels.tolist()), "id INT, text STRING, y BOOLEAN")
+    step = TextScore.fit(with_folds(made, F.col("id"), F.lit(True)), "text", F.col("y"), "p", l2=10.0)
+    scores = np.array([p for _, p in rows_of(step.apply(made), "id", "p")])
+    assert scores[0] == pytest.approx(0.31, abs=0.03)
+
+    tokens, weights = zip(*((token, own[-1]) for token, own in step.table.collect()))
+    counts = np.array([[text.split().count(token) for token in tokens] for text in texts])
+    idf = np.log(1201 / ((counts > 0).sum(axis=0) + 1))
+    features = counts / np.linalg.norm(counts, axis=1, keepdims=True) * idf
+    gradient = features.T @ (scores - labels) + 2 * 10.0 * np.array(weights) / idf
+    assert len(tokens) == 140 and abs(gradient).max() / 1200 < 1e-5
+
+
 def test_clusters_cope_with_fewer_points_than_centroids(spark):
     points = spark.range(6).selectExpr("double(id % 2) AS x")
     clustered = Clusters.fit(points, ["x"], count=3).apply(points)

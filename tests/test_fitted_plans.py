@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from scoreloom.features.isolation import expected_path_length
-from scoreloom.plans import common_sql, datasets, explanations, features, metrics, training
+from scoreloom.plans import common_sql, datasets, features, metrics, training
 from scoreloom.plans.tables import LOAN_INPUTS, NUMERIC_LOAN_INPUTS, SENSORS
 from tests.support import assert_shares, rank_auc
 
@@ -161,6 +161,59 @@ def test_feature_search_keeps_a_few_useful_features(result):
     assert 1 <= len(result) <= 5 and result.feature.is_unique and result.held_out_auc[0] >= 0.65
 
 
+@of_plan(training.experiment_mixed_columns)
+def test_mixed_columns_predict_later_loans(result, loans):
+    later = ~(loans.issue_d.astype("datetime64[s]") < "2023-01-01")
+    assert result.id.tolist() == loans.id[later].tolist() and result.bad_loan_1.between(0, 1).all()
+    known = result[result.bad_loan.isin([0, 1])]
+    assert 0.68 <= rank_auc(known.bad_loan, known.bad_loan_1) <= 0.9
+    assert abs(known.bad_loan_1.mean() - known.bad_loan.mean()) <= 0.06
+
+
+@of_plan(training.model_with_steps_deploy)
+def test_a_deployed_model_equals_one_fitted_on_out_of_fold_encodings_by_hand(result, loans):
+    def encoded(rows, fit):
+        def sums(column):
+            found = fit.groupby(fit[column].map(repr)).bad_loan.agg(["sum", "count"])
+            return found.reindex(rows[column].map(repr), fill_value=0).to_numpy(float).T
+
+        (bad, count), (state_bad, state_count) = sums("emp_title"), sums("addr_state")
+        state_bad, state_count = np.where(state_count > 0, [state_bad, state_count], [[fit.bad_loan.sum()], [len(fit)]])
+        evidence = np.log((state_count - state_bad + 0.5) / (state_bad + 0.5))
+        month = rows.issue_d.astype("datetime64[s]").dt.month
+        return np.column_stack([(bad + 20 * fit.bad_loan.mean()) / (count + 20), evidence, numbers(rows, "int_rate"), month])
+
+    known = loans[loans.bad_loan.isin([0, 1])].sort_values("id", key=lambda ids: ids % 5, kind="stable")
+    taught = np.vstack([encoded(known[known.id % 5 == fold], known[known.id % 5 != fold]) for fold in range(5)])
+    scored = encoded(loans, known)
+    x, weights = with_ones(standardised(np.vstack([taught, scored]), slice(len(known)))), np.zeros(5)
+    own, penalty = x[: len(known)], np.diag([0, 0.01, 0.01, 0.01, 0.01]) * len(known)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-own @ weights))
+        gradient = own.T @ (p - known.bad_loan.to_numpy()) + penalty @ weights
+        weights -= np.linalg.solve((own.T * p * (1 - p)) @ own + penalty, gradient)
+    np.testing.assert_allclose(result[["title_encoded", "state_woe"]], scored[:, :2], rtol=1e-9)
+    np.testing.assert_allclose(result.bad_loan_1, 1 / (1 + np.exp(-x[len(known) :] @ weights)), rtol=1e-7)
+
+
+@of_plan(training.timeseries_train_interpret)
+def test_a_trained_forecast_is_interpreted_per_rig_week_and_split(result, cycles):
+    timed = cycles[cycles.ts.notna()]
+    timed = timed.assign(
+        week_start=timed.ts.dt.to_period("W").dt.start_time.dt.date,
+        split=np.where(timed.ts > timed.ts.max() - np.timedelta64(14, "D"), "test", "train"),
+        actual=numbers(timed, "cool_pwr_pct"),
+    ).dropna(subset="actual")
+    keys = ["rig_id", "week_start", "split"]
+    expected, report = timed.groupby(keys).actual.agg(["count", "mean"]), result.set_index(keys).sort_index()
+    assert list(report.index) == list(expected.index)
+    np.testing.assert_allclose(report[["n", "mean_actual"]], expected)
+    assert (abs(report.mean_actual - report.mean_prediction) <= report.mae + 1e-9).all()
+    for split, own in result.groupby("split"):
+        baseline = ((timed.actual[timed.split == split] - timed.actual[timed.split == "train"].mean()) ** 2).mean()
+        assert 0.25**2 <= np.average(own.rmse**2, weights=own.n) / baseline <= 0.7**2
+
+
 @of_plan(features.feature_text_linear)
 def test_text_score_is_out_of_fold_and_informative(result, loans):
     assert (result.text_score.notna() == loans.loan_desc.fillna("").str.contains(r"[^\W_]")).all()
@@ -285,10 +338,3 @@ def test_charts_are_ranked_and_their_points_cover_all_cycles(result, cycles):
         present = cycles[[name for name in (chart.x_column, chart.y_column) if name]].dropna()
         assert result.n[result.chart_no == number].sum() == len(present)
         assert not chart.y_column or chart.interest == pytest.approx(present.astype(float).corr().iloc[0, 1] ** 2)
-
-
-@of_plan(explanations.interpret_multiclass_importance)
-def test_multiclass_importance_ranks_every_sensor(result):
-    report = result.sort_values("place")
-    assert len(report) == len(SENSORS) and report.importance.is_monotonic_decreasing
-    assert report.relative_importance.iloc[0] == 1 and report.importance.min() >= 0

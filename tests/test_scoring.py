@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from scoreloom import Feature, Node, load_model, save_model, score
+from scoreloom import Feature, Input, Node, Output, load_model, save_model, score
 from scoreloom.functions import sql
 from scoreloom.jobs.audit import audit_inputs, describe_model
 from scoreloom.jobs.predictions import append_predictions, pair_with_predictions, write_ordered_predictions
@@ -171,3 +171,38 @@ def test_the_audit_counts_values_and_describes_the_model(spark):
     assert rows_of(audit_inputs(rows, [sum_model()]), *columns) == [("a", False, 4, 4, 0, 0), ("b", True, 4, 2, 1, 1)]
     description = describe_model(odds_model(), "things", "id")
     assert "output 1: Gone?.Yes. (Float64)" in description and 'SELECT id, "a", "b" FROM things' in description
+
+
+def test_a_sql_function_gives_null_for_a_bad_field_as_scoring_does(spark):
+    scoring.register_function(spark, sum_model(), "summed", "y")
+    rows = spark.createDataFrame([(1.0, 1.5), (1.0, 2.0), (1.0, None), (1.0, 3e9)], "a DOUBLE, b DOUBLE")
+    both = score(rows, sum_model()).selectExpr("y", "summed(a, b)").collect()
+    assert [tuple(row) for row in both] == [(None, None), (21, 21), (-9, -9), (None, None)]
+
+
+def test_a_bool_input_takes_words_numbers_and_booleans(spark):
+    model = replace(sum_model(), inputs=[Input("a", "Bool"), Input("b", "Bool")])
+    texts = [" YES ", "true", "1.0", "No", "FALSE", "-0", "null", "2", "y"]
+    rows = spark.createDataFrame([(key, text, True) for key, text in enumerate(texts)], "id INT, a STRING, b BOOLEAN")
+    assert [y for (y,) in outputs_by_id(score(rows, model), model)] == [11, 11, 11, 10, 10, 10, 10.5, None, None]
+
+
+def test_declared_outputs_have_their_types_and_other_types_are_refused(spark):
+    outputs = [
+        Output("Gone?", "Str", "label"),
+        Output("class no", "Int32", "place"),
+        Output("leaving", "Bool", "flag", "Yes."),
+        Output("p.no", "Float32", "probability", "no-way"),
+        Output("points", "Int64", "points", factor=3.0),
+    ]
+    rows = spark.createDataFrame([(0.5, "0"), (0.0, "0"), (-0.5, "0"), (1.0, "x")], "a DOUBLE, b STRING")
+    scored = score(rows, replace(odds_model(), outputs=outputs)).drop("a", "b")
+    assert [kind for _, kind in scored.dtypes] == ["string", "int", "boolean", "float", "bigint"]
+    assert [tuple(row) for row in scored.collect()] == [
+        ("Yes.", 1, True, np.float32(sigmoid(-0.5)), 1),
+        ("no-way", 0, False, 0.5, 0),
+        ("no-way", 0, False, np.float32(sigmoid(0.5)), -2),
+        (None,) * 5,
+    ]
+    with pytest.raises(ValueError, match="Decimal"):
+        replace(odds_model(), outputs=[Output("p", "Decimal", "probability", "Yes.")])

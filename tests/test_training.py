@@ -7,19 +7,26 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from scoreloom import load_model, score
+from scoreloom import load_model, save_model, score
+from scoreloom.explain.reports import interpret_forecast, report_partial_dependence
 from scoreloom.functions import sql
 from scoreloom.metrics.scorers import scorer_named
+from scoreloom.models.inlining import self_contained
 from scoreloom.operators.binding import inputs_of
-from scoreloom.training import linear
+from scoreloom.operators.scoring import register_function
+from scoreloom.sinks.datasets import DatasetStore
+from scoreloom.sinks.folders import NumberedFolders
+from scoreloom.sources.tables import stream_table
+from scoreloom.streaming.rows import score_stream
+from scoreloom.training import linear, rulefit
 from scoreloom.training.boosting import BoostedTrees
 from scoreloom.training.experiment import run_experiment, run_forecast_experiment
 from scoreloom.training.feature_search import FeatureSearch
 from scoreloom.training.linear import Linear
-from scoreloom.training.preparation import Problem, training_matrix
+from scoreloom.training.preparation import Problem, StandardFeatures, training_matrix
 from scoreloom.training.rulefit import RuleFit, describe_rules
 from scoreloom.training.selection import Dials, rank_learners
-from tests.support import rows_of, sigmoid
+from tests.support import rank_auc, rows_of, sigmoid
 
 # Keeps experiments short where the choice of learners is beside the point.
 LINEAR_LEARNERS = [Linear(l2=10.0), Linear(l2=0.001)]
@@ -102,9 +109,58 @@ def test_cross_validation_does_not_reward_memorised_labels(rows):
 
 def test_feature_search_finds_an_interaction_and_passes_over_noise(rows):
     problem = Problem("product", ["id"], inputs_of(rows, ["noise", "a", "b", "kind"]))
-    (found,) = FeatureSearch(Dials(), max_features=1)(rows, problem)
-    assert found.kind == "product" and set(found.args) == {"a", "b"}
-    assert all(len(feature.args) == 1 for feature in FeatureSearch(Dials(interpretability=10))(rows, problem))
+    steps, (found,) = FeatureSearch(Dials(), max_features=1)(problem.examples(rows), problem)
+    assert found.kind == "product" and set(found.args) == {"a", "b"} and not steps
+    plain = FeatureSearch(Dials(interpretability=10))(problem.examples(rows), problem)
+    assert all(len(feature.args) == 1 for feature in plain.features)
+
+
+@pytest.mark.parametrize("engineer", [StandardFeatures(), FeatureSearch(Dials(interpretability=10), max_features=1)])
+def test_every_level_is_learned_and_a_reloaded_model_scores_a_stream_alike(spark, tmp_path, engineer):
+    table = spark.range(30_000).selectExpr("id", "string(id % 2500) AS level", "pmod(hash(level), 2) AS y")
+    problem = Problem("y", ["id"], inputs_of(table, ["level"]), ["0", "1"])
+    fitted = Linear().fit(training_matrix(table.where("id >= 2500"), problem, engineer))
+    model = load_model(spark, str(tmp_path / "store"), save_model(spark, str(tmp_path / "store"), fitted))
+    held_out = table.where("id < 2500").withColumn("fold", F.lit(9))
+    keys, labels, scores = zip(*rows_of(score(held_out, fitted), "id", "y", "y.1"))
+    assert rank_auc(labels, scores) > 0.99
+
+    held_out.write.parquet(str(tmp_path / "in"))
+    arriving = stream_table(spark, str(tmp_path / "in"), "id BIGINT, level STRING")
+    for _ in range(2):
+        score_stream(arriving, model, ["id"], str(tmp_path / "out")).awaitTermination()
+    assert rows_of(NumberedFolders(spark, str(tmp_path / "out/scores")).read(), "id", "y.1") == list(zip(keys, scores))
+    with pytest.raises(ValueError, match="levels"):
+        self_contained(model)
+
+
+def test_the_training_matrix_shows_no_row_its_own_label(rows):
+    matrix = training_matrix(rows, Problem("flag", ["id"], inputs_of(rows, ["noise"]), ["0", "1"]))
+    assert rank_auc(*zip(*matrix.rows.collect())) < 0.56
+
+
+def test_a_model_with_encodings_serves_as_a_sql_function_and_can_be_swept(spark, rows, tmp_path):
+    model = Linear().fit(training_matrix(rows, Problem("flag", ["id"], inputs_of(rows, ["a", "kind"]), ["0", "1"])))
+    register_function(spark, model, "encoded", "flag.1")
+    assert score(rows, model).where("NOT abs(encoded(a, kind) - `flag.1`) < 1e-12 <=> true").count() == 0
+    store = DatasetStore(spark, str(tmp_path))
+    point = store.load(report_partial_dependence(store, model, rows, "flag", ["a"])).first()
+    expected = score(rows.withColumn("a", F.lit(point.grid_value)), model).agg(F.avg("`flag.1`")).first()[0]
+    assert point.mean_prediction == pytest.approx(expected)
+
+
+def test_boosting_goes_on_while_held_back_rows_gain_and_no_longer(rows):
+    def trees(target):
+        problem = Problem("y", ["id"], inputs_of(rows, ["a", "b"]))
+        return len(BoostedTrees().fit(training_matrix(rows.withColumn("y", F.expr(target)), problem)).trees())
+
+    assert trees("hash(id, 9) % 100") <= 3 and 12 < trees("product") < BoostedTrees.trees
+
+
+def test_a_lasso_that_has_not_converged_is_an_error(rows, monkeypatch):
+    monkeypatch.setattr(rulefit, "_MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="converge"):
+        RuleFit(trees=1).fit(training_matrix(rows, Problem("flag", ["id"], inputs_of(rows, ["a"]), ["0", "1"])))
 
 
 @pytest.mark.parametrize(("given", "predicted"), [((), 1000), (("test",), 150), (("test", "valid"), 50)])
@@ -133,11 +189,16 @@ def test_a_forecast_reads_neither_its_own_value_nor_the_future(spark, tmp_path):
         experiment = run_forecast_experiment(
             series, "v", ["unit"], "id", str(tmp_path), test_days=10, learners=LINEAR_LEARNERS
         )
-        return dict(rows_of(spark.read.parquet(experiment.predictions), "id", "v"))
+        written = dict(rows_of(spark.read.parquet(experiment.predictions), "id", "v"))
+        reloaded = score(series, load_model(spark, experiment.store, experiment.model_key)).where("id >= 180")
+        assert dict(rows_of(reloaded, "id", "v.predicted")) == pytest.approx(written)
+        return written
 
     plain, changed = forecasts(0), forecasts(50)
     assert list(plain) == list(range(180, 200))
     assert [key for key in plain if plain[key] == pytest.approx(changed[key])] == list(range(180, 192))
+    with pytest.raises(ValueError, match="required"):
+        interpret_forecast(DatasetStore(spark, str(tmp_path)), str(tmp_path / "models"), "", spark.range(1))
 
 
 def test_bad_experiment_settings_are_refused(rows, tmp_path):
