@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from scoreloom.functions import delimited
 from scoreloom.models.model import Model
 from scoreloom.operators.lines import is_scored, prediction_line, score_csv_lines
-from scoreloom.operators.ordering import with_position
 from scoreloom.runtime.threads import concurrently
-from scoreloom.runtime.workspace import materialize
+from scoreloom.runtime.workspace import staging
 from scoreloom.sinks.folders import PARQUET, TEXT
+from scoreloom.sources.file_order import numbered_lines
 from scoreloom.sources.text_files import Folder
 
 
@@ -31,18 +31,13 @@ def score_csv_folder(
     order = ["file_id", "line_no"]
     lines = Folder(spark, folder, file_id=file_id).lines().where(F.col("line_no") >= int(header))
     text = F.when(is_scored(), prediction_line(model, prefix)).otherwise(F.col("line"))
-    results = materialize(
-        score_csv_lines(lines, model, "line").select(*order, "status", "bad_fields", text.alias("line"))
-    )
-    predictions = results.where(is_scored()).select(*order, "line")
-    heading = spark.range(-1, 0, numPartitions=1).select(
-        F.col("id").alias("pos"), F.lit(prefix + delimited.header_line(model.output_names)).alias("line")
-    )
-    in_order = predictions.unionByName(heading, allowMissingColumns=True).orderBy(*order).select("line")
-    actions = [
-        lambda: with_position(predictions, order),
-        lambda: TEXT.write(in_order, f"{output}/lines"),
-        lambda: PARQUET.write(results.where(~is_scored()), f"{output}/quarantine"),
-    ]
-    numbered, _, _ = concurrently(spark, actions)
-    return heading.unionByName(numbered.select("pos", "line"))
+    heading = spark.range(1, numPartitions=1).select(F.lit(prefix + delimited.header_line(model.output_names)))
+    with staging(spark) as stage:
+        results = stage(score_csv_lines(lines, model, "line").select(*order, "status", "bad_fields", text.alias("line")))
+        printed = results.where(is_scored()).unionByName(heading.toDF("line"), allowMissingColumns=True)
+        writes = [
+            lambda: TEXT.write(printed.orderBy(*order).select("line"), f"{output}/lines"),
+            lambda: PARQUET.write(results.where(~is_scored()), f"{output}/quarantine"),
+        ]
+        concurrently(spark, writes)
+    return numbered_lines(spark, f"{output}/lines").withColumn("pos", F.col("pos") - 1)

@@ -14,9 +14,6 @@ from scoreloom.sources.csv_files import text_records
 from scoreloom.sources.file_order import open_files
 from scoreloom.sources.text_files import Folder
 
-# The customary width of a text column in exports from desktop data tools.
-DEFAULT_FIELD_LENGTH = 254
-
 
 def import_csv(
     store: DatasetStore,
@@ -25,17 +22,18 @@ def import_csv(
     quarantine: str,
     encoding: str = "ISO-8859-1",
     separator: str = ",",
-    field_length: int | None = DEFAULT_FIELD_LENGTH,
+    field_length: int | None = None,
     file_id: Column | None = None,
 ) -> str:
     """Store the CSV files at a location as one dataset of text columns and return its key.
 
     Each file's first line is a header and is dropped. Records keep their ``file_id``, by default the path, and their
-    ``line_no``. Non-empty lines with a wrong field count go to the folder ``quarantine``.
+    ``line_no``. Non-empty lines with a wrong field count go to the folder ``quarantine``. Values are kept whole
+    unless a ``field_length`` is given.
     """
     files = Folder(store.spark, location, encoding=encoding, file_id=file_id)
-    records, malformed = text_records(files, columns, separator, max_length=field_length)
-    key, _ = concurrently(store.spark, [lambda: store.save(records), lambda: PARQUET.write(malformed, quarantine)])
+    key, rejected = store.save_accepted(text_records(files, columns, separator, max_length=field_length), "_malformed")
+    PARQUET.write(rejected.select("file_id", "line_no", "_malformed.*"), quarantine)
     return key
 
 

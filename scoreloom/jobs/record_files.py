@@ -1,18 +1,36 @@
 """Scoring a folder of record files. One malformed record fails its whole file and no other."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
 from scoreloom.models.model import Model
 from scoreloom.operators.binding import BAD_FIELDS, bind
-from scoreloom.operators.records import checked_listing, file_outcomes, parse_records, routes, score_records, successful
-from scoreloom.operators.scoring import predict
+from scoreloom.operators.records import (
+    checked_listing,
+    file_outcomes,
+    parse_records,
+    prediction_records,
+    routes,
+    score_records,
+)
+from scoreloom.operators.scoring import MARGINS, predict
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import cached
 from scoreloom.sinks.folders import CSV, PARQUET, Format
-from scoreloom.sources.file_order import list_files, numbered_rows, open_files
+from scoreloom.sources.file_order import list_files, open_files
 from scoreloom.sources.text_files import Folder
+from scoreloom.sources.typed_files import read_typed_records
+
+
+@dataclass(frozen=True)
+class OwnSchemas:
+    """Files that carry their schema. ``file_format`` is ``parquet``, ``orc``, ``xml`` or an expression over ``path``."""
+
+    file_format: Column | str
+    row_tag: str = "record"
 
 
 def score_record_folder(
@@ -20,26 +38,29 @@ def score_record_folder(
     model: Model,
     folder: str,
     output: str,
-    reader: Column | str | Format = "csv",
+    reader: Column | str | Format | OwnSchemas = "csv",
     writer: Format = CSV,
     file_id: Column | None = None,
 ) -> DataFrame:
     """Score the records of all files, binding by name, and return the written predictions.
 
     ``reader`` is a text layout (``csv``, ``csv_bare`` or ``jsonl``), an expression over ``path`` that gives each file
-    its layout, or a format that carries its own schema, such as Parquet or ORC. ``file_id`` defaults to the path.
+    its layout, or one or several formats whose files each carry their own schema. ``file_id`` defaults to the path.
 
     ``<output>/success`` gets ``file_id``, ``record_no`` and the outputs for the files without a problem.
     ``<output>/routes`` sends each file either to ``success`` and ``original`` or to ``failure``. Sources stay put.
     """
     if isinstance(reader, Format):
+        layout = {"csv": "csv", "json": "jsonl"}.get(reader.name)
+        reader = layout or OwnSchemas(reader.name, reader.options.get("rowTag", "record"))
+    if isinstance(reader, OwnSchemas):
         listing, records = _score_typed(spark, model, folder, reader, F.col("path") if file_id is None else file_id)
     else:
         files = Folder(spark, folder, reader, skip_empty=True, file_id=file_id)
         listing, records = checked_listing(files), score_records(parse_records(files, model.input_names), model)
 
     with cached(records), cached(file_outcomes(listing, records, model.output_names)) as outcomes:
-        predictions = successful(records, outcomes).select("file_id", "record_no", *map(sql.column, model.output_names))
+        predictions = prediction_records(records, outcomes, model)
         writes = [
             lambda: writer.write(predictions, f"{output}/success"),
             lambda: PARQUET.write(routes(outcomes, model, writer.mime_type), f"{output}/routes", ["route"]),
@@ -49,14 +70,14 @@ def score_record_folder(
 
 
 def _score_typed(
-    spark: SparkSession, model: Model, folder: str, reader: Format, file_id: Column
+    spark: SparkSession, model: Model, folder: str, reader: OwnSchemas, file_id: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The listing and the scored records of files that carry their schema. A column that one lacks is missing."""
-    scan = open_files(spark, folder, reader.name, mergeSchema="true", **reader.options)
-    needed = [sql.column(name) for name in scan.columns if name in model.input_names]
-    scored = predict(bind(numbered_rows(scan.select(*needed)), model.inputs), model)
-    problem = F.when(F.size(BAD_FIELDS) > 0, "bad_field").alias("problem")
+    """The listing and the scored records of files that carry their schema."""
+    files = list_files(open_files(spark, folder, "binaryFile")).withColumn("format", F.lit(reader.file_format))
+    records = read_typed_records(files, model.inputs, reader.row_tag)
+    scored = predict(bind(records, model.inputs, records.columns[-len(model.inputs) :]), model)
+    problem = F.coalesce("problem", F.when(F.size(BAD_FIELDS) > 0, "bad_field")).alias("problem")
     return (
-        list_files(scan).select(file_id.alias("file_id"), F.lit(None).cast("string").alias("problem")),
-        scored.select(file_id.alias("file_id"), "record_no", problem, *map(sql.column, model.output_names)),
+        files.select(file_id.alias("file_id"), F.lit(None).cast("string").alias("problem")),
+        scored.select(file_id.alias("file_id"), "record_no", problem, MARGINS, *map(sql.column, model.output_names)),
     )

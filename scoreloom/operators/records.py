@@ -10,7 +10,7 @@ from scoreloom.models.model import Model
 from scoreloom.operators.binding import BAD_FIELDS, INPUTS, bind_fields
 from scoreloom.operators.lookup import lookup
 from scoreloom.operators.plugins import Plugin
-from scoreloom.operators.scoring import predict
+from scoreloom.operators.scoring import MARGINS, predict, result_columns
 from scoreloom.sources.text_files import TextFiles
 
 LAYOUTS = ("csv", "csv_bare", "jsonl")
@@ -80,6 +80,7 @@ def score_records(records: DataFrame, scorer: Model | Plugin) -> DataFrame:
         *(name for name in records.columns if name not in ("texts", "problem")),
         f"coalesce(problem, if(size({BAD_FIELDS}) > 0, 'bad_field', NULL)) AS problem",
         *map(sql.quote, scorer.output_names),
+        *([MARGINS] if isinstance(scorer, Model) and scorer.outputs else []),
     )
 
 
@@ -121,6 +122,12 @@ def successful(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
     return with_file_failure(scored, outcomes).where("failure IS NULL").drop("failure", "problem")
 
 
+def prediction_records(scored: DataFrame, outcomes: DataFrame, model: Model) -> DataFrame:
+    """``file_id``, ``record_no`` and the outputs, in the model's names and types, for the files that succeeded."""
+    results = (value.alias(name) for name, value in result_columns(model).items())
+    return successful(scored, outcomes).select("file_id", "record_no", *results)
+
+
 def routes(outcomes: DataFrame, model: Model, mime_type: str) -> DataFrame:
     """One row per file and ``route``: ``failure`` alone, or ``original`` and ``success`` with its attributes."""
     route = F.explode(F.when(F.isnull("problem"), F.lit(["success", "original"])).otherwise(F.lit(["failure"])))

@@ -5,6 +5,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.runtime import filesystem
@@ -27,6 +28,16 @@ class DatasetStore:
         PARQUET.write(rows, self.path(key))
         return self._describe(key, PARQUET.name, rows.schema)
 
+    def save_accepted(self, rows: DataFrame, objection: str, label: str = "dataset") -> tuple[str, DataFrame]:
+        """In one pass, store the rows whose column ``objection`` is null. Returns their key, and the other rows."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        PARQUET.write(rows.withColumn("_accepted", F.isnull(objection)), self.path(name), ["_accepted"])
+        key, others = f"{name}/_accepted=true", f"{name}/_accepted=false"
+        for part in (key, others):
+            filesystem.make_folder(self.spark, self.path(part))
+        rejected = PARQUET.read(self.spark, self.path(others), rows.schema)
+        return self._describe(key, PARQUET.name, rows.drop(objection).schema), rejected
+
     def stage_csv(self, rows: DataFrame, label: str = "dataset") -> str | None:
         """Store rows as UTF-8 CSV files with headers and return their key. No rows make no dataset and no key.
 

@@ -12,11 +12,12 @@ from scoreloom.sources.text_files import TextFiles
 
 def text_records(
     files: TextFiles, columns: Sequence[str], separator: str = ",", header: bool = True, max_length: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The records of CSV files as text columns beside ``file_id`` and ``line_no``, and the malformed lines.
+) -> DataFrame:
+    """The lines of CSV files as text columns beside ``file_id``, ``line_no`` and ``_malformed``.
 
     Fields go to ``columns`` by position. An empty field is null, and any other is kept exactly, up to ``max_length``
-    characters. A non-empty line with another number of fields is malformed.
+    characters. A non-empty line with another number of fields is malformed, and has in that struct its ``line``
+    and the number of its ``fields``.
     """
     lines = files.lines().where(F.col("line_no") >= int(header))
     split = lines.selectExpr(
@@ -27,9 +28,8 @@ def text_records(
         texts = [f"substr({text}, 1, {max_length})" for text in texts]
     fits = F.size("fields") == len(columns)
     named = (f"{text} AS {sql.quote(name)}" for text, name in zip(texts, columns))
-    records = split.where(fits).selectExpr("file_id", "line_no", *named)
-    malformed = split.where(~fits & (F.col("line") != "")).withColumn("fields", F.size("fields"))
-    return records, malformed
+    malformed = F.when(~fits, F.struct("line", F.size("fields").alias("fields"))).alias("_malformed")
+    return split.where(fits | (F.col("line") != "")).select("file_id", "line_no", *map(F.expr, named), malformed)
 
 
 def read_inferred(spark: SparkSession, location: str, header: bool | None = None) -> DataFrame:

@@ -1,19 +1,17 @@
 """Numbering the rows of files in the order in which they lie there, for any file format.
 
-A task knows only a row's place within its own split of a file, and only while it reads. So the rows are staged once
-with that place, and each split is then shifted by the number of rows in the splits before it.
+A task knows only a row's place within its own split of a file. So a first pass counts the rows of each split, and the
+pass that does the work shifts each split by the rows before it. No row is shuffled or copied on the way.
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.functions import sql
 from scoreloom.operators.lookup import lookup
-from scoreloom.runtime.workspace import materialize, task_count
+from scoreloom.runtime.workspace import materialize
 
 OFFSET_COLUMNS = ("path", "split", "shift", "file_rows")
 ROWS_PER_CHUNK = 256
@@ -29,15 +27,23 @@ def open_files(
 
 
 def list_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of each file of a scan, including the empty ones, which give no row when read."""
-    paths = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    return paths.select(F.regexp_replace("path", "^([^/]+):///", "$1:/").alias("path"))
+    """The ``path`` of each file in a scan's own index, including the empty ones, which give no row when read."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(as_scanned("value").alias("path"))
 
 
-def stage_in_order(scan: DataFrame, columns: Sequence[Column], counted: Column | None = None) -> DataFrame:
-    """Store the columns with their file and split. Along a split, ``_id`` counts all rows and ``serial`` the counted.
+def as_scanned(uri: Column | str) -> Column:
+    """A file's URI, spelt as the ``_metadata.file_path`` of its rows."""
+    return F.regexp_replace(uri, "^([^/]+):///", "$1:/")
 
-    Rows are dealt out in chunks on the way, so the work that follows is even whether files are tiny or huge.
+
+def locate_rows(scan: DataFrame, columns: Sequence[Column], counted: Column | None = None) -> DataFrame:
+    """The columns with their file and split. Along a split, ``_id`` counts all rows and ``serial`` the counted.
+
+    Spark would cut the splits anew for each pass, by the cores that it has at the time. Going through the scan's
+    partitions in the JVM fixes them, so that every pass and every retried task gives a row the same numbers.
     """
     located = scan.select(
         *columns,
@@ -46,8 +52,8 @@ def stage_in_order(scan: DataFrame, columns: Sequence[Column], counted: Column |
         F.col("_metadata.file_size").alias("file_size"),
         F.monotonically_increasing_id().alias("_id"),
         F.when(F.lit(True) if counted is None else counted, F.monotonically_increasing_id()).alias("serial"),
-    )
-    return materialize(located.repartition(task_count(scan.sparkSession), F.expr(f"_id DIV {ROWS_PER_CHUNK}")))
+    )._jdf
+    return DataFrame(scan.sparkSession._jsparkSession.createDataFrame(located.rdd(), located.schema()), scan.sparkSession)
 
 
 def whole_file() -> WindowSpec:
@@ -55,9 +61,9 @@ def whole_file() -> WindowSpec:
     return Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def split_offsets(staged: DataFrame, *aggregates: Column) -> DataFrame:
+def split_offsets(located: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per split, with its ``rows``, the aggregates, and the ``shift`` from a serial to a row number."""
-    splits = staged.groupBy("path", "split", "file_size").agg(
+    splits = located.groupBy("path", "split", "file_size").agg(
         F.count("serial").alias("rows"), F.min("serial").alias("first_serial"), *aggregates
     )
     earlier = whole_file().rowsBetween(Window.unboundedPreceding, -1)
@@ -65,17 +71,21 @@ def split_offsets(staged: DataFrame, *aggregates: Column) -> DataFrame:
     return splits.withColumns({"shift": shift, "file_rows": F.sum("rows").over(whole_file())})
 
 
-def with_row_numbers(staged: DataFrame, offsets: DataFrame, name: str, keep: str = "false") -> DataFrame:
+def with_row_numbers(located: DataFrame, offsets: DataFrame, name: str, keep: str = "false") -> DataFrame:
     """The counted rows with their number in the file, from 0, and any further columns of ``offsets``.
 
     A file's last row may turn out to count only once the whole file is known. The condition ``keep`` says so.
     """
     number = F.expr(f"coalesce(serial + shift, if({keep}, file_rows, NULL))")
-    shifted = lookup(staged, materialize(offsets), ["path", "split"]).withColumn(name, number)
+    shifted = lookup(located, materialize(offsets), ["path", "split"]).withColumn(name, number)
     return shifted.where(F.isnotnull(name)).drop("split", "file_size", "serial", "shift", "file_rows")
 
 
-def numbered_rows(scan: DataFrame, name: str = "record_no") -> DataFrame:
-    """The rows of a file scan with their ``path`` and their number in that file."""
-    staged = stage_in_order(scan, [*map(sql.column, scan.columns)])
-    return with_row_numbers(staged, split_offsets(staged).select(*OFFSET_COLUMNS), name).drop("_id")
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line`` and ``pos``, from 0, of sorted text that Spark has written as one or more files per task."""
+    located = locate_rows(open_files(spark, folder, "text"), [F.col("value").alias("line")])
+    task = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("bigint")
+    earlier = Window.orderBy(task, "path", "split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = located.groupBy("path", "split").agg(F.count("*").alias("file_rows"), F.min("serial").alias("first"))
+    offsets = splits.withColumn("shift", F.zeroifnull(F.sum("file_rows").over(earlier)) - F.col("first"))
+    return with_row_numbers(located, offsets.select(*OFFSET_COLUMNS), "pos").select("pos", "line")

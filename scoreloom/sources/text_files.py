@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions import delimited
-from scoreloom.runtime.workspace import task_count
+from scoreloom.runtime.workspace import materialize, task_count
 from scoreloom.sources.file_order import (
     OFFSET_COLUMNS,
     ROWS_PER_CHUNK,
     list_files,
+    locate_rows,
     open_files,
     split_offsets,
-    stage_in_order,
     whole_file,
     with_row_numbers,
 )
@@ -65,7 +65,7 @@ class FileBodies(TextFiles):
 
 
 class Folder(TextFiles):
-    """The files in a folder. Large files are read in splits, by many tasks.
+    """The files in a folder. Large files are read in splits, by many tasks, and their lines stay in those tasks.
 
     ``file_id`` and ``layout`` may be expressions over ``path``. A UTF-8 file with invalid bytes is unreadable, and
     a byte order mark is not part of the text.
@@ -85,20 +85,20 @@ class Folder(TextFiles):
         decoded = F.try_validate_utf8("value") if encoding == "UTF-8" else F.decode(F.expr("binary(value)"), encoding)
         counted = ~F.col("value").isin("", "\r") if skip_empty else None
         columns = [decoded.alias("text"), F.octet_length("value").alias("bytes")]
-        self._staged = stage_in_order(self._scan, columns, counted)
+        self._located = locate_rows(self._scan, columns, counted)
+        summaries = [
+            "min_by(struct(text, _id), serial) AS first",
+            "max(_id) AS last_id",
+            "bool_and(text IS NOT NULL) AS readable",
+            "sum(bytes + 1) AS bytes",
+        ]
+        self._splits = materialize(split_offsets(self._located, *map(F.expr, summaries)))
 
     def listing(self) -> DataFrame:
-        broken = self._staged.where("text IS NULL").select("path", F.lit(False).alias("readable")).distinct()
+        broken = self._splits.where("NOT readable").select("path", "readable").distinct()
         return list_files(self._scan).join(broken, "path", "left").fillna(True).withColumns(self._identity)
 
     def lines(self, describe: Describe = lambda files: files) -> DataFrame:
-        splits = split_offsets(
-            self._staged,
-            F.expr("min_by(struct(text, _id), serial) AS first"),
-            F.expr("max(_id) AS last_id"),
-            F.expr("bool_and(text IS NOT NULL) AS readable"),
-            F.expr("sum(bytes + 1) AS bytes"),
-        )
         # The sum counts an LF for every line, so it is one too high if the last line has none, less three for a mark.
         unterminated = (F.sum("bytes").over(whole_file()) - F.col("file_size")).isin(1, -2)
         per_file = {
@@ -106,11 +106,11 @@ class Folder(TextFiles):
             "first": F.first("first", ignorenulls=True).over(whole_file()),
             "open_id": F.when(unterminated, F.last("last_id").over(whole_file())),
         }
-        files = splits.withColumns(per_file).where("readable").withColumns(self._identity)
+        files = self._splits.withColumns(per_file).where("readable").withColumns(self._identity)
         heads = files.select(
             *OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first._id").alias("first_line")
         )
-        numbered = with_row_numbers(self._staged, describe(heads).drop("first_line"), "line_no", keep="_id = open_id")
+        numbered = with_row_numbers(self._located, describe(heads).drop("first_line"), "line_no", keep="_id = open_id")
         return numbered.withColumn("line", _line("text", "_id")).drop("path", "text", "bytes", "_id", "open_id")
 
 

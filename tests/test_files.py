@@ -3,13 +3,16 @@
 import math
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
+from pyarrow import orc, parquet
 from pyspark.sql import functions as F
 
 from scoreloom.jobs.csv_lines import score_csv_folder
 from scoreloom.jobs.datasets import Samples, import_csv, import_files, split_dataset
 from scoreloom.jobs.keyed_lines import merge_revisions
-from scoreloom.jobs.record_files import score_record_folder
+from scoreloom.jobs.record_files import OwnSchemas, score_record_folder
+from scoreloom.jobs.workflow import run_workflow
 from scoreloom.sinks.datasets import DatasetStore
 from scoreloom.sinks.folders import CSV, JSON, ORC, PARQUET, XML
 from scoreloom.sinks.tables import VersionedTable
@@ -54,6 +57,13 @@ def test_a_folder_read_in_splits_has_the_same_lines_as_whole_bodies(spark, tmp_p
     assert rows_of(folder.listing(), "file_id", "readable") == [(name, True) for name in sorted(bodies)]
 
 
+def test_the_lines_of_a_folder_are_neither_shuffled_nor_renumbered_by_other_splits(spark, tmp_path, tiny_splits):
+    lines = Folder(spark, write_files(tmp_path, {"f": "".join(f"{n}\n" for n in range(3000))})).lines()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert rows_of(lines, "line_no", "line") == [(n, str(n)) for n in range(3000)]
+    assert "partitioning(" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_malformed_record_fails_its_file_and_no_other(spark, tmp_path):
     good = {
         "permuted.csv": 'b,extra,a,b\r\n9,x,1,2\r\n\r\n9,"y,z",,"3"',
@@ -98,6 +108,39 @@ def test_record_files_may_carry_their_own_schema(spark, tmp_path, reader, writer
     assert rows_of(written, "record_no", "y") == [(number, number) for number in range(25)]
 
 
+def test_each_file_with_its_own_schema_is_judged_alone(spark, tmp_path):
+    def stored(module, columns, **options):
+        sink = pa.BufferOutputStream()
+        module.write_table(pa.table(columns), sink, **options)
+        return sink.getvalue().to_pybytes()
+
+    groups = stored(parquet, {"a": range(25), "b": [0] * 25}, row_group_size=4)
+    good = {
+        "groups.parquet": (groups, list(range(25))),
+        "doubles.parquet": (stored(parquet, {"b": [1.0, None], "extra": [[1], []], "a": [0.5, math.nan]}), [10.5, -9.5]),
+        "texts.orc": (stored(orc, {"a": [" 2", "NULL"], "b": pa.array([1, 2], pa.int8())}), [12, 20.5]),
+        "tags.xml": ("<records><record><a>9</a><a>3</a><b/></record><note/><record/></records>", [-7, -9.5]),
+        "no bytes.orc": (b"", []),
+        "no records.parquet": (stored(parquet, {"other": pa.array([], pa.int64())}), []),
+    }
+    bad = {
+        "absent_column.parquet": stored(parquet, {"a": [1], "B": [1]}),
+        "bad_field.1.parquet": stored(parquet, {"a": [[1.0]], "b": [1]}),
+        "bad_field.2.orc": stored(orc, {"a": [1.0, 1.0], "b": [1.0, 1.5]}),
+        "unreadable.1.parquet": groups[:-20],
+        "unreadable.2.parquet": groups[:4] + bytes(60) + groups[64:],
+        "unreadable.3.orc": groups,
+        "unreadable.4.xml": "<records><record><a>1</a></record>",
+        "unreadable.5.avro": groups,
+    }
+    inbox = write_files(tmp_path / "in", {name: body for name, (body, _) in good.items()} | bad)
+    reader, output = OwnSchemas(F.substring_index("path", ".", -1)), str(tmp_path / "out")
+    written = score_record_folder(spark, sum_model(), inbox, output, reader, PARQUET, file_name())
+    assert rows_of(written) == sorted((name, *pair) for name, (_, own) in good.items() for pair in enumerate(own))
+    routes = rows_of(spark.read.parquet(f"{output}/routes").where("route != 'original'"), "file_id", "problem")
+    assert dict(routes) == dict.fromkeys(good) | {name: name.partition(".")[0] for name in bad}
+
+
 def test_prediction_lines_are_written_in_input_order_after_the_header(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"2.csv": "7,7\n3,0\nx,0\n\n", "1.csv": "a,b\n2,0\n1,0,0\n1,0"})
     result = score_csv_folder(spark, sum_model(), inbox, str(tmp_path / "out"), prefix="> ")
@@ -110,15 +153,16 @@ def test_prediction_lines_are_written_in_input_order_after_the_header(spark, tmp
     assert rows_of(quarantine, "line", "status") == [("1,0,0", "wrong_arity"), ("x,0", "bad_field")]
 
 
-def test_import_keeps_text_exactly_and_quarantines_wrong_field_counts(spark, tmp_path, store):
+@pytest.mark.parametrize("options", [{}, {"field_length": 254}])
+def test_import_keeps_text_exactly_and_quarantines_wrong_field_counts(spark, tmp_path, store, options):
     body = f'h\n é ;"a;""b"""\n\nNULL;""\nshort\n{"£" * 300};\x85'.encode("latin-1")
     key = import_csv(
-        store, write_files(tmp_path / "in", {"f": body}), ["x", "y.z"], str(tmp_path / "bad"), separator=";"
+        store, write_files(tmp_path / "in", {"f": body}), ["x", "y.z"], str(tmp_path / "bad"), separator=";", **options
     )
     assert rows_of(store.load(key), "line_no", "x", "y.z") == [
         (1, " é ", 'a;"b"'),
         (3, "NULL", None),
-        (5, "£" * 254, "\x85"),
+        (5, "£" * options.get("field_length", 300), "\x85"),
     ]
     assert rows_of(spark.read.parquet(str(tmp_path / "bad")), "line_no", "line") == [(4, "short")]
     assert store.load(import_files(store, store.path(key))).count() == 3
@@ -175,3 +219,14 @@ def test_a_merge_ignores_a_half_written_version_and_can_be_repeated(spark, tmp_p
     for _ in range(2):
         merge_revisions(table, "id", lines, ["n"], sum_model(), str(tmp_path / "bad"))
         assert rows_of(table.read()) == [(0, 0), (1, 6), (2, 0)]
+
+
+def test_the_workflow_goes_from_files_to_an_interpreted_model_and_cuts_no_field(spark, tmp_path):
+    lines = [f"{n},{'oops' if n % 50 == 1 else n % 10},{'n' * 300},{int(n % 10 > 5)}\n" for n in range(600)]
+    inbox = write_files(tmp_path / "in", {"a": "head\n" + "".join(lines[:200]), "b": "head\nshort\n" + "".join(lines[200:])})
+    done = run_workflow(spark, inbox, ["id", "x", "note", "y"], "y", str(tmp_path / "out"), ignore=["id"])
+    assert sum(done.store.load(key).count() for key in done.samples.values()) == 600
+    holdout = done.store.load(done.holdout_predictions).where("x IS NOT NULL").toPandas()
+    assert set(holdout.note) == {"n" * 300} and ((holdout["y.1"] > 0.5) == (holdout.y == "1")).all()
+    assert done.store.load(done.importance).where("place = 1").first().feature == "0_x"
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")), "line") == [("short",)]
