@@ -33,6 +33,19 @@ def _parse(requests: DataFrame, model: Model, body: str) -> DataFrame:
     )
 
 
+def _with_asked_contributions(requests: DataFrame, model: Model, body: str) -> DataFrame:
+    """The parsed calls with their features. Only those that ask for contributions leave the JVM to get them."""
+
+    def featured(calls: DataFrame) -> DataFrame:
+        return with_features(bind_fields(_parse(calls, model, body), model.inputs, "_row"), model)
+
+    asks = f"(_explain AND _method = '{SCORE_METHOD}' AND _row IS NOT NULL AND size({BAD_FIELDS}) = 0) <=> true"
+    # Asking takes the JSON literal true, which has no other spelling. Bodies without it aren't parsed for this branch.
+    asking = featured(requests.where(sql.column(body).contains("true"))).where(asks)
+    plain = featured(requests).where(f"NOT ({asks})")
+    return plain.unionByName(with_contributions(asking, model), allowMissingColumns=True)
+
+
 def answer(requests: DataFrame, model: Model, body: str = "body") -> DataFrame:
     """Add ``rpc_id``, ``status``, ``result_numbers``, ``result_names``, the model's outputs and the JSON ``reply``.
 
@@ -40,8 +53,7 @@ def answer(requests: DataFrame, model: Model, body: str = "body") -> DataFrame:
     is no object or has a bad field, or ``ok``. A score call gives the outputs or, if it sets ``pred_contribs``, the
     contributions and bias; the other method gives the feature names. A failed call has no result and no reply.
     """
-    featured = with_features(bind_fields(_parse(requests, model, body), model.inputs, "_row"), model)
-    scored = with_outputs(with_contributions(featured, model), model)
+    scored = with_outputs(_with_asked_contributions(requests, model, body), model)
     status = f"""CASE WHEN NOT _is_object THEN 'bad_request'
                       WHEN _method = '{NAMES_METHOD}' THEN 'ok'
                       WHEN NOT _method <=> '{SCORE_METHOD}' THEN 'unknown_method'

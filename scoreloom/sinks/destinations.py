@@ -1,9 +1,11 @@
 """Where a stream can send its batches, other than to folders."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -33,9 +35,20 @@ class Kafka:
 
 @dataclass(frozen=True)
 class Console:
-    """Prints the first rows of each batch, for watching a job while trying it out. Nothing is kept."""
+    """Prints the last column of every row, from the tasks, so that on a cluster it goes to the executors' logs.
 
-    rows: int = 20
+    ``emit`` is called with the lines of one Arrow batch at a time. A replayed batch is printed again.
+    """
+
+    emit: Callable[[str], object] = partial(print, end="", flush=True)
 
     def write(self, messages: DataFrame, batch_id: int, /) -> None:
-        messages.show(self.rows, truncate=False)
+        emit = self.emit
+
+        def print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                emit("".join(f"{line}\n" for line in batch[0].to_pylist()))
+                yield pa.record_batch({"lines": [len(batch)]})
+
+        printed = messages.select(messages[-1]).mapInArrow(print_lines, "lines BIGINT")
+        printed.write.format("noop").mode("append").save()

@@ -43,8 +43,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has at most one row per key. Applying it again changes nothing."""
-        earlier = [number for number in self._batches.numbers() if number < batch_id]
-        if earlier and batch_id % self._snapshot_every == 0:
+        is_snapshot = batch_id % self._snapshot_every == 0
+        if is_snapshot and (earlier := [number for number in self._batches.numbers() if number < batch_id]):
             stored = self._batches.read(self._since_snapshot(earlier))
             rows = self._merge(stored.unionByName(rows.withColumn("batch_id", F.lit(batch_id))))
         self._batches.write(rows, batch_id)

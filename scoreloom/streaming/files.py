@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from scoreloom.operators.records import (
     checked_listing,
     file_outcomes,
     parse_records,
+    prediction_records,
     routes,
     score_records,
     successful,
@@ -32,16 +33,12 @@ from scoreloom.runtime.workspace import cached
 from scoreloom.sinks.folders import CSV, Format, NumberedFolders
 from scoreloom.sinks.named_files import write_named_files
 from scoreloom.sources.file_order import ROWS_PER_CHUNK
-from scoreloom.sources.tables import stream_files
 from scoreloom.sources.text_files import FileBodies
 from scoreloom.streaming.attributes import attribute_log
-from scoreloom.streaming.runner import DEFAULT_POLL_SECONDS, BatchWriter, start
+from scoreloom.streaming.runner import DEFAULT_POLL_SECONDS, BatchWriter, start, start_on_folder
 
 _log = logging.getLogger(__name__)
 
-# The scores of a larger input go on in numbered parts, so that no task has to write them all.
-RECORDS_PER_SCORE_FILE = 1_000_000
-
 
 @dataclass(frozen=True)
 class _ScoredBatch:
@@ -57,9 +54,8 @@ class _ScoredBatch:
         NumberedFolders(rows.sparkSession, f"{self.output}/{name}").write(rows, self.batch_id, partition_by)
 
     def write_predictions(self, model: Model, writer: Format) -> None:
-        columns = map(sql.column, ["file_id", "record_no", *model.output_names])
         sink = NumberedFolders(self.files.sparkSession, f"{self.output}/success", writer)
-        sink.write(successful(self.records, self.outcomes).select(*columns), self.batch_id)
+        sink.write(prediction_records(self.records, self.outcomes, model), self.batch_id)
 
     def write_routes(self, model: Model, writer: Format) -> None:
         self._write("routes", routes(self.outcomes, model, writer.mime_type))
@@ -75,17 +71,20 @@ class _ScoredBatch:
         self._write("attributes", attribute_log(self.outcomes, names, tags, suffix))
 
     def write_score_files(self, columns: Sequence[str]) -> None:
-        """Lines are rendered and joined into chunks by many tasks, so a file's own task only has to append those."""
+        """One file for each successful input, if need be with nothing but its header.
+
+        Lines are rendered and joined into chunks by many tasks, so a file's own task only has to append those.
+        """
         lines = successful(self.records, self.outcomes).select(
             "file_id",
-            F.expr(f"nullif(record_no DIV {RECORDS_PER_SCORE_FILE}, 0) AS part"),
             F.expr(f"record_no DIV {ROWS_PER_CHUNK} AS position"),
             "record_no",
             F.to_csv(F.struct(*map(sql.column, columns)), {"escape": '"'}).alias("line"),
         )
-        name = F.concat(F.lit("scores-"), F.concat_ws(".", "file_id", "part", F.lit("csv"))).alias("name")
+        name = F.concat(F.lit("scores-"), F.col("file_id").cast("string"), F.lit(".csv")).alias("name")
         content = F.expr(r"array_join(sort_array(collect_list((record_no, line))).line, '\n') || '\n' AS content")
-        pieces = lines.groupBy(name, "position").agg(content)
+        empty = self.outcomes.where("problem IS NULL AND record_count = 0").select(name, F.lit(0), F.lit(""))
+        pieces = lines.groupBy(name, "position").agg(content).union(empty)
         write_named_files(pieces, f"{self.output}/scores", f"{delimited.header_line(columns)}\n".encode())
 
     def warn_of_ignored_headers(self) -> None:
@@ -112,8 +111,13 @@ def _scoring_writer(
     return write
 
 
-def _open(files: DataFrame | str, layout: Column | str) -> DataFrame:
-    return stream_files(SparkSession.active(), files, layout) if isinstance(files, str) else files
+def _start(
+    files: DataFrame | str, layouts: Sequence[str], output: str, write: BatchWriter, poll_seconds: float | None
+) -> StreamingQuery:
+    """Take the files of a folder as having the first of the layouts, or keep a stream's files that have one of them."""
+    if isinstance(files, str):
+        return start_on_folder(files, layouts[0], output, write, poll_seconds)
+    return start(files.where(F.col("layout").isin(*layouts)), output, write, poll_seconds)
 
 
 def route_record_files(
@@ -134,7 +138,9 @@ def route_record_files(
         lambda batch: batch.write_routes(model, writer),
         _ScoredBatch.keep_bodies,
     ]
-    return start(_open(files, layout), output, _scoring_writer(model, output, writes), poll_seconds)
+    if isinstance(files, str):
+        return start_on_folder(files, layout, output, _scoring_writer(model, output, writes), poll_seconds)
+    return start(files, output, _scoring_writer(model, output, writes), poll_seconds)
 
 
 def score_polled_files(
@@ -152,8 +158,7 @@ def score_polled_files(
         _ScoredBatch.quarantine,
         _ScoredBatch.warn_of_ignored_headers,
     ]
-    stream = _open(files, "csv").where(F.col("layout").isin("csv", "csv_bare"))
-    return start(stream, output, _scoring_writer(model, output, writes, reconcile=True), poll_seconds)
+    return _start(files, ["csv", "csv_bare"], output, _scoring_writer(model, output, writes, reconcile=True), poll_seconds)
 
 
 def score_polled_files_with_plugin(
@@ -165,8 +170,7 @@ def score_polled_files_with_plugin(
         lambda batch: batch.log_attributes(plugin.output_names, {}),
         _ScoredBatch.quarantine,
     ]
-    stream = _open(files, "csv").where("layout = 'csv'")
-    return start(stream, output, _scoring_writer(plugin, output, writes), poll_seconds)
+    return _start(files, ["csv"], output, _scoring_writer(plugin, output, writes), poll_seconds)
 
 
 def score_first_rows(
@@ -181,5 +185,5 @@ def score_first_rows(
         lambda batch: batch.log_attributes(plugin.output_names, {}, "_pred"),
         _ScoredBatch.quarantine,
     ]
-    stream = _open(files, "csv_bare").where("layout = 'csv_bare'")
-    return start(stream, output, _scoring_writer(plugin, output, writes, first_line_only=True), poll_seconds)
+    write = _scoring_writer(plugin, output, writes, first_line_only=True)
+    return _start(files, ["csv_bare"], output, write, poll_seconds)

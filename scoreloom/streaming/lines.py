@@ -28,7 +28,14 @@ from scoreloom.sinks.folders import NumberedFolders
 from scoreloom.sinks.tables import KeyedTable
 from scoreloom.sources.tables import stream_lines
 from scoreloom.streaming.attributes import attribute_log
-from scoreloom.streaming.runner import DEFAULT_POLL_SECONDS, BatchWriter, fan_out, first_deliveries, start
+from scoreloom.streaming.runner import (
+    DEFAULT_POLL_SECONDS,
+    BatchWriter,
+    fan_out,
+    first_deliveries,
+    start,
+    start_on_folder,
+)
 
 _HEADER_BATCH = -1
 
@@ -96,11 +103,10 @@ def score_feed_once(
 ) -> StreamingQuery:
     """Score each one-line file once, however often it is delivered. A line needs exactly the model's inputs.
 
-    Outputs go to ``<output>/scores``, and one entry per file, failed ones too, to ``<output>/attributes``.
+    Outputs go to ``<output>/scores``, and one entry per file, failed ones too, to ``<output>/attributes``. A file
+    in a folder that is unreadable, or has no line or several, fails as ``not_one_line`` and is quarantined whole.
     """
-    first = first_deliveries(_open(feed).select("msg_id", "raw_line"), "msg_id")
-    scored = score_csv_lines(first, model, allow_short=False)
-    spark = scored.sparkSession
+    spark = SparkSession.active() if isinstance(feed, str) else feed.sparkSession
     scores, log = NumberedFolders(spark, f"{output}/scores"), NumberedFolders(spark, f"{output}/attributes")
     outcome = [
         F.when(~is_scored(), F.col("status")).alias("problem"),
@@ -114,7 +120,20 @@ def score_feed_once(
     def write_log(batch: DataFrame, batch_id: int) -> None:
         log.write(attribute_log(batch.select("msg_id", *outcome), model.output_names, lineage(model)), batch_id)
 
-    return start(scored, output, fan_out(write_scores, write_log, _quarantine(spark, model, output)), poll_seconds)
+    write = fan_out(write_scores, write_log, _quarantine(spark, model, output))
+    if isinstance(feed, str):
+        return start_on_folder(
+            feed, "csv_bare", output, lambda files, number: write(_score_one_liners(files, model), number), poll_seconds
+        )
+    first = first_deliveries(feed.select("msg_id", "raw_line"), "msg_id")
+    return start(score_csv_lines(first, model, allow_short=False), output, write, poll_seconds)
+
+
+def _score_one_liners(files: DataFrame, model: Model) -> DataFrame:
+    only = sql.let("lines", delimited.split_lines("body"), "if(size(lines) = 1, lines[0], NULL)")
+    lines = files.selectExpr("file_name AS msg_id", "body AS raw_line", f"{only} AS _line")
+    scored = score_csv_lines(lines, model, "_line", allow_short=False)
+    return scored.withColumn("status", F.expr("if(_line IS NULL, 'not_one_line', status)")).drop("_line")
 
 
 def counters_table(spark: SparkSession, output: str, by: Sequence[str]) -> KeyedTable:

@@ -7,13 +7,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import SHUFFLE_PARTITIONS, cached, task_count
+from scoreloom.sources.tables import stream_files, with_empty_files
 
 DEFAULT_POLL_SECONDS = 120
+_CHECKPOINT = "_checkpoint"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -35,7 +37,18 @@ def start(stream: DataFrame, output: str, write: BatchWriter, poll_seconds: floa
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
     with _starting, _default_settings(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{output}/_checkpoint")
+        return writer.start(checkpointLocation=f"{output}/{_CHECKPOINT}")
+
+
+def start_on_folder(
+    folder: str, layout: Column | str, output: str, write: BatchWriter, poll_seconds: float | None
+) -> StreamingQuery:
+    """Hand ``write`` batches that hold each file arriving in a folder once and whole, even one of zero bytes."""
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        write(with_empty_files(batch, batch_id, f"{output}/{_CHECKPOINT}", layout), batch_id)
+
+    return start(stream_files(SparkSession.active(), folder, layout), output, complete, poll_seconds)
 
 
 @contextmanager

@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from scoreloom.jobs.requests import answer_requests
+from scoreloom.explain import shapley
+from scoreloom.jobs.requests import answer, answer_requests
 from scoreloom.models.portable import batch_scorer, row_scorer
 from scoreloom.operators.plugins import BatchPlugin, RowPlugin
 from scoreloom.sinks.destinations import Console, Kafka
@@ -17,7 +18,7 @@ from scoreloom.sinks.tables import KeyedTable
 from scoreloom.sources.tables import stream_table
 from scoreloom.streaming import files, lines, monitoring
 from scoreloom.streaming.requests import answer_request_stream
-from tests.support import odds_model, rows_of, sigmoid, sum_model, write_files
+from tests.support import odds_model, random_forest, rows_of, sigmoid, sum_model, write_files
 
 
 def run_with_crash(start, output: Path) -> None:
@@ -63,11 +64,15 @@ def test_a_folder_of_lines_gets_one_header_and_each_line_once(spark, tmp_path, o
     assert sink(spark, output, "quarantine", "raw_line", "bad_fields") == [("x", ["a"])]
 
 
-def test_lines_can_be_watched_on_the_console(spark, tmp_path, output, capsys):
-    inbox = write_files(tmp_path / "in", {"a": "1,0\n"})
-    lines.score_feed(inbox, sum_model(), output, destination=Console()).awaitTermination()
-    printed = capsys.readouterr().out
-    assert 0 < printed.index("Real-Time Score: y") < printed.index("Real-Time Score: 1.000000")
+def test_the_console_gets_every_line(spark, tmp_path, output):
+    def emit(text):
+        with open(tmp_path / "console", "a") as console:
+            console.write(text)
+
+    inbox = write_files(tmp_path / "in", {"a": "".join(f"{n},0\n" for n in range(100))})
+    lines.score_feed(inbox, sum_model(), output, destination=Console(emit)).awaitTermination()
+    expected = [f"Real-Time Score: {value}" for value in ("y", *(f"{n}.000000" for n in range(100)))]
+    assert (tmp_path / "console").read_text().splitlines() == expected
 
 
 def test_messages_carry_the_output_names_and_need_a_topic(spark, deliver, output):
@@ -188,16 +193,49 @@ def test_polled_files_are_reconciled_scored_once_and_kept(spark, tmp_path, outpu
     assert "bound by position" in caplog.text and len(list(Path(inbox).iterdir())) == 4
 
 
-def test_the_scores_of_a_very_large_file_go_on_in_parts(deliver, output, monkeypatch):
-    monkeypatch.setattr(files, "RECORDS_PER_SCORE_FILE", 600)
+def test_every_successful_input_has_exactly_one_score_file(deliver, output):
     plugin = BatchPlugin(partial(batch_scorer, sum_model()), sum_model().inputs, ["y"])
     job = partial(files.score_polled_files_with_plugin, plugin=plugin, output=output, poll_seconds=None)
-    deliver(
-        job, "file_id INT, layout STRING, body STRING", [(7, "csv", "b,a\n" + "".join(f"0,{n}\n" for n in range(1000)))]
-    )
-    expected = [f"7,{n},{n}.0" for n in range(1000)]
-    header = ["file_id,record_no,y"]
-    assert score_files(output) == {"scores-7.csv": header + expected[:600], "scores-7.1.csv": header + expected[600:]}
+    bodies = ["b,a\n" + "".join(f"0,{n}\n" for n in range(1000)), "b,a\n", "", "b,a\nx"]
+    deliver(job, "file_id INT, layout STRING, body STRING", [(key, "csv", body) for key, body in enumerate(bodies)])
+    header, scores = ["file_id,record_no,y"], [f"0,{n},{n}.0" for n in range(1000)]
+    assert score_files(output) == {"scores-0.csv": header + scores, "scores-1.csv": header, "scores-2.csv": header}
+
+
+def test_a_file_of_zero_bytes_is_routed_once_across_restarts(spark, tmp_path, output):
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    for arriving in ({"a b+%20é": "a,b\n1,2", "empty +%20é": ""}, {"only empty": ""}):
+        inbox = write_files(tmp_path / "in", arriving)
+        run_with_crash(partial(files.route_record_files, inbox, sum_model(), output), Path(output))
+    spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    routes = sink(spark, output, "routes", "route", "record_count")
+    assert routes == [("original", None)] * 3 + [("success", 0), ("success", 0), ("success", 1)]
+    kept = [(Path(name).name, body) for name, body in sink(spark, output, "files", "file_name", "body")]
+    assert kept == [("a b+%20é", "a,b\n1,2"), ("empty +%20é", ""), ("only empty", "")]
+
+
+def test_a_feed_file_that_is_not_one_line_is_quarantined_whole(spark, tmp_path, output):
+    inbox = write_files(tmp_path / "in", {"one": "1,0\r\n", "three": "1,0\n2,0\n3,0", "zero": ""})
+    run_with_crash(partial(lines.score_feed_once, inbox, sum_model(), output, poll_seconds=None), Path(output))
+    assert sink(spark, output, "scores", "y") == [(1,)]
+    assert [status for _, status in sink(spark, output, "attributes", "msg_id", "status")] == ["success"] + ["failure"] * 2
+    quarantined = sink(spark, output, "quarantine", "status", "raw_line")
+    assert quarantined == [("not_one_line", ""), ("not_one_line", "1,0\n2,0\n3,0")]
+
+
+def test_only_calls_that_ask_for_contributions_reach_python(spark, monkeypatch):
+    explained = spark.sparkContext.accumulator(0)
+
+    class Counting(shapley.TreeShapley):
+        def contributions(self, features):
+            explained.add(len(features[0]))
+            return super().contributions(features)
+
+    monkeypatch.setattr(shapley, "TreeShapley", Counting)
+    params = [{"row": {}}, {"row": {}, "pred_contribs": "true"}, {"row": {"x0": "?"}, "pred_contribs": True}] * 5
+    calls = [(json.dumps({"method": "score", "params": own}),) for own in (*params, {"row": {}, "pred_contribs": True})]
+    replies = answer(spark.createDataFrame([*calls, (None,)], "body STRING"), random_forest(1, 2, 2)).collect()
+    assert len(replies) == 17 and explained.value == 1
 
 
 def test_a_polling_job_scores_first_rows_as_files_arrive(spark, tmp_path, output):
