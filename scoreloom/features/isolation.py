@@ -64,7 +64,7 @@ def fit_isolation_forest(
 
     def grow(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
         tree = key[0].as_py()
-        points = np.column_stack([sample[name].to_numpy() for name in feature_columns(forest)])
+        points = np.column_stack([column.to_numpy() for column in sample.drop_columns("_tree").columns])
         nodes = _grow_tree(points, np.random.default_rng([seed, tree]), trees)
         return pa.Table.from_pylist([{"tree": tree, **node} for node in nodes])
 
