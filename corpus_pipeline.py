@@ -44,10 +44,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows from which nothing is cut, among them null texts and rows without an id, stay exactly as they are.
     """
-    spans = f"{max(docs.columns, key=len)}_removed".replace("`", "_").replace(".", "_")
-    untouched = F.size(spans) == 0
-    cleaned = remove_repeats(docs, spans=spans).where(untouched | F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).drop(spans)
+    cleaned = remove_repeats(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest"))
+    untouched = F.size("removed") == 0
+    changed = {"text": F.col("text"), "n_chars": F.when(untouched, F.col("rest.n_chars")).otherwise(F.length("text"))}
+    columns = (changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns)
+    return cleaned.where(untouched | F.col("text").rlike(r"\S")).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
