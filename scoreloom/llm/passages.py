@@ -144,10 +144,10 @@ def _cut(texts: pa.Array, stretches: pa.ListArray) -> pa.StructArray:
     return struct_array(text=remaining, removed=list_array(struct_array(start=start - origin, end=stop - origin), offsets))
 
 
-def remove_repeats(docs: DataFrame, passages: Passages = Passages(), spans: str = "removed") -> DataFrame:
+def remove_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Every row of ``docs`` with its repeated passages cut from ``text``, and all its other columns unchanged.
 
-    The column ``spans``, which replaces any of that name, lists what was cut as ``start`` and ``end`` in code points of
+    The column ``removed``, which replaces any of that name, lists what was cut as ``start`` and ``end`` in code points of
     the original text. A passage repeated within one text counts too, unless it overlaps its own first occurrence. Null
     and empty texts, and rows without an id, stay as they are. Repeated rows are one document and are cut alike;
     different texts under one id rank by their checksum.
@@ -158,6 +158,6 @@ def remove_repeats(docs: DataFrame, passages: Passages = Passages(), spans: str
     cut = map_texts(_cut, _CUT, F.when(touched, F.col("row.text")), "stretches")
     rows = rows.join(stretches, ["doc_id", "version"], "left").withColumn("cut", cut)
     text = F.when(touched, F.col("cut.text")).otherwise(F.col("row.text"))
-    others = [name for name in docs.columns if name.lower() != spans.lower()]
+    others = [name for name in docs.columns if name.lower() != "removed"]
     kept = [(text if name.lower() == "text" else F.col("row")[name]).alias(name) for name in others]
-    return rows.select(*kept, F.col("cut.removed").alias(spans))
+    return rows.select(*kept, "cut.removed")
