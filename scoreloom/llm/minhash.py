@@ -25,7 +25,6 @@ BITS = 12
 CHUNK_VALUES = 5
 _VALUE_MASK = (1 << BITS) - 1
 _SHIFTS = np.arange(CHUNK_VALUES) * BITS
-_LISTED_BUCKET = 64
 _SIGNED = "struct<n_shingles: bigint, set_key: struct<a: bigint, b: bigint>, signature: array<bigint>>"
 
 
@@ -134,24 +133,26 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         )
 
 
-def hamming_clusters(signed: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
-    """The components, as ``(id, root)``, of the graph of all pairs of stored signatures within the radius."""
+def _index_entries(signed: DataFrame) -> DataFrame:
+    """Each ``id`` with its buckets: one for every chunk and every value in it that is blanked out."""
     blanked = F.array(*(F.col("chunk").bitwiseOR(_VALUE_MASK << shift) for shift in _SHIFTS.tolist()))
-    entries = (
+    return (
         signed.select("id", F.posexplode("signature").alias("place", "chunk"))
         .select("id", "place", F.explode(blanked).alias("rest"))
         .select("id", F.xxhash64("place", "rest").alias("bucket"))
     )
-    shared = stage(entries.groupBy("bucket").count().where("count > 1"))
 
-    # Near copies meet in dozens of buckets. Naming a small bucket by its members leaves one of them.
-    part = F.xxhash64("bucket", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / _LISTED_BUCKET)))
-    listed = entries.join(shared, "bucket").groupBy(part).agg(
-        F.collect_list("id").alias("ids"), F.max(F.when(F.col("count") > _LISTED_BUCKET, F.col("bucket"))).alias("large")
-    )
-    members = listed.select(F.coalesce("large", F.xxhash64(F.sort_array("ids"))).alias("group"), F.explode("ids"))
-    members = stage(members.toDF("group", "id").distinct().withColumn("bytes", F.lit(8 * minhash.chunks).cast("long")))
+
+def hamming_clusters(signed: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+    """The components, as ``(id, root)``, of the graph of all pairs of stored signatures within the radius.
+
+    Near copies meet in dozens of buckets. Buckets with the same smallest id are therefore compared as one group, which
+    still holds each of their pairs, but each signature only once.
+    """
     signatures = signed.select("id", "signature")
+    buckets = _index_entries(signatures).groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
+    members = _index_entries(signatures).join(stage(buckets.where("size > 1").drop("size")), "bucket")
+    members = stage(members.selectExpr("group", "id", f"{8 * minhash.chunks}L AS bytes").distinct())
     links = spanning_links(members, signatures, minhash.close_signatures, minhash.block_bytes, stage)
     return connected_components(links, stage)
 
