@@ -19,12 +19,13 @@ from scoreloom.llm.components import connected_components
 from scoreloom.llm.linking import Linked, spanning_links
 from scoreloom.llm.texts import Words, id_and_text, map_texts, not_blank, shingles
 from scoreloom.operators.lookup import broadcast_if_small
-from scoreloom.runtime.workspace import Stage, materialize, staging
+from scoreloom.runtime.workspace import Stage, materialize, staging, task_count
 
 BITS = 12
 CHUNK_VALUES = 5
 _VALUE_MASK = (1 << BITS) - 1
 _SHIFTS = np.arange(CHUNK_VALUES) * BITS
+_SIGNATURES_PER_TASK = 20_000
 _SIGNED = "struct<n_shingles: bigint, set_key: struct<a: bigint, b: bigint>, signature: array<bigint>>"
 
 
@@ -150,7 +151,8 @@ def hamming_clusters(signed: DataFrame, minhash: MinHash, stage: Stage) -> DataF
     still holds each of their pairs, but each signature only once.
     """
     signatures = signed.select("id", "signature")
-    buckets = _index_entries(signatures).groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
+    spread = signatures.repartition(max(task_count(signed.sparkSession), signed.count() // _SIGNATURES_PER_TASK), "id")
+    buckets = _index_entries(spread).groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
     members = _index_entries(signatures).join(stage(buckets.where("size > 1").drop("size")), "bucket")
     members = stage(members.selectExpr("group", "id", f"{8 * minhash.chunks}L AS bytes").distinct())
     links = spanning_links(members, signatures, minhash.close_signatures, minhash.block_bytes, stage)
