@@ -26,7 +26,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     """For each row its ``doc_id`` and ``ids``, exactly those of encoding the whole text in one go.
 
     A null or empty text has no ids. Rows with a null or repeated id, and repeated rows, each get their own result.
-    Only texts of more than one chunk are shuffled.
+    Other columns are ignored, and no rows give no rows. Only texts of more than one chunk are shuffled.
     """
     if overlap < SPLIT_CONTEXT or chunk_chars < 1:
         raise ValueError(f"chunks need a positive length and an overlap of at least {SPLIT_CONTEXT} characters")

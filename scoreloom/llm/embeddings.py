@@ -132,7 +132,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
     The component is the smallest id that links reach, and is the one kept. A vector that is null, empty or zero, or has
     a null or non-finite component, is linked with nothing, and so are vectors of different lengths. A row without an
     id takes no part: it is kept, with a null component. Repeated rows are copies of each other, and rows that share
-    an id share a component. Other columns are ignored.
+    an id share a component. Other columns are ignored, and no rows give no rows.
     """
     key = F.when(F.expr(_USABLE), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
     keyed = _vectors(embeddings).withColumn("key", key)

@@ -10,7 +10,6 @@ spaces, is scored in consecutive parts of that size.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,7 @@ MAX_LANGUAGES = 256
 # Probabilities are multiplied by e^10 per byte, which keeps the sums of a word of that size within a double.
 _LOG_SCALE = 10.0
 _SMOOTHING = 1e-3
+_FITTED = "lang STRING, probabilities ARRAY<FLOAT>"
 _PREDICTED = "struct<lang_pred: string, score: double, word_share: double>"
 
 
@@ -160,8 +160,7 @@ def fit_languages(
             raise ValueError(f"there are over {MAX_LANGUAGES} values of lang")
         sample = rows.join(broadcast_if_small(rates), "lang").where("draw <= rate").select("lang", "text").distinct()
         by_language = sample.repartition(task_count(spark), "lang").groupBy("lang")
-        fit = partial(_fit_language, pieces, iterations)
-        fitted = by_language.applyInArrow(lambda texts: fit(texts), "lang STRING, probabilities ARRAY<FLOAT>")
+        fitted = by_language.applyInArrow(lambda texts: _fit_language(pieces, iterations, texts), _FITTED)
         fitted = fitted.toArrow().sort_by("lang")
     probabilities, _ = flat_lists(fitted["probabilities"].combine_chunks())
     return LanguageModel(pieces, fitted["lang"].to_pylist(), probabilities.reshape(-1, len(pieces.tokens)))
@@ -178,5 +177,9 @@ def _fit_language(pieces: Pieces, iterations: int, sample: pa.Table) -> pa.Table
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row, also a repeated one or one without an id: ``doc_id`` and the fields of the model's prediction."""
+    """For each row its ``doc_id`` and the fields of :meth:`LanguageModel.predict`, which covers null texts and ties.
+
+    Repeated rows and rows without an id each get their result. Texts of any length are scored whole, other columns are
+    ignored, and no rows give no rows. Nothing is shuffled.
+    """
     return docs.select("doc_id", model.predict().alias("predicted")).select("doc_id", "predicted.*")

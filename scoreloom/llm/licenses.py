@@ -75,8 +75,9 @@ class LicenseScanner:
             if matches := self._best_matches(bigrams[own], places[own]):
                 # Lower case may change a character's bytes, but never the number of characters.
                 alone = _words(texts[row : row + 1])
-                spans = code_points(alone.data, np.array([(alone.starts[m.first], alone.ends[m.last]) for m in matches]))
-                found[row] = [(self.names[m.template], m.similarity, *span) for m, span in zip(matches, spans.tolist())]
+                in_bytes = np.array([(alone.starts[match.first], alone.ends[match.last]) for match in matches])
+                for match, span in zip(matches, code_points(alone.data, in_bytes).tolist()):
+                    found[row].append((self.names[match.template], match.similarity, *span))
         return pa.array(found, pa.list_(_MATCH_TYPE))
 
     def _best_matches(self, bigrams: np.ndarray, places: np.ndarray) -> list[_Match]:
@@ -109,7 +110,8 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
 
     A match has ``start`` and ``end`` in code points. Of overlapping ones the best counts, and ties go to the earlier
     passage, then the earlier template. A text that is null, empty or without a match has none, and nulls for the best.
-    Repeated rows and rows without an id each get their result. Nothing is shuffled.
+    Repeated rows and rows without an id each get their result. Texts of any length are scanned whole, other columns
+    are ignored, and no rows give no rows. Nothing is shuffled.
     """
     matches = map_texts((scanner or LicenseScanner()).scan, _MATCHES, "text").alias("matches")
     best = (f"get(matches, 0).{field} AS {field}" for field in ("license", "similarity"))

@@ -32,6 +32,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
 
     A piece has ``doc_id``, its number ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned 32-bit
     integers. A null or empty text is the end id alone. Repeated rows, and rows without an id, each give their pieces.
+    Texts of any length are tokenised whole, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,8 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     """Give each row with a ``length`` a ``sequence_id`` and an ``offset`` in it, using as few sequences as found.
 
     All other columns are carried along; existing ones of those two names are replaced. A row whose length is null, or
-    not from 1 to ``capacity``, gets nulls. The result depends only on the rows, not on their order or partitioning.
+    not from 1 to ``capacity``, gets nulls. Repeated rows are each packed, and no rows give no rows. Equal lengths are
+    ordered by a hash of their rows, so the result doesn't depend on the order or partitioning of the input.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     tasks, shards = task_count(pieces.sparkSession), max(1, math.ceil(pieces.count() / search.shard_pieces))

@@ -17,13 +17,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import binary_array, flat_bytes, list_array, mix, offsets_of, owners, ranges, run_offsets, struct_array
-from scoreloom.llm.texts import Words, code_points, id_and_text, map_texts, not_blank, phrase_hasher, text_slices, whole_text
+from scoreloom.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    struct_array,
+)
+from scoreloom.llm.texts import (
+    Words,
+    code_points,
+    id_and_text,
+    map_texts,
+    not_blank,
+    phrase_hasher,
+    text_slices,
+    whole_text,
+)
 from scoreloom.operators.lookup import broadcast_if_small
 from scoreloom.runtime.workspace import materialize
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
-_UNIT = np.dtype([("digest", "i8"), ("doc_id", "i8"), ("version", "i8"), ("first", "i4"), ("words", "i4"), ("known", "?")])
+_UNIT = np.dtype(
+    [("digest", "i8"), ("doc_id", "i8"), ("version", "i8"), ("first", "i4"), ("words", "i4"), ("known", "bool")]
+)
 _UNITS = "digest BIGINT, doc_id BIGINT, version BIGINT, first INT, words INT, known BOOLEAN"
 _CUT = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
 _REMEMBERED_UNITS = 10_000
@@ -141,16 +162,17 @@ def _cut(texts: pa.Array, stretches: pa.ListArray) -> pa.StructArray:
         staying[start:stop] = False
     remaining = binary_array(data[staying], bounds - offsets_of(high - low)[offsets]).cast(pa.string())
     start, stop, origin = code_points(data, np.array([low, high, bounds[row]]))
-    return struct_array(text=remaining, removed=list_array(struct_array(start=start - origin, end=stop - origin), offsets))
+    removed = list_array(struct_array(start=start - origin, end=stop - origin), offsets)
+    return struct_array(text=remaining, removed=removed)
 
 
 def remove_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Every row of ``docs`` with its repeated passages cut from ``text``, and all its other columns unchanged.
 
-    The column ``removed``, which replaces any of that name, lists what was cut as ``start`` and ``end`` in code points of
-    the original text. A passage repeated within one text counts too, unless it overlaps its own first occurrence. Null
-    and empty texts, and rows without an id, stay as they are. Repeated rows are one document and are cut alike;
-    different texts under one id rank by their checksum.
+    The column ``removed``, which replaces any of that name, lists what was cut as ``start`` and ``end`` in code points
+    of the original text. A passage repeated within one text counts too, unless it overlaps its own first occurrence.
+    Null and empty texts, and rows without an id, stay as they are. Repeated rows are one document and are cut alike;
+    different texts under one id rank by their checksum. Texts of any length are hashed whole, and no rows give no rows.
     """
     stretches = broadcast_if_small(materialize(repeated_stretches(docs, passages)))
     rows = docs.select("doc_id", F.crc32(whole_text("text")).alias("version"), F.struct("*").alias("row"))

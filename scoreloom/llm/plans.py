@@ -124,4 +124,5 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Cut from every document the passages that an earlier one already has."""
     cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.selectExpr("*", "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) removed_chars")
+    total = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return cleaned.withColumn("removed_chars", total)

@@ -273,6 +273,10 @@ def fit_quality(
 
 
 def classify_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For each row, also a repeated one or one without an id: ``doc_id``, ``score``, and ``predicted``, 1 from 0.5."""
+    """For each row: ``doc_id``, ``score``, and ``predicted``, which is 1 from a score of exactly 0.5 up.
+
+    A null text scores as an empty one, and null metadata as a value of its own. Repeated rows and rows without an id
+    each get their result. Texts of any length are scored whole, other columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score(docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

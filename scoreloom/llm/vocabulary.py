@@ -31,7 +31,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def read_tokens(path: Path | str) -> list[bytes]:
     """The tokens of a ``.tiktoken`` file, in the order of their ranks."""
-    ranked = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranked = {int(rank): base64.b64decode(token) for token, rank in lines}
     return [ranked[rank] for rank in range(len(ranked))]
 
 

@@ -58,8 +58,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is the response and the
     others are revisits of it. A null html is empty, a null url is ``about:blank``, and a null id ranks lowest. Repeated
-    rows get the same record ids, and other columns are ignored. Each task writes one file of gzip members, one per
-    record, which appears only when it is whole; a retried task replaces its own file.
+    rows get the same record ids, other columns are ignored, and no rows give an empty folder. Each task writes one file
+    of gzip members, one per record, which appears only when it is whole; a retried task replaces its own file.
     """
     spark = pages.sparkSession
     if filesystem.exists(spark, folder):

@@ -36,7 +36,8 @@ def test_components_of_chains_and_stars_are_whole(spark, links_per_task):
     ids = np.random.default_rng(1).permutation(np.arange(-100, 100)).tolist()
     links = [*zip(ids[:40], ids[1:41]), *((ids[50], other) for other in ids[51:190]), (ids[195], ids[196])]
     with staging(spark) as stage:
-        found = connected_components(spark.createDataFrame(links, "id LONG, root LONG"), stage, links_per_task).collect()
+        table = spark.createDataFrame(links, "id LONG, root LONG")
+        found = connected_components(table, stage, links_per_task).collect()
     assert sorted(map(tuple, found)) == sorted(p for p in smallest_connected(ids, links).items() if p[0] != p[1])
 
 

@@ -27,7 +27,8 @@ def captures_in(spark, folder, **options):
 
 def test_pages_come_back_as_captures_with_revisits_for_large_copies(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
-    htmls = {1: large, 9: large, 4: large, None: large, 2: small, 3: small, 5: None, 6: "", 7: tricky, 8: "ab" * 3_000_000}
+    htmls = {1: large, 9: large, 4: large, None: large, 2: small, 3: small, 5: None, 6: "", 7: tricky}
+    htmls[8] = "ab" * 3_000_000
     rows = [(key, None if key == 5 else f"http://a.example/{key} ü\r\nX: y", html) for key, html in htmls.items()]
     folder = str(tmp_path / "odd name")
     write_warc(documents(spark, [*rows, rows[1]], PAGES), folder, NOON)
@@ -54,7 +55,7 @@ def test_pages_come_back_as_captures_with_revisits_for_large_copies(spark, tmp_p
 def test_ties_are_followed_in_both_directions_and_across_files(spark, tmp_path):
     first = record("response", "r1", "q1", block=b"one") + record("metadata", "m1", "q1") + record("warcinfo", "i")
     second = record("request", "q1") + record("response", "r2") + record("request", "q2", "r2") * 2
-    third = record("metadata", "m2", "r2", "q1") + record("metadata", "m3", "r2", "r1") + record("request", "q9", "gone")
+    third = record("metadata", "m2", "r2", "q1") + record("metadata", "m3", "r2", "r1") + record("request", "q9", "x")
     folder = write_files(tmp_path, {"a.warc": first, "b.warc.gz": gzip.compress(second), "c.warc": third, "d.txt": "?"})
     found = captures_in(spark, folder).selectExpr(
         "capture_id", "response.payload", "requests.record_id AS requests", "metadata.record_id AS metadata"
