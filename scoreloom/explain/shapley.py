@@ -118,8 +118,8 @@ def explain_classes(rows: DataFrame, model: Model, keys: Sequence[str]) -> DataF
     if model.link_kind != "softmax":
         raise ValueError("contributions per class need a model with a margin per class")
     names, key = [*model.feature_names, "bias"], [*map(sql.column, keys)]
-    explained = with_contributions(explainable(rows, model), model)
-    classes = explained.select(*key, CONTRIBUTIONS, F.posexplode(F.lit(list(model.classes))).alias("_class", "class_name"))
+    explained = with_contributions(explainable(rows, model), model).select(*key, CONTRIBUTIONS)
+    classes = explained.select("*", F.posexplode(F.lit(list(model.classes))).alias("_class", "class_name"))
     shares = (F.col(CONTRIBUTIONS)[F.col("_class") * len(names) + place] for place in range(len(names)))
     return classes.select(*key, "class_name", *(share.alias(f"contrib_{name}") for share, name in zip(shares, names)))
 

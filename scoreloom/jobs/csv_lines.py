@@ -32,8 +32,9 @@ def score_csv_folder(
     lines = Folder(spark, folder, file_id=file_id).lines().where(F.col("line_no") >= int(header))
     text = F.when(is_scored(), prediction_line(model, prefix)).otherwise(F.col("line"))
     heading = spark.range(1, numPartitions=1).select(F.lit(prefix + delimited.header_line(model.output_names)))
+    scored = score_csv_lines(lines, model, "line")
     with staging(spark) as stage:
-        results = stage(score_csv_lines(lines, model, "line").select(*order, "status", "bad_fields", text.alias("line")))
+        results = stage(scored.select(*order, "status", "bad_fields", text.alias("line")))
         printed = results.where(is_scored()).unionByName(heading.toDF("line"), allowMissingColumns=True)
         writes = [
             lambda: TEXT.write(printed.orderBy(*order).select("line"), f"{output}/lines"),

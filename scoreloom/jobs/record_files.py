@@ -27,7 +27,7 @@ from scoreloom.sources.typed_files import read_typed_records
 
 @dataclass(frozen=True)
 class OwnSchemas:
-    """Files that carry their schema. ``file_format`` is ``parquet``, ``orc``, ``xml`` or an expression over ``path``."""
+    """Files that carry their schema: ``parquet``, ``orc``, ``xml``, or an expression over ``path`` that says which."""
 
     file_format: Column | str
     row_tag: str = "record"

@@ -15,7 +15,8 @@ def self_contained(model: Model) -> Model:
     Only encodings of one ``Str`` input with a modest number of levels can be written out. Anything else is an error,
     never an approximation; such a model is scored by the DataFrame jobs.
     """
-    features = [item if set(item.args) <= set(model.input_names) else _as_lookup(model, item) for item in model.features]
+    inputs = set(model.input_names)
+    features = [item if set(item.args) <= inputs else _as_lookup(model, item) for item in model.features]
     return replace(model, features=features, steps=()) if model.steps else model
 
 

@@ -21,8 +21,8 @@ _TOLERANCE = 3e-6
 def fit_outside_folds(rows: DataFrame, size: int, folds: int, l2: float) -> np.ndarray:
     """A row of ``size`` weights for the rows outside each fold, and then one for all rows.
 
-    The stored ``rows`` have ``fold``, ``label``, ``count``, and the ``places`` and ``values`` of their features. Place 0
-    is the intercept. It isn't penalised, but half a row of each class with no other feature keeps it finite.
+    The stored ``rows`` have ``fold``, ``label``, ``count``, and the ``places`` and ``values`` of their features.
+    Place 0 is the intercept. It isn't penalised, but half a row of each class with no other feature keeps it finite.
     """
     searches = {slot: _minimise(size) for slot in range(folds + 1)}
     weights = np.array([next(search) for search in searches.values()])

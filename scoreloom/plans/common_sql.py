@@ -169,7 +169,8 @@ TREE_SHAPLEY = """
             FOR s IN range(1 << len(players)) IF (s >> (i - 1)) & 1 = 0]) AS amount
         FROM (SELECT *, generate_subscripts(players, 1) AS i FROM games)),
     biases AS (
-        SELECT margin, intercepts[margin + 1] + sum(leaf * reach) AS bias FROM leaves, model GROUP BY margin, intercepts),
+        SELECT margin, intercepts[margin + 1] + sum(leaf * reach) AS bias
+        FROM leaves, model GROUP BY margin, intercepts),
     shapley AS (
         SELECT k, margin, feature_no, feature, coalesce(amount, 0) AS contribution
         FROM feature_values CROSS JOIN biases LEFT JOIN (

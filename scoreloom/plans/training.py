@@ -22,7 +22,7 @@ from scoreloom.plans.tables import (
     Tables,
     class_columns,
 )
-from scoreloom.runtime.workspace import new_folder
+from scoreloom.runtime.workspace import materialize, new_folder
 from scoreloom.sinks.datasets import DatasetStore
 from scoreloom.sinks.folders import NumberedFolders
 from scoreloom.streaming.rows import score_stream
@@ -76,7 +76,7 @@ def train_glm_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_glm_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cycle's efficiency as the least-squares model of the other sensors predicts it."""
-    cycles, target = Tables(spark, sf_dir).distinct_cycles(), "eff_fact_pct"
+    cycles, target = materialize(Tables(spark, sf_dir).distinct_cycles()), "eff_fact_pct"
     problem = Problem(target, ["cycle_id"], inputs_of(cycles, [name for name in SENSORS if name != target]))
     _, scored = _fit_on_all_and_score(Linear(l2=0.0), cycles, problem)
     return scored.select("cycle_id", F.col(target).alias("prediction"))
@@ -84,7 +84,7 @@ def train_glm_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_glm_multinomial(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cycle's cooler condition under a ridge softmax model of the sensors."""
-    cycles = Tables(spark, sf_dir).distinct_cycles()
+    cycles = materialize(Tables(spark, sf_dir).distinct_cycles())
     problem = Problem("cool_cond_y", ["cycle_id"], inputs_of(cycles, SENSORS), COOLER_CLASSES)
     model, scored = _fit_on_all_and_score(Linear(l2=0.005), cycles, problem)
     return scored.select("cycle_id", *class_columns(model))
@@ -108,7 +108,7 @@ def train_imbalanced_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cooler_train_deploy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cycle's cooler condition under freshly trained, exported and reloaded boosted trees."""
-    cycles = Tables(spark, sf_dir).distinct_cycles()
+    cycles = materialize(Tables(spark, sf_dir).distinct_cycles())
     problem = Problem("cool_cond_y", ["cycle_id"], inputs_of(cycles, SENSORS), COOLER_CLASSES)
     model, scored = _fit_on_train_and_score(BoostedTrees(), cycles, problem)
     likeliest = predicted_class(model).alias("predicted_class")

@@ -6,9 +6,10 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,8 +44,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which outlives the loss of any executor."""
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+    """Compute ``rows`` once into a table in the shared folder, which outlives the loss of any executor.
+
+    A result may go on reading the table, so it is removed only when the application exits.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    atexit.register(_release, *filesystem.locate(rows.sparkSession, folder))
+    return _written(rows, folder)
+
+
+def _release(system, location) -> None:
+    """If Spark has gone before the interpreter, the table is left to the expiry of the application's folder."""
+    with suppress(Py4JError, ConnectionError):
+        system.delete(location, True)
 
 
 @contextmanager

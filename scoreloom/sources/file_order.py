@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scoreloom.operators.lookup import lookup
 from scoreloom.runtime.workspace import materialize
@@ -17,13 +16,11 @@ OFFSET_COLUMNS = ("path", "split", "shift", "file_rows")
 ROWS_PER_CHUNK = 256
 
 
-def open_files(
-    spark: SparkSession, location: str, file_format: str, schema: StructType | str | None = None, **options: str
-) -> DataFrame:
-    """A scan of a file, or of all files under a folder."""
+def open_files(spark: SparkSession, location: str | Sequence[str], file_format: str, **options: str) -> DataFrame:
+    """A scan of a file, of all files under a folder, or of a list of these."""
     if not location:
         raise ValueError("the location of the input files is required")
-    return spark.read.load(location, file_format, schema, recursiveFileLookup=True, **options)
+    return spark.read.load(location, file_format, recursiveFileLookup=True, **options)
 
 
 def list_files(scan: DataFrame) -> DataFrame:
@@ -31,12 +28,18 @@ def list_files(scan: DataFrame) -> DataFrame:
     spark, java = scan.sparkSession, scan.sparkSession._jvm
     paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).select(as_scanned("value").alias("path"))
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("path"))
 
 
-def as_scanned(uri: Column | str) -> Column:
-    """A file's URI, spelt as the ``_metadata.file_path`` of its rows."""
-    return F.regexp_replace(uri, "^([^/]+):///", "$1:/")
+def whole_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The ``path``, ``file_name`` and ``body`` of each file. The body is null unless it is UTF-8 and fits in a cell."""
+    scan = open_files(spark, locations, "binaryFile")
+    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    path = F.col("_metadata.file_path").alias("path")
+    texts = scan.where(fits).select(path, F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+    others = list_files(scan).join(scan.select(path, fits.alias("fits")), "path", "left").where("fits IS NOT TRUE")
+    files = texts.union(others.selectExpr("path", "if(fits IS NULL, '', NULL)"))
+    return files.selectExpr("path", "url_decode(replace(path, '+', '%2B')) AS file_name", "body")
 
 
 def locate_rows(scan: DataFrame, columns: Sequence[Column], counted: Column | None = None) -> DataFrame:
@@ -53,7 +56,8 @@ def locate_rows(scan: DataFrame, columns: Sequence[Column], counted: Column | No
         F.monotonically_increasing_id().alias("_id"),
         F.when(F.lit(True) if counted is None else counted, F.monotonically_increasing_id()).alias("serial"),
     )._jdf
-    return DataFrame(scan.sparkSession._jsparkSession.createDataFrame(located.rdd(), located.schema()), scan.sparkSession)
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(located.rdd(), located.schema()), spark)
 
 
 def whole_file() -> WindowSpec:

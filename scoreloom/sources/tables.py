@@ -2,13 +2,12 @@
 
 import json
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.runtime import filesystem
-from scoreloom.runtime.workspace import materialize
-from scoreloom.sources.file_order import as_scanned
 
 _ROW_GROUP_BYTES = 128 << 20
 # A stream takes in about this much per core and batch, so that a backlog is worked off in bounded steps.
@@ -48,34 +47,19 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("msg_id"), F.col("value").alias("raw_line"))
 
 
-def stream_files(spark: SparkSession, folder: str, layout: Column | str = "csv") -> DataFrame:
-    """The files arriving in a folder, each once and whole, as ``file_id``, ``file_name``, ``layout`` and ``body``.
-
-    The sources are kept. ``layout`` may be an expression over ``path``, and a body that isn't UTF-8 is null. Spark reads
-    no file of 2 GB or more whole: those need the batch job. For files of zero bytes see :func:`with_empty_files`.
-    """
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with a batch whenever files have arrived in a folder. It reads none; see :func:`arrived_files`."""
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return _as_files(_stream(spark, folder, "binaryFile", schema), layout)
-
-
-def _as_files(contents: DataFrame, layout: Column | str) -> DataFrame:
-    return contents.select(
-        F.sha2("path", 256).alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.lit(layout).alias("layout"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    return _stream(spark, folder, "binaryFile", schema).select("path")
 
 
-def with_empty_files(batch: DataFrame, batch_id: int, checkpoint: str, layout: Column | str) -> DataFrame:
-    """A batch of :func:`stream_files` with its files of zero bytes, for which Spark's file source makes no row.
+def arrived_files(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """The files of one batch of :func:`stream_arrivals`, as patterns that match only themselves.
 
-    The source logs every file that it gives to a batch in the checkpoint, so a replay finds the same ones.
+    They come from the source's log in the checkpoint. So a replay finds the same ones, and files of zero bytes are
+    among them, although the source makes no row for those.
     """
-    spark = batch.sparkSession
     offset = json.loads(filesystem.read_text(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1])["logOffset"]
     log = spark.read.json(f"{checkpoint}/sources/0/{{{offset},{offset}.compact}}", "path STRING, batchId BIGINT")
-    listed = log.where(F.col("batchId") == offset).select(
-        F.url_decode(F.replace(as_scanned("path"), F.lit("+"), F.lit("%2B"))).alias("path"), F.lit(b"").alias("content")
-    )
-    return batch.unionByName(materialize(_as_files(listed, layout).join(batch, "file_id", "left_anti")))
+    uris = log.where(F.col("batchId") == offset).select("path").collect()
+    return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]

@@ -1,7 +1,7 @@
 """Text files as numbered lines, whether they lie in a folder or arrive whole as the rows of a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +74,14 @@ class Folder(TextFiles):
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        location: str | Sequence[str],
         layout: Column | str = "csv",
         encoding: str = "UTF-8",
         skip_empty: bool = False,
         file_id: Column | None = None,
+        first_line_only: bool = False,
     ) -> None:
+        self._wanted = "line_no = 0" if first_line_only else "true"
         self._scan = open_files(spark, location, "text", lineSep="\n")
         self._identity = {"file_id": F.col("path") if file_id is None else file_id, "layout": F.lit(layout)}
         decoded = F.try_validate_utf8("value") if encoding == "UTF-8" else F.decode(F.expr("binary(value)"), encoding)
@@ -111,7 +113,8 @@ class Folder(TextFiles):
             *OFFSET_COLUMNS, *self._identity, "open_id", _line("first.text", "first._id").alias("first_line")
         )
         numbered = with_row_numbers(self._located, describe(heads).drop("first_line"), "line_no", keep="_id = open_id")
-        return numbered.withColumn("line", _line("text", "_id")).drop("path", "text", "bytes", "_id", "open_id")
+        lines = numbered.where(self._wanted).withColumn("line", _line("text", "_id"))
+        return lines.drop("path", "text", "bytes", "_id", "open_id")
 
 
 def _line(text: str, line_id: str) -> Column:

@@ -28,8 +28,8 @@ def read_typed_records(files: DataFrame, inputs: Sequence[Input], row_tag: str =
     """For files given by ``path`` and ``format``, each record's ``path``, ``record_no``, ``problem`` and values.
 
     The value of the i-th input is ``value_<i>``, ready to be bound. Names match exactly, and of repeated ones the last
-    counts. A record has the problem ``absent_column`` if its schema lacks an input; in XML an absent or empty element is
-    merely missing. A file that can't be read to its end gives a row with the problem ``unreadable``.
+    counts. A record has the problem ``absent_column`` if its schema lacks an input; in XML an absent or empty element
+    is merely missing. A file that can't be read to its end gives a row with the problem ``unreadable``.
     """
     values = {f"value_{place}": _VALUE if item.is_number else pa.string() for place, item in enumerate(inputs)}
     schema = pa.schema({"path": pa.string(), "record_no": pa.int64(), "problem": pa.string(), **values})
@@ -62,7 +62,7 @@ def _open(uri: str) -> pa.NativeFile:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One piece per row group or stripe. Other files are one piece without a group, and files of zero bytes are none."""
+    """One piece per row group or stripe. Another file is one piece without a group, and one of zero bytes is none."""
     for batch in batches:
         pieces = [
             {**listed, "group": group, "first_record": first}
@@ -117,7 +117,7 @@ def _xml_records(file: pa.NativeFile, row_tag: str) -> Iterator[dict[str, str]]:
 
 
 def _bindable(batch: pa.RecordBatch, inputs: Sequence[Input]) -> tuple[pa.Array, list[pa.Array]]:
-    """The problem of each record, and each input's values. Numbers stay numbers wherever a double holds them exactly."""
+    """The problem of each record, and each input's values. Numbers stay numbers where a double holds them exactly."""
     stored, columns = dict(zip(batch.schema.names, batch.columns)), []
     problem = pa.nulls(len(batch), pa.string())
     for item in inputs:

@@ -2,7 +2,8 @@
 
 The input is a streaming DataFrame with ``file_id``, ``layout`` and ``body``, or a folder in which files arrive.
 Sources are never moved or removed: the checkpoint under ``output`` remembers which ones are done, so each is scored
-once however often it is polled, also across restarts.
+once however often it is polled, also across restarts. A file too large for one table cell is scored like any other,
+and is kept or quarantined by its name, without a copy of its body.
 """
 
 import logging
@@ -10,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,10 +33,10 @@ from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import cached
 from scoreloom.sinks.folders import CSV, Format, NumberedFolders
 from scoreloom.sinks.named_files import write_named_files
-from scoreloom.sources.file_order import ROWS_PER_CHUNK
-from scoreloom.sources.text_files import FileBodies
+from scoreloom.sources.file_order import ROWS_PER_CHUNK, whole_files
+from scoreloom.sources.text_files import FileBodies, Folder, TextFiles
 from scoreloom.streaming.attributes import attribute_log
-from scoreloom.streaming.runner import DEFAULT_POLL_SECONDS, BatchWriter, start, start_on_folder
+from scoreloom.streaming.runner import DEFAULT_POLL_SECONDS, start, start_on_folder
 
 _log = logging.getLogger(__name__)
 
@@ -94,30 +95,42 @@ class _ScoredBatch:
             _log.warning("%d files, such as %s, have a header that isn't the inputs: bound by position", count, example)
 
 
-def _scoring_writer(
-    scorer: Model | Plugin,
-    output: str,
-    writes: Sequence[Callable[[_ScoredBatch], None]],
-    reconcile: bool = False,
-    first_line_only: bool = False,
-) -> BatchWriter:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        files = FileBodies(batch, first_line_only=first_line_only)
-        records = score_records(parse_records(files, [item.name for item in scorer.inputs], reconcile), scorer)
-        with cached(records), cached(file_outcomes(checked_listing(files), records, scorer.output_names)) as outcomes:
-            scored = _ScoredBatch(batch_id, output, batch, records, outcomes)
-            concurrently(batch.sparkSession, [partial(action, scored) for action in writes])
-
-    return write
-
-
-def _start(
-    files: DataFrame | str, layouts: Sequence[str], output: str, write: BatchWriter, poll_seconds: float | None
-) -> StreamingQuery:
-    """Take the files of a folder as having the first of the layouts, or keep a stream's files that have one of them."""
-    if isinstance(files, str):
-        return start_on_folder(files, layouts[0], output, write, poll_seconds)
-    return start(files.where(F.col("layout").isin(*layouts)), output, write, poll_seconds)
+@dataclass(frozen=True)
+class _FileScoring:
+    """How each batch of files is scored, and what is written for it."""
+
+    scorer: Model | Plugin
+    output: str
+    writes: Sequence[Callable[[_ScoredBatch], None]]
+    reconcile: bool = False
+    first_line_only: bool = False
+
+    def start(self, files: DataFrame | str, layout: Column | str, poll_seconds: float | None) -> StreamingQuery:
+        """``layout`` is that of the files in a folder. They are read in splits, so they may have any size."""
+
+        def from_table(bodies: DataFrame, batch_id: int) -> None:
+            self._score(FileBodies(bodies, first_line_only=self.first_line_only), bodies, batch_id)
+
+        def from_folder(spark: SparkSession, arrived: list[str], batch_id: int) -> None:
+            key = F.sha2("path", 256)
+            texts = Folder(spark, arrived, layout, skip_empty=True, file_id=key, first_line_only=self.first_line_only)
+            columns = [key.alias("file_id"), "file_name", F.lit(layout).alias("layout"), "body"]
+            self._score(texts, whole_files(spark, arrived).select(*columns), batch_id)
+
+        if isinstance(files, str):
+            return start_on_folder(files, self.output, from_folder, poll_seconds)
+        return start(files, self.output, from_table, poll_seconds)
+
+    def _score(self, texts: TextFiles, bodies: DataFrame, batch_id: int) -> None:
+        parsed = parse_records(texts, [item.name for item in self.scorer.inputs], self.reconcile)
+        records, listing = score_records(parsed, self.scorer), checked_listing(texts)
+        with cached(records), cached(file_outcomes(listing, records, self.scorer.output_names)) as outcomes:
+            scored = _ScoredBatch(batch_id, self.output, bodies, records, outcomes)
+            concurrently(bodies.sparkSession, [partial(action, scored) for action in self.writes])
+
+
+def _of_layouts(files: DataFrame | str, *layouts: str) -> DataFrame | str:
+    return files if isinstance(files, str) else files.where(F.col("layout").isin(*layouts))
 
 
 def route_record_files(
@@ -138,9 +151,7 @@ def route_record_files(
         lambda batch: batch.write_routes(model, writer),
         _ScoredBatch.keep_bodies,
     ]
-    if isinstance(files, str):
-        return start_on_folder(files, layout, output, _scoring_writer(model, output, writes), poll_seconds)
-    return start(files, output, _scoring_writer(model, output, writes), poll_seconds)
+    return _FileScoring(model, output, writes).start(files, layout, poll_seconds)
 
 
 def score_polled_files(
@@ -158,7 +169,8 @@ def score_polled_files(
         _ScoredBatch.quarantine,
         _ScoredBatch.warn_of_ignored_headers,
     ]
-    return _start(files, ["csv", "csv_bare"], output, _scoring_writer(model, output, writes, reconcile=True), poll_seconds)
+    scoring = _FileScoring(model, output, writes, reconcile=True)
+    return scoring.start(_of_layouts(files, "csv", "csv_bare"), "csv", poll_seconds)
 
 
 def score_polled_files_with_plugin(
@@ -170,7 +182,7 @@ def score_polled_files_with_plugin(
         lambda batch: batch.log_attributes(plugin.output_names, {}),
         _ScoredBatch.quarantine,
     ]
-    return _start(files, ["csv"], output, _scoring_writer(plugin, output, writes), poll_seconds)
+    return _FileScoring(plugin, output, writes).start(_of_layouts(files, "csv"), "csv", poll_seconds)
 
 
 def score_first_rows(
@@ -185,5 +197,5 @@ def score_first_rows(
         lambda batch: batch.log_attributes(plugin.output_names, {}, "_pred"),
         _ScoredBatch.quarantine,
     ]
-    write = _scoring_writer(plugin, output, writes, first_line_only=True)
-    return _start(files, ["csv_bare"], output, write, poll_seconds)
+    scoring = _FileScoring(plugin, output, writes, first_line_only=True)
+    return scoring.start(_of_layouts(files, "csv_bare"), "csv_bare", poll_seconds)

@@ -26,6 +26,7 @@ from scoreloom.operators.scoring import class_probabilities, lineage, predicted_
 from scoreloom.sinks.destinations import Destination
 from scoreloom.sinks.folders import NumberedFolders
 from scoreloom.sinks.tables import KeyedTable
+from scoreloom.sources.file_order import whole_files
 from scoreloom.sources.tables import stream_lines
 from scoreloom.streaming.attributes import attribute_log
 from scoreloom.streaming.runner import (
@@ -121,10 +122,12 @@ def score_feed_once(
         log.write(attribute_log(batch.select("msg_id", *outcome), model.output_names, lineage(model)), batch_id)
 
     write = fan_out(write_scores, write_log, _quarantine(spark, model, output))
+
+    def write_files(session: SparkSession, arrived: list[str], batch_id: int) -> None:
+        write(_score_one_liners(whole_files(session, arrived), model), batch_id)
+
     if isinstance(feed, str):
-        return start_on_folder(
-            feed, "csv_bare", output, lambda files, number: write(_score_one_liners(files, model), number), poll_seconds
-        )
+        return start_on_folder(feed, output, write_files, poll_seconds)
     first = first_deliveries(feed.select("msg_id", "raw_line"), "msg_id")
     return start(score_csv_lines(first, model, allow_short=False), output, write, poll_seconds)
 

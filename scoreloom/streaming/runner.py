@@ -7,12 +7,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.runtime.threads import concurrently
 from scoreloom.runtime.workspace import SHUFFLE_PARTITIONS, cached, task_count
-from scoreloom.sources.tables import stream_files, with_empty_files
+from scoreloom.sources.tables import arrived_files, stream_arrivals
 
 DEFAULT_POLL_SECONDS = 120
 _CHECKPOINT = "_checkpoint"
@@ -41,14 +41,14 @@ def start(stream: DataFrame, output: str, write: BatchWriter, poll_seconds: floa
 
 
 def start_on_folder(
-    folder: str, layout: Column | str, output: str, write: BatchWriter, poll_seconds: float | None
+    folder: str, output: str, write: Callable[[SparkSession, list[str], int], None], poll_seconds: float | None
 ) -> StreamingQuery:
-    """Hand ``write`` batches that hold each file arriving in a folder once and whole, even one of zero bytes."""
+    """Hand ``write`` each batch's session, files and number. Each file comes once, even one of zero bytes."""
 
-    def complete(batch: DataFrame, batch_id: int) -> None:
-        write(with_empty_files(batch, batch_id, f"{output}/{_CHECKPOINT}", layout), batch_id)
+    def write_arrivals(batch: DataFrame, batch_id: int) -> None:
+        write(batch.sparkSession, arrived_files(batch.sparkSession, f"{output}/{_CHECKPOINT}", batch_id), batch_id)
 
-    return start(stream_files(SparkSession.active(), folder, layout), output, complete, poll_seconds)
+    return start(stream_arrivals(SparkSession.active(), folder), output, write_arrivals, poll_seconds)
 
 
 @contextmanager

@@ -112,7 +112,8 @@ def test_tokens_are_runs_of_letters_and_digits(spark):
 def test_the_text_model_is_at_its_optimum_and_scores_a_template_at_its_rate(spark):
     random, template = np.random.default_rng(0), " ".join(f"t{place}" for place in range(60))
     texts = [template] * 300 + [" ".join(f"w{word}" for word in random.integers(80, size=6)) for _ in range(900)]
-    labels = np.append(np.arange(300) < 93, random.random(900) < [0.4 if "w1" in text else 0.05 for text in texts[300:]])
+    rates = [0.4 if "w1" in text else 0.05 for text in texts[300:]]
+    labels = np.append(np.arange(300) < 93, random.random(900) < rates)
     made = spark.createDataFrame(zip(range(1200), texts, labels.tolist()), "id INT, text STRING, y BOOLEAN")
     step = TextScore.fit(with_folds(made, F.col("id"), F.lit(True)), "text", F.col("y"), "p", l2=10.0)
     scores = np.array([p for _, p in rows_of(step.apply(made), "id", "p")])

@@ -117,7 +117,7 @@ def test_each_file_with_its_own_schema_is_judged_alone(spark, tmp_path):
     groups = stored(parquet, {"a": range(25), "b": [0] * 25}, row_group_size=4)
     good = {
         "groups.parquet": (groups, list(range(25))),
-        "doubles.parquet": (stored(parquet, {"b": [1.0, None], "extra": [[1], []], "a": [0.5, math.nan]}), [10.5, -9.5]),
+        "doubles.parquet": (stored(parquet, {"b": [1.0, None], "z": [[1], []], "a": [0.5, math.nan]}), [10.5, -9.5]),
         "texts.orc": (stored(orc, {"a": [" 2", "NULL"], "b": pa.array([1, 2], pa.int8())}), [12, 20.5]),
         "tags.xml": ("<records><record><a>9</a><a>3</a><b/></record><note/><record/></records>", [-7, -9.5]),
         "no bytes.orc": (b"", []),
@@ -223,7 +223,8 @@ def test_a_merge_ignores_a_half_written_version_and_can_be_repeated(spark, tmp_p
 
 def test_the_workflow_goes_from_files_to_an_interpreted_model_and_cuts_no_field(spark, tmp_path):
     lines = [f"{n},{'oops' if n % 50 == 1 else n % 10},{'n' * 300},{int(n % 10 > 5)}\n" for n in range(600)]
-    inbox = write_files(tmp_path / "in", {"a": "head\n" + "".join(lines[:200]), "b": "head\nshort\n" + "".join(lines[200:])})
+    bodies = {"a": "".join(["head\n", *lines[:200]]), "b": "".join(["head\nshort\n", *lines[200:]])}
+    inbox = write_files(tmp_path / "in", bodies)
     done = run_workflow(spark, inbox, ["id", "x", "note", "y"], "y", str(tmp_path / "out"), ignore=["id"])
     assert sum(done.store.load(key).count() for key in done.samples.values()) == 600
     holdout = done.store.load(done.holdout_predictions).where("x IS NOT NULL").toPandas()

@@ -180,8 +180,8 @@ def test_a_deployed_model_equals_one_fitted_on_out_of_fold_encodings_by_hand(res
         (bad, count), (state_bad, state_count) = sums("emp_title"), sums("addr_state")
         state_bad, state_count = np.where(state_count > 0, [state_bad, state_count], [[fit.bad_loan.sum()], [len(fit)]])
         evidence = np.log((state_count - state_bad + 0.5) / (state_bad + 0.5))
-        month = rows.issue_d.astype("datetime64[s]").dt.month
-        return np.column_stack([(bad + 20 * fit.bad_loan.mean()) / (count + 20), evidence, numbers(rows, "int_rate"), month])
+        mean, month = (bad + 20 * fit.bad_loan.mean()) / (count + 20), rows.issue_d.astype("datetime64[s]").dt.month
+        return np.column_stack([mean, evidence, numbers(rows, "int_rate"), month])
 
     known = loans[loans.bad_loan.isin([0, 1])].sort_values("id", key=lambda ids: ids % 5, kind="stable")
     taught = np.vstack([encoded(known[known.id % 5 == fold], known[known.id % 5 != fold]) for fold in range(5)])

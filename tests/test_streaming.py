@@ -204,21 +204,37 @@ def test_every_successful_input_has_exactly_one_score_file(deliver, output):
 
 def test_a_file_of_zero_bytes_is_routed_once_across_restarts(spark, tmp_path, output):
     spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
-    for arriving in ({"a b+%20é": "a,b\n1,2", "empty +%20é": ""}, {"only empty": ""}):
+    for arriving in ({"a b+%20é[1]*": "a,b\n1,2", "empty +%20é": ""}, {"only empty": ""}):
         inbox = write_files(tmp_path / "in", arriving)
         run_with_crash(partial(files.route_record_files, inbox, sum_model(), output), Path(output))
     spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
     routes = sink(spark, output, "routes", "route", "record_count")
     assert routes == [("original", None)] * 3 + [("success", 0), ("success", 0), ("success", 1)]
     kept = [(Path(name).name, body) for name, body in sink(spark, output, "files", "file_name", "body")]
-    assert kept == [("a b+%20é", "a,b\n1,2"), ("empty +%20é", ""), ("only empty", "")]
+    assert kept == [("a b+%20é[1]*", "a,b\n1,2"), ("empty +%20é", ""), ("only empty", "")]
+
+
+def test_a_polled_file_is_read_in_splits_even_if_too_large_to_read_whole(spark, tmp_path, output):
+    limits = {"spark.sql.sources.binaryFile.maxLength": 2000, "spark.sql.files.maxPartitionBytes": 1500}
+    inbox = write_files(tmp_path / "in", {"large": "".join(f"{n},0\n" for n in range(1000)), "bad": "x\n" * 3000})
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    query = files.score_polled_files(inbox, sum_model(), output, poll_seconds=None)
+    for name in limits:
+        spark.conf.unset(name)
+    query.awaitTermination()
+    (scores,) = score_files(output).values()
+    assert [line.partition(",")[2] for line in scores[1:]] == [f"{n},position,{n}.0" for n in range(1000)]
+    ((name, body),) = sink(spark, output, "quarantine", "file_name", "body")
+    assert name.endswith("/bad") and body is None
 
 
 def test_a_feed_file_that_is_not_one_line_is_quarantined_whole(spark, tmp_path, output):
     inbox = write_files(tmp_path / "in", {"one": "1,0\r\n", "three": "1,0\n2,0\n3,0", "zero": ""})
     run_with_crash(partial(lines.score_feed_once, inbox, sum_model(), output, poll_seconds=None), Path(output))
     assert sink(spark, output, "scores", "y") == [(1,)]
-    assert [status for _, status in sink(spark, output, "attributes", "msg_id", "status")] == ["success"] + ["failure"] * 2
+    log = sink(spark, output, "attributes", "msg_id", "status")
+    assert [status for _, status in log] == ["success", "failure", "failure"]
     quarantined = sink(spark, output, "quarantine", "status", "raw_line")
     assert quarantined == [("not_one_line", ""), ("not_one_line", "1,0\n2,0\n3,0")]
 
