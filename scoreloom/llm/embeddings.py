@@ -32,12 +32,16 @@ _MATRIX_ROWS = 1024
 class IndexSettings:
     """How vectors are indexed. Only the codebooks come from a sample, of at most ``sample_values`` numbers.
 
-    ``target_recall`` is the share to find of the hardest pairs, those exactly at ``min_cosine``. The grid aims at
-    ``cell_rows`` vectors per cell, and a task compares about ``block_rows`` by ``block_rows`` vectors at a time.
+    ``target_recall`` is the share to find of the hardest pairs, those exactly at ``min_cosine``. The recall reached is
+    then measured by brute force for ``recall_queries`` vectors, and below ``min_recall`` the search is repeated over
+    twice as many cells. The grid aims at ``cell_rows`` vectors per cell, and a task compares about ``block_rows`` by
+    ``block_rows`` vectors at a time.
     """
 
     min_cosine: float = 0.95
     target_recall: float = 0.99
+    min_recall: float = 0.9
+    recall_queries: int = 500
     cell_rows: int = 128
     block_rows: int = 512
     sample_values: int = 1 << 21
@@ -61,8 +65,9 @@ class MultiIndex:
         index = cls(tuple(_kmeans(half, size) for half in _halves(sample)))
 
         # Pair sample vectors with neighbours that lie exactly on the threshold, and see how far apart their cells are.
-        own = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
-        aside = random.normal(size=own.shape)
+        # Neighbours lie in the directions in which the data vary, as those are the ones that cross between cells.
+        own, start, end = sample[random.integers(len(sample), size=(3, _CALIBRATION_PAIRS))]
+        aside = end - start + random.normal(0, 1e-6, own.shape)
         aside = _unit(aside - own * (aside * own).sum(axis=1, keepdims=True))
         other = settings.min_cosine * own + math.sqrt(1 - settings.min_cosine**2) * aside
         found, homes = np.zeros(len(own), bool), (next(index.traverse(own)), next(index.traverse(other)))
@@ -73,6 +78,13 @@ class MultiIndex:
         _log.info("%d of %d cells find %.3f of the pairs at the threshold", probes, size**2, found.mean())
         return replace(index, probes=probes)
 
+    @property
+    def is_exhaustive(self) -> bool:
+        return self.probes == len(self.codebooks[0]) ** 2
+
+    def widened(self) -> "MultiIndex":
+        return replace(self, probes=min(2 * self.probes, len(self.codebooks[0]) ** 2))
+
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm: each step gives every vector's nearest cell among those not yet given.
 
@@ -140,19 +152,27 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
         # Equal vectors are searched once, under the smallest of their ids.
         distinct = keyed.where("key IS NOT NULL").groupBy("key")
         distinct = stage(distinct.agg(*map(F.expr, ["min(id) id", "count(*) copies", "first(vector) vector"])))
-        cells = _visited_cells(_fit_indexes(distinct, settings)).alias("cells")
-        found = stage(_verify(stage(distinct.select("id", "key", "copies", "vector", cells)), settings, stage))
-
-        totals = distinct.selectExpr("key", "id", "copies - 1 AS n_links").unionByName(found.drop("root"))
-        totals = totals.groupBy("key", F.col("id").alias("root")).agg(F.sum("n_links").alias("n_links"))
-        rows = stage(keyed.drop("vector").join(broadcast_if_small(stage(totals.where("n_links > 0"))), "key", "left"))
-        links = found.select("id", "root").union(rows.select("id", "root")).where("id != root")
-        rows = rows.drop("root").join(broadcast_if_small(connected_components(links, stage)), "id", "left")
-        return materialize(
-            rows.selectExpr(
-                "id AS vec_id", "zeroifnull(n_links) AS n_links", "coalesce(root, id) component_id", "root IS NULL kept"
-            )
-        )
+        indexes = _fit_indexes(distinct, settings)
+        while True:
+            indexed = stage(distinct.withColumn("cells", _visited_cells(indexes)))
+            result = materialize(_per_row(keyed, distinct, stage(_verify(indexed, settings, stage)), stage))
+            recall = measure_recall(embeddings, result, settings.min_cosine, settings.recall_queries)
+            _log.info("the recall against brute force is %.3f", recall)
+            if recall >= settings.min_recall or all(index.is_exhaustive for index in indexes.values()):
+                return result
+            indexes = {dimension: index.widened() for dimension, index in indexes.items()}
+
+
+def _per_row(keyed: DataFrame, distinct: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:
+    """Add up what the tiles found and what the copies add, and hand it to every row of each distinct vector."""
+    totals = distinct.selectExpr("key", "id", "copies - 1 AS n_links").unionByName(found.drop("root"))
+    totals = totals.groupBy("key", F.col("id").alias("root")).agg(F.sum("n_links").alias("n_links"))
+    rows = stage(keyed.drop("vector").join(broadcast_if_small(stage(totals.where("n_links > 0"))), "key", "left"))
+    links = found.select("id", "root").union(rows.select("id", "root")).where("id != root")
+    rows = rows.drop("root").join(broadcast_if_small(connected_components(links, stage)), "id", "left")
+    return rows.selectExpr(
+        "id AS vec_id", "zeroifnull(n_links) AS n_links", "coalesce(root, id) AS component_id", "root IS NULL AS kept"
+    )
 
 
 def _fit_indexes(distinct: DataFrame, settings: IndexSettings) -> dict[int, MultiIndex]:
@@ -220,7 +240,7 @@ def _verify(indexed: DataFrame, settings: IndexSettings, stage: Stage) -> DataFr
     return tiles.applyInArrow(verify, indexed.selectExpr("key", "id", "copies AS n_links", "id AS root").schema)
 
 
-def measure_recall(embeddings: DataFrame, result: DataFrame, min_cosine: float, queries: int = 1000) -> float:
+def measure_recall(embeddings: DataFrame, result: DataFrame, min_cosine: float, queries: int) -> float:
     """The share of their true links that ``result`` has for a sample of vectors, by brute force against all rows."""
     usable = _vectors(embeddings).where(_USABLE)
     counted = usable.join(result.selectExpr("vec_id AS id", "n_links"), "id")

@@ -47,6 +47,16 @@ def test_links_are_true_counted_once_and_nearly_complete(spark, block_rows):
     assert measure_recall(table, result, 0.95, 5000) == pytest.approx(found.n_links.sum() / true_links.sum())
 
 
+@pytest.mark.parametrize("target_recall", [0.99, 0.1])
+def test_recall_is_reached_on_lopsided_data_even_if_the_first_search_is_too_narrow(spark, target_recall):
+    random = np.random.default_rng(2)
+    base = unit(random.normal(size=(1000, 12)))
+    vectors = np.vstack([base, neighbours(base, np.full(1000, 0.951), random)])
+    table = documents(spark, enumerate((vectors @ np.linalg.qr(random.normal(size=(64, 12))).Q.T).tolist()), EMBEDDINGS)
+    found = near_duplicate_vectors(table, IndexSettings(target_recall=target_recall, cell_rows=8)).toPandas()
+    assert found.n_links.sum() >= max(target_recall - 0.02, 0.88) * ((vectors @ vectors.T >= 0.95).sum() - 2000)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(useless), (None, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [2e30, 4e30]), (21, [2e30, 4e30])]
