@@ -127,6 +127,8 @@ def _merged(repeats: np.ndarray) -> np.ndarray:
 def repeated_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     """For each ``doc_id`` and ``version`` with something to cut, its ``stretches`` of word numbers, in order."""
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.crc32("text"))
+    # What a task sends where depends on the order of its rows, so a retried task must see the same order.
+    texts = texts.sortWithinPartitions("doc_id", "version")
     earliest = "OVER (PARTITION BY digest ORDER BY doc_id, version, first ROWS UNBOUNDED PRECEDING)"
     in_text = "PARTITION BY doc_id, version ORDER BY first, words"
     return (
