@@ -89,7 +89,7 @@ class MinHash:
         close, sizes = self._within_radius(self.signatures(hashes, offsets)), np.diff(offsets)
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
-            result = close(row, others)
+            result = close(row, others) & (sizes[others] > 0)
             own, candidates = hashes[offsets[row] : offsets[row + 1]], others[result]
             theirs = hashes[ranges(offsets[candidates], sizes[candidates])]
             present = pc.is_in(theirs, pa.array(own)).to_numpy(zero_copy_only=False)
@@ -105,7 +105,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     A text of fewer words than a shingle is one shingle. One without words, or null, is linked with nothing. A row
     without an id takes no part: it is kept, with a null component. Rows that share an id are one document, linked
-    through any of their texts, and each gets a result row. No rows give no rows.
+    through any of their texts, and each gets a result row. Texts of any length are compared whole, a pair at
+    exactly the threshold is linked, other columns are ignored, and no rows give no rows.
     """
     docs = id_and_text(docs)
     with staging(docs.sparkSession) as stage:
@@ -163,7 +164,7 @@ def _confirm(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, minhash: M
     """Links that hold on the full sets. Only the texts of clustered documents are shuffled."""
     clustered = clusters.select(F.col("root").alias("group"), F.explode(F.array("id", "root")).alias("id")).distinct()
     members = stage(clustered.join(firsts.select("id", "bytes"), "id"))
-    texts = docs.withColumnRenamed("doc_id", "id").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    texts = docs.withColumnRenamed("doc_id", "id")
     texts = stage(texts.join(broadcast_if_small(members.select("id")), "id", "left_semi"))
     return spanning_links(members, texts, minhash.similar_texts, minhash.block_bytes, stage)
 
