@@ -25,6 +25,7 @@ _INDIVIDUALS = "shard BIGINT, island BIGINT, sizes ARRAY<INT>, bins ARRAY<INT>"
 _UNPLACED = -1
 _INJECTED_BINS = 12
 _DISSOLVED_BINS = 6
+_EXCHANGES = 2
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -122,6 +123,21 @@ class Packer:
         draws = (rooms + 1) * (fills > 0) / self.random.exponential(size=len(rooms))
         return np.where(np.isin(bins, np.argsort(-draws)[: self.random.integers(_DISSOLVED_BINS + 1)]), _UNPLACED, bins)
 
+    def exchange(self, bins: np.ndarray) -> np.ndarray:
+        """Let each displaced item take the place of a smaller one if that leaves a bin fuller, so small ones remain."""
+        bins, rooms = bins.copy(), np.append(self.capacity - self.fills(bins), 0)
+        movable = np.flatnonzero((rooms[bins] > 0) | (bins == _UNPLACED))
+        for item in np.flatnonzero(bins == _UNPLACED):
+            for _ in range(_EXCHANGES):
+                gains = self.sizes[item] - self.sizes[movable]
+                best = np.argmax(gains * (gains <= rooms[bins[movable]]))
+                smaller = movable[best]
+                if not 0 < gains[best] <= rooms[bins[smaller]]:
+                    break
+                rooms[bins[smaller]] -= gains[best]
+                bins[item], bins[smaller], item = bins[smaller], _UNPLACED, smaller
+        return bins
+
     def evolve(self, packings: list[np.ndarray], search: Search) -> list[np.ndarray]:
         """One epoch of an island, best packing first. A new island starts from best-fit decreasing and variations."""
         nothing = np.full(len(self.sizes), _UNPLACED)
@@ -133,7 +149,7 @@ class Packer:
                 break
             population = {cost: population[cost] for cost in ranked}
             host, donor = (population[ranked[place]] for place in sorted(self.random.integers(len(ranked), size=2)))
-            child = self.best_fit(self.mutate(self.crossover(host, donor)), self.random.random())
+            child = self.best_fit(self.exchange(self.mutate(self.crossover(host, donor))), self.random.random())
             population.setdefault(self.cost(child), child)
         return [population[cost] for cost in sorted(population)[: search.population]]
 
