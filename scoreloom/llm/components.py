@@ -29,7 +29,7 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 def connected_components(links: DataFrame, stage: Stage, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From stored links ``(id, root)``, a row for each id that reaches a smaller one, with the smallest as ``root``.
 
-    Each round deals the links over tasks of bounded size, which contract what they hold, and then rewires them by the
+    Each pass deals the links over tasks of bounded size, which contract what they hold, and then rewires them by the
     large-star and small-star steps of Kiveris et al. (2014). Those are partial aggregations and joins that Spark can
     split, so neither a large component nor a node with very many links has to fit into a task.
     """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.arrays import count_distinct, list_array, mix, offsets_of, ranges, reduce_lists, struct_array
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.linking import Linked, spanning_links
-from scoreloom.llm.texts import Words, id_and_text, map_texts, not_blank, shingles
+from scoreloom.llm.texts import Words, id_and_text, map_texts, not_blank, shingles, whole_text
 from scoreloom.operators.lookup import broadcast_if_small
 from scoreloom.runtime.workspace import Stage, materialize, staging, task_count
 
@@ -172,13 +172,13 @@ def _confirm(docs: DataFrame, firsts: DataFrame, clusters: DataFrame, minhash: M
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs``, with all their columns, without near copies: the smallest id of each group stays.
 
-    Of rows that share a kept id, the smallest stays. Rows without an id or without words all stay.
+    Rows without an id or without words stay too. Of rows that share an id, only the one whose text sorts last does.
     """
     verdicts = near_duplicates(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = materialize(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     result = rows.join(broadcast_if_small(affected), "doc_id", "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
-        once = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("row"))
-        result = result.union(once)
+        sharing = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+        result = result.union(sharing.groupBy("doc_id").agg(F.max_by("row", whole_text("row.text"))))
     return result.select("row.*")
