@@ -173,7 +173,7 @@ TREE_SHAPLEY = """
         FROM leaves, model GROUP BY margin, intercepts),
     shapley AS (
         SELECT k, margin, feature_no, feature, coalesce(amount, 0) AS contribution
-        FROM feature_values CROSS JOIN biases LEFT JOIN (
+        FROM (FROM feature_values, biases) LEFT JOIN (
             SELECT k, margin, feature_no, sum(amount) AS amount
             FROM (SELECT unnest(ks) AS k, * EXCLUDE (ks) FROM payouts) GROUP BY ALL) USING (k, margin, feature_no)
         UNION ALL

@@ -161,6 +161,7 @@ def training_matrix(rows: DataFrame, problem: Problem, engineer: Engineer = Stan
     """The matrix of the labelled rows, with the features that ``engineer`` fits on them. ``rows`` is read once."""
     with staging(rows.sparkSession) as stage:
         examples = problem.examples(rows)
+        # Standard features of numbers and times fit nothing, so only then are the examples read just once.
         if not isinstance(engineer, StandardFeatures) or any(item.type in TEXT_TYPES for item in problem.inputs):
             examples = stage(examples)
         design = engineer(examples, problem)
