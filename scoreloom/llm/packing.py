@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.llm.arrays import binary_array, offsets_of, owners, ranges, run_offsets
-from scoreloom.llm.texts import id_and_text, text_slices
+from scoreloom.llm.texts import id_and_text, map_slices
 from scoreloom.llm.vocabulary import Vocabulary
 from scoreloom.runtime.workspace import materialize, task_count
 
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             ids, offsets = vocabulary.encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             counts = -(-totals // capacity)
@@ -54,7 +54,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
                 }
             )
 
-    return id_and_text(docs).mapInArrow(cut, _PIECES)
+    return map_slices(id_and_text(docs), cut, _PIECES)
 
 
 @dataclass(frozen=True)

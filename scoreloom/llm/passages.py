@@ -32,10 +32,10 @@ from scoreloom.llm.texts import (
     Words,
     code_points,
     id_and_text,
+    map_slices,
     map_texts,
     not_blank,
     phrase_hasher,
-    text_slices,
     whole_text,
 )
 from scoreloom.operators.lookup import broadcast_if_small
@@ -93,7 +93,7 @@ class Passages:
         travel under digests of their own.
         """
         remembered = np.zeros(0, _UNIT)
-        for batch in text_slices(batches):
+        for batch in batches:
             units = np.concatenate([remembered, self.units(batch)])
             order = np.lexsort([units[name] for name in ("first", "version", "doc_id", "digest")])
             distinct = order[run_offsets(units[order])[:-1]]
@@ -132,7 +132,7 @@ def repeated_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     earliest = "OVER (PARTITION BY digest ORDER BY doc_id, version, first ROWS UNBOUNDED PRECEDING)"
     in_text = "PARTITION BY doc_id, version ORDER BY first, words"
     return (
-        texts.mapInArrow(passages.reduced_units, _UNITS)
+        map_slices(texts, passages.reduced_units, _UNITS)
         .selectExpr("*", *(f"first({name}) {earliest} AS kept_{name}" for name in ("doc_id", "version", "first")))
         .where("known OR doc_id != kept_doc_id OR version != kept_version OR first >= kept_first + words")
         .selectExpr("*", f"max(first + words) OVER ({in_text} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) reach")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import flat_bytes, mix, offsets_of, ranges, reduce_lists, run_offsets
@@ -15,6 +15,7 @@ from scoreloom.llm.arrays import flat_bytes, mix, offsets_of, ranges, reduce_lis
 SLICE_BYTES = 3 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _KINDS = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -30,21 +31,39 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark send Arrow batches of one slice each.
+
+    Spark's default lets a batch of texts grow to 64 MB, and the JVM and the Python worker each hold several copies of
+    it outside the heap. The setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
+
+
 def slice_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``SLICE_BYTES`` each, which bounds a task's arrays. A row is never divided."""
     bounds = run_offsets(offsets_of(sizes)[:-1] // SLICE_BYTES).tolist()
     return zip(bounds[:-1], bounds[1:])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that are bounded by the size of their ``text``."""
-    for batch in batches:
-        for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy()):
-            yield batch[start:end]
+def map_slices(
+    docs: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """The rows that ``kernel`` makes of each task's rows, which it gets in slices bounded by their ``text``."""
+    _use_small_batches(docs.sparkSession)
+
+    def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy()):
+                yield batch[start:end]
+
+    return docs.mapInArrow(lambda batches: kernel(slices(batches)), returns)
 
 
 def map_texts(kernel: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column | str) -> Column:
     """A column that ``kernel`` computes from bounded slices of whole texts and of any further columns."""
+    _use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def evaluate(*batch: pa.Array) -> pa.Array:
