@@ -70,7 +70,8 @@ def map_texts(kernel: Callable[..., pa.Array], returns: str, text: Column | str,
         bounds = slice_bounds(pc.binary_length(batch[0]).to_numpy())
         return pa.concat_arrays([kernel(*(values[start:end] for values in batch)) for start, end in bounds])
 
-    return evaluate(whole_text(text), *more)
+    # Or else Spark copies the call into any filter on its result, and runs it twice, in two Python workers.
+    return evaluate.asNondeterministic()(whole_text(text), *more)
 
 
 def _kind(character: str) -> int:
