@@ -22,51 +22,54 @@ _SORTED_TERMS = r"sort_array(transform(array_remove(split(lower(text), '\\s+'),
 _RUN_ENDS = "filter(sequence(0, size(terms)), i -> i > 0 AND NOT get(terms, i - 1) <=> get(terms, i))"
 _WEIGHTED = "transform(ends, (e, j) -> struct(terms[e - 1] AS term, e - zeroifnull(get(ends, j - 1)) AS weight))"
 
+# Each uniform number of a draw, as the first bit and the number of bits that it takes from one hash.
+_UNIFORMS = {"u": (0, 14), "x": (14, 13), "y": (27, 13), "v": (40, 24)}
+# With r = -ln(u v), the share b = -ln(u) / r is uniform and independent of r. With c = -ln(x y), the draw is then
+# c v (u v)^level, and the level is 0 unless w v >= 1. As c >= 1 - x y, it has a lower bound without any logarithm.
+_DRAW = "-ln(x * y) * v * if(weight * v < 1, 1D, pow(u * v, floor(ln(u / weight) / ln(u * v))))"
+_MAY_BE_SMALLEST = "if(weight * v < 1, (1 - x * y) * v < ceiling, (1 - x * y) * v * u < weight * ceiling)"
 
-def _uniform(bits: str, first: int, count: int) -> str:
-    """A number strictly between 0 and 1 from some of the bits of a hash."""
-    return f"(((shiftrightunsigned({bits}, {first}) & {(1 << count) - 1}) + 0.5D) * {sql.double(2.0**-count)})"
 
-
-def _draw(sample: int) -> str:
-    """A term's draw, or null where a lower bound that needs no logarithm shows that it can't be the smallest."""
-    one, two = f"xxhash64({2 * sample}, term)", f"xxhash64({2 * sample + 1}, term)"
-    for_r, for_c = f"({_uniform(one, 0, 32)} * {_uniform(one, 32, 32)})", f"({_uniform(two, 0, 22)} * {_uniform(two, 22, 22)})"
-    r, c, b = f"-ln({for_r})", f"-ln({for_c})", _uniform(two, 44, 20)
-    level = f"if(weight = 1, 0, floor(ln(weight) / {r} + {b}))"
-    return f"if((1 - {for_c}) * {for_r} < weight * ceiling, {c} * exp({r} * ({b} - {level} - 1)), NULL)"
+def _draws(texts: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
+    """For each ``sample``, the ``draw`` of a text's first term and of all its others that may have the smallest."""
+    uniforms = (
+        f"((shiftrightunsigned(bits, {first}) & {2**count - 1}) + 0.5D) * {sql.double(2.0**-count)} AS {name}"
+        for name, (first, count) in _UNIFORMS.items()
+    )
+    return (
+        texts.selectExpr(*keys, f"{_SORTED_TERMS} AS terms")
+        .selectExpr("*", f"{_RUN_ENDS} AS ends", f"{sql.double(_DRAW_LIMIT)} / greatest(size(terms), 1) AS ceiling")
+        .selectExpr(*keys, "ceiling", f"posexplode_outer({_WEIGHTED})")
+        .selectExpr(*keys, "ceiling", "zeroifnull(pos) = 0 AS first", "col.term", "coalesce(col.weight, 1D) AS weight")
+        .selectExpr("*", f"explode(sequence(0, {samples - 1})) AS sample")
+        .selectExpr("*", "xxhash64(term, sample) AS bits", *uniforms)
+        .where(f"first OR {_MAY_BE_SMALLEST}")
+        .selectExpr(*keys, "sample", "first", f"{_DRAW} AS draw")
+    )
 
 
 def fingerprint(docs: DataFrame, carry: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
     """For each row the columns ``carry`` and ``fingerprint``, a string of ``HEX_DIGITS`` hex digits per sample.
 
     Equal texts have equal fingerprints, and all texts that are null or have no words share one. Repeated rows and rows
-    with nulls in ``carry`` each get their result. Terms are counted within the row and draws are reduced before the
-    shuffle, which therefore moves one short row per document.
+    with nulls in ``carry`` each get their result, and other columns are ignored. Terms are counted within the row and
+    draws are reduced before the shuffle, which therefore moves one number per sample however long a text is.
     """
     names = [name for name in carry if name.lower() != "fingerprint"]
-    keys = [f"key_{place}" for place in range(len(names))]
-    terms = (
-        docs.select(*map(sql.column, names), whole_text("text"))
-        .toDF(*keys, "text")
-        .selectExpr(*keys, "xxhash64(text) AS version", f"{_SORTED_TERMS} AS terms")
-        .selectExpr("*", f"{_RUN_ENDS} AS ends", f"{sql.double(_DRAW_LIMIT)} / greatest(size(terms), 1) AS ceiling")
-        .selectExpr(*keys, "version", "ceiling", f"posexplode_outer({_WEIGHTED})")
-        .select(*keys, "version", "ceiling", "pos", "col.*")
-    )
-    # A draw is a function of the term and its level, so the smallest draw itself names the sample that was chosen.
-    smallest = terms.groupBy(*keys, "version").agg(
-        F.expr("count_if(zeroifnull(pos) = 0) AS copies"),
-        F.expr(f"{sql.array(f'min({_draw(sample)})' for sample in range(samples))} AS draws"),
-    )
-    digits = f"transform(draws, draw -> lpad(hex(xxhash64(draw) & {16**HEX_DIGITS - 1}), {HEX_DIGITS}, '0'))"
-    printed = F.explode(F.expr(f"array_repeat(lower(array_join({digits}, '')), int(copies))"))
-    return smallest.select(*keys, printed).toDF(*names, "fingerprint")
+    keys = [f"key_{place}" for place in range(len(names) + 1)]
+    texts = docs.select(*map(sql.column, names), F.xxhash64(whole_text("text")), whole_text("text")).toDF(*keys, "text")
+    # A draw is a function of the term and its level, so the smallest draw itself names what the sample chose.
+    chosen = _draws(texts, keys, samples).groupBy(*keys, "sample")
+    chosen = chosen.agg(F.expr(f"xxhash64(min(draw)) & {16**HEX_DIGITS - 1} AS code"), F.expr("count_if(first) copies"))
+    codes = sql.array(f"sum(if(sample = {sample}, code, 0))" for sample in range(samples))
+    whole = chosen.groupBy(*keys, "copies").agg(F.expr(f"{codes} AS codes"))
+    digits = f"lower(array_join(transform(codes, code -> lpad(hex(code), {HEX_DIGITS}, '0')), ''))"
+    return whole.selectExpr(*keys[:-1], f"explode(array_repeat({digits}, int(copies)))").toDF(*names, "fingerprint")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of samples on which two fingerprints agree, which estimates their generalised Jaccard similarity."""
     starts = F.sequence(F.lit(1), F.length(left), F.lit(HEX_DIGITS))
     left, right = F.encode(left, "US-ASCII"), F.encode(right, "US-ASCII")
-    equal = F.filter(starts, lambda start: F.substring(left, start, HEX_DIGITS) == F.substring(right, start, HEX_DIGITS))
+    equal = F.filter(starts, lambda at: F.substring(left, at, HEX_DIGITS) == F.substring(right, at, HEX_DIGITS))
     return F.when(right.isNotNull(), F.array_size(equal) / F.array_size(starts))
