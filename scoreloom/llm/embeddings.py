@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through an inverted multi-index (Babenko and Lempitsky 2012).
 
 Each half of a vector has its own k-means codebook, and a pair of centroids is a cell. A vector lives in its nearest
-cell and visits the next nearest ones, as many as the target recall takes. Every meeting is verified by its cosine.
+cell and visits the next nearest ones up to a margin of distance, which is as wide as the target recall takes. Every
+meeting is verified by its cosine.
 """
 
 import logging
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import list_array, offsets_of
+from scoreloom.llm.arrays import flat_lists, list_array, offsets_of, owners
 from scoreloom.llm.components import connected_components, smallest_reachable
 from scoreloom.operators.lookup import broadcast_if_small
 from scoreloom.runtime.workspace import Stage, materialize, staging, task_count
@@ -22,10 +23,13 @@ from scoreloom.runtime.workspace import Stage, materialize, staging, task_count
 _log = logging.getLogger(__name__)
 
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf')) AND id IS NOT NULL"
-_KMEANS_ROUNDS = 12
+_KMEANS_ITERATIONS = 12
 _SAMPLE_PER_CENTROID = 16
 _CALIBRATION_PAIRS = 4096
 _MATRIX_ROWS = 1024
+_VISITORS_PER_RESIDENT = 4
+# No cell's squared distance from a unit vector is as large as this.
+_WIDEST_MARGIN = 6.0
 
 
 @dataclass(frozen=True)
@@ -33,9 +37,9 @@ class IndexSettings:
     """How vectors are indexed. Only the codebooks come from a sample, of at most ``sample_values`` numbers.
 
     ``target_recall`` is the share to find of the hardest pairs, those exactly at ``min_cosine``. The recall reached is
-    then measured by brute force for ``recall_queries`` vectors, and below ``min_recall`` the search is repeated over
-    twice as many cells. The grid aims at ``cell_rows`` vectors per cell, and a task compares about ``block_rows`` by
-    ``block_rows`` vectors at a time.
+    then measured by brute force for ``recall_queries`` vectors, and below ``min_recall`` the search is repeated with
+    twice the margin. The grid aims at ``cell_rows`` vectors per cell, and a task compares about ``block_rows``
+    residents of a cell with four times as many visitors at a time.
     """
 
     min_cosine: float = 0.95
@@ -50,10 +54,10 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The codebooks of the two halves, and how many cells a vector visits, its own included."""
+    """The codebooks of both halves, and how far a visited cell's squared distance may exceed the nearest one's."""
 
     codebooks: tuple[np.ndarray, np.ndarray]
-    probes: int = 1
+    margin: float = _WIDEST_MARGIN
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, settings: IndexSettings) -> "MultiIndex":
@@ -70,35 +74,38 @@ class MultiIndex:
         aside = end - start + random.normal(0, 1e-6, own.shape)
         aside = _unit(aside - own * (aside * own).sum(axis=1, keepdims=True))
         other = settings.min_cosine * own + math.sqrt(1 - settings.min_cosine**2) * aside
-        found, homes = np.zeros(len(own), bool), (next(index.traverse(own)), next(index.traverse(other)))
-        for probes, (from_own, from_other) in enumerate(zip(index.traverse(own), index.traverse(other)), 1):
-            found |= (from_own == homes[1]) | (from_other == homes[0])
-            if found.mean() >= settings.target_recall:
-                break
-        _log.info("%d of %d cells find %.3f of the pairs at the threshold", probes, size**2, found.mean())
-        return replace(index, probes=probes)
-
-    @property
-    def is_exhaustive(self) -> bool:
-        return self.probes == len(self.codebooks[0]) ** 2
+        gaps = np.minimum(index._gaps(own, other), index._gaps(other, own))
+        return replace(index, margin=float(np.quantile(gaps, settings.target_recall, method="higher")))
+
+    def _distances(self, vectors: np.ndarray) -> list[np.ndarray]:
+        return [_distances(half, codebook) for half, codebook in zip(_halves(vectors), self.codebooks)]
+
+    def _gaps(self, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
+        """The margin that each visitor needs to reach the cell of its resident."""
+        halves = zip(self._distances(visitors), self._distances(residents))
+        return sum(own[np.arange(len(own)), theirs.argmin(axis=1)] - own.min(axis=1) for own, theirs in halves)
 
     def widened(self) -> "MultiIndex":
-        return replace(self, probes=min(2 * self.probes, len(self.codebooks[0]) ** 2))
+        return replace(self, margin=2 * self.margin + 0.01)
 
-    def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The multi-sequence algorithm: each step gives every vector's nearest cell among those not yet given.
+    def traverse(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The multi-sequence algorithm. Each step gives the vectors with a further cell in the margin, and that cell.
 
-        With both codebooks sorted by distance, that cell is the first unvisited one of some row of the grid.
+        With both codebooks sorted by distance, the nearest cell left is the first unvisited one in a row of the grid.
         """
-        distances = [_distances(half, codebook) for half, codebook in zip(_halves(vectors), self.codebooks)]
+        distances = self._distances(vectors)
         orders = [np.argsort(own, axis=1, kind="stable") for own in distances]
-        first, second = (np.take_along_axis(own, order, axis=1) for own, order in zip(distances, orders))
-        each, size, visited = np.arange(len(vectors)), first.shape[1], np.zeros(first.shape, np.int32)
+        first, second = (np.sort(own, axis=1) - own.min(axis=1, keepdims=True) for own in distances)
+        going, size, visited = np.arange(len(vectors)), first.shape[1], np.zeros(first.shape, np.int32)
         second = np.column_stack([second, np.full(len(vectors), np.inf)])
         for step in range(1, size**2 + 1):
-            row = (first[:, :step] + np.take_along_axis(second, visited[:, :step], axis=1)).argmin(axis=1)
-            yield orders[0][each, row] * size + orders[1][each, visited[each, row]]
-            visited[each, row] += 1
+            frontier = first[going, :step] + second[going[:, None], visited[going, :step]]
+            in_margin = frontier.min(axis=1) <= self.margin
+            going, row = going[in_margin], frontier[in_margin].argmin(axis=1)
+            if not len(going):
+                return
+            yield going, orders[0][going, row] * size + orders[1][going, visited[going, row]]
+            visited[going, row] += 1
 
 
 def _halves(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +119,7 @@ def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _kmeans(points: np.ndarray, size: int) -> np.ndarray:
     centroids = points[:size].copy()
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         blocks = np.array_split(points, math.ceil(len(points) / _MATRIX_ROWS))
         nearest = np.concatenate([_distances(block, centroids).argmin(axis=1) for block in blocks])
         counts = np.bincount(nearest, minlength=size)
@@ -158,7 +165,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
             result = materialize(_per_row(keyed, distinct, stage(_verify(indexed, settings, stage)), stage))
             recall = measure_recall(embeddings, result, settings.min_cosine, settings.recall_queries)
             _log.info("the recall against brute force is %.3f", recall)
-            if recall >= settings.min_recall or all(index.is_exhaustive for index in indexes.values()):
+            if recall >= settings.min_recall or all(index.margin >= _WIDEST_MARGIN for index in indexes.values()):
                 return result
             indexes = {dimension: index.widened() for dimension, index in indexes.items()}
 
@@ -188,15 +195,15 @@ def _visited_cells(indexes: Mapping[int, MultiIndex]) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def visited(vectors: pa.Array) -> pa.Array:
-        dimensions, kinds = np.unique(vectors.value_lengths(), return_inverse=True)
-        offsets = offsets_of(np.array([indexes[dimension].probes for dimension in dimensions])[kinds])
-        cells = np.empty(offsets[-1], np.int64)
-        for dimension in dimensions.tolist():
+        visitors, cells = [], []
+        for dimension in np.unique(vectors.value_lengths()).tolist():
             for start in range(0, len(vectors), _MATRIX_ROWS):
                 rows, unit = _of_dimension(vectors[start : start + _MATRIX_ROWS], dimension)
-                for probe, cell in zip(range(indexes[dimension].probes), indexes[dimension].traverse(unit)):
-                    cells[offsets[start + rows] + probe] = (dimension << 40) + cell
-        return list_array(cells, offsets)
+                for going, reached in indexes[dimension].traverse(unit):
+                    visitors.append(start + rows[going])
+                    cells.append((dimension << 40) + reached)
+        visitors, cells = np.concatenate(visitors), np.concatenate(cells)
+        return list_array(cells[np.argsort(visitors, kind="stable")], offsets_of(np.bincount(visitors)))
 
     return visited("vector")
 
@@ -209,26 +216,30 @@ def _verify(indexed: DataFrame, settings: IndexSettings, stage: Stage) -> DataFr
     visits = indexed.selectExpr("*", "explode(cells) AS cell")
     blocks = visits.groupBy("cell").agg(
         F.ceil(F.expr("count_if(cell = cells[0])") / settings.block_rows).alias("down"),
-        F.ceil(F.count("*") / settings.block_rows).alias("across"),
+        F.ceil(F.count("*") / (_VISITORS_PER_RESIDENT * settings.block_rows)).alias("across"),
+    )
+    places = """array_union(
+        transform(sequence(0L, down - 1), row -> struct(row, own_col AS col)),
+        if(cell = cells[0], transform(sequence(0L, across - 1), col -> struct(own_row AS row, col)), array()))"""
+    tiled = (
+        visits.join(broadcast_if_small(stage(blocks.where("down > 0"))), "cell")
+        .selectExpr("*", "pmod(xxhash64(key), down) AS own_row", "pmod(xxhash64(key), across) AS own_col")
+        .selectExpr("*", f"inline({places})")
+        .withColumns({"resides": F.expr("cell = cells[0] AND row = own_row"), "visits": F.expr("col = own_col")})
+        .drop("down", "across", "own_row", "own_col")
     )
-    places = """concat(
-        transform(sequence(0L, down - 1), row -> struct(row, pmod(xxhash64(key), across) AS col, false AS resident)),
-        if(cell = cells[0],
-           transform(sequence(0L, across - 1), col -> struct(pmod(xxhash64(key), down) AS row, col, true AS resident)),
-           array()))"""
-    tiled = visits.join(broadcast_if_small(stage(blocks.where("down > 0"))), "cell")
-    tiled = tiled.selectExpr(*indexed.columns, "cell", f"inline({places})")
 
     def verify(tile: pa.Table) -> pa.Table:
-        ids, copies, resident = (tile[name].to_numpy() for name in ("id", "copies", "resident"))
-        cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        hosts, guests = np.flatnonzero(tile["resides"].to_numpy()), np.flatnonzero(tile["visits"].to_numpy())
         _, unit = _of_dimension(tile["vector"].combine_chunks(), len(tile["vector"][0]))
-        hosts, guests = np.flatnonzero(resident), np.flatnonzero(~resident)
         host, guest = np.nonzero(unit[hosts] @ unit[guests].T >= settings.min_cosine)
         host, guest = hosts[host], guests[guest]
         # Two vectors that visit each other's cells meet twice. The order of their keys picks one of the meetings.
+        cells, offsets = flat_lists(tile["cells"].combine_chunks())
+        known, cells = np.unique(cells, return_inverse=True)
+        mutual = np.isin(host * len(known) + cells[offsets[guest]], owners(offsets) * len(known) + cells)
         order = tile["key"].combine_chunks().field(0).to_numpy()
-        mutual = np.logical_or.reduce([visited[host] == cells[guest, 0] for visited in cells.T])
         host, guest = (side[~mutual | (order[host] < order[guest])] for side in (host, guest))
         n_links = np.bincount(host, copies[guest], len(tile)) + np.bincount(guest, copies[host], len(tile))
         linked, (known, roots) = np.flatnonzero(n_links), smallest_reachable(ids[host], ids[guest])

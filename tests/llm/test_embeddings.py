@@ -18,12 +18,15 @@ def neighbours(vectors, cosines, random):
     return cosines[:, None] * vectors + np.sqrt(1 - cosines[:, None] ** 2) * aside
 
 
-def test_the_traversal_gives_all_cells_in_order_of_distance():
+@pytest.mark.parametrize("margin", [0.0, 3.0, 1e9])
+def test_the_traversal_gives_the_cells_within_the_margin_in_order_of_distance(margin):
     random = np.random.default_rng(0)
     first, second, vectors = random.normal(size=(6, 2)), random.normal(size=(6, 3)), random.normal(size=(40, 5))
     centres = np.array([[*a, *b] for a in first for b in second])
-    expected = np.argsort(np.linalg.norm(vectors[:, None] - centres, axis=2), axis=1)
-    np.testing.assert_array_equal(np.column_stack(list(MultiIndex((first, second)).traverse(vectors))), expected)
+    rows, cells = np.hstack(list(MultiIndex((first, second), margin).traverse(vectors)))
+    for row, distances in enumerate(np.square(vectors[:, None] - centres).sum(axis=2)):
+        expected = np.argsort(distances)[: np.count_nonzero(distances <= distances.min() + margin)]
+        np.testing.assert_array_equal(cells[rows == row], expected)
 
 
 @pytest.mark.parametrize("block_rows", [512, 40])
