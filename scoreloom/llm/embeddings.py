@@ -3,6 +3,9 @@
 Each half of a vector has its own k-means codebook, and a pair of centroids is a cell. A vector lives in its nearest
 cell and visits the next nearest ones up to a margin of distance, which is as wide as the target recall takes. Every
 meeting is verified by its cosine.
+
+A very large group of near copies would meet in all its pairs. But vectors within half the linking angle of a common
+centre, its core, are all linked by the triangle inequality, so their links are counted without comparing them.
 """
 
 import logging
@@ -12,10 +15,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import flat_lists, list_array, offsets_of, owners
+from scoreloom.llm.arrays import flat_lists, list_array, offsets_of, owners, struct_array
 from scoreloom.llm.components import connected_components, smallest_reachable
 from scoreloom.operators.lookup import broadcast_if_small
 from scoreloom.runtime.workspace import Stage, materialize, staging, task_count
@@ -28,6 +31,10 @@ _SAMPLE_PER_CENTROID = 16
 _CALIBRATION_PAIRS = 4096
 _MATRIX_ROWS = 1024
 _VISITORS_PER_RESIDENT = 4
+# Cores are sought around this many sample vectors, which finds those that hold about 0.3% of the rows or more.
+_CORE_CANDIDATES = 1024
+_CORE_SAMPLE = 8192
+_NO_CORE = -1
 # No cell's squared distance from a unit vector is as large as this.
 _WIDEST_MARGIN = 6.0
 
@@ -52,21 +59,58 @@ class IndexSettings:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Cores:
+    """The centres of the large groups of near copies, and the cosine with its centre that puts a vector in a core."""
+
+    centres: np.ndarray
+    min_cosine: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, rows: int, settings: IndexSettings) -> "Cores":
+        """Find the cores that would fill more than a block. One that is missed costs time, but no link."""
+        # The cosine of half the linking angle, with room for rounding.
+        close = math.sqrt((1 + settings.min_cosine) / 2) + 1e-9
+        centres, outside = sample[:0], sample[:_CORE_SAMPLE]
+        per_block = max(2, settings.block_rows * len(outside) / rows)
+        for candidate in sample[:_CORE_CANDIDATES]:
+            linked = outside[outside @ candidate >= settings.min_cosine]
+            if len(linked) > per_block:
+                centre = _unit(linked.mean(axis=0, keepdims=True))
+                if (inside := outside @ centre[0] >= close).sum() > per_block:
+                    centres, outside = np.vstack([centres, centre]), outside[~inside]
+        return cls(centres, close)
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the first core that holds each unit vector, or ``_NO_CORE``."""
+        if not len(self.centres):
+            return np.full(len(vectors), _NO_CORE)
+        inside = vectors @ self.centres.T >= self.min_cosine
+        return np.where(inside.any(axis=1), inside.argmax(axis=1), _NO_CORE)
+
+    def collapsed(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors with the members of each core replaced by its centre."""
+        return np.vstack([self.centres, *(block[self.of(block) == _NO_CORE] for block in _blocks(vectors))])
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """The codebooks of both halves, and how far a visited cell's squared distance may exceed the nearest one's."""
 
     codebooks: tuple[np.ndarray, np.ndarray]
     margin: float = _WIDEST_MARGIN
+    cores: Cores = Cores(np.empty((0, 0)), 1.0)
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, settings: IndexSettings) -> "MultiIndex":
         """Fit on a sample of unit vectors, for a table of ``rows`` vectors."""
-        random = np.random.default_rng(settings.seed)
+        random, cores = np.random.default_rng(settings.seed), Cores.fit(sample, rows, settings)
+        # Or else a core would draw many centroids, and each of its members would visit all their cells.
+        sample = cores.collapsed(sample)
         size = min(math.ceil(math.sqrt(rows / settings.cell_rows)), len(sample) // _SAMPLE_PER_CENTROID)
         if size < 2:
-            return cls(_halves(np.zeros((1, sample.shape[1]))))
-        index = cls(tuple(_kmeans(half, size) for half in _halves(sample)))
+            return cls(_halves(np.zeros((1, sample.shape[1]))), cores=cores)
+        index = cls(tuple(_kmeans(half, size) for half in _halves(sample)), cores=cores)
 
         # Pair sample vectors with neighbours that lie exactly on the threshold, and see how far apart their cells are.
         # Neighbours lie in the directions in which the data vary, as those are the ones that cross between cells.
@@ -112,6 +156,10 @@ def _halves(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors[:, : vectors.shape[1] // 2], vectors[:, vectors.shape[1] // 2 :]
 
 
+def _blocks(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    return (vectors[start : start + _MATRIX_ROWS] for start in range(0, len(vectors), _MATRIX_ROWS))
+
+
 def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less each vector's own squared length."""
     return np.square(centroids).sum(axis=1) - 2 * vectors @ centroids.T
@@ -120,8 +168,7 @@ def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def _kmeans(points: np.ndarray, size: int) -> np.ndarray:
     centroids = points[:size].copy()
     for _ in range(_KMEANS_ITERATIONS):
-        blocks = np.array_split(points, math.ceil(len(points) / _MATRIX_ROWS))
-        nearest = np.concatenate([_distances(block, centroids).argmin(axis=1) for block in blocks])
+        nearest = np.concatenate([_distances(block, centroids).argmin(axis=1) for block in _blocks(points)])
         counts = np.bincount(nearest, minlength=size)
         for axis, values in enumerate(points.T):
             np.divide(np.bincount(nearest, values, size), counts, out=centroids[:, axis], where=counts > 0)
@@ -161,8 +208,10 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
         distinct = stage(distinct.agg(*map(F.expr, ["min(id) id", "count(*) copies", "first(vector) vector"])))
         indexes = _fit_indexes(distinct, settings)
         while True:
-            indexed = stage(distinct.withColumn("cells", _visited_cells(indexes)))
-            result = materialize(_per_row(keyed, distinct, stage(_verify(indexed, settings, stage)), stage))
+            indexed = stage(index_vectors(distinct, indexes))
+            verified = _verify(deal_tiles(indexed, settings, stage), settings)
+            found = stage(verified.unionByName(_links_within_cores(indexed)))
+            result = materialize(_per_row(keyed, distinct, found, stage))
             recall = measure_recall(embeddings, result, settings.min_cosine, settings.recall_queries)
             _log.info("the recall against brute force is %.3f", recall)
             if recall >= settings.min_recall or all(index.margin >= _WIDEST_MARGIN for index in indexes.values()):
@@ -171,7 +220,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
 
 
 def _per_row(keyed: DataFrame, distinct: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:
-    """Add up what the tiles found and what the copies add, and hand it to every row of each distinct vector."""
+    """Add up the links that were found and those between copies, and hand them to every row of each distinct vector."""
     totals = distinct.selectExpr("key", "id", "copies - 1 AS n_links").unionByName(found.drop("root"))
     totals = totals.groupBy("key", F.col("id").alias("root")).agg(F.sum("n_links").alias("n_links"))
     rows = stage(keyed.drop("vector").join(broadcast_if_small(stage(totals.where("n_links > 0"))), "key", "left"))
@@ -190,50 +239,86 @@ def _fit_indexes(distinct: DataFrame, settings: IndexSettings) -> dict[int, Mult
     return {size: MultiIndex.fit(_of_dimension(sample, size)[1], rows, settings) for size, rows in counts.items()}
 
 
-def _visited_cells(indexes: Mapping[int, MultiIndex]) -> Column:
-    """The cells that each vector visits, its own first. The length of the vector is part of a cell's number."""
+def index_vectors(vectors: DataFrame, indexes: Mapping[int, MultiIndex]) -> DataFrame:
+    """Add each ``vector``'s ``core`` and the ``cells`` it visits, its own first. A cell's number holds their length."""
 
-    @F.arrow_udf("array<bigint>")
-    def visited(vectors: pa.Array) -> pa.Array:
-        visitors, cells = [], []
-        for dimension in np.unique(vectors.value_lengths()).tolist():
-            for start in range(0, len(vectors), _MATRIX_ROWS):
-                rows, unit = _of_dimension(vectors[start : start + _MATRIX_ROWS], dimension)
+    @F.arrow_udf("struct<cells: array<bigint>, core: bigint>")
+    def locate(batch: pa.Array) -> pa.Array:
+        visitors, cells, cores = [], [], np.empty(len(batch), np.int64)
+        for dimension in np.unique(batch.value_lengths()).tolist():
+            for start in range(0, len(batch), _MATRIX_ROWS):
+                rows, unit = _of_dimension(batch[start : start + _MATRIX_ROWS], dimension)
+                cores[start + rows] = indexes[dimension].cores.of(unit)
                 for going, reached in indexes[dimension].traverse(unit):
                     visitors.append(start + rows[going])
                     cells.append((dimension << 40) + reached)
         visitors, cells = np.concatenate(visitors), np.concatenate(cells)
-        return list_array(cells[np.argsort(visitors, kind="stable")], offsets_of(np.bincount(visitors)))
+        visited = list_array(cells[np.argsort(visitors, kind="stable")], offsets_of(np.bincount(visitors)))
+        return struct_array(cells=visited, core=cores)
+
+    return vectors.withColumn("located", locate("vector")).select(*vectors.columns, "located.*")
 
-    return visited("vector")
 
+def _links_within_cores(indexed: DataFrame) -> DataFrame:
+    """For each member of a core, its links to the other members and their smallest id."""
+    members = indexed.where(F.col("core") != _NO_CORE).withColumn("dimension", F.size("vector"))
+    totals = members.groupBy("dimension", "core").agg(F.sum("copies").alias("members"), F.min("id").alias("root"))
+    # There are fewer cores than sample vectors, which bounds the broadcast.
+    counted = members.join(F.broadcast(totals), ["dimension", "core"])
+    return counted.selectExpr("key", "id", "members - copies AS n_links", "root")
 
-def _verify(indexed: DataFrame, settings: IndexSettings, stage: Stage) -> DataFrame:
-    """For each tile and linked vector, its links there and the smallest id that they reach. Pairs stay in the task.
 
-    A crowded cell is divided into tiles, one for each block of its residents and block of its visitors.
+def deal_tiles(indexed: DataFrame, settings: IndexSettings, stage: Stage) -> DataFrame:
+    """A row for each vector and each tile, named by ``cell``, ``row`` and ``col``, where it ``resides`` or ``visits``.
+
+    A crowded cell has a tile for each block of its residents and block of its visitors. Its largest core gets blocks
+    of its own, after the others, and these never meet each other.
     """
-    visits = indexed.selectExpr("*", "explode(cells) AS cell")
-    blocks = visits.groupBy("cell").agg(
-        F.ceil(F.expr("count_if(cell = cells[0])") / settings.block_rows).alias("down"),
-        F.ceil(F.count("*") / (_VISITORS_PER_RESIDENT * settings.block_rows)).alias("across"),
+    visits = indexed.selectExpr("*", "explode(cells) AS cell").withColumn("at_home", F.expr("cell = cells[0]"))
+    tall, wide = settings.block_rows, _VISITORS_PER_RESIDENT * settings.block_rows
+    blocks = (
+        visits.groupBy("cell", "core")
+        .agg(F.count_if("at_home").alias("residents"), F.count("*").alias("visitors"))
+        .groupBy("cell")
+        .agg(
+            F.sum("residents").alias("residents"),
+            F.sum("visitors").alias("visitors"),
+            F.max(F.when(F.col("core") != _NO_CORE, F.struct("residents", "visitors", "core"))).alias("largest"),
+        )
+        .where("residents > 0")
+        .selectExpr(
+            "cell",
+            "largest.core AS largest_core",
+            f"int(ceil((residents - zeroifnull(largest.residents)) / {tall})) AS down",
+            f"int(ceil((visitors - zeroifnull(largest.visitors)) / {wide})) AS across",
+            f"int(ceil(zeroifnull(largest.residents) / {tall})) AS core_down",
+            f"int(ceil(zeroifnull(largest.visitors) / {wide})) AS core_across",
+        )
     )
-    places = """array_union(
-        transform(sequence(0L, down - 1), row -> struct(row, own_col AS col)),
-        if(cell = cells[0], transform(sequence(0L, across - 1), col -> struct(own_row AS row, col)), array()))"""
-    tiled = (
-        visits.join(broadcast_if_small(stage(blocks.where("down > 0"))), "cell")
-        .selectExpr("*", "pmod(xxhash64(key), down) AS own_row", "pmod(xxhash64(key), across) AS own_col")
+    own_block = "if(in_core, {0}, 0) + int(pmod(xxhash64(key), greatest(if(in_core, core_{0}, {0}), 1)))".format
+    met_blocks = "array_repeat(0, {0} + if(in_core, 0, core_{0}))".format
+    places = f"""array_union(
+        transform({met_blocks("down")}, (_, row) -> struct(row, own_col AS col)),
+        if(at_home, transform({met_blocks("across")}, (_, col) -> struct(own_row AS row, col)), array()))"""
+    return (
+        visits.join(broadcast_if_small(stage(blocks)), "cell")
+        .withColumn("in_core", F.expr("core <=> largest_core"))
+        .selectExpr("*", f"{own_block('down')} AS own_row", f"{own_block('across')} AS own_col")
         .selectExpr("*", f"inline({places})")
-        .withColumns({"resides": F.expr("cell = cells[0] AND row = own_row"), "visits": F.expr("col = own_col")})
-        .drop("down", "across", "own_row", "own_col")
+        .withColumns({"resides": F.expr("at_home AND row = own_row"), "visits": F.expr("col = own_col")})
+        .select(*indexed.columns, "cell", "row", "col", "resides", "visits")
     )
 
+
+def _verify(tiled: DataFrame, settings: IndexSettings) -> DataFrame:
+    """For each tile and linked vector, its links there and the smallest id that they reach. Pairs stay in the task."""
+
     def verify(tile: pa.Table) -> pa.Table:
-        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        ids, copies, cores = (tile[name].to_numpy() for name in ("id", "copies", "core"))
         hosts, guests = np.flatnonzero(tile["resides"].to_numpy()), np.flatnonzero(tile["visits"].to_numpy())
         _, unit = _of_dimension(tile["vector"].combine_chunks(), len(tile["vector"][0]))
-        host, guest = np.nonzero(unit[hosts] @ unit[guests].T >= settings.min_cosine)
+        same_core = (cores[hosts, None] == cores[guests]) & (cores[guests] != _NO_CORE)
+        host, guest = np.nonzero((unit[hosts] @ unit[guests].T >= settings.min_cosine) & ~same_core)
         host, guest = hosts[host], guests[guest]
         # Two vectors that visit each other's cells meet twice. The order of their keys picks one of the meetings.
         cells, offsets = flat_lists(tile["cells"].combine_chunks())
@@ -248,7 +333,7 @@ def _verify(indexed: DataFrame, settings: IndexSettings, stage: Stage) -> DataFr
         return pa.table({"key": tile["key"].take(linked), "id": ids[linked], "n_links": n_links, "root": root})
 
     tiles = tiled.repartition(task_count(tiled.sparkSession), "cell", "row", "col").groupBy("cell", "row", "col")
-    return tiles.applyInArrow(verify, indexed.selectExpr("key", "id", "copies AS n_links", "id AS root").schema)
+    return tiles.applyInArrow(verify, tiled.selectExpr("key", "id", "copies AS n_links", "id AS root").schema)
 
 
 def measure_recall(embeddings: DataFrame, result: DataFrame, min_cosine: float, queries: int) -> float:

@@ -1,7 +1,15 @@
 import numpy as np
 import pytest
 
-from scoreloom.llm.embeddings import IndexSettings, MultiIndex, measure_recall, near_duplicate_vectors
+from scoreloom.llm.embeddings import (
+    IndexSettings,
+    MultiIndex,
+    deal_tiles,
+    index_vectors,
+    measure_recall,
+    near_duplicate_vectors,
+)
+from scoreloom.runtime.workspace import materialize
 from tests.llm.corpus import documents, smallest_connected
 from tests.support import rows_of
 
@@ -50,6 +58,33 @@ def test_links_are_true_counted_once_and_nearly_complete(spark, block_rows):
     assert measure_recall(table, result, 0.95, 5000) == pytest.approx(found.n_links.sum() / true_links.sum())
 
 
+def test_links_within_between_and_around_cores_equal_brute_force(spark):
+    random = np.random.default_rng(3)
+    first = unit(random.normal(size=(1, 16)))
+    centres = np.vstack([first, neighbours(first, np.array([0.94]), random)])
+    cosines = np.where(np.arange(900) % 3 > 0, random.uniform(0.985, 1, 900), random.uniform(0.9, 0.99, 900))
+    vectors = neighbours(np.tile(centres, (450, 1)), cosines, random).astype(np.float32).astype(float)
+    vectors = np.vstack([vectors, vectors[:50]])
+    settings = IndexSettings(cell_rows=1000, block_rows=30)
+    assert len(MultiIndex.fit(unit(vectors), len(vectors), settings).cores.centres) >= 2
+
+    found = near_duplicate_vectors(documents(spark, enumerate(vectors.tolist()), EMBEDDINGS), settings)
+    linked = unit(vectors) @ unit(vectors).T >= 0.95
+    roots = smallest_connected(range(len(vectors)), np.argwhere(linked).tolist())
+    assert rows_of(found) == [(key, linked[key].sum() - 1, root, key == root) for key, root in sorted(roots.items())]
+
+
+def test_a_third_of_all_rows_as_near_copies_is_not_compared_pair_by_pair(spark):
+    random, settings = np.random.default_rng(4), IndexSettings()
+    others = unit(random.normal(size=(6000, 32)))
+    vectors = np.vstack([neighbours(np.tile(others[0], (3000, 1)), np.full(3000, 0.995), random), others])
+    index = MultiIndex.fit(random.permutation(vectors), len(vectors), settings)
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "key BIGINT, vector ARRAY<DOUBLE>")
+    tiled = deal_tiles(materialize(index_vectors(table, {32: index})), settings, materialize).where("key < 3000")
+    per_tile = tiled.drop("vector", "cells").toPandas().groupby(["cell", "row", "col"])[["resides", "visits"]].sum()
+    assert len(per_tile) and per_tile.resides @ per_tile.visits == 0
+
+
 @pytest.mark.parametrize("target_recall", [0.99, 0.1])
 def test_recall_is_reached_on_lopsided_data_even_if_the_first_search_is_too_narrow(spark, target_recall):
     random = np.random.default_rng(2)
