@@ -14,7 +14,7 @@ from scoreloom.llm.packing import cut_pieces, pack
 from scoreloom.llm.passages import remove_repeats
 from scoreloom.llm.quality import QualityModel, classify_quality, fit_quality
 from scoreloom.llm.vocabulary import Vocabulary, read_tokens, tokenizer_file
-from scoreloom.llm.warc import assemble_captures, read_warc, write_warc
+from scoreloom.llm.warc import assemble_captures, read_warc, resolve_revisits, write_warc
 from scoreloom.runtime.workspace import materialize, new_folder, staging
 from scoreloom.sources.tables import spread_if_small
 
@@ -100,19 +100,16 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
             captures.selectExpr(
                 "capture_id",
                 "CAST(get(metadata, 0).headers['page-id'] AS BIGINT) AS page_id",
-                "response.record_type",
-                "response.payload_bytes",
-                "response.payload_digest",
-                "coalesce(response.refers_to, capture_id) AS holder",
+                """struct(response.record_type, response.refers_to, response.payload_bytes, response.payload_digest)
+                   AS response""",
             )
         )
-    holders = captures.selectExpr("capture_id AS holder", "page_id AS holder_page", "payload_bytes", "payload_digest")
-    return captures.select("page_id", "record_type", "holder").join(holders, "holder").selectExpr(
+    return resolve_revisits(captures).selectExpr(
         "page_id",
-        "payload_bytes",
-        "payload_digest",
-        "record_type",
-        "if(record_type = 'revisit', holder_page, NULL) AS refers_to",
+        "coalesce(original.response, response).payload_bytes AS payload_bytes",
+        "coalesce(original.response, response).payload_digest AS payload_digest",
+        "response.record_type",
+        "original.page_id AS refers_to",
     )
 
 

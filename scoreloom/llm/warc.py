@@ -255,3 +255,19 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     return captures.selectExpr(
         "capture_id", "part", "response", of_type("request", "requests"), of_type("metadata", "metadata")
     )
+
+
+def resolve_revisits(captures: DataFrame) -> DataFrame:
+    """Add ``original`` to a stored table of captures: for a revisit, the whole row of the capture that it refers to.
+
+    It replaces any column of that name, and is null for other captures and for a revisit whose original is absent.
+    The revisits of one original are spread over many tasks, however many they are. No rows give no rows.
+    """
+    captures = captures.drop("original")
+    target = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
+    revisits = captures.where(target.isNotNull()).select(target.alias("target"), F.struct("*").alias("revisit"))
+    subjects = captures.where("response.record_type IS NOT NULL")
+    originals = subjects.selectExpr("capture_id AS target", "struct(*) AS original")
+    originals = materialize(originals.join(revisits.select("target").distinct(), "target", "left_semi"))
+    resolved = lookup(revisits, originals, ["target"]).select("revisit.*", "original")
+    return resolved.unionByName(captures.where(target.isNull()), allowMissingColumns=True)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from scoreloom.llm.warc import assemble_captures, read_warc, write_warc
+from scoreloom.llm.warc import assemble_captures, read_warc, resolve_revisits, write_warc
 from scoreloom.runtime.workspace import materialize
 from tests.llm.corpus import documents
 from tests.support import rows_of, write_files
@@ -14,9 +14,9 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 
 
-def record(kind: str, name: str, *concurrent: str, block: bytes = b"") -> bytes:
+def record(kind: str, name: str, *concurrent: str, block: bytes = b"", fields: str = "") -> bytes:
     """A record that is made up for the test, as another crawler might write it."""
-    ties = "".join(f"warc-concurrent-to:\r\n <{other}>\r\n" for other in concurrent)
+    ties = fields + "".join(f"warc-concurrent-to:\r\n <{other}>\r\n" for other in concurrent)
     head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{ties}Content-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
@@ -74,6 +74,20 @@ def test_a_capture_with_very_many_companions_continues_in_further_rows(spark, tm
     assert sum(len(part.metadata) for part in parts) == 300 and max(len(part.metadata) for part in parts) < 100
 
 
+def test_revisits_get_the_capture_they_refer_to_if_it_is_there(spark, tmp_path):
+    targets = {"v1": "r", "v2": "r", "v3": "absent", "v4": "q"}
+    archive = record("response", "r", block=b"body") + record("request", "q") + record("revisit", "v5")
+    archive += b"".join(record("revisit", name, fields=f"WARC-Refers-To: <{to}>\r\n") for name, to in targets.items())
+    captures = captures_in(spark, write_files(tmp_path, {"a.warc": archive}))
+    captures = materialize(captures.selectExpr("*", "1 AS target", "2 AS revisit", "3 AS original"))
+    resolved = resolve_revisits(captures)
+    assert resolved.columns == captures.columns
+    assert dict(rows_of(resolved.select("capture_id", "original.response.payload"))) == {
+        f"<{name}>": b"body" if name in ("v1", "v2") else None for name in ("r", "q", "v5", *targets)
+    }
+    assert resolve_revisits(captures.limit(0)).collect() == []
+
+
 def test_a_cut_off_file_is_never_passed_over_in_silence(spark, tmp_path):
     folder = write_files(tmp_path, {"a.warc": record("response", "a") + record("response", "b", block=b"x" * 50)[:-20]})
     assert rows_of(read_warc(spark, folder, strict=False), "record_type") == [("damaged",), ("response",)]
