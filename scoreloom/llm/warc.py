@@ -51,6 +51,7 @@ RECORDS = pa.schema(
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15}) *(?:;[^\r\n]*)?\r\n")
 
 
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000) -> None:
@@ -138,8 +139,9 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
     """One row of ``RECORDS`` for each record of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     ``start_line`` and ``headers``, with names in lower case, are those of the HTTP message or the fields in the block,
-    and ``payload`` is the rest. Its digest, SHA-1 in hex, is computed from the bytes, except that a revisit has the one
-    it declares. A damaged file fails the job, or without ``strict`` ends in a record of the type ``damaged``.
+    and ``payload`` is the rest, with its chunks joined if it was sent in chunks. Its digest, SHA-1 in hex, is computed
+    from the bytes, except that a revisit has the one it declares. A damaged file fails the job, or without ``strict``
+    ends in a record of the type ``damaged``. Each file is read by one task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,18 +186,40 @@ def _fields(head: bytes) -> dict[str, str]:
     return fields
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in bounded steps, so that a damaged length claims no more memory than the file has bytes."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, SLICE_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("a record is cut off, or has a wrong length")
+    return b"".join(parts)
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """Undo the chunked transfer coding. Some crawlers have done so but kept the header, so any other body stays."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        if not (length := int(size[1], 16)):
+            return b"".join(parts)
+        at = size.end() + length
+        parts.append(body[size.end() : at])
+    return body
+
+
 def _parse_record(stream: BinaryIO) -> dict:
     fields = _fields(b"\n".join(iter(lambda: stream.readline().rstrip(b"\r\n"), b"")))
     length, content_type = int(fields["content-length"]), fields.get("content-type", "")
-    payload, start_line, head = stream.read(length), None, b""
-    if len(payload) != length:
-        raise ValueError("the last record is cut off")
+    payload, start_line, headers = _read_block(stream, length), None, {}
     if content_type.startswith("application/http"):
         head, payload = _END_OF_HEADERS.split(payload, maxsplit=1)
         start_line, _, head = head.partition(b"\n")
-        start_line = start_line.decode(errors="replace").strip()
+        start_line, headers = start_line.decode(errors="replace").strip(), _fields(head)
+        if headers.get("transfer-encoding", "").lower().endswith("chunked"):
+            payload = _join_chunks(payload)
     elif content_type.startswith("application/warc-fields"):
-        head, payload = payload, b""
+        headers, payload = _fields(payload), b""
     digest = hashlib.sha1(payload).hexdigest()
     if fields["warc-type"] == "revisit":
         algorithm, _, value = fields.get("warc-payload-digest", "").lower().partition(":")
@@ -208,7 +232,7 @@ def _parse_record(stream: BinaryIO) -> dict:
         "concurrent_to": re.findall("<[^>]*>", fields.get("warc-concurrent-to", "")),
         "refers_to": fields.get("warc-refers-to"),
         "start_line": start_line,
-        "headers": _fields(head),
+        "headers": headers,
         "payload": payload,
         "payload_bytes": len(payload),
         "payload_digest": digest,

@@ -95,6 +95,21 @@ def test_a_cut_off_file_is_never_passed_over_in_silence(spark, tmp_path):
         read_warc(spark, folder).collect()
 
 
+def test_chunked_bodies_are_joined_and_impossible_lengths_are_damage(spark, tmp_path):
+    head, http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n", "Content-Type: application/http\r\n"
+    bodies = {"a": b"3;x=y\r\none\r\nA\r\n\r\n0\r\n more\r\n0\r\n\r\n", "b": b"joined already", "c": b"ff\r\ncut"}
+    archive = b"".join(record("response", name, block=head + body, fields=http) for name, body in bodies.items())
+    # Lengths that are corrupted on purpose for the test.
+    damaged = {f"{size}.warc": record("response", "d").replace(b": 0", b": %d" % size) for size in (10**18, -1)}
+    records = read_warc(spark, write_files(tmp_path, {"a.warc": archive, **damaged}), strict=False)
+    assert rows_of(records, "record_type", "record_id", "payload") == [
+        *[("damaged", None, None)] * 2,
+        ("response", "<a>", b"one\r\n0\r\n more"),
+        ("response", "<b>", bodies["b"]),
+        ("response", "<c>", bodies["c"]),
+    ]
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     write_warc(documents(spark, [], PAGES), str(tmp_path / "none"), NOON)
     assert captures_in(spark, str(tmp_path / "none")).collect() == []
