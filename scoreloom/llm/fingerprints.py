@@ -52,8 +52,9 @@ def fingerprint(docs: DataFrame, carry: Sequence[str] = ("doc_id",), samples: in
     """For each row the columns ``carry`` and ``fingerprint``, a string of ``HEX_DIGITS`` hex digits per sample.
 
     Equal texts have equal fingerprints, and all texts that are null or have no words share one. Repeated rows and rows
-    with nulls in ``carry`` each get their result, and other columns are ignored. Terms are counted within the row and
-    draws are reduced before the shuffle, which therefore moves one number per sample however long a text is.
+    with nulls in ``carry`` each get their result, other columns are ignored, and no rows give no rows. Terms are
+    counted within the row and draws are reduced before the shuffle, which therefore moves one number per sample however
+    long a text is.
     """
     names = [name for name in carry if name.lower() != "fingerprint"]
     keys = [f"key_{place}" for place in range(len(names) + 1)]

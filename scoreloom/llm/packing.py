@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
 
     A piece has ``doc_id``, its number ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned 32-bit
     integers. A null or empty text is the end id alone. Repeated rows, and rows without an id, each give their pieces.
-    Texts of any length are tokenised whole, and other columns are ignored.
+    Texts of any length are tokenised whole, other columns are ignored, and no rows give no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
