@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, per_fold, training_rows
-from scoreloom.features.steps import Step
+from scoreloom.features.steps import LookupStep, Step
 from scoreloom.functions import sql, values
 from scoreloom.operators.lookup import lookup
 from scoreloom.operators.ordering import with_position
@@ -50,7 +50,7 @@ def _own(rows: DataFrame, by_slot: Sequence[float]) -> Column:
 
 
 @dataclass(frozen=True)
-class TargetEncoding(Step):
+class TargetEncoding(LookupStep):
     """The target's mean over a row's fit rows of the same category, smoothed towards its mean over all its fit rows.
 
     An unseen category thus gets that prior (Micci-Barreca, 2001). ``<output>_count`` is the number of rows used.
@@ -99,16 +99,18 @@ class TargetEncoding(Step):
         counts = F.element_at("_fit", -1)["count"].alias(output)
         return Frequency(self.columns, output, self.table.select(*map(sql.column, self.columns), counts))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def match(self, rows: DataFrame) -> DataFrame:
+        return _with_own_fit(rows, self.table, self.columns, len(self.counts) - 1)
+
+    def outputs(self, rows: DataFrame) -> dict[str, Column]:
         prior = F.try_divide(_own(rows, self.totals), _own(rows, self.counts))
         count, total = F.zeroifnull("_fit.count"), F.zeroifnull("_fit.total")
         encoded = F.try_divide(total + self.smoothing * prior, count + self.smoothing)
-        matched = _with_own_fit(rows, self.table, self.columns, len(self.counts) - 1)
-        return matched.withColumns({f"{self.output}_count": count, self.output: encoded}).drop("_fit")
+        return {f"{self.output}_count": count, self.output: encoded}
 
 
 @dataclass(frozen=True)
-class WeightOfEvidence(Step):
+class WeightOfEvidence(LookupStep):
     """ln((negatives + 0.5) / (positives + 0.5)) over a row's fit rows in its category, or all of them if none is."""
 
     columns: Sequence[str]
@@ -123,12 +125,14 @@ class WeightOfEvidence(Step):
     ) -> "WeightOfEvidence":
         return cls(columns, output, *_target_sums(rows, columns, positive, folds))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def match(self, rows: DataFrame) -> DataFrame:
+        return _with_own_fit(rows, self.table, self.columns, len(self.counts) - 1)
+
+    def outputs(self, rows: DataFrame) -> dict[str, Column]:
         seen = F.col("_fit.count") > 0
         count = F.when(seen, F.col("_fit.count")).otherwise(_own(rows, self.counts))
         positives = F.when(seen, F.col("_fit.total")).otherwise(_own(rows, self.positives))
-        matched = _with_own_fit(rows, self.table, self.columns, len(self.counts) - 1)
-        return matched.withColumn(self.output, F.log((count - positives + 0.5) / (positives + 0.5))).drop("_fit")
+        return {self.output: F.log((count - positives + 0.5) / (positives + 0.5))}
 
 
 @dataclass(frozen=True)

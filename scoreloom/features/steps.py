@@ -3,11 +3,13 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import cache, partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scoreloom.functions import sql
 from scoreloom.runtime import filesystem
 from scoreloom.runtime.threads import concurrently
 from scoreloom.sinks.folders import PARQUET
@@ -26,25 +28,57 @@ class Step(ABC):
         """The rows with this step's columns added."""
 
 
+class LookupStep(Step):
+    """A step that finds each row's entry in its ``table`` by its ``columns``, and derives its outputs from that."""
+
+    @abstractmethod
+    def match(self, rows: DataFrame) -> DataFrame:
+        """The rows with their entries as ``_fit``."""
+
+    @abstractmethod
+    def outputs(self, rows: DataFrame) -> dict[str, Column]:
+        """The columns that this step adds to matched rows."""
+
+    def shares_lookup(self, other: Step) -> bool:
+        return isinstance(other, LookupStep) and other.table is self.table and other.columns == self.columns
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return apply_steps(rows, [self])
+
+
 def apply_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    return reduce(lambda result, step: step.apply(result), steps, rows)
+    """Apply the steps in order. Those that share a table are applied with the first of them, by a single join."""
+    pending = list(steps)
+    while pending:
+        step = pending.pop(0)
+        if not isinstance(step, LookupStep):
+            rows = step.apply(rows)
+            continue
+        together = [step, *filter(step.shares_lookup, pending)]
+        pending = [other for other in pending if not step.shares_lookup(other)]
+        # Compiled as one, a chain of lookups is a method too long for the JVM to run at full speed.
+        apart = F.expr(sql.in_small_methods("true"))
+        outputs = {name: F.when(apart, value) for own in together for name, value in own.outputs(rows).items()}
+        rows = step.match(rows).withColumns(outputs).drop("_fit")
+    return rows
 
 
 def save_steps(spark: SparkSession, steps: Sequence[Step], folder: str) -> None:
-    """Write the steps to a new folder: their parameters as JSON, and their lookup tables as Parquet beside it."""
-    described, writes = [], []
+    """Write the steps to a new folder: their parameters as JSON, and each lookup table once, as Parquet beside it."""
+    described, paths, writes = [], {}, {}
     for index, step in enumerate(steps):
-        tables = {name: f"{index}-{name}" for name, value in vars(step).items() if isinstance(value, DataFrame)}
+        frames = {name: value for name, value in vars(step).items() if isinstance(value, DataFrame)}
+        tables = {name: paths.setdefault(id(frame), f"{index}-{name}") for name, frame in frames.items()}
         parameters = {name: value for name, value in vars(step).items() if name not in tables}
         described.append({"kind": type(step).__name__, "parameters": parameters, "tables": tables})
-        writes += [partial(PARQUET.write, getattr(step, name), f"{folder}/{path}") for name, path in tables.items()]
-    concurrently(spark, writes)
+        writes |= {path: partial(PARQUET.write, frames[name], f"{folder}/{path}") for name, path in tables.items()}
+    concurrently(spark, writes.values())
     filesystem.write_text(spark, f"{folder}/steps.json", json.dumps(described))
 
 
 def load_steps(spark: SparkSession, folder: str) -> list[Step]:
-    steps = []
+    steps, read = [], cache(lambda path: PARQUET.read(spark, f"{folder}/{path}"))
     for step in json.loads(filesystem.read_text(spark, f"{folder}/steps.json")):
-        tables = {name: PARQUET.read(spark, f"{folder}/{path}") for name, path in step["tables"].items()}
+        tables = {name: read(path) for name, path in step["tables"].items()}
         steps.append(Step.kinds[step["kind"]](**step["parameters"], **tables))
     return steps

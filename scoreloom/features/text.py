@@ -1,13 +1,15 @@
 """Features of free text. A token is a maximal run of Unicode letters and decimal digits, in lower case.
 
-A document is a row with at least one token. Vocabularies stay distributed, so no token is dropped or merged.
+A document is a row with at least one token. No token is dropped or merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,42 @@ from scoreloom.features.folds import DEFAULT_FOLDS, FOLD, own_slot, training_row
 from scoreloom.features.steps import Step
 from scoreloom.functions import sql
 from scoreloom.operators.batches import to_list_array
-from scoreloom.operators.lookup import lookup
-from scoreloom.operators.ordering import with_position
+from scoreloom.operators.lookup import MAX_BROADCAST_BYTES, fits, lookup
 from scoreloom.operators.sparse_logistic import fit_outside_folds
 from scoreloom.runtime.workspace import materialize, staging
 
 
+def _tokens(column: str) -> str:
+    pattern = sql.text(r"[\p{L}\p{Nd}]+")
+    return f"regexp_extract_all(lower({sql.quote(column)}), {pattern}, 0)"
+
+
+def _spaced_tokens(column: str) -> Column:
+    """A text's tokens with spaces between them. One text reaches Arrow much faster than a list of texts."""
+    return F.array_join(F.expr(_tokens(column)), " ")
+
+
+def _batch_terms(spaced: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's sorted tokens, then per document and distinct token its row, its place among those and its share.
+
+    A document's terms come in the order of their tokens, so that their sum doesn't depend on the rest of the batch.
+    """
+    lists = pc.split_pattern(pc.if_else(pc.equal(spaced, ""), None, spaced), " ")
+    found = lists.flatten()
+    tokens = found.unique().sort()
+    cells = lists.value_parent_indices().to_numpy() * len(tokens) + pc.index_in(found, tokens).to_numpy()
+    cells, tf = np.unique(cells, return_counts=True)
+    row, token = np.divmod(cells, len(tokens))
+    return tokens.to_numpy(zero_copy_only=False), row, token, tf / np.sqrt(np.bincount(row, tf * tf))[row]
+
+
 def _token_counts(rows: DataFrame, keep: Sequence[str], column: str, mark_documents: bool = False) -> DataFrame:
     """Per document and distinct ``token``: its count ``tf``, and ``share``, that count in a vector of length one.
 
     Tokens are counted within their row, without a shuffle. With ``mark_documents`` each document also holds the empty
     token once, so that an aggregation by token gives the totals over documents too.
     """
-    pattern = sql.text(r"[\p{L}\p{Nd}]+")
-    tokens = f"sort_array(regexp_extract_all(lower({sql.quote(column)}), {pattern}, 0))"
+    tokens = f"sort_array({_tokens(column)})"
     run_ends = "filter(transform(_tokens, (token, i) -> i + 1), n -> NOT _tokens[n - 1] <=> get(_tokens, n))"
     runs = """transform(_ends, (n, i) ->
         struct(_tokens[n - 1] AS token, bigint(n - zeroifnull(get(_ends, i - 1))) AS tf))"""
@@ -58,6 +82,33 @@ def tfidf(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return counts.selectExpr("*", f"tf * {_idf(documents, 'df')} AS tfidf")
 
 
+def _document_frequencies(documents: DataFrame) -> DataFrame:
+    """Each ``token`` and its ``df``. The empty token stands for all documents."""
+
+    def batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (tokens, row, token, _), count = _batch_terms(batch["spaced"]), batch["count"].to_numpy()
+            df = np.append(count.sum(), np.bincount(token, count[row])).astype(np.int64)
+            yield pa.record_batch({"token": ["", *tokens], "df": df})
+
+    return documents.mapInArrow(batch_counts, "token STRING, df BIGINT").groupBy("token").agg(F.sum("df").alias("df"))
+
+
+def _vectors(documents: DataFrame, vocabulary: pd.Index, idf: np.ndarray) -> DataFrame:
+    """The documents as sparse rows: the intercept in place 0, and then the tokens of the vocabulary."""
+
+    def batch_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, row, token, share = _batch_terms(batch["spaced"])
+            place, bounds = vocabulary.get_indexer(tokens)[token], np.searchsorted(row, np.arange(len(batch) + 1))
+            entries = np.insert(place + 1, bounds[:-1], 0), np.insert(share * idf[place], bounds[:-1], 1.0)
+            places, values = (pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), own) for own in entries)
+            yield batch.drop_columns("spaced").append_column("places", places).append_column("values", values)
+
+    schema = f"{FOLD} INT, label DOUBLE, count BIGINT, places ARRAY<BIGINT>, values ARRAY<DOUBLE>"
+    return documents.mapInArrow(batch_vectors, schema)
+
+
 @dataclass(frozen=True)
 class TextScore(Step):
     """The out-of-fold probability from a linear model on a text's TF-IDF weights; null for a text without tokens.
@@ -78,29 +129,49 @@ class TextScore(Step):
     ) -> "TextScore":
         """Minimise the summed log loss plus ``l2`` times the squared weights, over all tokens, until it converges.
 
-        Documents and tokens stay distributed. Only the vectors of weights pass through the application between passes.
+        Documents stay distributed. Only the model, its tokens and their weights, passes through the application.
         """
         spark, label = rows.sparkSession, positive.cast("double").alias("label")
         with staging(spark) as stage:
-            texts = training_rows(rows).select(FOLD, label, sql.column(column).alias("text")).dropna()
-            texts = texts.groupBy(FOLD, "label", "text").count().withColumn("digest", F.md5("text"))
-            terms = stage(_token_counts(texts, [FOLD, "label", "count", "digest"], "text", mark_documents=True))
-            # The empty token that marks each document sorts first, and serves as the intercept.
-            tokens = stage(with_position(stage(terms.groupBy("token").agg(F.sum("count").alias("df"))), ["token"]))
-            size, documents = tokens.selectExpr("greatest(count(*), 1)", "zeroifnull(max(df))").first()
-            idf = _idf(documents, "df")
-            entries = F.expr(f"sort_array(collect_list(struct(pos, if(pos = 0, 1D, share * {idf}) AS value)))")
-            vectors = lookup(terms, tokens, ["token"]).groupBy("digest", FOLD, "label", "count").agg(entries.alias("x"))
-            vectors = vectors.sortWithinPartitions("digest", FOLD, "label")
-            vectors = stage(vectors.selectExpr(FOLD, "label", "count", "x.pos AS places", "x.value AS values"))
-            weights = fit_outside_folds(vectors, size, folds, l2)
-            fitted = spark.createDataFrame(pa.table({"pos": np.arange(size), "weights": to_list_array(weights.T)}))
-            table = tokens.where("pos > 0").join(fitted, "pos")
-            table = materialize(table.selectExpr("token", f"transform(weights, weight -> weight * {idf}) AS weights"))
-        return cls(column, output, table, weights[:, 0].tolist())
+            texts = training_rows(rows).select(F.col(FOLD).cast("int"), label, sql.column(column).alias("text"))
+            texts = texts.dropna().groupBy(FOLD, "label", "text").count().sortWithinPartitions("text", FOLD, "label")
+            documents = stage(texts.select(FOLD, "label", "count", _spaced_tokens("text").alias("spaced")))
+            documents = documents.where("spaced != ''")
+            tokens, df = _document_frequencies(documents).toArrow().sort_by("token").columns
+            # The empty token sorts first.
+            tokens, idf = tokens[1:], np.log((df.to_numpy()[:1] + 1) / (df.to_numpy()[1:] + 1))
+            vectors = _vectors(documents, pd.Index(tokens.to_numpy(), dtype=object), idf)
+            weights = fit_outside_folds(vectors, len(tokens) + 1, folds, l2)
+        fitted = pa.table({"token": tokens, "weights": to_list_array((weights[:, 1:] * idf).T)})
+        return cls(column, output, materialize(spark.createDataFrame(fitted)), weights[:, 0].tolist())
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Each distinct text is scored once. That takes an aggregation, so apply this to the batches of a stream."""
+        """Texts are scored where they lie, unless the table is too large to broadcast.
+
+        Such a table takes an aggregation, so apply it to the batches of a stream.
+        """
+        if not fits(self.table, MAX_BROADCAST_BYTES):
+            return self._apply_by_joins(rows)
+        table = self.table.toArrow()
+        vocabulary = pd.Index(table["token"].to_numpy(), dtype=object)
+        # An unknown token is found at -1, in the last row of zeros.
+        weights = np.append(pc.list_flatten(table["weights"]), np.zeros(len(self.intercepts)))
+        weights = weights.reshape(len(vocabulary) + 1, -1)
+
+        @F.arrow_udf("double")
+        def weighted_sum(spaced: pa.Array, slots: pa.Array) -> pa.Array:
+            tokens, row, token, share = _batch_terms(spaced)
+            terms = share * weights[vocabulary.get_indexer(tokens)[token], slots.to_numpy()[row]]
+            is_empty = np.bincount(row, minlength=len(spaced)) == 0
+            return pa.array(np.bincount(row, terms, len(spaced)), pa.float64(), mask=is_empty)
+
+        slot = own_slot(rows, len(self.intercepts) - 1)
+        intercept = F.expr(sql.array(map(sql.double, self.intercepts)))[slot]
+        margin = intercept + weighted_sum(_spaced_tokens(self.column), slot)
+        return rows.withColumn(self.output, 1 / (1 + F.exp(-margin)))
+
+    def _apply_by_joins(self, rows: DataFrame) -> DataFrame:
+        """Each distinct text is scored once."""
         key = {"_text": F.md5(sql.column(self.column)), "_slot": own_slot(rows, len(self.intercepts) - 1)}
         keyed = rows.withColumns(key)
         texts = keyed.select(*key, sql.column(self.column)).distinct()

@@ -26,7 +26,7 @@ def lookup(
     key = F.struct(*map(sql.column, keys))
     entries = table.select(key.alias("_key"), *(sql.column(name) for name in table.columns if name not in keys))
     keyed = rows.withColumn("_key", key)
-    if _fits(table, max_broadcast):
+    if fits(table, max_broadcast):
         return keyed.join(F.broadcast(entries), "_key", "left").drop("_key")
 
     if rows.isStreaming:
@@ -47,11 +47,11 @@ def lookup(
 
 def broadcast_if_small(table: DataFrame, max_broadcast: int = MAX_BROADCAST_BYTES // 4) -> DataFrame:
     """A stored table, marked for broadcast if it measures under the limit. Beyond it, a join shuffles both sides."""
-    return F.broadcast(table) if _fits(table, max_broadcast) else table
+    return F.broadcast(table) if fits(table, max_broadcast) else table
 
 
-def _fits(table: DataFrame, limit: int) -> bool:
-    """A table whose files or cached blocks are tiny needs no job to measure it."""
+def fits(table: DataFrame, limit: int) -> bool:
+    """Whether a table takes at most ``limit`` bytes. One whose files or cached blocks are tiny needs no job."""
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _UNPACKING_ALLOWANCE <= limit:
         return True
     size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY)).collect()[0][0]

@@ -12,23 +12,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.runtime.workspace import staging
+
 _MAX_PASSES = 500
 _MEMORY = 10
 # A model has converged when no entry of its gradient exceeds this much per row.
 _TOLERANCE = 3e-6
+# The arrays of a block: three per row, two per place that occurs in it, and two per entry, in the order of the places.
+_BLOCK = {"fold": "i4", "label": "f8", "count": "f8", "places": "i8", "starts": "i8", "row": "i4", "values": "f8"}
+# Parquet's defaults assume short rows. Small row groups keep few blocks in a task's memory at once.
+_BLOCK_FILES = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def fit_outside_folds(rows: DataFrame, size: int, folds: int, l2: float) -> np.ndarray:
     """A row of ``size`` weights for the rows outside each fold, and then one for all rows.
 
-    The stored ``rows`` have ``fold``, ``label``, ``count``, and the ``places`` and ``values`` of their features.
+    The ``rows``, read once, have ``fold``, ``label``, ``count``, and the ``places`` and ``values`` of their features.
     Place 0 is the intercept. It isn't penalised, but half a row of each class with no other feature keeps it finite.
     """
+    spark = rows.sparkSession
+    with staging(spark) as stage:
+        blocks = stage(rows.mapInArrow(_blocks, ", ".join(f"`{name}` BINARY" for name in _BLOCK)), **_BLOCK_FILES)
+        # Every task returns sums for most places, so more tasks than cores would only add to the shuffle.
+        return _fit(blocks.coalesce(spark.sparkContext.defaultParallelism), size, folds, l2)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one row of packed arrays, which Spark hands to a pass without converting entry by entry."""
+    for batch in batches:
+        places, values = (batch[name].flatten().to_numpy() for name in ("places", "values"))
+        order = np.argsort(places, kind="stable")
+        row = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+        per_row = (batch[name].to_numpy() for name in ("fold", "label", "count"))
+        arrays = *per_row, *np.unique(places[order], return_index=True), row[order], values[order]
+        yield pa.record_batch({name: [own.astype(kind).tobytes()] for (name, kind), own in zip(_BLOCK.items(), arrays)})
+
+
+def _fit(blocks: DataFrame, size: int, folds: int, l2: float) -> np.ndarray:
     searches = {slot: _minimise(size) for slot in range(folds + 1)}
     weights = np.array([next(search) for search in searches.values()])
     penalty = np.append(0.0, np.full(size - 1, 2 * l2))
     for _ in range(_MAX_PASSES):
-        for slot, (gradient, diagonal) in enumerate(_sums(rows, weights)):
+        for slot, (gradient, diagonal) in enumerate(_sums(blocks, weights)):
             if slot in searches:
                 own, (loss, count) = weights[slot], (gradient[-1], diagonal[-1] + 1)
                 gradient, diagonal = gradient[:-1] + penalty * own, diagonal[:-1] + penalty
@@ -44,27 +73,27 @@ def fit_outside_folds(rows: DataFrame, size: int, folds: int, l2: float) -> np.n
     raise RuntimeError(f"the fit didn't converge in {_MAX_PASSES} passes; try a larger penalty")
 
 
-def _sums(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+def _sums(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
     """For each model its gradient followed by its loss, and its diagonal followed by its number of rows."""
     models, size = weights.shape
     names = [f"sum_{place}" for place in range(2 * models)]
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, 2, size + 1))
-        for batch in batches:
-            fold, label, count = (batch[name].to_numpy() for name in ("fold", "label", "count"))
-            places, values = (batch[name].flatten().to_numpy() for name in ("places", "values"))
-            row = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+        for block in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            arrays = (np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in _BLOCK.items())
+            fold, label, count, places, starts, row, values = arrays
+            row, lengths, squares = row.astype(np.intp), np.diff(starts, append=len(row)), values**2
             for slot, own in enumerate(weights):
-                margins, taken = np.bincount(row, own[places] * values, len(batch)), count * (fold != slot)
-                p = np.exp(-np.logaddexp(0, -margins))
-                sums[slot, 0, :-1] += np.bincount(places, (taken * (p - label))[row] * values, size)
-                sums[slot, 1, :-1] += np.bincount(places, (taken * p * (1 - p))[row] * values**2, size)
+                margins = np.bincount(row, np.repeat(own[places], lengths) * values, len(fold))
+                p, taken = np.exp(-np.logaddexp(0, -margins)), count * (fold != slot)
+                sums[slot, 0, places] += np.add.reduceat((taken * (p - label))[row] * values, starts)
+                sums[slot, 1, places] += np.add.reduceat((taken * p * (1 - p))[row] * squares, starts)
                 sums[slot, :, -1] += taken @ (np.logaddexp(0, margins) - label * margins), taken.sum()
         touched = np.flatnonzero(sums.any(axis=(0, 1)))
         yield pa.record_batch([touched, *sums.reshape(2 * models, -1)[:, touched]], ["place", *names])
 
-    parts = rows.mapInArrow(task_sums, ", ".join(["place BIGINT", *(f"{name} DOUBLE" for name in names)]))
+    parts = blocks.mapInArrow(task_sums, ", ".join(["place BIGINT", *(f"{name} DOUBLE" for name in names)]))
     place, *totals = parts.groupBy("place").agg(*map(F.sum, names)).toArrow().columns
     sums = np.zeros((2 * models, size + 1))
     sums[:, place.to_numpy()] = [total.to_numpy() for total in totals]

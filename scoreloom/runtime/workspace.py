@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from scoreloom.runtime import filesystem
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -61,17 +61,20 @@ def _release(system, location) -> None:
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
-    """A function like :func:`materialize` for tables that only the block needs. They are removed when it ends."""
+    """A function like :func:`materialize` for tables that only the block needs. They are removed when it ends.
+
+    Its keyword arguments are options of the Parquet writer.
+    """
     folder = new_folder(spark, "staging")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, **options: _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
     finally:
         system, location = filesystem.locate(spark, folder)
         system.delete(location, True)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, **options: object) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -127,6 +127,37 @@ def test_the_text_model_is_at_its_optimum_and_scores_a_template_at_its_rate(spar
     assert len(tokens) == 140 and abs(gradient).max() / 1200 < 1e-5
 
 
+def joins_in(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+
+def test_texts_are_scored_without_a_join_and_as_by_a_table_too_large_to_broadcast(spark, rows, monkeypatch):
+    step = TextScore.fit(rows, "the.level", F.col("y"), "p")
+    # Made up for the test: repeated, unseen and non-Latin tokens, and texts without any.
+    texts = ["b a A", "a, unseen a\nb", "ΟΔΟΣ İ b 42", "unseen", " ?! ", "", None]
+    cases = [(text, fold) for text in texts for fold in (0, 4, None)]
+    made = spark.createDataFrame(cases * 3, "`the.level` STRING, fold INT")
+    assert joins_in(step.apply(made)) == 0
+    in_place = rows_of(step.apply(made))
+    assert len(set(in_place)) == len(cases) and {text for text, _, p in in_place if p is None} == {" ?! ", "", None}
+
+    monkeypatch.setattr("scoreloom.features.text.MAX_BROADCAST_BYTES", 0)
+    joined = step.apply(made)
+    scores = (np.array([p for *_, p in own], float) for own in (rows_of(joined), in_place))
+    assert joins_in(joined) > 0
+    np.testing.assert_allclose(*scores, rtol=1e-12)
+
+
+def test_encodings_of_one_table_share_a_join_also_when_reloaded(spark, rows, tmp_path):
+    mean = TargetEncoding.fit(rows, ["the.level"], F.col("y"), "mean")
+    separate = WeightOfEvidence.fit(rows, ["the.level"], F.col("y"), "woe").apply(mean.apply(rows))
+    steps = [mean, mean.as_evidence("woe")]
+    save_steps(spark, steps, str(tmp_path))
+    for own in (steps, load_steps(spark, str(tmp_path))):
+        shared = apply_steps(rows, own)
+        assert joins_in(shared) == 1 and rows_of(shared.drop("x")) == rows_of(separate.drop("x"))
+
+
 def test_clusters_cope_with_fewer_points_than_centroids(spark):
     points = spark.range(6).selectExpr("double(id % 2) AS x")
     clustered = Clusters.fit(points, ["x"], count=3).apply(points)
